@@ -1,0 +1,77 @@
+"""A stream's memory of the rows it has seen."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from daybook import schemas
+from daybook.markets import MarketDay
+from daybook.operators.calendar import market_days, only_days
+from daybook.runtime import concurrently
+from daybook.store import Dataset
+from daybook.streaming.feed import Feed
+
+
+class Journal:
+    """Rows filed by market, month of `day_column` and batch.
+
+    A batch only ever writes its own folders, so handling it twice leaves one copy. Months keep
+    the files few when a batch brings stragglers for many days; within a file the rows are in day
+    order, so that a reader skips the days it does not need.
+    """
+
+    def __init__(self, feed: Feed, schema: StructType, day_column: str):
+        self._columns = schema.names
+        self._day_column = day_column
+        self._files = Dataset(
+            feed.spark,
+            f"{feed.state_dir}/journal",
+            schemas.table(schema, month=schemas.DAY, batch=schemas.LONG),
+            partition_by=["market", "month", "batch"],
+            sort_by=[day_column],
+        )
+
+    def append(self, rows: DataFrame, batch: int) -> list[MarketDay]:
+        """File a batch, without a shuffle, and return the market-days that it touches."""
+        day = F.col(self._day_column)
+        filed = rows.withColumns({"month": F.trunc(day, "month"), "batch": F.lit(batch)})
+        _, touched = concurrently(
+            self._files.spark,
+            lambda: self._files.overwrite(filed),
+            lambda: market_days(rows.withColumn("run_date", day)),
+        )
+        return touched
+
+    def months(self, market: str) -> list[tuple]:
+        """The `(market, month)` pairs that hold rows, in order."""
+        return self._files.partitions((market,), depth=2)
+
+    def read(self, months: Sequence[tuple]) -> DataFrame:
+        """All rows seen so far for the given `(market, month)` pairs."""
+        return self._files.read(months).select(*self._columns)
+
+
+def month_of(day: MarketDay) -> tuple:
+    """The `(market, month)` under which a day is filed."""
+    return day.market, day.run_date.replace(day=1)
+
+
+def start_by_day(
+    feed: Feed, rows: DataFrame, rebuild: Callable[[DataFrame, list[MarketDay]], object]
+) -> StreamingQuery:
+    """After each batch, call `rebuild` with all rows so far of the market-days that it touched.
+
+    As `rebuild` always sees whole days, its result cannot depend on how rows were cut into
+    batches, on their order, or on a batch being handled twice.
+    """
+    journal = Journal(feed, rows.schema, "run_date")
+
+    def handle(batch: DataFrame, number: int) -> None:
+        days = journal.append(batch, number)
+        if days:
+            rebuild(only_days(journal.read([month_of(day) for day in days]), days), days)
+
+    return feed.start(rows, handle)
