@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.analytics.returns import daily_returns
+from daybook.operators.series import SERIES_KEY
 from daybook.runtime import ship_with_tasks
 from daybook.schemas import INSTRUMENT_KEY
 
@@ -42,7 +43,7 @@ def clipped_outliers(bars: DataFrame, sigmas: float = 5.0, min_remaining: int =
     removed = F.col("series")[F.col("position")]
     return (
         daily_returns(bars)
-        .groupBy("source_id", "market")
+        .groupBy(*SERIES_KEY)
         .agg(
             F.sort_array(F.collect_list(F.struct("date", "ret"))).alias("series"),
             has_outlier.alias("has_outlier"),

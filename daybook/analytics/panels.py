@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import is_positive
-from daybook.operators.series import bars_and_listed_sessions, current_bars, history, usable_bars
+from daybook.operators.series import (
+    SERIES_KEY,
+    bars_and_listed_sessions,
+    current_bars,
+    history,
+    usable_bars,
+)
 from daybook.schemas import BAR_KEY, INSTRUMENT_KEY
 
 
@@ -67,7 +73,7 @@ def most_traded(bars: DataFrame, places: int = 25, min_bars: int = 10) -> DataFr
     return (
         usable_bars(bars, "close")
         .where(F.col("volume") >= 0)
-        .groupBy("source_id", "market", _month())
+        .groupBy(*SERIES_KEY, _month())
         .agg(F.count("*").alias("bars"), lower_median.alias("median_value"))
         .where(F.col("bars") >= min_bars)
         .withColumn("place", F.row_number().over(ranking))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.analytics.returns import trusted_returns
 from daybook.markets import US
-from daybook.operators.series import history
+from daybook.operators.series import SERIES_KEY, history
 from daybook.operators.watchlists import for_lists_without_members, list_members, list_sizes
 from daybook.schemas import INSTRUMENT_KEY
 
@@ -20,7 +20,7 @@ def survivorship_index(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     survivor_ret = F.when(F.col("is_active"), F.col("ret"))
     daily = (
         trusted_returns(bars)
-        .join(instruments.select(*INSTRUMENT_KEY, "is_active"), ["source_id", "market"])
+        .join(instruments.select(*INSTRUMENT_KEY, "is_active"), SERIES_KEY)
         .groupBy("market", "date")
         .agg(
             F.count("*").alias("members"),

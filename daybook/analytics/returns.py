@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import relative_change
-from daybook.operators.series import history, previous, usable_bars
+from daybook.operators.series import SERIES_KEY, history, previous, usable_bars
 from daybook.schemas import BAR_KEY, INSTRUMENT_KEY
 
 # A larger move is more often a misprint or a stale adjustment than a real return.
@@ -69,7 +69,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     return (
         usable_bars(bars, "adj_close")
         .withColumn("peak", peak)
-        .groupBy("source_id", "market")
+        .groupBy(*SERIES_KEY)
         .agg(
             F.count("*").alias("bars"),
             total_return.alias("total_return"),

@@ -24,25 +24,21 @@ def parse_price(text: Column) -> Column:
 
 
 def parse_volume(text: Column) -> Column:
-    """A number that is whole and fits 64 bits: `1000.0` and `1e3` count, `10.5` does not.
-
-    Wholeness is decided on the digits, since a cast would round a small fraction away.
-    """
-    mantissa = F.regexp_extract(text, r"[\d.]+", 0)
-    digits = F.replace(mantissa, F.lit("."))
-    trailing_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
-    decimals = F.length(F.regexp_extract(mantissa, r"\.(\d*)", 1))
-    written_exponent = F.regexp_extract(text, r"[eE]([+-]?\d+)", 1)
-    exponent = F.coalesce(written_exponent.try_cast("double"), F.lit(0.0))
-    return (
-        F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-        .when(~text.rlike(_NUMBER), None)
-        .when(trailing_zeros == F.length(digits), 0)
-        .when(
-            (exponent + trailing_zeros - decimals).between(0, 18),
-            text.try_cast("decimal(38,0)").try_cast("bigint"),
-        )
-    )
+    """A number that is whole and fits 64 bits: `1000.0` and `1e3` count, `10.5` does not."""
+    # Behind a lambda, the rare forms stay out of the generated code. Inlined for a whole bar, they
+    # make one method too long for the JVM to compile, which doubles the time per row.
+    rare = F.transform(F.array(text), _parse_whole_decimal)[0]
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).otherwise(rare)
+
+
+def _parse_whole_decimal(text: Column) -> Column:
+    """The nearest whole number, if getting there changed none of the significant digits."""
+    # The size is checked as a double first, since a decimal cast raises on an extreme exponent.
+    nearest = F.when(F.abs(parse_price(text)).between(1, 1e19), text).try_cast("decimal(19,0)")
+    written = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
+    kept = F.btrim(nearest.cast("string"), F.lit("-0"))
+    is_zero = text.rlike(_NUMBER) & (written == "")
+    return F.when(is_zero, 0).when(written == kept, nearest.try_cast("bigint"))
 
 
 def parse_leading_day(text: Column) -> Column:

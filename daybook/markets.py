@@ -1,7 +1,8 @@
 """The supported markets and what is fixed about each."""
 
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 
@@ -11,9 +12,10 @@ KRX = "krx"
 US = "us"
 MARKETS = (KRX, US)
 
-# Each market's data provider, as recorded in the `source` column, and its trading currency.
+# Each market's data provider, as recorded in the `source` column, its currency and time zone.
 PROVIDERS = {KRX: "pykrx", US: "tiingo"}
 CURRENCIES = {KRX: "KRW", US: "USD"}
+TIME_ZONES = {KRX: "Asia/Seoul", US: "America/New_York"}
 
 
 class MarketDay(NamedTuple):
@@ -33,6 +35,11 @@ def currency_of(market: Column) -> Column:
     return lookup(market, CURRENCIES)
 
 
+def today_in(market: str) -> date:
+    """Today's date at the market's exchange."""
+    return datetime.now(ZoneInfo(TIME_ZONES[market])).date()
+
+
 def require_market(market: str) -> None:
     """Raise for a market that cannot be loaded."""
     if market not in MARKETS:

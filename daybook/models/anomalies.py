@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import is_positive
 from daybook.operators.normalize import notified_splits
-from daybook.operators.series import current_bars, history
+from daybook.operators.series import SERIES_KEY, current_bars, history
 from daybook.runtime import materialize
 from daybook.schemas import BAR_KEY, INSTRUMENT_KEY, RAW_PRICES
 
@@ -40,17 +40,16 @@ def score_bars(
     kinds = instruments.select(*INSTRUMENT_KEY, "asset_type")
     measured = materialize(
         _measure(bars, notices)
-        .join(kinds, ["source_id", "market"], "left")
+        .join(kinds, SERIES_KEY, "left")
         .fillna("unknown", "asset_type"),
         "bar-measures",
     )
     peer_group = ["market", "asset_type"]
-    norms = materialize(
-        measured.groupBy(*peer_group).agg(
-            *[F.percentile_approx(name, [0.5, 0.95], 1000).alias(f"{name}_norm") for name in MEASURES]
-        ),
-        "bar-norms",
-    )
+    percentiles = [
+        F.percentile_approx(name, [0.5, 0.95], accuracy=1000).alias(f"{name}_norm")
+        for name in MEASURES
+    ]
+    norms = materialize(measured.groupBy(*peer_group).agg(*percentiles), "bar-norms")
 
     def scored(name: str) -> Column:
         median, tail = F.col(f"{name}_norm")[0], F.col(f"{name}_norm")[1]
@@ -69,8 +68,8 @@ def score_bars(
 
 def _measure(bars: DataFrame, notices: DataFrame) -> DataFrame:
     """The `MEASURES` of every current bar; null where a bar lacks the values for one."""
-    whole_history = Window.partitionBy("source_id", "market")
-    splits = notified_splits(notices).groupBy("source_id", "market")
+    whole_history = Window.partitionBy(*SERIES_KEY)
+    splits = notified_splits(notices).groupBy(*SERIES_KEY)
     factors = [_log(f"adj_{name}") - _log(name) for name in RAW_PRICES]
     level, factor, smooth, move = map(F.col, ["level", "factor", "smooth", "move"])
 
@@ -92,7 +91,7 @@ def _measure(bars: DataFrame, notices: DataFrame) -> DataFrame:
                 "last_priced": _before(F.when(level.isNotNull(), F.col("date"))),
             }
         )
-        .join(splits.agg(F.collect_set("date").alias("splits")), ["source_id", "market"], "left")
+        .join(splits.agg(F.collect_set("date").alias("splits")), SERIES_KEY, "left")
     )
 
     days = F.count(move).over(whole_history)

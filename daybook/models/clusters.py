@@ -22,7 +22,8 @@ def cluster_profiles(profiles: Profiles, clusters: int = 8, seed: int = 0) -> Da
 
     def assign(market: str) -> DataFrame:
         of_market = vectors.where(F.col("market") == market)
-        k_means = KMeans(k=clusters, seed=seed, predictionCol="cluster")
+        # The block solver fails on a market with fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster")
         return k_means.fit(of_market).transform(of_market)
 
     vectors = profiles.table.withColumn("features", array_to_vector("profile"))

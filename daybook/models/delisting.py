@@ -7,13 +7,13 @@ learns how much each sign matters at one cutoff, and scores the instruments list
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.analytics.returns import SUSPECT_RETURN
 from daybook.functions.columns import finite, relative_change
-from daybook.operators.series import previous, usable_bars
+from daybook.operators.series import SERIES_KEY, previous, usable_bars
 from daybook.runtime import concurrently, materialize
 from daybook.schemas import INSTRUMENT_KEY
 
@@ -41,8 +41,10 @@ def delisting_risk(
     training = training.withColumn("label", _delisted_by(score_at).cast("double"))
     base_rate = training.agg(F.avg("label")).first()[0] or 0.0
     if 0 < base_rate < 1:
-        scoring = LogisticRegression(regParam=REGULARISATION).fit(training).transform(scoring)
-        risk = vector_to_array("probability")[1]
+        vectors = training.withColumn("features", array_to_vector(F.array(*FEATURES)))
+        model = LogisticRegression(regParam=REGULARISATION).fit(vectors)
+        terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
+        risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         risk = F.lit(base_rate)
     return scoring.select(
@@ -51,7 +53,7 @@ def delisting_risk(
 
 
 def _features(bars: DataFrame, instruments: DataFrame, cutoff: date) -> DataFrame:
-    """A feature vector for each instrument listed at `cutoff`, from what was stored by then.
+    """The `FEATURES` of each instrument listed at `cutoff`, from what was stored by then.
 
     Features are relative to the instrument's market at the time, so that a falling market does
     not raise every risk. An instrument without bars is taken as average.
@@ -63,7 +65,7 @@ def _features(bars: DataFrame, instruments: DataFrame, cutoff: date) -> DataFram
         (F.col("asset_type") == "etf").cast("double").alias("is_fund"),
     )
     measured = materialize(
-        listed.join(_recent_behaviour(bars, cutoff), ["source_id", "market"], "left"), "features"
+        listed.join(_recent_behaviour(bars, cutoff), SERIES_KEY, "left"), "features"
     )
     norms = measured.groupBy("market").agg(
         *[F.avg(name).alias(f"{name}_mean") for name in FEATURES],
@@ -74,9 +76,8 @@ def _features(bars: DataFrame, instruments: DataFrame, cutoff: date) -> DataFram
         score = F.try_divide(F.col(name) - F.col(f"{name}_mean"), F.col(f"{name}_spread"))
         return F.greatest(F.least(F.zeroifnull(score), F.lit(FEATURE_CAP)), F.lit(-FEATURE_CAP))
 
-    vector = array_to_vector(F.array(*map(standardised, FEATURES)))
-    return measured.join(F.broadcast(norms), "market", "left").select(
-        *INSTRUMENT_KEY, "delisted_date", vector.alias("features")
+    return measured.join(F.broadcast(norms), "market").select(
+        *INSTRUMENT_KEY, "delisted_date", *[standardised(name).alias(name) for name in FEATURES]
     )
 
 
@@ -86,7 +87,7 @@ def _recent_behaviour(bars: DataFrame, cutoff: date) -> DataFrame:
     return (
         usable_bars(known, "adj_close")
         .withColumn("ret", relative_change(F.col("adj_close"), previous("adj_close")))
-        .groupBy("source_id", "market")
+        .groupBy(*SERIES_KEY)
         .agg(
             F.avg(F.log1p(ret)).alias("drift"),
             F.stddev_samp(ret).alias("volatility"),

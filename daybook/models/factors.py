@@ -61,8 +61,9 @@ def fit_factors(profiles: Profiles, factors: int = 5, block: int = 256) -> Facto
         kept = shares >= MIN_SHARE
         vectors[market] = directions[:, kept]
         totals = np.minimum(np.cumsum(shares), 1.0)
+        instruments = profiles.counts[market]
         for index in range(kept.sum()):
-            summary.append((market, index + 1, profiles.counts[market], shares[index], totals[index]))
+            summary.append((market, index + 1, instruments, shares[index], totals[index]))
             by_date = zip(profiles.dates[market].tolist(), directions[:, index])
             values += [(market, index + 1, day, value) for day, value in by_date]
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.analytics.returns import trusted_returns
+from daybook.operators.series import SERIES_KEY
 from daybook.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -49,7 +50,7 @@ def build_profiles(bars: DataFrame, min_observations: int = MIN_OBSERVATIONS) ->
     }
     series = (
         trusted_returns(bars)
-        .groupBy("source_id", "market")
+        .groupBy(*SERIES_KEY)
         .agg(
             F.count("*").alias("observations"),
             F.collect_list(F.struct("date", "ret")).alias("returns"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import first_label
-from daybook.operators.series import bars_and_listed_sessions
+from daybook.operators.series import SERIES_KEY, bars_and_listed_sessions
 from daybook.schemas import BAR_KEY, INSTRUMENT_KEY
 
 NO_BAR = "no_bar"
@@ -30,7 +30,7 @@ def halt_episodes(
     """Unbroken runs of halted sessions, each with the first later date that shows trading."""
     halted = F.col("position").isNotNull() & _halt_reason().isNotNull()
     # Walking backwards turns "the next day with volume" into a running minimum.
-    backwards = Window.partitionBy("source_id", "market").orderBy(F.desc("date"))
+    backwards = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("date"))
     next_traded = F.min(F.when(F.col("volume") > 0, F.col("date"))).over(backwards)
     # Within an episode, the session number falls by one as the count of halts rises by one.
     episode = F.col("position") + F.count_if(halted).over(backwards)

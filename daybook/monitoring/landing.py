@@ -10,6 +10,7 @@ from daybook.operators.calendar import with_decision
 from daybook.operators.master import Replay
 from daybook.runtime import union_all
 from daybook.schemas import MARKET_DAY_KEY
+from daybook.sources.listings import exclusion_reason
 
 # HyperLogLog with 2^16 registers: a standard error of 0.4% in 32 KB per count.
 SKETCH_BITS = 16
@@ -41,6 +42,15 @@ def trading_day_gate(
     )
 
 
+def listing_exclusions(listings: DataFrame) -> DataFrame:
+    """Count each list's rows by `finding`: `eligible`, or the reason why not.
+
+    When the guard trips, this tells a list that was cut short from one whose labels changed.
+    """
+    finding = F.coalesce(exclusion_reason(), F.lit("eligible")).alias("finding")
+    return listings.groupBy(*MARKET_DAY_KEY, finding).agg(F.count("*").alias("listings"))
+
+
 def fetch_coverage(replay: Replay, replies: DataFrame) -> DataFrame:
     """Per US step: how the calls for its active instruments ended, and how many were wasted."""
     in_us = F.col("market") == US

@@ -7,7 +7,7 @@ from daybook.functions.columns import first_label, nan_to_null, relative_change
 from daybook.functions.rules import price_rules
 from daybook.operators.corporate_actions import derive_splits
 from daybook.operators.normalize import notified_splits
-from daybook.operators.series import history, previous, usable_bars
+from daybook.operators.series import SERIES_KEY, history, previous, usable_bars
 from daybook.schemas import ADJUSTED_PRICES, BAR_KEY, STORED_BAR_KEY
 
 SPIKE_THRESHOLD = 0.5
@@ -49,7 +49,7 @@ def explain_spikes(
     """
 
     def days_of(splits: DataFrame, name: str) -> DataFrame:
-        return splits.groupBy("source_id", "market").agg(F.collect_set("date").alias(name))
+        return splits.groupBy(*SERIES_KEY).agg(F.collect_set("date").alias(name))
 
     def since_previous_bar(day: Column) -> Column:
         return (day > F.col("prev_date")) & (day <= F.col("date"))
@@ -69,7 +69,7 @@ def explain_spikes(
     return (
         price_spikes(bars, threshold)
         .withColumn("reverted", undoes | undone)
-        .join(days_of(notified_splits(notices), "notified"), ["source_id", "market"], "left")
-        .join(days_of(derive_splits(bars), "derived"), ["source_id", "market"], "left")
+        .join(days_of(notified_splits(notices), "notified"), SERIES_KEY, "left")
+        .join(days_of(derive_splits(bars), "derived"), SERIES_KEY, "left")
         .select(*BAR_KEY, "change", cause.alias("cause"))
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import explode_labels, first_label
+from daybook.functions.columns import all_labels, explode_labels, first_label
 from daybook.functions.rules import is_off_date
-from daybook.operators.series import current_bars
+from daybook.operators.quarantine import VALIDATION
+from daybook.operators.series import SERIES_KEY, current_bars
 from daybook.schemas import BAR_KEY, INSTRUMENT_KEY, MARKET_DAY_KEY
 from daybook.sources.manifests import SUCCESS
 
@@ -48,6 +49,32 @@ def store_gaps(bars: DataFrame, runs: DataFrame, sessions: DataFrame) -> DataFra
     )
 
 
+def manifest_audit(bars: DataFrame, log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Set each successful run's own counts beside what the store holds for its day.
+
+    `problems` names what cannot both be true, joined by commas, and is null if all is well. Fewer
+    bars than were fetched is no problem, since repeats and failures are dropped.
+    """
+    stored = bars.groupBy(*MARKET_DAY_KEY).agg(F.count("*").alias("bars"))
+    rejected = log.where(F.col("stage") == VALIDATION)
+    logged = rejected.groupBy(*MARKET_DAY_KEY).agg(F.count("*").alias("logged"))
+    fetched, quarantined = F.col("fetched_count"), F.col("quarantined_count")
+    problems = all_labels(
+        {
+            "more_bars_than_fetched": F.col("bars") > fetched,
+            "bars_missing": (F.col("bars") == 0) & (fetched > quarantined),
+            "log_differs": F.col("logged") != quarantined,
+        }
+    )
+    return (
+        runs.where(F.col("status") == SUCCESS)
+        .join(stored, MARKET_DAY_KEY, "left")
+        .join(logged, MARKET_DAY_KEY, "left")
+        .fillna(0, ["bars", "logged"])
+        .select(*MARKET_DAY_KEY, fetched, "bars", quarantined, "logged", problems.alias("problems"))
+    )
+
+
 def master_bar_audit(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """One row per instrument and way in which its bars and its master row disagree."""
     master = instruments.select(
@@ -72,7 +99,7 @@ def master_bar_audit(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     return (
         current_bars(bars)
         .select(*BAR_KEY, "ticker")
-        .join(master, ["source_id", "market"], "full")
+        .join(master, SERIES_KEY, "full")
         .withColumn("problem", problem)
         .groupBy(*INSTRUMENT_KEY, "problem")
         .agg(

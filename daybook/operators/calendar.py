@@ -1,7 +1,7 @@
 """Trading sessions: the weekdays that a market's holiday table does not list.
 
-Holidays and sessions have at most one row per market and calendar day, however much data there
-is, which is what makes it safe to broadcast them.
+A table of sessions or market-days has at most one row per market and calendar day, however much
+data there is. That is what makes it safe to broadcast or collect one.
 """
 
 from collections import defaultdict
@@ -24,18 +24,15 @@ HOLIDAY = "holiday"
 
 def with_decision(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add `decision`: whether each row's market was open on its run date, or why not."""
-    closed = holidays.select(
-        "market", F.col("date").alias("run_date"), F.lit(HOLIDAY).alias("decision")
-    ).distinct()
-    decision = F.when(F.weekday("run_date") >= 5, WEEKEND).otherwise(
-        F.coalesce("decision", F.lit(OPEN))
-    )
-    return rows.join(F.broadcast(closed), MARKET_DAY_KEY, "left").withColumn("decision", decision)
+    closed = _closed_days(holidays).distinct().withColumn("decision", F.lit(HOLIDAY))
+    decision = F.when(_is_weekend(), WEEKEND).otherwise(F.coalesce("decision", F.lit(OPEN)))
+    return rows.join(closed, MARKET_DAY_KEY, "left").withColumn("decision", decision)
 
 
 def on_sessions(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """The rows whose run date is a session of their market. Closed days are not moved back."""
-    return with_decision(rows, holidays).where(F.col("decision") == OPEN).select(*rows.columns)
+    weekdays = rows.where(~_is_weekend())
+    return weekdays.join(_closed_days(holidays), MARKET_DAY_KEY, "left_anti").select(*rows.columns)
 
 
 def sessions_within(
@@ -78,3 +75,11 @@ def only_days(rows: DataFrame, days: Iterable[MarketDay]) -> DataFrame:
         dates[market].append(run_date)
     wanted = [(F.col("market") == name) & F.col("run_date").isin(dates[name]) for name in dates]
     return rows.where(any_of([F.lit(False), *wanted]))
+
+
+def _closed_days(holidays: DataFrame) -> DataFrame:
+    return holidays.select("market", F.col("date").alias("run_date"))
+
+
+def _is_weekend() -> Column:
+    return F.weekday("run_date") >= 5

@@ -25,6 +25,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         value = F.col(field.name) if field.name in kinds else F.lit(None)
         return value.cast(field.dataType).alias(field.name)
 
+    if list(kinds.items()) == [(field.name, field.dataType) for field in schema]:
+        return rows
     return rows.select(*map(conformed, schema))
 
 

@@ -1,8 +1,9 @@
 """Stored bars as one time series per instrument.
 
-Everything that looks along an instrument's history starts from `current_bars`. After that step
-an instrument has one row per calendar day at most, however often it was fetched, so windows and
-lists over a single instrument stay small at any scale.
+Everything that looks along an instrument's history starts here. The bars are shuffled once, by
+instrument, and sorted by date; later windows, joins and aggregations on the instrument reuse
+that. An instrument brings at most two bars per calendar day into this shuffle however often it
+was fetched, so no task grows with the data.
 """
 
 from datetime import date
@@ -11,15 +12,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import all_of, is_positive
+from daybook.functions.rules import is_off_date
 from daybook.operators.calendar import sessions_within
 from daybook.operators.latest import keep_latest
 from daybook.schemas import BAR_KEY
 
+# The instrument key, id first: Spark's sort compares a prefix of the first column before all else.
+SERIES_KEY = ["source_id", "market"]
+
 
 def history() -> WindowSpec:
     """One instrument's rows in date order."""
-    # The id comes first because Spark's sort compares a prefix of the first key before all else.
-    return Window.partitionBy("source_id", "market").orderBy("date")
+    return Window.partitionBy(*SERIES_KEY).orderBy("date")
 
 
 def previous(value: Column | str) -> Column:
@@ -29,7 +33,8 @@ def previous(value: Column | str) -> Column:
 
 def current_bars(bars: DataFrame) -> DataFrame:
     """Per instrument and date, the bar of the latest run, which may correct an earlier one."""
-    return keep_latest(bars, ["source_id", "market", "date"], by="run_date")
+    candidates = _candidates(bars).withColumn("is_last", _is_last_of_date())
+    return candidates.where("is_last").drop("is_last")
 
 
 def usable_bars(bars: DataFrame, *values: str) -> DataFrame:
@@ -47,6 +52,9 @@ def bars_and_listed_sessions(
 
     There is one row per instrument and date that has either. `position` is the session's number
     in the range and is null where no bar was expected; `run_date` is null where there is no bar.
+
+    A join by date would cost two more shuffles. Instead each expected session is sorted in just
+    after the bars of its date, and takes its values from the row before it.
     """
     sessions = sessions_within(instruments.select("market").distinct(), holidays, start, end)
     day, delisted = F.col("date"), F.col("delisted_date")
@@ -55,4 +63,35 @@ def bars_and_listed_sessions(
         .where((day >= F.col("first_seen")) & (delisted.isNull() | (day < delisted)))
         .select(*BAR_KEY, "position")
     )
-    return current_bars(bars).join(expected, ["source_id", "market", "date"], "full")
+
+    def of_current_bar(name: str) -> Column:
+        follows_bar = F.lag("date").over(_by_date_and_run()) == day
+        own = F.when(F.col("position").isNull(), F.col(name))
+        return own.when(follows_bar, F.lag(name).over(_by_date_and_run())).alias(name)
+
+    values = [of_current_bar(name) for name in bars.columns if name not in BAR_KEY]
+    return (
+        _candidates(bars)
+        .unionByName(expected, allowMissingColumns=True)
+        .select(*BAR_KEY, "position", *values, _is_last_of_date().alias("is_last"))
+        .where("is_last")
+        .drop("is_last")
+    )
+
+
+def _candidates(bars: DataFrame) -> DataFrame:
+    """The at most two rows per instrument and date that can be its current bar.
+
+    A run stores one bar per instrument and date, so the bars dated on their own run date, which
+    are nearly all, need no reducing. Only those from other runs can pile up on one key.
+    """
+    from_other_runs = keep_latest(bars.where(is_off_date()), [*SERIES_KEY, "date"], by="run_date")
+    return bars.where(~is_off_date()).unionByName(from_other_runs)
+
+
+def _by_date_and_run() -> WindowSpec:
+    return Window.partitionBy(*SERIES_KEY).orderBy("date", F.asc_nulls_last("run_date"))
+
+
+def _is_last_of_date() -> Column:
+    return ~F.lead("date").over(_by_date_and_run()).eqNullSafe(F.col("date"))

@@ -45,17 +45,17 @@ def judge_bars(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> Data
     logs each of them and keeps null from becoming a hot key.
     """
     key = ["source_id", "date", *run_key]
-    values = [name for name in bars.columns if name not in (*key, "seq")]
+    values = [name for name in bars.columns if name not in key]
     offence = F.struct("rank", "seq", "ticker")
     survivors = (
         bars.withColumn("rank", _first_broken(raw_rules()))
         .groupBy(*key, F.when(~is_keyed(), F.col("seq")).alias("lone_seq"))
         .agg(
-            F.max("seq").alias("seq"),
-            *[F.max_by(name, "seq").alias(name) for name in values],
+            F.max_by(F.struct(*values), "seq").alias("survivor"),
             F.count("*").alias("arrivals"),
             F.min(F.when(F.col("rank").isNotNull(), offence)).alias("raw_offence"),
         )
+        .select(*key, "survivor.*", "arrivals", "raw_offence")
         .withColumns({"rank": _first_broken(quarantine_rules()), "valid": is_storable()})
     )
     failure = F.coalesce("raw_offence", F.when(~F.col("valid"), offence))

@@ -47,4 +47,4 @@ def store_derived_splits(store: Store, bars: DataFrame) -> DataFrame:
 
 def export_panel(store: Store, panel: DataFrame) -> None:
     """Replace the market-years of the stored backtest panel that `panel` has rows for."""
-    store.panel.replace(panel.withColumn("year", F.year("date")), cache=True)
+    store.panel.replace(panel.withColumn("year", F.year("date")))

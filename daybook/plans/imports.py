@@ -1,15 +1,30 @@
-"""Start a store from flat exports of existing data."""
+"""Bring in data from outside: provider files, flat exports and trees of daily files."""
 
 from collections.abc import Iterable
 from functools import partial
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 from daybook.runtime import concurrently
-from daybook.sources.tables import read_table
-from daybook.store import Store
+from daybook.sources.parquet_tree import read_parquet_tree
+from daybook.sources.tables import TABLES, read_table, table_path
+from daybook.store import Dataset, Store
+from daybook.store.folders import Folders
 
 EXPORTS = ("stored_bars", "instruments", "quarantine_log", "run_manifests")
 
 
+def land(rows: DataFrame, data_dir: str, table: str) -> None:
+    """Add a provider file's rows to a landed table, as arrivals after all that it holds.
+
+    Landing a file twice is harmless, since the later copy of each row wins.
+    """
+    path = table_path(data_dir, table)
+    last = Dataset(rows.sparkSession, path, TABLES[table]).read().agg(F.max("seq")).first()[0]
+    rows.withColumn("seq", F.col("seq") + (last or 0) + 1).write.mode("append").parquet(path)
+
+
 def import_tables(store: Store, data_dir: str, tables: Iterable[str] = EXPORTS) -> None:
     """Copy the named tables of `data_dir` into the store, unchanged. Manifests stay verbatim."""
     targets = {
@@ -22,3 +37,42 @@ def import_tables(store: Store, data_dir: str, tables: Iterable[str] = EXPORTS)
         partial(targets[name].replace, read_table(store.spark, data_dir, name)) for name in tables
     ]
     concurrently(store.spark, *copies)
+
+
+def import_day_files(store: Store, root: str) -> None:
+    """Copy a single-machine archive, which has one file per market and day, into the store.
+
+    The run date is taken from each file's name. Any part of this layout may be absent:
+
+        ohlcv/<market>/<year>/<date>.parquet     meta/instruments_<market>.parquet
+        universe/<market>/<date>.parquet         meta/quarantine/<date>_<market>.parquet
+        dividends/..., splits/... like ohlcv     meta/runs/<date>_<market>.json
+    """
+    spark = store.spark
+
+    def in_file_name(pattern: str) -> Column:
+        return F.regexp_extract("_metadata.file_name", pattern, 1)
+
+    run_date = in_file_name(r"^(\d{4}-\d\d-\d\d)").cast("date")
+
+    def copy_tree(folder: str, target: Dataset, names: str = "????-??-??*.parquet") -> None:
+        dated = {"run_date": run_date} if "run_date" in target.schema.names else {}
+        target.replace(read_parquet_tree(spark, [f"{root}/{folder}"], target.schema, names, dated))
+
+    def copy_manifests(folder: str) -> None:
+        if Folders(spark, folder).exists(folder):
+            texts = spark.read.text(folder, wholetext=True, pathGlobFilter="????-??-??_*.json")
+            market = in_file_name(r"_(.+)\.json$")
+            named = {"market": market, "run_date": run_date, "body": F.col("value")}
+            store.manifest_texts.replace(texts.withColumns(named))
+
+    concurrently(
+        spark,
+        partial(copy_tree, "ohlcv", store.bars),
+        partial(copy_tree, "universe", store.universe),
+        partial(copy_tree, "dividends", store.dividends),
+        partial(copy_tree, "splits", store.splits),
+        partial(copy_tree, "meta/quarantine", store.quarantine),
+        partial(copy_tree, "meta", store.instruments, "instruments_*.parquet"),
+        partial(copy_manifests, f"{root}/meta/runs"),
+    )

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from daybook.operators.guard import DEFAULT_SAFETY_THRESHOLD
 from daybook.operators.master import Replay, restrict_to_active
 from daybook.operators.validation import judge_bars
 from daybook.operators.watchlists import restrict_to_tickers, restrict_to_watchlist
-from daybook.plans.master_upkeep import update_master
+from daybook.plans.master_upkeep import replay_changes
 from daybook.plans.runs import Run, now, store_judged, write_manifests
 from daybook.runtime import cached, concurrently
 from daybook.sources import krx, us
@@ -32,6 +34,8 @@ from daybook.store import Store
 log = logging.getLogger(__name__)
 
 PRICE_TABLES = {KRX: "krx_prices", US: "us_responses"}
+NO_LISTINGS = "no list of instruments has landed"
+NO_PRICES = "no prices have landed"
 
 
 @dataclass(frozen=True)
@@ -138,7 +142,7 @@ class _Loader:
         started_at = now()
         try:
             runs = self._load_together(days)
-        except Exception as error:
+        except (PySparkException, Py4JJavaError) as error:
             log.warning("loading %s to %s failed", days[0], days[-1], exc_info=True)
             if len(days) > 1:
                 halves = days[: len(days) // 2], days[len(days) // 2 :]
@@ -154,17 +158,21 @@ class _Loader:
             lambda: market_days(listings),
             lambda: market_days(self._landed(PRICE_TABLES[self.market], days)),
         )
-        runs = {day: Run(*day, errors=("no list of instruments has landed",)) for day in days}
+        runs = {day: Run(*day, errors=(NO_LISTINGS,)) for day in days}
         if not listed:
             return list(runs.values())
 
         sizes = self.store.universe.replace(self._snapshots(listings), covering=listed, cache=True)
         holidays = self._table("market_holidays")
-        replay = update_master(self.store, listed, holidays, self.settings.safety_threshold)
+        replay = replay_changes(self.store, listed, holidays, self.settings.safety_threshold)
         complete = sorted(set(listed) & set(priced))
-        stored = self._store_prices(complete, replay) if complete else {}
+        _, stored = concurrently(
+            self.store.spark,
+            lambda: self.store.instruments.replace(replay.master()),
+            lambda: self._store_prices(complete, replay) if complete else {},
+        )
         for day in listed:
-            run = stored.get(day, Run(*day, errors=("no prices have landed",)))
+            run = stored.get(day, Run(*day, errors=(NO_PRICES,)))
             files = ("instruments", "universe", *run.files_written)
             runs[day] = run._replace(universe_size=sizes.get(day, 0), files_written=files)
         return list(runs.values())

@@ -8,6 +8,7 @@ on when or how often they were loaded, and the work only on how far back a chang
 """
 
 from collections.abc import Iterable
+from functools import partial
 from itertools import groupby
 from operator import attrgetter
 
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.markets import MarketDay
-from daybook.operators.calendar import market_days, on_sessions
+from daybook.operators.calendar import on_sessions
 from daybook.operators.guard import DEFAULT_SAFETY_THRESHOLD
 from daybook.operators.master import Replay
-from daybook.runtime import small_table, union_all
+from daybook.runtime import concurrently, small_table, union_all
 from daybook.store import Store
 
 
@@ -28,25 +29,32 @@ def update_master(
     changed: Iterable[MarketDay],
     holidays: DataFrame | None,
     threshold: float = DEFAULT_SAFETY_THRESHOLD,
-) -> Replay:
+) -> None:
     """Bring the master up to date after the snapshots of `changed` were stored.
 
     With `holidays`, snapshots of closed days are ignored; with `None`, every stored day counts.
     A master that exists before the first update is taken as the state before all snapshots.
     """
+    store.instruments.replace(replay_changes(store, changed, holidays, threshold).master())
+
+
+def replay_changes(
+    store: Store, changed: Iterable[MarketDay], holidays: DataFrame | None, threshold: float
+) -> Replay:
+    """All of `update_master` but its last write. The result stays valid once that is made."""
     days = _snapshot_days(store, holidays)
     first_changes = _first_of_each_market(set(changed) & set(days))
-    openings = dict(_starting_point(store, day, days, threshold) for day in first_changes)
-    return _replay_from(store, openings, days, threshold)
+    starts = [partial(_starting_point, store, day, days, threshold) for day in first_changes]
+    return _replay_from(store, dict(concurrently(store.spark, *starts)), days, threshold)
 
 
 def rebuild_master(
     store: Store, holidays: DataFrame, threshold: float = DEFAULT_SAFETY_THRESHOLD
-) -> Replay:
+) -> None:
     """Build the master from the stored snapshots alone, forgetting whatever it held."""
     days = _snapshot_days(store, holidays)
-    empty = store.instruments.read([])
-    return _replay_from(store, dict.fromkeys(_first_of_each_market(days), empty), days, threshold)
+    openings = dict.fromkeys(_first_of_each_market(days), store.instruments.read([]))
+    store.instruments.replace(_replay_from(store, openings, days, threshold).master())
 
 
 def _starting_point(
@@ -91,20 +99,19 @@ def _replay_from(
     dated = [rows.withColumn("run_date", F.lit(day.run_date)) for day, rows in openings.items()]
     points = union_all([store.restore_points.read([]), *dated])
     outdated = from_opening(store.restore_points.partitions())
-    store.restore_points.replace(points, covering=[*openings, *outdated], cache=True)
+    store.restore_points.replace(points, covering=[*openings, *outdated])
 
     steps = from_opening(days)
     opening = store.restore_points.read(openings)
-    replay = Replay.of(opening, store.universe.read(steps), steps, threshold)
-    store.instruments.replace(replay.master(), cache=True)
-    return replay
+    return Replay.of(opening, store.universe.read(steps), steps, threshold)
 
 
 def _snapshot_days(store: Store, holidays: DataFrame | None) -> list[MarketDay]:
     stored = [MarketDay(*partition) for partition in store.universe.partitions()]
     if holidays is None:
         return stored
-    return market_days(on_sessions(small_table(store.spark, stored, schemas.MARKET_DAY), holidays))
+    sessions = on_sessions(small_table(store.spark, stored, schemas.MARKET_DAY), holidays)
+    return sorted(MarketDay(*day) for day in sessions.collect())
 
 
 def _first_of_each_market(days: Iterable[MarketDay]) -> list[MarketDay]:

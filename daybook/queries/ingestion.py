@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.operators.adjustments import adjust_as_raw, adjust_from_provider
 from daybook.operators.normalize import normalize_deliveries
-from daybook.queries.common import PROVIDER_SQL
+from daybook.queries.common import BAR_COLUMNS_SQL, PROVIDER_SQL
 from daybook.schemas import ADJUSTED_VALUES, RAW_VALUES
 from daybook.sources import krx, us
 from daybook.sources.tables import read_table
@@ -47,7 +48,8 @@ def ingest_krx_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _KRX_FIELDS = {
-    name: f"fields[list_position(headers, '{header}')]" for name, header in krx.VALUE_HEADERS.items()
+    name: f"fields[list_position(headers, '{header}')]"
+    for name, header in krx.VALUE_HEADERS.items()
 }
 KRX_BARS_SQL = f"""
 SELECT seq, nullif(fields[coalesce(list_position(headers, '티커'), 1)], '') AS source_id,
@@ -76,6 +78,29 @@ FROM (FROM krx_adjusted {_LAST_CALL_SQL})
 WHERE error IS NULL AND len(bars) > 0"""
 
 
+def fill_adjusted_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Korean bars as a daily run validates them: with adjusted values set to the raw ones."""
+    return adjust_as_raw(ingest_krx_bars(spark, data_dir))
+
+
+KRX_BARS_ADJUSTED_AS_RAW_SQL = f"""
+SELECT * REPLACE (open AS adj_open, high AS adj_high, low AS adj_low, close AS adj_close,
+                  volume AS adj_volume)
+FROM ({KRX_BARS_SQL})"""
+
+
+def merge_raw_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Korean bars with the provider's adjusted values, which are null where it gave none."""
+    adjusted = krx.adjusted_prices(read_table(spark, data_dir, "krx_adjusted"))
+    return adjust_from_provider(ingest_krx_bars(spark, data_dir), adjusted)
+
+
+KRX_BARS_ADJUSTED_BY_PROVIDER_SQL = f"""
+SELECT seq, {BAR_COLUMNS_SQL}
+FROM (SELECT * EXCLUDE (adj_open, adj_high, adj_low, adj_close, adj_volume) FROM ({KRX_BARS_SQL}))
+LEFT JOIN ({KRX_ADJUSTED_PRICES_SQL}) USING (source_id, date)"""
+
+
 def ingest_us_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unvalidated bar per element of each ticker's last reply, if that reply is good."""
     return us.reply_bars(us.decode_replies(read_table(spark, data_dir, "us_responses")))

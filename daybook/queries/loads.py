@@ -7,22 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.markets import KRX, MARKETS, US
 from daybook.operators.quarantine import reported_rule
-from daybook.plans.load import run_backfill, run_daily
+from daybook.plans.load import NO_LISTINGS, NO_PRICES, run_backfill, run_daily
+from daybook.plans.runs import Run
 from daybook.queries.common import BAR_COLUMNS_SQL, LOAD_END, LOAD_START, new_store, sessions_sql
 from daybook.queries.ingestion import (
     CALL_ERRORS_SQL,
     KRX_ADJUSTED_PRICES_SQL,
+    KRX_BARS_ADJUSTED_AS_RAW_SQL,
     KRX_BARS_SQL,
     US_BARS_SQL,
 )
-from daybook.queries.universe import BACKFILL_STATES_SQL, SNAPSHOTS_SQL
+from daybook.queries.universe import ACTIVE_BY_DAY_SQL, SNAPSHOTS_SQL
 from daybook.queries.validation import failures_sql, valid_bars_sql
 from daybook.runtime import concurrently, union_all
 from daybook.store import Store
 
-ACTIVE_BY_DAY_SQL = f"""
-SELECT market, run_date, source_id FROM ({BACKFILL_STATES_SQL}) WHERE is_active AND step > 0"""
-
 LANDED_SESSIONS_SQL = f"""
 SELECT market, date AS run_date,
        EXISTS (FROM listings l WHERE l.market = s.market AND l.run_date = s.date) AS has_listings,
@@ -30,11 +29,9 @@ SELECT market, date AS run_date,
                           date IN (SELECT run_date FROM us_responses)) AS has_prices
 FROM ({sessions_sql(LOAD_START, LOAD_END)}) s"""
 
-KRX_BARS_ADJUSTED_AS_RAW_SQL = f"""
-SELECT * REPLACE (open AS adj_open, high AS adj_high, low AS adj_low, close AS adj_close,
-                  volume AS adj_volume),
-       date AS run_date
-FROM ({KRX_BARS_SQL})"""
+VALID_DAILY_KRX_SQL = valid_bars_sql(
+    f"SELECT *, date AS run_date FROM ({KRX_BARS_ADJUSTED_AS_RAW_SQL})"
+)
 
 _LOADED_DAYS_SQL = f"FROM ({LANDED_SESSIONS_SQL}) WHERE has_listings AND has_prices"
 
@@ -56,17 +53,26 @@ _FETCHED_SQL = f"({_FETCHED_KRX_SQL}) UNION ALL ({_FETCHED_US_SQL})"
 
 def _daily_bars(spark: SparkSession, data_dir: str, market: str, day: date) -> DataFrame:
     store = new_store(spark, data_dir, "instruments")
-    run_daily(store, market, day, data_dir)
+    run = run_daily(store, market, day, data_dir)
+    _require_whole([run] if run else [])
     return store.bars.read([(market, day)]).drop("run_date")
 
 
 def _backfilled(spark: SparkSession, data_dir: str, start: date, end: date, *markets: str) -> Store:
     store = new_store(spark, data_dir, "instruments")
     loads = [partial(run_backfill, store, market, start, end, data_dir) for market in markets]
-    concurrently(spark, *loads)
+    for backfill in concurrently(spark, *loads):
+        _require_whole(backfill.runs)
     return store
 
 
+def _require_whole(runs: list[Run]) -> None:
+    """Missing input is part of a result. Any other failure would leave a silent hole in it."""
+    for run in runs:
+        if set(run.errors) - {NO_LISTINGS, NO_PRICES}:
+            raise RuntimeError(f"{run.market} {run.date} could not be loaded: {run.errors[0]}")
+
+
 def daily_run_krx(spark: SparkSession, data_dir: str, day: date = LOAD_START) -> DataFrame:
     """Run one Korean day in full, with adjusted prices set to raw, and return its stored bars."""
     return _daily_bars(spark, data_dir, KRX, day)
@@ -74,7 +80,7 @@ def daily_run_krx(spark: SparkSession, data_dir: str, day: date = LOAD_START) ->
 
 DAILY_KRX_BARS_SQL = f"""
 SELECT {BAR_COLUMNS_SQL}
-FROM ({valid_bars_sql(KRX_BARS_ADJUSTED_AS_RAW_SQL)})
+FROM ({VALID_DAILY_KRX_SQL})
 SEMI JOIN ({_LOADED_DAYS_SQL}) USING (market, run_date)
 WHERE run_date = '{LOAD_START}'"""
 

@@ -19,9 +19,9 @@ from daybook.queries.common import (
     sessions_sql,
 )
 from daybook.queries.ingestion import US_REPLIES_SQL
-from daybook.queries.loads import ACTIVE_BY_DAY_SQL, LANDED_SESSIONS_SQL
+from daybook.queries.loads import LANDED_SESSIONS_SQL
 from daybook.queries.storage import DERIVED_SPLITS_SQL, RUN_HISTORY_SQL
-from daybook.queries.universe import replay_listings, session_listings
+from daybook.queries.universe import ACTIVE_BY_DAY_SQL, replay_listings, session_listings
 from daybook.queries.validation import NEWEST_DELIVERIES_SQL, NEWEST_VALID_BARS_SQL
 from daybook.sources.manifests import parse_manifests
 from daybook.sources.tables import read_table, read_tables
@@ -48,6 +48,22 @@ FROM (SELECT market, run_date, count(*) FILTER (listing) AS listing_rows,
       GROUP BY ALL) d"""
 
 
+def listing_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each landed list are eligible, and why the others are not."""
+    return landing.listing_exclusions(read_table(spark, data_dir, "listings"))
+
+
+LISTING_EXCLUSIONS_SQL = """
+SELECT market, run_date,
+       CASE WHEN ticker IS NULL THEN 'no_ticker' WHEN market = 'krx' THEN 'eligible'
+            WHEN market <> 'us' THEN 'unknown_market'
+            WHEN asset_type IS NULL OR asset_type NOT IN ('Stock', 'ETF') THEN 'other_asset_type'
+            WHEN price_currency IS DISTINCT FROM 'USD' THEN 'other_currency'
+            WHEN end_date <= run_date THEN 'ended' ELSE 'eligible' END AS finding,
+       count(*) AS listings
+FROM listings GROUP BY ALL"""
+
+
 def fetch_coverage(
     spark: SparkSession, data_dir: str, start: date = LOAD_START, end: date = LOAD_END
 ) -> DataFrame:
@@ -226,6 +242,28 @@ FROM (SELECT market, run_date, coalesce(stored, 0) AS bars,
       LEFT JOIN ({RUN_HISTORY_SQL}) USING (market, run_date))"""
 
 
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every successful run's own counts beside what is stored, and where the two conflict."""
+    names = "stored_bars", "quarantine_log", "run_manifests"
+    bars, log, manifests = read_tables(spark, data_dir, *names)
+    return store_health.manifest_audit(bars, log, parse_manifests(manifests))
+
+
+MANIFEST_AUDIT_SQL = f"""
+SELECT *, nullif(concat_ws(',',
+              if(bars > fetched_count, 'more_bars_than_fetched', NULL),
+              if(bars = 0 AND fetched_count > quarantined_count, 'bars_missing', NULL),
+              if(logged <> quarantined_count, 'log_differs', NULL)), '') AS problems
+FROM (SELECT market, run_date, fetched_count,
+             (SELECT count(*) FROM stored_bars b
+              WHERE b.market = r.market AND b.run_date = r.run_date) AS bars,
+             quarantined_count,
+             (SELECT count(*) FROM quarantine_log q
+              WHERE q.market = r.market AND q.run_date = r.run_date AND stage = 'validation')
+                 AS logged
+      FROM ({RUN_HISTORY_SQL}) r WHERE status = 'success')"""
+
+
 def restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars that applying the re-fetch would add, remove or restate."""
     return refetch.restated_bars(*read_tables(spark, data_dir, "stored_bars", "raw_bars"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.queries.common import BAR_COLUMNS_SQL, is_session_sql, new_store
 from daybook.queries.ingestion import US_BARS_SQL
-from daybook.queries.loads import KRX_BARS_ADJUSTED_AS_RAW_SQL
+from daybook.queries.loads import VALID_DAILY_KRX_SQL
 from daybook.queries.validation import NEWEST_VALID_BARS_SQL, valid_bars_sql
 from daybook.schemas import MARKET_DAY_KEY
 from daybook.sources.tables import read_table, read_tables
@@ -36,7 +36,7 @@ def stream_krx_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KRX_SESSION_BARS_SQL = f"""
-SELECT {BAR_COLUMNS_SQL}, run_date FROM ({valid_bars_sql(KRX_BARS_ADJUSTED_AS_RAW_SQL)}) b
+SELECT {BAR_COLUMNS_SQL}, run_date FROM ({VALID_DAILY_KRX_SQL}) b
 WHERE {is_session_sql("b.market", "b.run_date")}"""
 
 

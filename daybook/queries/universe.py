@@ -1,6 +1,6 @@
 """Daily universes, the instrument master and its history."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,7 +138,7 @@ def _last_state_sql(states: str) -> str:
 
 
 _ON_SESSIONS_SQL = is_session_sql("l.market", "l.run_date")
-BACKFILL_STATES_SQL = _states_sql(
+_BACKFILL_STATES_SQL = _states_sql(
     f"run_date BETWEEN '{LOAD_START}' AND '{LOAD_END}' AND {_ON_SESSIONS_SQL}"
 )
 CURRENT_MASTER_SQL = _last_state_sql(_states_sql(_ON_SESSIONS_SQL))
@@ -165,7 +165,22 @@ def backfill_instruments(
     return store.instruments.read()
 
 
-BACKFILLED_MASTER_SQL = _last_state_sql(BACKFILL_STATES_SQL)
+BACKFILLED_MASTER_SQL = _last_state_sql(_BACKFILL_STATES_SQL)
+
+
+def late_backfill_instruments(
+    spark: SparkSession, data_dir: str, start: date = LOAD_START, end: date = LOAD_END
+) -> DataFrame:
+    """The stored master when the later half of a range is applied before the earlier half.
+
+    It must equal that of a backfill in order: old lists may not delist newer instruments.
+    """
+    store = new_store(spark, data_dir, "instruments")
+    middle = start + (end - start) // 2
+    for first, last in (middle + timedelta(days=1), end), (start, middle):
+        days = _store_snapshots(store, session_listings(spark, data_dir, first, last))
+        update_master(store, days, holidays=None)
+    return store.instruments.read()
 
 
 def rebuild_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +208,19 @@ SELECT market, run_date, count(*) FILTER (old.is_active) AS active_before,
        count(*) FILTER (old.is_active AND NOT listed) AS missing,
        if(active_before = 0, 0, missing / active_before) AS missing_ratio,
        bool_or(tripped) AS tripped
-FROM ({BACKFILL_STATES_SQL}) WHERE step > 0 GROUP BY market, run_date"""
+FROM ({_BACKFILL_STATES_SQL}) WHERE step > 0 GROUP BY market, run_date"""
+
+
+def active_by_day(
+    spark: SparkSession, data_dir: str, start: date = LOAD_START, end: date = LOAD_END
+) -> DataFrame:
+    """The instruments active after each session's list: those whose prices are to be fetched."""
+    listings = session_listings(spark, data_dir, start, end)
+    return replay_listings(spark, data_dir, listings).active_by_day()
+
+
+ACTIVE_BY_DAY_SQL = f"""
+SELECT market, run_date, source_id FROM ({_BACKFILL_STATES_SQL}) WHERE is_active AND step > 0"""
 
 
 def listing_events(
@@ -209,7 +236,7 @@ SELECT market, source_id, run_date AS date,
        CASE WHEN old.is_active IS NULL THEN 'listed' WHEN is_active THEN 'relisted'
             ELSE 'delisted' END AS event,
        name, exchange
-FROM ({BACKFILL_STATES_SQL}) WHERE step > 0 AND is_active IS DISTINCT FROM old.is_active"""
+FROM ({_BACKFILL_STATES_SQL}) WHERE step > 0 AND is_active IS DISTINCT FROM old.is_active"""
 
 
 def attribute_changes(
@@ -225,7 +252,7 @@ SELECT * FROM (
     SELECT market, source_id, run_date AS date, unnest(['ticker', 'name', 'exchange']) AS attribute,
            unnest([old.ticker, old.name, old.exchange]) AS old_value,
            unnest([ticker, name, exchange]) AS new_value
-    FROM ({BACKFILL_STATES_SQL}) WHERE old.is_active IS NOT NULL)
+    FROM ({_BACKFILL_STATES_SQL}) WHERE old.is_active IS NOT NULL)
 WHERE old_value IS DISTINCT FROM new_value"""
 
 

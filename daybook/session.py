@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default of 100, so each batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 LOCAL_DEFAULTS = {

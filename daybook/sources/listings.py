@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook import schemas
-from daybook.markets import CURRENCIES, KRX, US, currency_of
+from daybook.functions.columns import first_label
+from daybook.markets import CURRENCIES, KRX, MARKETS, US, currency_of
 from daybook.operators.latest import keep_latest
 from daybook.operators.normalize import conform
 
@@ -12,25 +13,30 @@ from daybook.operators.normalize import conform
 US_ASSET_TYPES = ("Stock", "ETF")
 
 
-def is_eligible() -> Column:
-    """Every Korean code counts; in the US, only live stocks and ETFs priced in dollars.
+def exclusion_reason() -> Column:
+    """The first reason why a listing is not covered, or null if it is.
 
-    A listing's end is compared with its run date and not with today, so that a backfill keeps
-    instruments that have been delisted since.
+    Every Korean code counts; in the US, only live stocks and ETFs priced in dollars. A listing's
+    end is compared with its run date and not with today, so that a backfill keeps instruments
+    that have been delisted since.
     """
-    still_listed = F.col("end_date").isNull() | (F.col("end_date") > F.col("run_date"))
-    covered_in_us = (
-        (F.col("market") == US)
-        & F.col("asset_type").isin(*US_ASSET_TYPES)
-        & (F.col("price_currency") == CURRENCIES[US])
-        & still_listed
+    in_us = F.col("market") == US
+    asset_type = F.coalesce("asset_type", F.lit(""))
+    return first_label(
+        {
+            "no_ticker": F.col("ticker").isNull(),
+            "unknown_market": ~F.col("market").isin(*MARKETS),
+            "other_asset_type": in_us & ~asset_type.isin(*US_ASSET_TYPES),
+            "other_currency": in_us & ~F.col("price_currency").eqNullSafe(CURRENCIES[US]),
+            "ended": in_us & (F.col("end_date") <= F.col("run_date")),
+        }
     )
-    return F.col("ticker").isNotNull() & ((F.col("market") == KRX) | covered_in_us)
 
 
 def to_snapshots(listings: DataFrame) -> DataFrame:
     """Each market-day's universe: one active instrument per ticker, from its last eligible row."""
-    listed = keep_latest(listings.where(is_eligible()), ["ticker", "market", "run_date"], by="seq")
+    eligible = listings.where(exclusion_reason().isNull())
+    listed = keep_latest(eligible, ["ticker", "market", "run_date"], by="seq")
     market = F.col("market")
     described = listed.withColumns(
         {

@@ -1,9 +1,9 @@
 """Folder trees of Parquet files that were written over the years under changing schemas."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daybook import schemas
@@ -13,20 +13,22 @@ from daybook.store.folders import Folders
 
 
 def read_parquet_tree(
-    spark: SparkSession, folders: Sequence[str], schema: StructType = schemas.BAR
+    spark: SparkSession,
+    folders: Sequence[str],
+    schema: StructType = schemas.BAR,
+    names: str = "*.parquet",
+    computed: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Every `*.parquet` file at any depth below `folders`, as one table.
+    """Every file that matches `names`, at any depth below `folders`, as one table.
 
     Columns are matched by name. The result has the columns of `schema`, then any others found in
     the files; where a file lacks one, its rows hold null. Missing folders and the temporary files
-    of unfinished writes add nothing.
+    of unfinished writes add nothing. `computed` columns may use each file's `_metadata`.
     """
     present = [folder for folder in folders if Folders(spark, folder).exists(folder)]
-    reader = spark.read.options(
-        mergeSchema=True, recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
+    reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True, pathGlobFilter=names)
     try:
-        found = reader.parquet(*present)
+        found = reader.parquet(*present).withColumns(dict(computed or {}))
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

@@ -1,6 +1,6 @@
 """The stored datasets: how they are laid out, replaced and served."""
 
-from daybook.store.dataset import Dataset
+from daybook.store.dataset import DailyDataset, Dataset
 from daybook.store.layout import Store
 
-__all__ = ["Dataset", "Store"]
+__all__ = ["DailyDataset", "Dataset", "Store"]

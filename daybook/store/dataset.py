@@ -1,4 +1,4 @@
-"""A partitioned table whose partitions are replaced whole, so that any write can be repeated."""
+"""Partitioned tables whose partitions are replaced whole, so that any write can be repeated."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -26,10 +26,9 @@ class Dataset:
 
     Attributes:
         partition_by: the folder levels; none for a plain, read-only table.
-        sort_by: the order of rows within a partition.
+        sort_by: the order of rows within a file.
         records_empty: whether a partition that is written without rows gets an empty file,
             which tells "loaded, with nothing in it" from "never loaded".
-        rows_per_file: about how many rows one task writes; a larger partition is split.
     """
 
     spark: SparkSession
@@ -39,7 +38,6 @@ class Dataset:
     sort_by: Sequence[str] = ()
     records_empty: bool = False
     file_format: str = "parquet"
-    rows_per_file: int = 1_000_000
 
     def partitions(self, prefix: Partition = (), depth: int | None = None) -> list[Partition]:
         """The stored partitions that start with `prefix`, in order, down to `depth` levels."""
@@ -64,36 +62,23 @@ class Dataset:
             reader = reader.option("basePath", self.path)
         if self.file_format == "text":
             reader = reader.option("wholetext", True)
-        return reader.load(present).select(*self.schema.names)
+        return conform(reader.load(present), self.schema)
 
-    def replace(
-        self, rows: DataFrame, covering: Iterable[Partition] = (), cache: bool = False
-    ) -> dict[Partition, int]:
-        """Replace every partition that occurs in `rows`, and return the row count of each.
+    def replace(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
+        """Replace every partition that occurs in `rows`, and empty the others of `covering`.
 
-        Partitions named in `covering` that get no rows are emptied; all others are untouched.
-        The rows are counted before they are written, so set `cache` if they are costly to compute.
+        The rows are computed once. Adaptive execution sizes the files and splits a large partition
+        over many tasks.
         """
-        rows = conform(rows, self.schema)
-        with cached(rows) if cache else nullcontext():
-            counted = rows.groupBy(*self.partition_by).count().collect()
-            sizes = {tuple(partition): size for *partition, size in counted}
-            if sizes:
-                self.overwrite(self._distributed(rows, list(sizes.values())))
-        emptied = [
-            partition
-            for partition in set(covering) - sizes.keys()
-            if self.records_empty or self._folders.exists(self._folder(partition))
-        ]
-        concurrently(self.spark, *[partial(self._write_empty, partition) for partition in emptied])
-        return sizes
+        # Every write names its files anew, so a partition with the same file has got no rows.
+        before = {partition: self._some_file(partition) for partition in covering}
+        self.overwrite(conform(rows, self.schema).hint("rebalance", *self.partition_by))
+        self._empty(each for each, file in before.items() if file == self._some_file(each))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add `rows` in place of any with the same key, rewriting only their partitions."""
-        with cached(conform(rows, self.schema)) as changes:
-            touched = map(tuple, changes.select(*self.partition_by).distinct().collect())
-            kept = self.read(touched).join(changes, list(key), "left_anti")
-            self.replace(kept.unionByName(changes))
+    def upsert(self, rows: DataFrame, key: Sequence[str], touched: Iterable[Partition]) -> None:
+        """Add `rows`, which all lie in the `touched` partitions, in place of any with their key."""
+        kept = self.read(touched).join(rows, list(key), "left_anti")
+        self.replace(kept.unionByName(conform(rows, self.schema)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, each task writing the rows it holds.
@@ -101,6 +86,8 @@ class Dataset:
         Spark stages the new files and swaps them in only after every task has succeeded. So a
         failed write leaves the old rows in place, and `rows` may be computed from them.
         """
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions to replace")
         (
             rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
             .write.format(self.file_format)
@@ -110,11 +97,62 @@ class Dataset:
             .save(self.path)
         )
 
+    def _empty(self, partitions: Iterable[Partition]) -> None:
+        """A dynamic overwrite skips a partition without rows, so these are written one by one."""
+
+        def write_nothing(partition: Partition) -> None:
+            if len(partition) != len(self.partition_by):
+                raise ValueError(f"{partition} does not name one partition of {self.path}")
+            folder = self._folder(partition)
+            if self.records_empty or self._folders.exists(folder):
+                nothing = small_table(self.spark, [], self.schema).drop(*self.partition_by)
+                nothing.write.format(self.file_format).mode("overwrite").save(folder)
+
+        concurrently(self.spark, *[partial(write_nothing, partition) for partition in partitions])
+
+    def _some_file(self, partition: Partition) -> str | None:
+        return self._folders.first_data_file(self._folder(partition))
+
+    def _folder(self, partition: Partition) -> str:
+        return "/".join([self.path, *map(partition_folder, self.partition_by, partition)])
+
+    @cached_property
+    def _folders(self) -> Folders:
+        return Folders(self.spark, self.path)
+
+
+@dataclass(frozen=True)
+class DailyDataset(Dataset):
+    """A dataset with a folder per market and day, where one write may fill thousands of folders.
+
+    Adaptive execution goes by bytes alone and would leave many small days to one task. So the
+    rows are counted first and then spread by the number of files as well as by size.
+
+    Attributes:
+        rows_per_file: about how many rows one task writes.
+    """
+
+    rows_per_file: int = 1_000_000
+
+    def replace(
+        self, rows: DataFrame, covering: Iterable[Partition] = (), cache: bool = False
+    ) -> dict[Partition, int]:
+        """Replace the days that occur in `rows`, empty the others of `covering`, and return each
+        day's row count. Set `cache` if the rows are too costly to compute twice."""
+        rows = conform(rows, self.schema)
+        with cached(rows) if cache else nullcontext():
+            counted = rows.groupBy(*self.partition_by).count().collect()
+            sizes = {tuple(partition): size for *partition, size in counted}
+            if sizes:
+                self.overwrite(self._distributed(rows, list(sizes.values())))
+        self._empty(set(covering) - sizes.keys())
+        return sizes
+
     def _distributed(self, rows: DataFrame, sizes: list[int]) -> DataFrame:
-        """Spread rows over tasks: one file per partition, unless a partition is too large.
+        """One file per day, unless a day is too large for that.
 
-        Large partitions are cut into ranges of the sort order, so that no task receives a whole
-        one and a lookup can skip all files but one. The input split breaks up runs of equal keys.
+        Large days are cut into ranges of the sort order, so that no task receives a whole one and
+        a lookup can skip all files but one. The input split breaks up runs of equal keys.
         """
         tasks = max(
             math.ceil(sum(sizes) / self.rows_per_file),
@@ -124,17 +162,3 @@ class Dataset:
             return rows.repartition(tasks, *self.partition_by)
         order = [*self.partition_by, *self.sort_by]
         return rows.repartitionByRange(tasks, *order, F.spark_partition_id())
-
-    def _write_empty(self, partition: Partition) -> None:
-        """A dynamic overwrite skips a partition without rows, so that one is written directly."""
-        if len(partition) != len(self.partition_by):
-            raise ValueError(f"{partition} does not name one partition of {self.path}")
-        nothing = small_table(self.spark, [], self.schema).drop(*self.partition_by)
-        nothing.write.format(self.file_format).mode("overwrite").save(self._folder(partition))
-
-    def _folder(self, partition: Partition) -> str:
-        return "/".join([self.path, *map(partition_folder, self.partition_by, partition)])
-
-    @cached_property
-    def _folders(self) -> Folders:
-        return Folders(self.spark, self.path)

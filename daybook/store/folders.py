@@ -26,6 +26,11 @@ class Folders:
         """Whether there is a file or folder at `path`."""
         return self._files.exists(self._path(path))
 
+    def first_data_file(self, folder: str) -> str | None:
+        """The name of the first file that Spark wrote into a folder, if there is any."""
+        found = self._files.globStatus(self._path(f"{folder}/part-*"))
+        return found[0].getPath().getName() if found else None
+
     def partition_values(self, parent: str, column: str) -> list[str]:
         """The values of `column` that have a folder directly below `parent`."""
         found = self._files.globStatus(self._path(f"{parent}/{column}=*")) or []

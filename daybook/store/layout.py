@@ -1,16 +1,14 @@
 """Which datasets make up a store, and where each lives."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daybook import schemas
 from daybook.sources.manifests import parse_manifests
-from daybook.store.dataset import Dataset
+from daybook.store.dataset import DailyDataset, Dataset
 
-_DAILY = ("market", "run_date")
-_MONTHLY = ("market", "month")
+_BY_RUN = ("market", "run_date")
+_BY_MONTH = ("market", "month")
 _BY_ID = ("source_id",)
 _BY_ID_AND_DATE = ("source_id", "date")
 
@@ -25,31 +23,36 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        at = self._dataset
 
-        self.bars = at("ohlcv", schemas.STORED_BAR, _DAILY, _BY_ID_AND_DATE, records_empty=True)
-        self.universe = at("universe", schemas.SNAPSHOT, _DAILY, _BY_ID, records_empty=True)
-        self.quarantine = at("quarantine", schemas.STORED_QUARANTINE_ENTRY, _DAILY, _BY_ID)
-        self.dividends = at("dividends", schemas.STORED_DIVIDEND, _DAILY, _BY_ID)
-        self.splits = at("splits", schemas.STORED_SPLIT, _DAILY, _BY_ID)
+        def table(folder: str, schema: StructType, *layout, **options) -> Dataset:
+            return Dataset(spark, f"{self.root}/{folder}", schema, *layout, **options)
+
+        def daily(folder: str, schema: StructType, *layout, **options) -> DailyDataset:
+            return DailyDataset(spark, f"{self.root}/{folder}", schema, *layout, **options)
 
-        self.instruments = at("instruments", schemas.INSTRUMENT, ["market"], _BY_ID)
+        self.bars = daily("ohlcv", schemas.STORED_BAR, _BY_RUN, _BY_ID_AND_DATE, records_empty=True)
+        self.universe = daily("universe", schemas.SNAPSHOT, _BY_RUN, _BY_ID, records_empty=True)
+        self.quarantine = daily("quarantine", schemas.STORED_QUARANTINE_ENTRY, _BY_RUN, _BY_ID)
+        self.dividends = daily("dividends", schemas.STORED_DIVIDEND, _BY_RUN, _BY_ID)
+        self.splits = daily("splits", schemas.STORED_SPLIT, _BY_RUN, _BY_ID)
+
+        self.instruments = table("instruments", schemas.INSTRUMENT, ["market"], _BY_ID)
         # The master as it stood just before a run date, which lets that date be applied again.
-        self.restore_points = at("restore_points", schemas.SNAPSHOT, _DAILY, records_empty=True)
+        self.restore_points = table("restore_points", schemas.SNAPSHOT, _BY_RUN, records_empty=True)
 
         # One JSON record per run. It is read as text, so that a damaged one is still seen.
-        self.manifests = at("runs", schemas.STORED_MANIFEST, _DAILY, file_format="json")
-        self.manifest_texts = at("runs", schemas.MANIFEST_TEXT, _DAILY, file_format="text")
+        self.manifests = daily("runs", schemas.STORED_MANIFEST, _BY_RUN, file_format="json")
+        self.manifest_texts = daily("runs", schemas.MANIFEST_TEXT, _BY_RUN, file_format="text")
         # Which delivery of each market-day the continuous ingest has applied.
-        self.deliveries = at("deliveries", schemas.APPLIED_DELIVERY, ["market"])
+        self.deliveries = table("deliveries", schemas.APPLIED_DELIVERY, ["market"])
 
-        self.derived_dividends = at("derived/dividends", schemas.DIVIDEND, ["market", "ex_date"])
-        self.derived_splits = at("derived/splits", schemas.SPLIT, ["market", "date"])
-        self.panel = at("derived/panel", schemas.PANEL_ROW, ["market", "year"], _BY_ID_AND_DATE)
+        self.derived_dividends = daily("derived/dividends", schemas.DIVIDEND, ["market", "ex_date"])
+        self.derived_splits = daily("derived/splits", schemas.SPLIT, ["market", "date"])
+        self.panel = table("derived/panel", schemas.PANEL_ROW, ["market", "year"], _BY_ID_AND_DATE)
 
-        self.spikes = at("monitoring/spikes", schemas.SPIKE, _MONTHLY, _BY_ID_AND_DATE)
-        self.failure_tallies = at("monitoring/failure_tallies", schemas.FAILURE_TALLY, _MONTHLY)
-        self.fetch_health = at("monitoring/fetch_health", schemas.FETCH_WINDOW, ["month"])
+        self.spikes = table("monitoring/spikes", schemas.SPIKE, _BY_MONTH, _BY_ID_AND_DATE)
+        self.failure_tallies = table("monitoring/failure_tallies", schemas.FAILURE_TALLY, _BY_MONTH)
+        self.fetch_health = table("monitoring/fetch_health", schemas.FETCH_WINDOW, ["month"])
 
     def run_history(self) -> DataFrame:
         """Every stored run manifest as a typed row."""
@@ -66,14 +69,3 @@ class Store:
             "splits": self.splits.read(),
             "runs": self.run_history(),
         }
-
-    def _dataset(
-        self,
-        folder: str,
-        schema: StructType,
-        partition_by: Sequence[str],
-        sort_by: Sequence[str] = (),
-        **options,
-    ) -> Dataset:
-        path = f"{self.root}/{folder}"
-        return Dataset(self.spark, path, schema, partition_by, sort_by, **options)

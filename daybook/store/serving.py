@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import schemas
+from daybook.operators.series import SERIES_KEY
 from daybook.schemas import INSTRUMENT_KEY
 from daybook.store.dataset import Dataset
 
@@ -54,7 +55,7 @@ def active_price_history(bars: DataFrame, instruments: DataFrame, start: date) -
     active = instruments.where("is_active").select(*INSTRUMENT_KEY, "name", "exchange")
     return (
         _dated_between(bars, start, None)
-        .join(active, ["source_id", "market"])
+        .join(active, SERIES_KEY)
         .orderBy("ticker", "date", "source_id")
         .select("market", "date", "ticker", "adj_close", "name", "exchange")
     )

@@ -16,6 +16,7 @@ from daybook.plans.load import store_krx_lines, store_us_calls
 from daybook.plans.master_upkeep import update_master
 from daybook.plans.runs import store_judged
 from daybook.runtime import concurrently
+from daybook.schemas import MARKET_DAY_KEY
 from daybook.sources.listings import to_snapshots
 from daybook.store import Store
 from daybook.streaming.feed import Feed
@@ -29,10 +30,11 @@ def start_delivery_ingest(feed: Feed, store: Store) -> StreamingQuery:
     """
 
     def rebuild(bars: DataFrame, days: list[MarketDay]) -> None:
+        markets = [(day.market,) for day in days]
         concurrently(
             feed.spark,
             lambda: store_judged(store, judge_latest_deliveries(bars), days),
-            lambda: store.deliveries.upsert(latest_deliveries(bars), schemas.MARKET_DAY_KEY),
+            lambda: store.deliveries.upsert(latest_deliveries(bars), MARKET_DAY_KEY, markets),
         )
 
     return start_by_day(feed, normalize_deliveries(feed.read(schemas.RAW_BAR)), rebuild)

@@ -54,8 +54,8 @@ def start_spike_watch(
         spikes = price_spikes(closes, threshold).withColumn("month", F.trunc("date", "month"))
         concurrently(
             feed.spark,
-            lambda: store.spikes.replace(spikes, covering=redone, cache=True),
-            lambda: month_ends.replace(_last_closes(closes, redone), covering=redone, cache=True),
+            lambda: store.spikes.replace(spikes, covering=redone),
+            lambda: month_ends.replace(_last_closes(closes, redone), covering=redone),
         )
 
     return feed.start(feed.read(schemas.STORED_BAR).select(*_CLOSE.names), handle)

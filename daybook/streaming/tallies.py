@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook import schemas
 from daybook.functions.columns import utc_day
 from daybook.markets import MarketDay
+from daybook.runtime import cached
 from daybook.store import Store
 from daybook.streaming.feed import Feed
-from daybook.streaming.journal import start_by_day
+from daybook.streaming.journal import month_of, start_by_day
 
 HTTP_OK = 200
 HTTP_THROTTLED = 429
@@ -22,14 +23,14 @@ def start_failure_tally(feed: Feed, store: Store) -> StreamingQuery:
     The number of distinct instruments is exact, which takes every id seen so far for a run.
     """
 
-    def rebuild(entries: DataFrame, _days: list[MarketDay]) -> None:
+    def rebuild(entries: DataFrame, days: list[MarketDay]) -> None:
         tallies = entries.groupBy(*_TALLY_KEY).agg(
             F.count("*").alias("entries"),
             F.count_distinct("source_id").alias("instruments"),
             F.max("created_at").alias("last_logged"),
         )
         filed = tallies.withColumn("month", F.trunc("run_date", "month"))
-        store.failure_tallies.upsert(filed, _TALLY_KEY)
+        store.failure_tallies.upsert(filed, _TALLY_KEY, map(month_of, days))
 
     entries = feed.read(schemas.STORED_QUARANTINE_ENTRY)
     return start_by_day(feed, entries.select(*_TALLY_KEY, "source_id", "created_at"), rebuild)
@@ -55,4 +56,10 @@ def start_fetch_health(feed: Feed, store: Store, window: str = "15 minutes") ->
         )
         .withColumn("month", F.trunc(utc_day(F.col("window_start")), "month"))
     )
-    return feed.start(counts, lambda rows, _: store.fetch_health.upsert(rows, ["window_start"]))
+
+    def publish(batch: DataFrame, _number: int) -> None:
+        with cached(batch) as changed:
+            months = changed.select("month").distinct().collect()
+            store.fetch_health.upsert(changed, ["window_start"], months)
+
+    return feed.start(counts, publish)
