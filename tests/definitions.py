@@ -4,7 +4,6 @@ from daybook.queries import (
     analytics,
     ingestion,
     loads,
-    models,
     monitoring,
     serving,
     storage,
@@ -23,6 +22,8 @@ DEFINITIONS = {
     loads.backfill_dry_run: loads.BACKFILL_PLAN_SQL,
     ingestion.ingest_krx_bars: ingestion.KRX_BARS_SQL,
     ingestion.ingest_krx_adjusted: ingestion.KRX_ADJUSTED_PRICES_SQL,
+    ingestion.fill_adjusted_from_raw: ingestion.KRX_BARS_ADJUSTED_AS_RAW_SQL,
+    ingestion.merge_raw_adjusted: ingestion.KRX_BARS_ADJUSTED_BY_PROVIDER_SQL,
     ingestion.ingest_us_bars: ingestion.US_BARS_SQL,
     ingestion.ingest_errors: ingestion.CALL_ERRORS_SQL,
     ingestion.normalize_bars: ingestion.TYPED_BARS_SQL,
@@ -36,8 +37,10 @@ DEFINITIONS = {
     universe.filter_ticker_file: universe.TICKER_FILE_UNIVERSE_SQL,
     universe.reconcile_instruments: universe.RECONCILED_MASTER_SQL,
     universe.backfill_instruments: universe.BACKFILLED_MASTER_SQL,
+    universe.late_backfill_instruments: universe.BACKFILLED_MASTER_SQL,
     universe.rebuild_instruments: universe.REBUILT_MASTER_SQL,
     universe.delisting_guard: universe.GUARD_REPORT_SQL,
+    universe.active_by_day: universe.ACTIVE_BY_DAY_SQL,
     universe.listing_events: universe.LISTING_EVENTS_SQL,
     universe.attribute_changes: universe.ATTRIBUTE_CHANGES_SQL,
     universe.listing_spells: universe.LISTING_SPELLS_SQL,
@@ -60,6 +63,7 @@ DEFINITIONS = {
     serving.quarantine_daily_counts: serving.DAILY_FAILURE_COUNTS_SQL,
     serving.adhoc_sql: serving.COVERAGE_SUMMARY_SQL,
     monitoring.trading_day_gate: monitoring.TRADING_DAY_GATE_SQL,
+    monitoring.listing_exclusions: monitoring.LISTING_EXCLUSIONS_SQL,
     monitoring.fetch_coverage: monitoring.FETCH_COVERAGE_SQL,
     monitoring.check_adjusted_strict: monitoring.STRICT_ADJUSTED_FAILURES_SQL,
     monitoring.price_spikes: monitoring.PRICE_SPIKES_SQL,
@@ -68,6 +72,7 @@ DEFINITIONS = {
     monitoring.halt_episodes: monitoring.HALT_EPISODES_SQL,
     monitoring.master_bar_audit: monitoring.MASTER_BAR_AUDIT_SQL,
     monitoring.store_gaps: monitoring.STORE_GAPS_SQL,
+    monitoring.manifest_audit: monitoring.MANIFEST_AUDIT_SQL,
     monitoring.restated_bars: monitoring.RESTATED_BARS_SQL,
     monitoring.stale_adjustments: monitoring.STALE_ADJUSTMENTS_SQL,
     monitoring.rebackfill_plan: monitoring.REBACKFILL_PLAN_SQL,
