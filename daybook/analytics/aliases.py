@@ -95,11 +95,14 @@ def _tile_pairs(cohorts: DataFrame, min_shared: int, tile_size: int) -> DataFram
     )
     tiles = tiled.groupBy("tile").agg(F.collect_list(F.struct("cohort", "ids", "bars")))
     index = tiled.select(F.explode("candidates"), "tile").distinct()
+    tasks = cohorts.sparkSession.sparkContext.defaultParallelism
     return (
         index.toDF("bar", "left_tile")
         .join(index.toDF("bar", "right_tile"), "bar")
         .where(F.col("left_tile") <= F.col("right_tile"))
         .select("left_tile", "right_tile")
+        # A pair is a few bytes but much work, so the number of tasks must not follow their size.
+        .repartition(tasks, "left_tile", "right_tile")
         .distinct()
         .join(tiles.toDF("left_tile", "left"), "left_tile")
         .join(tiles.toDF("right_tile", "right"), "right_tile")

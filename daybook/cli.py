@@ -8,6 +8,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from daybook.operators.guard import DEFAULT_SAFETY_THRESHOLD
 from daybook.plans import derived, imports, load, master_upkeep, refresh
 from daybook.plans.runs import Run
 from daybook.session import build_session
+from daybook.sources import provider_files
 from daybook.sources.tables import read_table
 from daybook.store import Store, serving
 from daybook.streaming import ingest, spikes, tallies
@@ -36,8 +38,16 @@ STREAMS_WITH_CALENDAR = {
     "listings": ingest.start_master_upkeep,
 }
 
+PROVIDER_FILES = {
+    "krx-prices": ("krx_prices", provider_files.read_krx_price_file),
+    "kospi": ("listings", partial(provider_files.read_krx_code_list, exchange="KOSPI")),
+    "kosdaq": ("listings", partial(provider_files.read_krx_code_list, exchange="KOSDAQ")),
+    "us-tickers": ("listings", provider_files.read_us_ticker_list),
+}
+
 # The options of all commands. Each command names those that it takes.
 OPTIONS = {
+    "--store": {"required": True, "help": "the root folder of the store"},
     "--data": {"required": True, "help": "the folder of landed tables"},
     "--market": {"required": True, "choices": MARKETS},
     "--date": {"type": date.fromisoformat, "help": "default: today in the market's time zone"},
@@ -54,83 +64,99 @@ OPTIONS = {
     "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 400, "help": "without --output, how many rows to print"},
+    "kind": {"choices": PROVIDER_FILES},
+    "run_date": {"type": date.fromisoformat},
+    "file": {},
     "job": {"choices": [*STREAMS, *STREAMS_WITH_CALENDAR]},
     "--landing": {"required": True, "help": "the folder in which the files land"},
     "--interval": {"help": "keep running and poll this often, such as '5 minutes'"},
 }
-LOAD_OPTIONS = ("--data", "--market", "--safety-threshold", "--watchlist", "--ticker-file")
+FOLDERS = ("--store", "--data")
+BAR_FILTERS = ("--market", "--start", "--end", "--ticker", "--source-id")
+LOAD_OPTIONS = (*FOLDERS, "--market", "--safety-threshold", "--watchlist", "--ticker-file")
 RESULT_OPTIONS = ("--output", "--show")
 
 
-def _run(store: Store, args: Namespace) -> list[Run]:
+def _run(args: Namespace) -> list[Run]:
     """Load one trading day."""
     day = args.date or today_in(args.market)
-    run = load.run_daily(store, args.market, day, args.data, _settings(args))
+    run = load.run_daily(args.store, args.market, day, args.data, _settings(args))
     if run is None:
         log.info("%s is closed on %s", args.market, day)
     return [run] if run else []
 
 
-def _backfill(store: Store, args: Namespace) -> list[Run] | DataFrame:
+def _backfill(args: Namespace) -> list[Run] | DataFrame:
     """Load every session of a range, by default the last year."""
     end = args.end or today_in(args.market)
     start = args.start or end - DEFAULT_BACKFILL
     settings = _settings(args)
-    done = load.run_backfill(store, args.market, start, end, args.data, settings, args.dry_run)
+    done = load.run_backfill(args.store, args.market, start, end, args.data, settings, args.dry_run)
     return done.sessions.orderBy("position") if args.dry_run else done.runs
 
 
-def _refresh(store: Store, args: Namespace) -> list[Run]:
+def _refresh(args: Namespace) -> list[Run]:
     """Replace the re-fetched market-days with their newest delivery."""
-    return refresh.apply_deliveries(store, read_table(store.spark, args.data, "raw_bars"))
+    return refresh.apply_deliveries(args.store, _table(args, "raw_bars"))
 
 
-def _recover(store: Store, args: Namespace) -> DataFrame:
+def _recover(args: Namespace) -> DataFrame:
     """Rerun the re-fetched market-days that have no successful manifest."""
-    return refresh.recover_unfinished(store, read_table(store.spark, args.data, "raw_bars"))
+    return refresh.recover_unfinished(args.store, _table(args, "raw_bars"))
 
 
-def _actions(store: Store, args: Namespace) -> None:
+def _actions(args: Namespace) -> None:
     """Store the notified dividends and splits, and those that the stored bars imply."""
-    notices = read_table(store.spark, args.data, "corporate_actions")
-    derived.store_notified_dividends(store, notices)
-    derived.store_notified_splits(store, notices)
-    derived.store_derived_dividends(store, store.bars.read())
-    derived.store_derived_splits(store, store.bars.read())
+    notices = _table(args, "corporate_actions")
+    derived.store_notified_dividends(args.store, notices)
+    derived.store_notified_splits(args.store, notices)
+    derived.store_derived_dividends(args.store, args.store.bars.read())
+    derived.store_derived_splits(args.store, args.store.bars.read())
 
 
-def _rebuild(store: Store, args: Namespace) -> None:
+def _rebuild(args: Namespace) -> None:
     """Build the instrument master from the stored snapshots alone."""
-    holidays = read_table(store.spark, args.data, "market_holidays")
-    master_upkeep.rebuild_master(store, holidays, args.safety_threshold)
+    holidays = _table(args, "market_holidays")
+    master_upkeep.rebuild_master(args.store, holidays, args.safety_threshold)
 
 
-def _import(store: Store, args: Namespace) -> None:
+def _import(args: Namespace) -> None:
     """Copy existing bars, master, log and manifests into the store."""
-    (imports.import_day_files if args.day_files else imports.import_tables)(store, args.data)
+    copy = imports.import_day_files if args.day_files else imports.import_tables
+    copy(args.store, args.data)
+
 
+def _land(args: Namespace) -> None:
+    """Add a file downloaded from a provider to the landed tables."""
+    table, read = PROVIDER_FILES[args.kind]
+    imports.land(read(args.spark, args.file, args.run_date), args.data, table)
 
-def _stream(store: Store, args: Namespace) -> None:
+
+def _stream(args: Namespace) -> None:
     """Work off the files that have landed since this job last ran."""
-    feed = Feed(store.spark, args.landing, f"{store.root}/streams/{args.job}", args.interval)
+    feed = Feed(args.spark, args.landing, f"{args.store.root}/streams/{args.job}", args.interval)
     if args.job in STREAMS:
-        running = STREAMS[args.job](feed, store)
+        running = STREAMS[args.job](feed, args.store)
     else:
-        holidays = read_table(store.spark, args.data, "market_holidays")
-        running = STREAMS_WITH_CALENDAR[args.job](feed, store, holidays)
+        holidays = _table(args, "market_holidays")
+        running = STREAMS_WITH_CALENDAR[args.job](feed, args.store, holidays)
     running.awaitTermination()
 
 
-def _query(store: Store, args: Namespace) -> DataFrame:
+def _query(args: Namespace) -> DataFrame:
     """Read a market's stored bars."""
     filters = args.start, args.end, args.ticker, args.source_id
-    return serving.get_bars(store.bars, args.market, *filters)
+    return serving.get_bars(args.store.bars, args.market, *filters)
 
 
-def _sql(store: Store, args: Namespace) -> DataFrame:
+def _sql(args: Namespace) -> DataFrame:
     """Run a SQL statement over the stored datasets."""
     parameters = dict(pair.split("=", 1) for pair in args.param)
-    return serving.run_sql(store.spark, store.views(), args.statement, parameters)
+    return serving.run_sql(args.spark, args.store.views(), args.statement, parameters)
+
+
+def _table(args: Namespace, name: str) -> DataFrame:
+    return read_table(args.spark, args.data, name)
 
 
 def _settings(args: Namespace) -> load.LoadSettings:
@@ -138,16 +164,17 @@ def _settings(args: Namespace) -> load.LoadSettings:
 
 
 COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
+    "land": (_land, ("kind", "run_date", "file", "--data")),
     "run": (_run, (*LOAD_OPTIONS, "--date")),
     "backfill": (_backfill, (*LOAD_OPTIONS, "--start", "--end", "--dry-run", *RESULT_OPTIONS)),
-    "refresh": (_refresh, ("--data",)),
-    "recover": (_recover, ("--data", *RESULT_OPTIONS)),
-    "actions": (_actions, ("--data",)),
-    "rebuild-master": (_rebuild, ("--data", "--safety-threshold")),
-    "import": (_import, ("--data", "--day-files")),
-    "stream": (_stream, ("job", "--data", "--landing", "--interval")),
-    "query": (_query, ("--market", "--start", "--end", "--ticker", "--source-id", *RESULT_OPTIONS)),
-    "sql": (_sql, ("statement", "--param", *RESULT_OPTIONS)),
+    "refresh": (_refresh, FOLDERS),
+    "recover": (_recover, (*FOLDERS, *RESULT_OPTIONS)),
+    "actions": (_actions, FOLDERS),
+    "rebuild-master": (_rebuild, (*FOLDERS, "--safety-threshold")),
+    "import": (_import, (*FOLDERS, "--day-files")),
+    "stream": (_stream, ("job", *FOLDERS, "--landing", "--interval")),
+    "query": (_query, ("--store", *BAR_FILTERS, *RESULT_OPTIONS)),
+    "sql": (_sql, ("statement", "--store", "--param", *RESULT_OPTIONS)),
 }
 
 
@@ -156,7 +183,6 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="name", required=True)
     for name, (command, options) in COMMANDS.items():
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.add_argument("--store", required=True, help="the root folder of the store")
         for option in options:
             sub.add_argument(option, **OPTIONS[option])
         sub.set_defaults(command=command)
@@ -168,7 +194,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
-    result = args.command(Store(build_session(f"daybook {args.name}"), args.store), args)
+    args.spark = build_session(f"daybook {args.name}")
+    if "store" in args:
+        args.store = Store(args.spark, args.store)
+    result = args.command(args)
     if not isinstance(result, DataFrame):
         return int(any(run.errors for run in result or []))
     if args.output:

@@ -8,30 +8,36 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.models.factors import fit_factors
 from daybook.models.profiles import Profiles
-from daybook.runtime import concurrently, union_all
+from daybook.runtime import concurrently, materialize, union_all
 from daybook.schemas import INSTRUMENT_KEY
 
 
 def cluster_profiles(profiles: Profiles, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """Run k-means on each market's profiles.
+    """Run k-means on each market's instruments, placed by their loadings on the main factors.
 
-    `distance` is the squared distance from a profile to the mean of its cluster's members. The
-    means are a few vectors per market, and are broadcast.
+    Most of a profile is the instrument's own noise. Leaving that out finds better clusters, and
+    each iteration reads a few numbers per instrument however long the history is. `distance` is
+    measured on the full profile again: its squared distance to the mean of its cluster's members.
     """
+    # Cut to nine digits, profiles that differ only by arithmetic noise are the same point.
+    coordinates = F.transform("loadings", lambda loading: F.rint(loading * 1e9) / 1e9)
+    placed = materialize(fit_factors(profiles, factors=clusters).profiles, "loadings")
+    points = placed.withColumn("features", array_to_vector(coordinates))
 
     def assign(market: str) -> DataFrame:
-        of_market = vectors.where(F.col("market") == market)
+        of_market = points.where(F.col("market") == market)
         # The block solver fails on a market with fewer distinct profiles than clusters.
         k_means = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster")
         return k_means.fit(of_market).transform(of_market)
 
-    vectors = profiles.table.withColumn("features", array_to_vector("profile"))
     fits = [partial(assign, market) for market in profiles.counts]
-    nothing = vectors.where(F.lit(False)).withColumn("cluster", F.lit(0))
-    assigned = union_all([nothing, *concurrently(vectors.sparkSession, *fits)])
+    nothing = points.where(F.lit(False)).withColumn("cluster", F.lit(0))
+    assigned = union_all([nothing, *concurrently(points.sparkSession, *fits)])
+    # At most `clusters` vectors per market.
     means = assigned.groupBy("market", "cluster").agg(
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
+        vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("mean")
     )
     squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) * (own - mean))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

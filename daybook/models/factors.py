@@ -16,6 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from daybook import schemas
 from daybook.models.profiles import Profiles, split_by_market, to_lists, to_matrix
@@ -37,19 +38,27 @@ _VALUE = schemas.table(market=TEXT, factor=INT, date=DAY, value=REAL)
 
 
 class FactorModel(NamedTuple):
-    """Per market: each factor's share of all movement, its value per date, and each
-    instrument's loading on it."""
+    """The factors of all markets.
+
+    Attributes:
+        summary: each factor's share of all movement in its market.
+        values: each factor's value per date.
+        profiles: the table of profiles with `loadings`, an array with one entry per factor.
+    """
 
     summary: DataFrame
     values: DataFrame
-    loadings: DataFrame
+    profiles: DataFrame
 
     def save(self, folder: str) -> None:
-        """Write the values and the loadings into a new folder."""
+        """Write the values, and one row per instrument and factor, into a new folder."""
+        loadings = self.profiles.select(
+            *INSTRUMENT_KEY, F.posexplode("loadings").alias("factor", "loading")
+        ).withColumn("factor", F.col("factor") + 1)
         concurrently(
-            self.values.sparkSession,
+            loadings.sparkSession,
             lambda: self.values.write.parquet(f"{folder}/values"),
-            lambda: self.loadings.write.parquet(f"{folder}/loadings"),
+            lambda: loadings.write.parquet(f"{folder}/loadings"),
         )
 
 
@@ -67,16 +76,12 @@ def fit_factors(profiles: Profiles, factors: int = 5, block: int = 256) -> Facto
             by_date = zip(profiles.dates[market].tolist(), directions[:, index])
             values += [(market, index + 1, day, value) for day, value in by_date]
 
-    loadings = (
-        profiles.table.mapInArrow(
-            partial(_project, vectors=vectors),
-            "market string, source_id string, loadings array<double>",
-        )
-        .select(*INSTRUMENT_KEY, F.posexplode("loadings").alias("factor", "loading"))
-        .withColumn("factor", F.col("factor") + 1)
+    with_loadings = profiles.table.mapInArrow(
+        partial(_project, vectors=vectors),
+        schemas.table(profiles.table.schema, loadings=ArrayType(REAL)),
     )
     return FactorModel(
-        small_table(spark, summary, _SUMMARY), small_table(spark, values, _VALUE), loadings
+        small_table(spark, summary, _SUMMARY), small_table(spark, values, _VALUE), with_loadings
     )
 
 
@@ -138,5 +143,4 @@ def _project(
     batches: Iterator[pa.RecordBatch], vectors: dict[str, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     for market, rows in split_by_market(batches):
-        loadings = to_lists(to_matrix(rows) @ vectors[market])
-        yield rows.select(["market", "source_id"]).append_column("loadings", loadings)
+        yield rows.append_column("loadings", to_lists(to_matrix(rows) @ vectors[market]))

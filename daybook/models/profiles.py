@@ -53,7 +53,7 @@ def build_profiles(bars: DataFrame, min_observations: int = MIN_OBSERVATIONS) ->
         .groupBy(*SERIES_KEY)
         .agg(
             F.count("*").alias("observations"),
-            F.collect_list(F.struct("date", "ret")).alias("returns"),
+            F.sort_array(F.collect_list(F.struct("date", "ret"))).alias("returns"),
             (F.min("ret") < F.max("ret")).alias("varies"),
         )
         .where(F.col("varies") & (F.col("observations") >= min_observations))

@@ -54,21 +54,21 @@ def listing_exclusions(listings: DataFrame) -> DataFrame:
 def fetch_coverage(replay: Replay, replies: DataFrame) -> DataFrame:
     """Per US step: how the calls for its active instruments ended, and how many were wasted."""
     in_us = F.col("market") == US
-    active = replay.active_by_day().where(in_us)
-    wanted = active.select(F.col("source_id").alias("ticker"), "run_date", F.lit(1).alias("wanted"))
+    key = ["source_id", *MARKET_DAY_KEY]
+    wanted = replay.active_by_day().where(in_us).withColumn("wanted", F.lit(True))
     elements = F.col("elements")
     outcome = (
         F.when(elements.isNull(), "failed")
         .when(F.size(elements) == 0, "empty")
         .otherwise("with_bars")
     )
-    called = replies.select("ticker", "run_date", outcome.alias("outcome"))
+    called = replies.select(*key, outcome.alias("outcome"))
     kind = F.when(F.col("wanted").isNull(), "inactive_called").otherwise(
         F.coalesce("outcome", F.lit("not_called"))
     )
     kinds = ["with_bars", "empty", "failed", "not_called", "inactive_called"]
     counts = (
-        called.join(wanted, ["ticker", "run_date"], "full")
+        called.join(wanted, key, "full")
         .groupBy("run_date")
         .agg(
             F.count("wanted").alias("active"),

@@ -17,7 +17,8 @@ def adjust_as_raw(bars: DataFrame) -> DataFrame:
 def adjust_from_provider(bars: DataFrame, adjusted: DataFrame) -> DataFrame:
     """Take the adjusted values from `adjusted`, which has one row per bar key.
 
-    A bar without a match is kept, with null adjusted values.
+    A bar without a match is kept, with null adjusted values. Drop repeated bars first, or a code
+    that was delivered very often makes a hot key here.
     """
     values = adjusted.select(*BAR_KEY, *ADJUSTED_VALUES)
     return bars.drop(*ADJUSTED_VALUES).join(values, BAR_KEY, "left").select(*bars.columns)

@@ -24,7 +24,7 @@ HOLIDAY = "holiday"
 
 def with_decision(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add `decision`: whether each row's market was open on its run date, or why not."""
-    closed = _closed_days(holidays).distinct().withColumn("decision", F.lit(HOLIDAY))
+    closed = _closed_days(holidays).withColumn("decision", F.lit(HOLIDAY))
     decision = F.when(_is_weekend(), WEEKEND).otherwise(F.coalesce("decision", F.lit(OPEN)))
     return rows.join(closed, MARKET_DAY_KEY, "left").withColumn("decision", decision)
 
@@ -78,7 +78,7 @@ def only_days(rows: DataFrame, days: Iterable[MarketDay]) -> DataFrame:
 
 
 def _closed_days(holidays: DataFrame) -> DataFrame:
-    return holidays.select("market", F.col("date").alias("run_date"))
+    return F.broadcast(holidays.select("market", F.col("date").alias("run_date")).distinct())
 
 
 def _is_weekend() -> Column:

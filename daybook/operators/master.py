@@ -131,7 +131,6 @@ class Replay:
                 yield market, day, ordinal, following, last_rejected
 
 
-def restrict_to_active(calls: DataFrame, active: DataFrame) -> DataFrame:
-    """One market's provider calls, limited to the instruments active on their run date."""
-    wanted = active.select(F.col("source_id").alias("ticker"), "run_date")
-    return calls.join(wanted, ["ticker", "run_date"], "left_semi")
+def restrict_to_active(rows: DataFrame, active: DataFrame) -> DataFrame:
+    """The rows of instruments that are active on their run date, by `Replay.active_by_day`."""
+    return rows.join(active, ["source_id", *MARKET_DAY_KEY], "left_semi")

@@ -10,6 +10,7 @@ from daybook.functions.columns import first_label, lookup
 from daybook.functions.rules import RULE_DETAILS, is_keyed, quarantine_rules, raw_rules
 from daybook.operators.normalize import normalize_deliveries
 from daybook.operators.quarantine import MISSING_DATA, VALIDATION, VALIDATION_FAILED
+from daybook.runtime import spread_single_file
 from daybook.schemas import DELIVERY_KEY, MARKET_DAY_KEY
 
 VERDICT_COLUMNS = ("arrivals", "valid", "failure")
@@ -29,37 +30,50 @@ def is_storable() -> Column:
     return is_keyed() & F.col("volume").isNotNull() & _first_broken(quarantine_rules()).isNull()
 
 
-def judge_bars(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> DataFrame:
-    """Reduce typed bars to one survivor per run, instrument and date, and give it a verdict.
-
-    The survivor is the row with the highest `seq`; an earlier good row never stands in for a bad
-    one. Three columns are added:
+def pick_survivors(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> DataFrame:
+    """Reduce typed bars to the row with the highest `seq` per run, instrument and date.
 
-    - `arrivals`: the number of rows that had this key.
-    - `valid`: whether the survivor may be stored.
-    - `failure`: what to log, or null. Raw rules also test superseded rows, so a key can be valid
-      and logged at once. The rule of highest precedence is reported, on its earliest row.
+    Two columns remember the superseded rows: `arrivals` counts all rows of the key, and
+    `raw_offence` is the raw rule of highest precedence that any broke, on its earliest row.
 
-    All of this is one aggregation that combines before its shuffle, so an instrument fetched in a
-    loop makes no large task. Rows without an id or date are grouped by their own `seq`, which
-    logs each of them and keeps null from becoming a hot key.
+    This is one aggregation that combines before its shuffle, so an instrument fetched in a loop
+    makes no large task. Rows without an id or date are grouped by their own `seq`, which keeps
+    each of them and stops null from becoming a hot key.
     """
     key = ["source_id", "date", *run_key]
-    values = [name for name in bars.columns if name not in key]
-    offence = F.struct("rank", "seq", "ticker")
-    survivors = (
+    values = F.struct(*[name for name in bars.columns if name not in key])
+    return (
         bars.withColumn("rank", _first_broken(raw_rules()))
         .groupBy(*key, F.when(~is_keyed(), F.col("seq")).alias("lone_seq"))
         .agg(
-            F.max_by(F.struct(*values), "seq").alias("survivor"),
+            F.max_by(values, "seq").alias("survivor"),
             F.count("*").alias("arrivals"),
-            F.min(F.when(F.col("rank").isNotNull(), offence)).alias("raw_offence"),
+            F.min(F.when(F.col("rank").isNotNull(), _offence())).alias("raw_offence"),
+        )
+        .select(
+            *[name if name in key else f"survivor.{name}" for name in bars.columns],
+            "arrivals",
+            "raw_offence",
         )
-        .select(*key, "survivor.*", "arrivals", "raw_offence")
-        .withColumns({"rank": _first_broken(quarantine_rules()), "valid": is_storable()})
     )
-    failure = F.coalesce("raw_offence", F.when(~F.col("valid"), offence))
-    return survivors.select(*bars.columns, "arrivals", "valid", failure.alias("failure"))
+
+
+def give_verdicts(survivors: DataFrame) -> DataFrame:
+    """Add `valid`, whether a survivor may be stored, and `failure`, what to log if anything.
+
+    An earlier good row never stands in for a bad survivor. An earlier bad row is still logged,
+    so a key can be valid and logged at once.
+    """
+    tested = survivors.withColumns(
+        {"rank": _first_broken(quarantine_rules()), "valid": is_storable()}
+    )
+    failure = F.coalesce("raw_offence", F.when(~F.col("valid"), _offence()))
+    return tested.withColumn("failure", failure).drop("rank", "raw_offence")
+
+
+def judge_bars(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> DataFrame:
+    """The survivors among typed bars, with their verdicts."""
+    return give_verdicts(pick_survivors(bars, run_key))
 
 
 def valid_bars(judged: DataFrame) -> DataFrame:
@@ -84,7 +98,7 @@ def failure_entries(judged: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY)
 
 
 def validate(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> Validated:
-    """Split typed bars into those to store and quarantine entries. See `judge_bars`."""
+    """Split typed bars into those to store and quarantine entries."""
     judged = judge_bars(bars, run_key)
     return Validated(valid_bars(judged), failure_entries(judged, run_key))
 
@@ -96,9 +110,15 @@ def latest_deliveries(raw_bars: DataFrame) -> DataFrame:
 
 def judge_latest_deliveries(raw_bars: DataFrame) -> DataFrame:
     """Judge each market-day's newest delivery. Older ones are dropped before they are parsed."""
-    newest = raw_bars.join(F.broadcast(latest_deliveries(raw_bars)), DELIVERY_KEY, "left_semi")
+    wanted = F.broadcast(latest_deliveries(raw_bars))
+    newest = spread_single_file(raw_bars, "seq").join(wanted, DELIVERY_KEY, "left_semi")
     return judge_bars(normalize_deliveries(newest), DELIVERY_KEY)
 
 
 def _first_broken(rules: dict[str, Column]) -> Column:
     return first_label({_PRECEDENCE[code]: broken for code, broken in rules.items()})
+
+
+def _offence() -> Column:
+    """What the log needs of a failing row. The least offence is the one to report."""
+    return F.struct("rank", "seq", "ticker")

@@ -46,5 +46,8 @@ def store_derived_splits(store: Store, bars: DataFrame) -> DataFrame:
 
 
 def export_panel(store: Store, panel: DataFrame) -> None:
-    """Replace the market-years of the stored backtest panel that `panel` has rows for."""
-    store.panel.replace(panel.withColumn("year", F.year("date")))
+    """Replace the market-years of the stored backtest panel that `panel` has rows for.
+
+    The panel is already spread evenly by instrument, so each task writes its own rows.
+    """
+    store.panel.overwrite(panel.withColumn("year", F.year("date")))

@@ -16,16 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.markets import KRX, US, MarketDay, require_market
-from daybook.operators.adjustments import adjust_as_raw, adjust_from_provider
 from daybook.operators.calendar import market_days, only_days, trading_sessions
 from daybook.operators.guard import DEFAULT_SAFETY_THRESHOLD
-from daybook.operators.master import Replay, restrict_to_active
-from daybook.operators.validation import judge_bars
+from daybook.operators.master import Replay
 from daybook.operators.watchlists import restrict_to_tickers, restrict_to_watchlist
 from daybook.plans.master_upkeep import replay_changes
-from daybook.plans.runs import Run, now, store_judged, write_manifests
-from daybook.runtime import cached, concurrently
-from daybook.sources import krx, us
+from daybook.plans.prices import store_adjusted_krx_lines, store_krx_lines, store_us_calls
+from daybook.plans.runs import Run, now, write_manifests
+from daybook.runtime import concurrently
 from daybook.sources.listings import to_snapshots
 from daybook.sources.tables import read_table
 from daybook.sources.ticker_file import read_ticker_file
@@ -99,26 +97,6 @@ def run_backfill(
     return Backfill(sessions, [] if dry_run else loader.load(sessions))
 
 
-def store_krx_lines(
-    store: Store, lines: DataFrame, days: Sequence[MarketDay], calls: DataFrame | None = None
-) -> dict[MarketDay, Run]:
-    """Validate and store Korean price lines, adjusted by `calls` if given and else as raw."""
-    bars = krx.price_bars(lines)
-    if calls is None:
-        return store_judged(store, judge_bars(adjust_as_raw(bars)), days)
-    adjusted = adjust_from_provider(bars, krx.adjusted_prices(calls))
-    return store_judged(store, judge_bars(adjusted), days, krx.adjusted_call_errors(calls))
-
-
-def store_us_calls(
-    store: Store, calls: DataFrame, days: Sequence[MarketDay]
-) -> dict[MarketDay, Run]:
-    """Validate and store US replies. Within a reply, a later element is a later arrival."""
-    with cached(us.decode_replies(calls)) as replies:
-        bars = us.reply_bars(replies).withColumnRenamed("position", "seq")
-        return store_judged(store, judge_bars(bars), days, us.reply_errors(replies))
-
-
 @dataclass(frozen=True)
 class _Loader:
     store: Store
@@ -168,7 +146,7 @@ class _Loader:
         complete = sorted(set(listed) & set(priced))
         _, stored = concurrently(
             self.store.spark,
-            lambda: self.store.instruments.replace(replay.master()),
+            lambda: self.store.instruments.overwrite(replay.master()),
             lambda: self._store_prices(complete, replay) if complete else {},
         )
         for day in listed:
@@ -187,14 +165,13 @@ class _Loader:
         return restrict_to_tickers(snapshots, tickers)
 
     def _store_prices(self, days: list[MarketDay], replay: Replay) -> dict[MarketDay, Run]:
-        def calls_for_active(table: str) -> DataFrame:
-            return restrict_to_active(self._landed(table, days), replay.active_by_day())
-
+        prices = self._landed(PRICE_TABLES[self.market], days)
         if self.market == US:
-            return store_us_calls(self.store, calls_for_active("us_responses"), days)
-        # The price file covers the whole exchange, so its lines are kept whether listed or not.
-        calls = calls_for_active("krx_adjusted") if self.provider_adjusted else None
-        return store_krx_lines(self.store, self._landed("krx_prices", days), days, calls)
+            return store_us_calls(self.store, prices, days, replay.active_by_day())
+        if not self.provider_adjusted:
+            return store_krx_lines(self.store, prices, days)
+        calls = self._landed("krx_adjusted", days)
+        return store_adjusted_krx_lines(self.store, prices, days, calls, replay.active_by_day())
 
     def _landed(self, table: str, days: list[MarketDay]) -> DataFrame:
         rows = self._table(table)

@@ -35,7 +35,7 @@ def update_master(
     With `holidays`, snapshots of closed days are ignored; with `None`, every stored day counts.
     A master that exists before the first update is taken as the state before all snapshots.
     """
-    store.instruments.replace(replay_changes(store, changed, holidays, threshold).master())
+    store.instruments.overwrite(replay_changes(store, changed, holidays, threshold).master())
 
 
 def replay_changes(
@@ -54,7 +54,7 @@ def rebuild_master(
     """Build the master from the stored snapshots alone, forgetting whatever it held."""
     days = _snapshot_days(store, holidays)
     openings = dict.fromkeys(_first_of_each_market(days), store.instruments.read([]))
-    store.instruments.replace(_replay_from(store, openings, days, threshold).master())
+    store.instruments.overwrite(_replay_from(store, openings, days, threshold).master())
 
 
 def _starting_point(

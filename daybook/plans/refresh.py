@@ -9,7 +9,8 @@ from daybook.functions.columns import first_label
 from daybook.markets import MarketDay
 from daybook.operators.calendar import market_days, only_days
 from daybook.operators.validation import judge_latest_deliveries
-from daybook.plans.runs import Run, now, store_judged, write_manifests
+from daybook.plans.prices import store_judged
+from daybook.plans.runs import Run, now, write_manifests
 from daybook.runtime import materialize
 from daybook.schemas import MARKET_DAY_KEY
 from daybook.sources.manifests import SUCCESS

@@ -1,18 +1,12 @@
-"""The last steps of every run: store its bars and failures, then record that it happened."""
+"""The record of a run, and the manifest that makes it permanent."""
 
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from daybook import schemas
-from daybook.markets import MarketDay
-from daybook.operators.quarantine import merge_entries
-from daybook.operators.validation import failure_entries, valid_bars
-from daybook.runtime import cached, concurrently, small_table
+from daybook.runtime import small_table
 from daybook.sources.manifests import FAILED, SUCCESS
 from daybook.store import Store
 
@@ -46,31 +40,6 @@ def now() -> datetime:
     return datetime.now(UTC)
 
 
-def store_judged(
-    store: Store, judged: DataFrame, days: Sequence[MarketDay], *call_errors: DataFrame
-) -> dict[MarketDay, Run]:
-    """Replace the bars and the quarantine log of `days` with the outcome of validation.
-
-    A day without valid bars is emptied, and so is the log of a day on which nothing failed.
-    """
-    with cached(judged):
-        counted = judged.groupBy(*schemas.MARKET_DAY_KEY).agg(F.sum("arrivals"), F.count("failure"))
-        counts = {(market, run_date): rest for market, run_date, *rest in counted.collect()}
-        entries = merge_entries(failure_entries(judged), *call_errors, created_at=now())
-        _, logged = concurrently(
-            store.spark,
-            lambda: store.bars.replace(valid_bars(judged), covering=days),
-            lambda: store.quarantine.replace(entries, covering=days, cache=bool(call_errors)),
-        )
-
-    def run_of(day: MarketDay) -> Run:
-        fetched, quarantined = counts.get(day, (0, 0))
-        files = ("ohlcv", "quarantine") if day in logged else ("ohlcv",)
-        return Run(*day, fetched_count=fetched, quarantined_count=quarantined, files_written=files)
-
-    return {day: run_of(day) for day in days}
-
-
 def write_manifests(store: Store, runs: Sequence[Run], started_at: datetime) -> None:
     """Replace the JSON manifest of each run's day. Call this only once the data is stored.
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.adjustments import adjust_as_raw, adjust_from_provider
 from daybook.operators.normalize import normalize_deliveries
+from daybook.operators.validation import pick_survivors
 from daybook.queries.common import BAR_COLUMNS_SQL, PROVIDER_SQL
-from daybook.schemas import ADJUSTED_VALUES, RAW_VALUES
+from daybook.runtime import spread_single_file
+from daybook.schemas import ADJUSTED_VALUES, BAR, RAW_VALUES
 from daybook.sources import krx, us
-from daybook.sources.tables import read_table
+from daybook.sources.tables import read_table, read_tables
 
 
 def _numbers_sql(texts: dict[str, str]) -> str:
@@ -28,7 +30,8 @@ def _numbers_sql(texts: dict[str, str]) -> str:
 
 def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed text bar once, in canonical types. Unreadable values are null."""
-    return normalize_deliveries(read_table(spark, data_dir, "raw_bars").distinct())
+    landed = spread_single_file(read_table(spark, data_dir, "raw_bars"), "seq")
+    return normalize_deliveries(landed.distinct())
 
 
 TYPED_BARS_SQL = rf"""
@@ -63,7 +66,8 @@ FROM (SELECT *, split(header_line, ',') AS headers, split(data_line, ',') AS fie
 
 def ingest_krx_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's adjusted prices per Korean code and date, from the last call for each."""
-    return krx.adjusted_prices(read_table(spark, data_dir, "krx_adjusted")).drop("market")
+    adjusted = krx.adjusted_prices(read_table(spark, data_dir, "krx_adjusted"))
+    return adjusted.drop("market", "run_date")
 
 
 _LAST_CALL_SQL = "QUALIFY row_number() OVER (PARTITION BY run_date, ticker ORDER BY seq DESC) = 1"
@@ -90,14 +94,17 @@ FROM ({KRX_BARS_SQL})"""
 
 
 def merge_raw_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Korean bars with the provider's adjusted values, which are null where it gave none."""
-    adjusted = krx.adjusted_prices(read_table(spark, data_dir, "krx_adjusted"))
-    return adjust_from_provider(ingest_krx_bars(spark, data_dir), adjusted)
+    """Each Korean code's last bar of a day with the provider's adjusted values, or with nulls
+    where it gave none. Lines without a code all stay."""
+    lines, calls = read_tables(spark, data_dir, "krx_prices", "krx_adjusted")
+    merged = adjust_from_provider(pick_survivors(krx.price_bars(lines)), krx.adjusted_prices(calls))
+    return merged.select("seq", *BAR.names)
 
 
 KRX_BARS_ADJUSTED_BY_PROVIDER_SQL = f"""
 SELECT seq, {BAR_COLUMNS_SQL}
-FROM (SELECT * EXCLUDE (adj_open, adj_high, adj_low, adj_close, adj_volume) FROM ({KRX_BARS_SQL}))
+FROM (SELECT * EXCLUDE (adj_open, adj_high, adj_low, adj_close, adj_volume) FROM ({KRX_BARS_SQL})
+      QUALIFY source_id IS NULL OR seq = max(seq) OVER (PARTITION BY source_id, date))
 LEFT JOIN ({KRX_ADJUSTED_PRICES_SQL}) USING (source_id, date)"""
 
 

@@ -5,19 +5,25 @@ from pyspark.sql import functions as F
 
 from daybook.operators.latest import keep_latest
 from daybook.operators.quarantine import API_ERROR, INGESTION
+from daybook.schemas import MARKET_DAY_KEY
 
 
-def deciding_calls(calls: DataFrame) -> DataFrame:
-    """The last call per run date and ticker. A retry replaces whatever came before it."""
-    return keep_latest(calls, ["ticker", "run_date"], by="seq")
+def deciding_calls(calls: DataFrame, market: str) -> DataFrame:
+    """The last call per run date and ticker, with the instrument's `market` and `source_id`.
 
+    A retry replaces whatever came before it. Both providers use the ticker as the id.
+    """
+    keyed = calls.withColumnRenamed("ticker", "source_id").withColumn("market", F.lit(market))
+    deciding = keep_latest(keyed, ["source_id", *MARKET_DAY_KEY], by="seq")
+    return deciding.withColumn("ticker", F.col("source_id"))
 
-def failed_call_entries(calls: DataFrame, market: str, detail: Column) -> DataFrame:
-    """One quarantine entry for each of the given calls."""
+
+def failed_call_entries(calls: DataFrame, detail: Column) -> DataFrame:
+    """One quarantine entry for each of the given deciding calls."""
     return calls.select(
-        F.col("ticker").alias("source_id"),
+        "source_id",
         "ticker",
-        F.lit(market).alias("market"),
+        "market",
         F.col("run_date").alias("date"),
         F.lit(INGESTION).alias("stage"),
         F.lit(API_ERROR).alias("error_type"),

@@ -54,11 +54,11 @@ def adjusted_prices(calls: DataFrame) -> DataFrame:
         *[F.get("bars", 0)[name].alias(name) for name in schemas.RAW_VALUES],
     )
     return (
-        deciding_calls(first_bars)
+        deciding_calls(first_bars, KRX)
         .where("answered")
         .select(
-            F.lit(KRX).alias("market"),
-            F.col("ticker").alias("source_id"),
+            *schemas.MARKET_DAY_KEY,
+            "source_id",
             F.col("run_date").alias("date"),
             *[finite(F.col(name)).alias(f"adj_{name}") for name in schemas.RAW_PRICES],
             F.col("volume").alias("adj_volume"),
@@ -68,5 +68,5 @@ def adjusted_prices(calls: DataFrame) -> DataFrame:
 
 def adjusted_call_errors(calls: DataFrame) -> DataFrame:
     """Quarantine entries for the deciding calls that failed. An empty answer is no failure."""
-    failed = deciding_calls(calls).where(F.col("error").isNotNull())
-    return failed_call_entries(failed, KRX, F.col("error"))
+    failed = deciding_calls(calls, KRX).where(F.col("error").isNotNull())
+    return failed_call_entries(failed, F.col("error"))

@@ -38,9 +38,8 @@ def decode_replies(calls: DataFrame) -> DataFrame:
 
     parsed = F.when(F.col("status") == 200, parse_document(F.col("body"), _ELEMENTS))
     good = F.filter(F.array(parsed), lambda elements: F.forall(elements, is_complete))
-    return deciding_calls(calls).select(
-        "run_date", "ticker", "status", "error", "fetched_at", F.get(good, 0).alias("elements")
-    )
+    decoded = deciding_calls(calls, US).withColumn("elements", F.get(good, 0))
+    return decoded.drop("seq", "attempt", "body")
 
 
 def reply_bars(replies: DataFrame) -> DataFrame:
@@ -50,12 +49,12 @@ def reply_bars(replies: DataFrame) -> DataFrame:
     text = elements.select(
         "run_date",
         "position",
-        F.col("ticker").alias("source_id"),
+        "source_id",
         "ticker",
         parse_leading_day(element["date"]).alias("date"),
         *[element[name].alias(name) for name in schemas.RAW_VALUES],
         *[element[key].alias(name) for name, key in ADJUSTED_KEYS.items()],
-        F.lit(US).alias("market"),
+        "market",
         "fetched_at",
     )
     return normalize_bars(text, keep=["run_date", "position"])
@@ -70,4 +69,4 @@ def reply_errors(replies: DataFrame) -> DataFrame:
         .otherwise("the body is not a JSON array of complete bars")
     )
     failed = replies.where(F.col("elements").isNull())
-    return failed_call_entries(failed, US, F.coalesce("error", explanation))
+    return failed_call_entries(failed, F.coalesce("error", explanation))

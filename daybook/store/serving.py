@@ -44,9 +44,9 @@ def get_quarantine_log(
 ) -> DataFrame:
     """A market's quarantine entries, newest first. Undated ones come last and fail any bound."""
     found = _dated_between(_of_market(log, market), start, end)
-    # The id is part of the order so that a day with very many failures is sorted by many tasks.
+    # The input split breaks ties, so that a day with very many failures is sorted by many tasks.
     return found.select(*schemas.QUARANTINE_ENTRY.names).orderBy(
-        F.desc_nulls_last("date"), "source_id", "created_at"
+        F.desc_nulls_last("date"), F.spark_partition_id()
     )
 
 

@@ -12,9 +12,8 @@ from daybook.operators.calendar import on_sessions
 from daybook.operators.guard import DEFAULT_SAFETY_THRESHOLD
 from daybook.operators.normalize import normalize_deliveries
 from daybook.operators.validation import judge_latest_deliveries, latest_deliveries
-from daybook.plans.load import store_krx_lines, store_us_calls
 from daybook.plans.master_upkeep import update_master
-from daybook.plans.runs import store_judged
+from daybook.plans.prices import store_judged, store_krx_lines, store_us_calls
 from daybook.runtime import concurrently
 from daybook.schemas import MARKET_DAY_KEY
 from daybook.sources.listings import to_snapshots

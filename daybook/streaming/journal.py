@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from daybook import schemas
 from daybook.markets import MarketDay
 from daybook.operators.calendar import market_days, only_days
-from daybook.runtime import concurrently
 from daybook.store import Dataset
 from daybook.streaming.feed import Feed
 
@@ -38,12 +37,10 @@ class Journal:
         """File a batch, without a shuffle, and return the market-days that it touches."""
         day = F.col(self._day_column)
         filed = rows.withColumns({"month": F.trunc(day, "month"), "batch": F.lit(batch)})
-        _, touched = concurrently(
-            self._files.spark,
-            lambda: self._files.overwrite(filed),
-            lambda: market_days(rows.withColumn("run_date", day)),
-        )
-        return touched
+        self._files.overwrite(filed)
+        # Reading one column back is far cheaper than computing the batch a second time.
+        own_folders = [(*month, batch) for month in self._files.partitions(depth=2)]
+        return market_days(self._files.read(own_folders).withColumn("run_date", day))
 
     def months(self, market: str) -> list[tuple]:
         """The `(market, month)` pairs that hold rows, in order."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.runtime import scratch_folder
+from daybook.runtime import scratch_folder, spread_single_file
 from daybook.streaming.feed import Feed
 
 
@@ -25,5 +25,6 @@ def play_back(
     borders = archive.select(moment.alias(arrival)).approxQuantile(arrival, shares, 0.01)
     wave_of_row = sum((F.when(moment > border, 1).otherwise(0) for border in borders), F.lit(0))
     for wave in range(waves):
-        archive.where(wave_of_row == wave).write.mode("append").parquet(feed.folder)
+        landing = spread_single_file(archive.where(wave_of_row == wave), arrival)
+        landing.write.mode("append").parquet(feed.folder)
         start_job(feed).awaitTermination()

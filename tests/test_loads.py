@@ -112,7 +112,7 @@ def test_a_backfill_equals_daily_runs_even_if_it_is_stopped_and_restarted(
 
     at_once = Store(spark, str(tmp_path / "at once"))
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(load, "store_judged", power_cut)
+        patched.setattr(load, "store_us_calls", power_cut)
         run_backfill(at_once, "us", MON, THU, data_dir)
     runs = run_backfill(at_once, "us", MON, THU, data_dir).runs
     assert [run.status for run in runs] == ["success", "success", "failed", "success"]

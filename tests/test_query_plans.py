@@ -1,13 +1,15 @@
 """The properties of the physical plans on which working at scale depends."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from daybook import schemas
 from daybook.queries import analytics, ingestion, monitoring, serving, universe, validation
+from daybook.sources.tables import TABLES, table_path
 from daybook.store.serving import get_bars
-from tests.building import TUE, frame, series
+from tests.building import TUE, frame, series, write_file
 from tests.comparing import sample_dir
 
 
@@ -22,10 +24,13 @@ def plan_of(capsys):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Run a query's planning with no table small enough to be broadcast unasked."""
+def as_if_large(spark, tmp_path):
+    """Plan a query as for tables of many files, none small enough to be broadcast unasked."""
+    for name, schema in TABLES.items():
+        for part in "ab":
+            write_file(Path(table_path(tmp_path, name)) / f"{part}.parquet", schema, [])
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield lambda query: query(spark, sample_dir("sf0.001"))
+    yield lambda query: query(spark, str(tmp_path))
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
@@ -78,6 +83,11 @@ def test_repeats_are_reduced_before_validation_shuffles(plan_of, as_if_large):
     assert re.search(r"Exchange hashpartitioning.*\n.*partial_max_by", plan)
 
 
+def test_a_table_in_one_file_is_shared_out_before_it_is_parsed(spark, plan_of):
+    plan = plan_of(validation.quarantine_entries(spark, sample_dir("sf0.001")))
+    assert re.search(r"REBALANCE.*\n.*FileScan", plan)
+
+
 def test_a_ranking_is_cut_to_its_leaders_before_the_shuffle(plan_of, as_if_large):
     assert re.search("WindowGroupLimit.*Partial", plan_of(as_if_large(analytics.liquid_universe)))
 
