@@ -67,12 +67,13 @@ def alias_groups(bars: DataFrame, min_shared: int = 5, tile_size: int = 512) ->
 
 def _shared_bars_by_id(bars: DataFrame, min_shared: int) -> DataFrame:
     """For each id, the numbers of the bars that it shares with any other, rarest first."""
-    usable = usable_bars(bars, *RAW_VALUES)
     identity = ["market", "date", *RAW_VALUES]
-    holders = usable.groupBy(*identity).agg(F.count("*").alias("holders"))
+    # Counting superseded rows too saves a shuffle, and at worst keeps a bar that links no one.
+    holders = bars.groupBy(*identity).agg(F.count("*").alias("holders"))
     shared = _numbered(holders.where(F.col("holders") > 1), "bar")
     return (
-        usable.join(shared, identity)
+        usable_bars(bars, *RAW_VALUES)
+        .join(shared, identity)
         .groupBy(*INSTRUMENT_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("holders", "bar")))["bar"].alias("bars"))
         .where(F.size("bars") >= min_shared)

@@ -13,7 +13,7 @@ from daybook.operators.series import (
     history,
     usable_bars,
 )
-from daybook.schemas import BAR_KEY, INSTRUMENT_KEY
+from daybook.schemas import BAR_KEY, INSTRUMENT_KEY, STORED_BAR_KEY
 
 
 def backtest_panel(
@@ -29,7 +29,7 @@ def backtest_panel(
         priced = F.when(is_positive(F.col("adj_close")), F.col(name))
         return F.last(priced, ignorenulls=True).over(history())
 
-    known = bars.where(F.col("date") <= end)
+    known = bars.where(F.col("date") <= end).select(*STORED_BAR_KEY, "adj_close")
     carried = F.coalesce(F.col("price_date") < F.col("date"), F.lit(False))
     return (
         bars_and_listed_sessions(known, instruments, holidays, start, end)

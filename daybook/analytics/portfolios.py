@@ -7,6 +7,7 @@ from daybook.analytics.returns import trusted_returns
 from daybook.markets import US
 from daybook.operators.series import SERIES_KEY, history
 from daybook.operators.watchlists import for_lists_without_members, list_members, list_sizes
+from daybook.runtime import broadcast_days
 from daybook.schemas import INSTRUMENT_KEY
 
 INDEX_BASE = 100.0
@@ -95,7 +96,7 @@ def benchmark_betas(
     return (
         trusted_returns(bars)
         .withColumn("same_day", F.col("market") == US)
-        .join(F.broadcast(benchmark), ["date", "same_day"])
+        .join(broadcast_days(benchmark), ["date", "same_day"])
         .groupBy(*INSTRUMENT_KEY)
         .agg(
             F.count("*").alias("pairs"),

@@ -16,6 +16,7 @@ from daybook.markets import MARKETS, today_in
 from daybook.operators.guard import DEFAULT_SAFETY_THRESHOLD
 from daybook.plans import derived, imports, load, master_upkeep, refresh
 from daybook.plans.runs import Run
+from daybook.queries import catalog
 from daybook.session import build_session
 from daybook.sources import provider_files
 from daybook.sources.tables import read_table
@@ -61,6 +62,7 @@ OPTIONS = {
     "--ticker": {},
     "--source-id": {},
     "statement": {"help": "Spark SQL over bars, instruments, universe, quarantine_log, runs, ..."},
+    "query": {"choices": catalog.QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
     "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 400, "help": "without --output, how many rows to print"},
@@ -122,8 +124,10 @@ def _rebuild(args: Namespace) -> None:
 
 def _import(args: Namespace) -> None:
     """Copy existing bars, master, log and manifests into the store."""
-    copy = imports.import_day_files if args.day_files else imports.import_tables
-    copy(args.store, args.data)
+    if args.day_files:
+        imports.import_day_files(args.store, args.data)
+    else:
+        imports.import_tables(args.store, {name: _table(args, name) for name in args.store.exports})
 
 
 def _land(args: Namespace) -> None:
@@ -151,8 +155,17 @@ def _query(args: Namespace) -> DataFrame:
 
 def _sql(args: Namespace) -> DataFrame:
     """Run a SQL statement over the stored datasets."""
-    parameters = dict(pair.split("=", 1) for pair in args.param)
-    return serving.run_sql(args.spark, args.store.views(), args.statement, parameters)
+    return serving.run_sql(args.spark, args.store.views(), args.statement, _parameters(args))
+
+
+def _report(args: Namespace) -> DataFrame:
+    """Run one of the named queries."""
+    query = catalog.QUERIES[args.query]
+    return query(args.spark, args.data, **catalog.parse_arguments(query, _parameters(args)))
+
+
+def _parameters(args: Namespace) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in args.param)
 
 
 def _table(args: Namespace, name: str) -> DataFrame:
@@ -174,6 +187,7 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "import": (_import, (*FOLDERS, "--day-files")),
     "stream": (_stream, ("job", *FOLDERS, "--landing", "--interval")),
     "query": (_query, ("--store", *BAR_FILTERS, *RESULT_OPTIONS)),
+    "report": (_report, ("query", "--data", "--param", *RESULT_OPTIONS)),
     "sql": (_sql, ("statement", "--store", "--param", *RESULT_OPTIONS)),
 }
 

@@ -67,6 +67,7 @@ def _features(bars: DataFrame, instruments: DataFrame, cutoff: date) -> DataFram
     measured = materialize(
         listed.join(_recent_behaviour(bars, cutoff), SERIES_KEY, "left"), "features"
     )
+    # One row per market.
     norms = measured.groupBy("market").agg(
         *[F.avg(name).alias(f"{name}_mean") for name in FEATURES],
         *[F.stddev_pop(name).alias(f"{name}_spread") for name in FEATURES],

@@ -60,6 +60,7 @@ def correlated_peers(
 
 def _even_buckets(profiles: Profiles, bucket_size: int) -> DataFrame:
     """One bucketing by id alone, so that even a profile unlike all others has enough company."""
+    # One row per market.
     buckets = small_table(
         profiles.table.sparkSession,
         [(market, math.ceil(count / bucket_size)) for market, count in profiles.counts.items()],

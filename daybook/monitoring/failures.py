@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daybook.operators.calendar import sessions_within
 from daybook.operators.quarantine import INGESTION
 from daybook.operators.series import history
+from daybook.runtime import broadcast_days
 from daybook.schemas import INSTRUMENT_KEY
 
 
@@ -31,7 +32,7 @@ def failure_streaks(log: DataFrame, holidays: DataFrame, min_sessions: int = 3)
             F.count("*").alias("entries"),
             F.count_if(F.col("stage") == INGESTION).alias("ingestion_entries"),
         )
-        .join(F.broadcast(sessions), ["market", "date"])
+        .join(broadcast_days(sessions), ["market", "date"])
     )
     # Consecutive sessions keep the same distance between session number and row number.
     streak = F.col("position") - F.row_number().over(history())

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import first_label
 from daybook.operators.series import SERIES_KEY, bars_and_listed_sessions
-from daybook.schemas import BAR_KEY, INSTRUMENT_KEY
+from daybook.schemas import BAR_KEY, INSTRUMENT_KEY, STORED_BAR_KEY
 
 NO_BAR = "no_bar"
 ZERO_VOLUME = "zero_volume"
+_NEEDED = [*STORED_BAR_KEY, "volume"]
 
 
 def suspected_halts(
@@ -18,7 +19,7 @@ def suspected_halts(
 ) -> DataFrame:
     """The sessions on which a listed instrument has no bar, or one with zero volume."""
     return (
-        bars_and_listed_sessions(bars, instruments, holidays, start, end)
+        bars_and_listed_sessions(bars.select(*_NEEDED), instruments, holidays, start, end)
         .where(F.col("position").isNotNull() & _halt_reason().isNotNull())
         .select(*BAR_KEY, _halt_reason().alias("reason"))
     )
@@ -35,7 +36,7 @@ def halt_episodes(
     # Within an episode, the session number falls by one as the count of halts rises by one.
     episode = F.col("position") + F.count_if(halted).over(backwards)
     return (
-        bars_and_listed_sessions(bars, instruments, holidays, start, end)
+        bars_and_listed_sessions(bars.select(*_NEEDED), instruments, holidays, start, end)
         .withColumns({"next_traded": next_traded, "episode": episode})
         .where(halted)
         .groupBy(*INSTRUMENT_KEY, "episode")

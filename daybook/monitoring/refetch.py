@@ -14,6 +14,7 @@ from daybook.functions.columns import (
 from daybook.functions.rules import is_keyed
 from daybook.operators.normalize import DIVIDEND_KIND, SPLIT_KIND
 from daybook.operators.validation import judge_latest_deliveries, latest_deliveries, valid_bars
+from daybook.runtime import broadcast_days
 from daybook.schemas import (
     INSTRUMENT_KEY,
     MARKET_DAY_KEY,
@@ -33,7 +34,7 @@ def restated_bars(stored: DataFrame, raw_bars: DataFrame) -> DataFrame:
         prices = [nan_to_null(F.col(price)).alias(price) for price in RAW_PRICES]
         return bars.select(*STORED_BAR_KEY, F.struct(*prices, "volume").alias(name))
 
-    refetched_days = F.broadcast(latest_deliveries(raw_bars))
+    refetched_days = broadcast_days(latest_deliveries(raw_bars))
     before = side(stored.join(refetched_days, MARKET_DAY_KEY, "left_semi"), "old")
     after = side(valid_bars(judge_latest_deliveries(raw_bars)), "new")
     old, new = F.col("old"), F.col("new")
@@ -149,7 +150,7 @@ def quarantine_recovery(log: DataFrame, raw_bars: DataFrame) -> DataFrame:
     ).otherwise("absent")
     return (
         logged.join(verdicts, STORED_BAR_KEY, "left")
-        .join(F.broadcast(latest_deliveries(raw_bars)), MARKET_DAY_KEY, "left")
+        .join(broadcast_days(latest_deliveries(raw_bars)), MARKET_DAY_KEY, "left")
         .select(
             *STORED_BAR_KEY,
             "entries",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.functions.columns import any_of
 from daybook.markets import MarketDay
-from daybook.runtime import small_table
+from daybook.runtime import broadcast_days, small_table
 from daybook.schemas import MARKET_DAY_KEY
 
 OPEN = "run"
@@ -78,7 +78,7 @@ def only_days(rows: DataFrame, days: Iterable[MarketDay]) -> DataFrame:
 
 
 def _closed_days(holidays: DataFrame) -> DataFrame:
-    return F.broadcast(holidays.select("market", F.col("date").alias("run_date")).distinct())
+    return broadcast_days(holidays.select("market", F.col("date").alias("run_date")).distinct())
 
 
 def _is_weekend() -> Column:

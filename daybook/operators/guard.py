@@ -6,7 +6,7 @@ job, and the sequence is then walked over the counts: a handful of numbers per m
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 from itertools import groupby
 from operator import itemgetter
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.markets import MarketDay
-from daybook.runtime import small_table
+from daybook.runtime import broadcast_days, small_table
 from daybook.schemas import INSTRUMENT_KEY, MARKET_DAY_KEY
 
 DEFAULT_SAFETY_THRESHOLD = 0.20
@@ -53,11 +53,13 @@ def guard_steps(
     snapshots: DataFrame,
     days: Iterable[MarketDay],
     threshold: float = DEFAULT_SAFETY_THRESHOLD,
+    waivers: Mapping[MarketDay, float] | None = None,
 ) -> list[Step]:
     """Judge the snapshots of `days` in date order, starting from the master's active ids.
 
     A day trips the guard if it lacks strictly more than `threshold` of the active ids. It then
     leaves the active set as it was. A day without snapshot rows counts as an empty list.
+    `waivers` holds higher thresholds for single days.
     """
     numbered = [
         (market, run_date, number)
@@ -76,8 +78,9 @@ def guard_steps(
         missing = active - shared[market, anchor, number]
         ratio = missing / active if active else 0.0
         size = shared[market, number, number]
-        steps.append(Step(market, run_date, active, size, missing, ratio, ratio > threshold))
-        if not steps[-1].tripped:
+        tripped = ratio > max(threshold, (waivers or {}).get(MarketDay(market, run_date), 0.0))
+        steps.append(Step(market, run_date, active, size, missing, ratio, tripped))
+        if not tripped:
             last_accepted[market] = number
     return steps
 
@@ -85,7 +88,7 @@ def guard_steps(
 def _presence(master: DataFrame, snapshots: DataFrame, numbered: list[tuple]) -> DataFrame:
     """Which ids are listed at which step. Step 0 is the master's active set."""
     schema = schemas.table(schemas.MARKET_DAY, step=schemas.INT)
-    numbers = F.broadcast(small_table(master.sparkSession, numbered, schema))
+    numbers = broadcast_days(small_table(master.sparkSession, numbered, schema))
     stored = master.where("is_active").select(*INSTRUMENT_KEY, F.lit(0).alias("step"))
     return stored.union(snapshots.join(numbers, MARKET_DAY_KEY).select(*stored.columns))
 

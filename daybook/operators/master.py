@@ -9,7 +9,7 @@ follows from its *sightings*: its row in the opening master and its rows in the
 snapshots. So any number of days costs one shuffle by instrument, with one row per day at most.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby, zip_longest
 from operator import attrgetter
@@ -21,7 +21,7 @@ from daybook import schemas
 from daybook.markets import MarketDay
 from daybook.operators.guard import DEFAULT_SAFETY_THRESHOLD, STEP, Step, guard_steps
 from daybook.operators.normalize import conform
-from daybook.runtime import small_table
+from daybook.runtime import broadcast_days, small_table
 from daybook.schemas import INSTRUMENT_KEY, MARKET_DAY_KEY
 
 # Every accepted sighting overwrites these; the others are fixed by the first.
@@ -48,9 +48,10 @@ class Replay:
         snapshots: DataFrame,
         days: Iterable[MarketDay],
         threshold: float = DEFAULT_SAFETY_THRESHOLD,
+        waivers: Mapping[MarketDay, float] | None = None,
     ) -> "Replay":
         """Run the guard over `days`. Snapshot rows of other days are ignored."""
-        return cls(opening, snapshots, guard_steps(opening, snapshots, days, threshold))
+        return cls(opening, snapshots, guard_steps(opening, snapshots, days, threshold, waivers))
 
     def guard_report(self) -> DataFrame:
         """The steps as a table."""
@@ -63,7 +64,8 @@ class Replay:
         `next_accepted` is the accepted day after the row's, `last_rejected` the market's last
         rejected day; either is null if there is none.
         """
-        timeline = F.broadcast(small_table(self.opening.sparkSession, self._timeline(), _TIMELINE))
+        spark = self.opening.sparkSession
+        timeline = broadcast_days(small_table(spark, self._timeline(), _TIMELINE))
         opening = (
             conform(self.opening, schemas.INSTRUMENT)
             .join(timeline.where(F.col("ordinal") == 0), "market", "left")
@@ -118,7 +120,7 @@ class Replay:
                 ordinal += not step.tripped
                 in_force.append((market, step.run_date, ordinal))
         schema = schemas.table(schemas.MARKET_DAY, ordinal=schemas.INT)
-        days = F.broadcast(small_table(self.opening.sparkSession, in_force, schema))
+        days = broadcast_days(small_table(self.opening.sparkSession, in_force, schema))
         listed = self.sightings().where("is_active").select(*INSTRUMENT_KEY, "ordinal")
         return listed.join(days, ["market", "ordinal"]).select(*MARKET_DAY_KEY, "source_id")
 

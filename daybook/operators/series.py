@@ -15,6 +15,7 @@ from daybook.functions.columns import all_of, is_positive
 from daybook.functions.rules import is_off_date
 from daybook.operators.calendar import sessions_within
 from daybook.operators.latest import keep_latest
+from daybook.runtime import broadcast_days
 from daybook.schemas import BAR_KEY
 
 # The instrument key, id first: Spark's sort compares a prefix of the first column before all else.
@@ -53,28 +54,35 @@ def bars_and_listed_sessions(
     There is one row per instrument and date that has either. `position` is the session's number
     in the range and is null where no bar was expected; `run_date` is null where there is no bar.
 
-    A join by date would cost two more shuffles. Instead each expected session is sorted in just
-    after the bars of its date, and takes its values from the row before it.
+    The sessions are never shuffled. An instrument's master row travels with its bars and only
+    then becomes one row per session. Each of these sorts just after the bars of its date, and
+    takes its values from the row before it.
     """
     sessions = sessions_within(instruments.select("market").distinct(), holidays, start, end)
-    day, delisted = F.col("date"), F.col("delisted_date")
-    expected = (
-        instruments.join(F.broadcast(sessions), "market")
-        .where((day >= F.col("first_seen")) & (delisted.isNull() | (day < delisted)))
-        .select(*BAR_KEY, "position")
+    open_days = broadcast_days(sessions.toDF("open_market", "open_day", "position"))
+    open_day, delisted = F.col("open_day"), F.col("delisted_date")
+    # Master rows are those without a date. Bars get a null key, and pass the join untouched.
+    is_listed = (
+        (F.when(F.col("date").isNull(), F.col("market")) == F.col("open_market"))
+        & (open_day >= F.col("first_seen"))
+        & (delisted.isNull() | (open_day < delisted))
     )
 
     def of_current_bar(name: str) -> Column:
-        follows_bar = F.lag("date").over(_by_date_and_run()) == day
+        follows_bar = F.lag("date").over(_by_date_and_run()) == F.col("date")
         own = F.when(F.col("position").isNull(), F.col(name))
         return own.when(follows_bar, F.lag(name).over(_by_date_and_run())).alias(name)
 
+    listings = instruments.select(*SERIES_KEY, "first_seen", "delisted_date")
     values = [of_current_bar(name) for name in bars.columns if name not in BAR_KEY]
     return (
         _candidates(bars)
-        .unionByName(expected, allowMissingColumns=True)
+        .unionByName(listings, allowMissingColumns=True)
+        .repartition(*SERIES_KEY)
+        .join(open_days, is_listed, "left")
+        .withColumn("date", F.coalesce("date", open_day))
         .select(*BAR_KEY, "position", *values, _is_last_of_date().alias("is_last"))
-        .where("is_last")
+        .where(F.col("is_last") & F.col("date").isNotNull())
         .drop("is_last")
     )
 

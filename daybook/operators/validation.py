@@ -10,7 +10,7 @@ from daybook.functions.columns import first_label, lookup
 from daybook.functions.rules import RULE_DETAILS, is_keyed, quarantine_rules, raw_rules
 from daybook.operators.normalize import normalize_deliveries
 from daybook.operators.quarantine import MISSING_DATA, VALIDATION, VALIDATION_FAILED
-from daybook.runtime import spread_single_file
+from daybook.runtime import broadcast_days, spread_single_file
 from daybook.schemas import DELIVERY_KEY, MARKET_DAY_KEY
 
 VERDICT_COLUMNS = ("arrivals", "valid", "failure")
@@ -110,7 +110,7 @@ def latest_deliveries(raw_bars: DataFrame) -> DataFrame:
 
 def judge_latest_deliveries(raw_bars: DataFrame) -> DataFrame:
     """Judge each market-day's newest delivery. Older ones are dropped before they are parsed."""
-    wanted = F.broadcast(latest_deliveries(raw_bars))
+    wanted = broadcast_days(latest_deliveries(raw_bars))
     newest = spread_single_file(raw_bars, "seq").join(wanted, DELIVERY_KEY, "left_semi")
     return judge_bars(normalize_deliveries(newest), DELIVERY_KEY)
 

@@ -1,6 +1,6 @@
 """Bring in data from outside: provider files, flat exports and trees of daily files."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from daybook.runtime import concurrently
 from daybook.sources.parquet_tree import read_parquet_tree
-from daybook.sources.tables import TABLES, read_table, table_path
+from daybook.sources.tables import TABLES, table_path
 from daybook.store import Dataset, Store
 from daybook.store.folders import Folders
 
-EXPORTS = ("stored_bars", "instruments", "quarantine_log", "run_manifests")
-
 
 def land(rows: DataFrame, data_dir: str, table: str) -> None:
     """Add a provider file's rows to a landed table, as arrivals after all that it holds.
@@ -25,17 +23,9 @@ def land(rows: DataFrame, data_dir: str, table: str) -> None:
     rows.withColumn("seq", F.col("seq") + (last or 0) + 1).write.mode("append").parquet(path)
 
 
-def import_tables(store: Store, data_dir: str, tables: Iterable[str] = EXPORTS) -> None:
-    """Copy the named tables of `data_dir` into the store, unchanged. Manifests stay verbatim."""
-    targets = {
-        "stored_bars": store.bars,
-        "instruments": store.instruments,
-        "quarantine_log": store.quarantine,
-        "run_manifests": store.manifest_texts,
-    }
-    copies = [
-        partial(targets[name].replace, read_table(store.spark, data_dir, name)) for name in tables
-    ]
+def import_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
+    """Copy tables named as in `store.exports` into the store. Manifests are kept verbatim."""
+    copies = [partial(store.exports[name].replace, rows) for name, rows in tables.items()]
     concurrently(store.spark, *copies)
 
 

@@ -1,6 +1,6 @@
 """Load a market's trading days from landed input into a store.
 
-The run date is just a column, so a year of sessions takes the same few Spark jobs as one day, and
+The run date is just a column, so months of sessions take the same few Spark jobs as one day, and
 the daily run is the one-day case of the backfill.
 """
 
@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -44,11 +45,14 @@ class LoadSettings:
         safety_threshold: the share of active instruments that may vanish in one day.
         watchlist: the US tickers to cover; empty for all.
         ticker_file: a CSV file whose first column holds the US tickers to cover.
+        days_per_batch: how many sessions are loaded and recorded together. It bounds what a long
+            backfill holds on the executors, and what is lost if it stops.
     """
 
     safety_threshold: float = DEFAULT_SAFETY_THRESHOLD
     watchlist: Sequence[str] = ()
     ticker_file: str | None = None
+    days_per_batch: int = 64
 
 
 DEFAULT_SETTINGS = LoadSettings()
@@ -99,6 +103,8 @@ def run_backfill(
 
 @dataclass(frozen=True)
 class _Loader:
+    """One market's load: snapshots, then the master beside the prices, then the manifests."""
+
     store: Store
     market: str
     data_dir: str
@@ -113,7 +119,8 @@ class _Loader:
 
     def load(self, sessions: DataFrame) -> list[Run]:
         days = sorted(MarketDay(*day) for day in sessions.select("market", "date").collect())
-        return self._load_isolating_failures(days) if days else []
+        batches = batched(days, self.settings.days_per_batch)
+        return [run for batch in batches for run in self._load_isolating_failures(list(batch))]
 
     def _load_isolating_failures(self, days: list[MarketDay]) -> list[Run]:
         """Load all days at once; if that raises, halve the range until the bad days stand alone."""
@@ -125,7 +132,8 @@ class _Loader:
             if len(days) > 1:
                 halves = days[: len(days) // 2], days[len(days) // 2 :]
                 return [run for half in halves for run in self._load_isolating_failures(half)]
-            runs = [Run(*days[0], errors=(f"{type(error).__name__}: {error}",))]
+            message, _, _stack = str(error).partition("\n\tat ")
+            runs = [Run(*days[0], errors=(message,))]
         write_manifests(self.store, runs, started_at)
         return runs
 

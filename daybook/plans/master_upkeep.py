@@ -78,9 +78,7 @@ def _starting_point(
     point = next(kept, points[0])
     restored = store.restore_points.read([point])
     between = [day for day in earlier if day >= point]
-    if between:
-        restored = Replay.of(restored, store.universe.read(between), between, threshold).master()
-    return changed, restored
+    return changed, _replay(store, restored, between, threshold).master() if between else restored
 
 
 def _replay_from(
@@ -100,10 +98,26 @@ def _replay_from(
     points = union_all([store.restore_points.read([]), *dated])
     outdated = from_opening(store.restore_points.partitions())
     store.restore_points.replace(points, covering=[*openings, *outdated])
+    return _replay(store, store.restore_points.read(openings), from_opening(days), threshold)
 
-    steps = from_opening(days)
-    opening = store.restore_points.read(openings)
-    return Replay.of(opening, store.universe.read(steps), steps, threshold)
+
+def _replay(store: Store, opening: DataFrame, days: list[MarketDay], threshold: float) -> Replay:
+    """Judge stored snapshots, noting each day that only a raised threshold let through.
+
+    Without that note, a later backfill across a real mass delisting would reject it after all,
+    and every list since.
+    """
+    noted = store.guard_waivers.read().collect()
+    waivers = {MarketDay(market, run_date): allowed for market, run_date, allowed in noted}
+    replay = Replay.of(opening, store.universe.read(days), days, threshold, waivers)
+    waived = [
+        (step.market, step.run_date, threshold)
+        for step in replay.steps
+        if DEFAULT_SAFETY_THRESHOLD < step.missing_ratio <= threshold
+    ]
+    if waived:
+        store.guard_waivers.overwrite(small_table(store.spark, waived, schemas.GUARD_WAIVER))
+    return replay
 
 
 def _snapshot_days(store: Store, holidays: DataFrame | None) -> list[MarketDay]:

@@ -1,7 +1,8 @@
 """Ready-made jobs and reports, each called as `(spark, data_dir)` on a folder of input tables.
 
-Keyword arguments hold the dates, tickers and thresholds. A query that writes does so into a new
-store in the shared scratch folder and returns what it reads back, so its input is never changed.
+The folder may also be the root of a store, which then supplies the stored bars, master, log and
+manifests. Keyword arguments hold the dates, tickers and thresholds. A query that writes does so
+into a new store in the scratch folder and returns what it reads back; its input never changes.
 
 The `*_SQL` constant beside a query states the same result in DuckDB's dialect, by the plainest
 method and with the default arguments. The tests hold each query to it.

@@ -13,16 +13,17 @@ from daybook.queries.common import (
     HISTORY_WINDOW_SQL,
     INDEX_FUND,
     new_store,
+    read_input,
+    read_inputs,
 )
 from daybook.queries.monitoring import LISTED_SESSIONS_SQL
-from daybook.sources.tables import read_table, read_tables
 
 _PRICED_BARS_SQL = f"FROM ({CURRENT_BARS_SQL}) WHERE adj_close > 0 AND isfinite(adj_close)"
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's returns on the adjusted close, with jumps beyond 50% marked as suspect."""
-    return returns.daily_returns(read_table(spark, data_dir, "stored_bars"))
+    return returns.daily_returns(read_input(spark, data_dir, "stored_bars"))
 
 
 DAILY_RETURNS_SQL = f"""
@@ -35,7 +36,7 @@ TRUSTED_RETURNS_SQL = f"SELECT * FROM ({DAILY_RETURNS_SQL}) WHERE NOT suspect"
 
 def rolling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-day moving average, range and volatility of each instrument's adjusted close."""
-    return returns.rolling_statistics(read_table(spark, data_dir, "stored_bars"))
+    return returns.rolling_statistics(read_input(spark, data_dir, "stored_bars"))
 
 
 ROLLING_STATISTICS_SQL = f"""
@@ -50,7 +51,7 @@ WINDOW recent AS (PARTITION BY market, source_id ORDER BY date ROWS 19 PRECEDING
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's total return and its deepest fall from an earlier peak."""
-    return returns.max_drawdown(read_table(spark, data_dir, "stored_bars"))
+    return returns.max_drawdown(read_input(spark, data_dir, "stored_bars"))
 
 
 MAX_DRAWDOWN_SQL = f"""
@@ -71,7 +72,7 @@ FROM falls GROUP BY ALL"""
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily adjusted bars rolled up to calendar months."""
-    return panels.monthly_bars(read_table(spark, data_dir, "stored_bars"))
+    return panels.monthly_bars(read_input(spark, data_dir, "stored_bars"))
 
 
 MONTHLY_BARS_SQL = f"""
@@ -89,7 +90,7 @@ def backtest_panel(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, end: date = HISTORY_END
 ) -> DataFrame:
     """Export a gap-free panel of adjusted closes by market and year, and read it back."""
-    inputs = read_tables(spark, data_dir, "stored_bars", "instruments", "market_holidays")
+    inputs = read_inputs(spark, data_dir, "stored_bars", "instruments", "market_holidays")
     store = new_store(spark, data_dir)
     export_panel(store, panels.backtest_panel(*inputs, start, end))
     return store.panel.read().drop("year")
@@ -104,7 +105,7 @@ FROM ({LISTED_SESSIONS_SQL}) s ASOF LEFT JOIN ({_PRICED_BARS_SQL}) b
 
 def liquid_universe(spark: SparkSession, data_dir: str, places: int = 25) -> DataFrame:
     """Each month's most traded instruments per market, as candidates for a watchlist."""
-    return panels.most_traded(read_table(spark, data_dir, "stored_bars"), places)
+    return panels.most_traded(read_input(spark, data_dir, "stored_bars"), places)
 
 
 MOST_TRADED_SQL = f"""
@@ -121,7 +122,7 @@ QUALIFY place <= 25"""
 
 def survivorship_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weight index of all instruments beside one of only those still active."""
-    bars, instruments = read_tables(spark, data_dir, "stored_bars", "instruments")
+    bars, instruments = read_inputs(spark, data_dir, "stored_bars", "instruments")
     return portfolios.survivorship_index(bars, instruments)
 
 
@@ -136,7 +137,7 @@ WINDOW so_far AS (PARTITION BY market ORDER BY date)"""
 
 def watchlist_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily equal-weight return of every watchlist."""
-    return portfolios.watchlist_returns(*read_tables(spark, data_dir, "stored_bars", "watchlists"))
+    return portfolios.watchlist_returns(*read_inputs(spark, data_dir, "stored_bars", "watchlists"))
 
 
 WATCHLIST_RETURNS_SQL = f"""
@@ -150,7 +151,7 @@ WHERE market = 'us' GROUP BY ALL"""
 
 def cross_market_beta(spark: SparkSession, data_dir: str, benchmark: str = INDEX_FUND) -> DataFrame:
     """Every instrument's beta and correlation against the US index fund, without looking ahead."""
-    return portfolios.benchmark_betas(read_table(spark, data_dir, "stored_bars"), benchmark)
+    return portfolios.benchmark_betas(read_input(spark, data_dir, "stored_bars"), benchmark)
 
 
 BENCHMARK_BETAS_SQL = f"""
@@ -168,12 +169,12 @@ GROUP BY ALL HAVING pairs >= 20"""
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of daily returns per market and month, to tune the spike threshold by."""
-    return returns.return_quantiles(read_table(spark, data_dir, "stored_bars"))
+    return returns.return_quantiles(read_input(spark, data_dir, "stored_bars"))
 
 
 def clipped_return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns that are extreme for their own instrument, also those that a larger one hides."""
-    return outliers.clipped_outliers(read_table(spark, data_dir, "stored_bars"))
+    return outliers.clipped_outliers(read_input(spark, data_dir, "stored_bars"))
 
 
 CLIPPED_OUTLIERS_SQL = f"""
@@ -193,7 +194,7 @@ SELECT * EXCLUDE (goes_on) FROM passes WHERE abs(z_score) > 5"""
 
 def alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that are one company under successive tickers, so that a backtest counts it once."""
-    return aliases.alias_groups(read_table(spark, data_dir, "stored_bars"))
+    return aliases.alias_groups(read_input(spark, data_dir, "stored_bars"))
 
 
 ALIAS_GROUPS_SQL = f"""

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from daybook.plans.imports import import_tables
 from daybook.runtime import scratch_folder
+from daybook.sources.tables import read_table
 from daybook.store import Store
 
 # The period that the stored history covers, and the one for which new input has landed.
@@ -14,10 +15,23 @@ LOAD_START, LOAD_END = date(2026, 2, 2), date(2026, 3, 13)
 INDEX_FUND = "ZQIDX"
 
 
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of `data_dir`. If the folder is also a store's root, stored data comes from that."""
+    store = Store(spark, data_dir)
+    if name in store.exports and store.exists():
+        return store.exports[name].read()
+    return read_table(spark, data_dir, name)
+
+
+def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of `data_dir`, in the order given."""
+    return [read_input(spark, data_dir, name) for name in names]
+
+
 def new_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     """A store in the scratch folder that starts with the named tables of `data_dir`."""
     store = Store(spark, scratch_folder(spark, "store"))
-    import_tables(store, data_dir, tables)
+    import_tables(store, {name: read_input(spark, data_dir, name) for name in tables})
     return store
 
 

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.operators.adjustments import adjust_as_raw, adjust_from_provider
 from daybook.operators.normalize import normalize_deliveries
 from daybook.operators.validation import pick_survivors
-from daybook.queries.common import BAR_COLUMNS_SQL, PROVIDER_SQL
+from daybook.queries.common import BAR_COLUMNS_SQL, PROVIDER_SQL, read_input, read_inputs
 from daybook.runtime import spread_single_file
 from daybook.schemas import ADJUSTED_VALUES, BAR, RAW_VALUES
 from daybook.sources import krx, us
-from daybook.sources.tables import read_table, read_tables
 
 
 def _numbers_sql(texts: dict[str, str]) -> str:
@@ -30,7 +29,7 @@ def _numbers_sql(texts: dict[str, str]) -> str:
 
 def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed text bar once, in canonical types. Unreadable values are null."""
-    landed = spread_single_file(read_table(spark, data_dir, "raw_bars"), "seq")
+    landed = spread_single_file(read_input(spark, data_dir, "raw_bars"), "seq")
     return normalize_deliveries(landed.distinct())
 
 
@@ -47,7 +46,7 @@ FROM (SELECT DISTINCT * FROM raw_bars) r"""
 
 def ingest_krx_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unvalidated bar per line of the Korean price files, with columns matched by header."""
-    return krx.price_bars(read_table(spark, data_dir, "krx_prices")).drop("run_date")
+    return krx.price_bars(read_input(spark, data_dir, "krx_prices")).drop("run_date")
 
 
 _KRX_FIELDS = {
@@ -66,7 +65,7 @@ FROM (SELECT *, split(header_line, ',') AS headers, split(data_line, ',') AS fie
 
 def ingest_krx_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's adjusted prices per Korean code and date, from the last call for each."""
-    adjusted = krx.adjusted_prices(read_table(spark, data_dir, "krx_adjusted"))
+    adjusted = krx.adjusted_prices(read_input(spark, data_dir, "krx_adjusted"))
     return adjusted.drop("market", "run_date")
 
 
@@ -96,7 +95,7 @@ FROM ({KRX_BARS_SQL})"""
 def merge_raw_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Korean code's last bar of a day with the provider's adjusted values, or with nulls
     where it gave none. Lines without a code all stay."""
-    lines, calls = read_tables(spark, data_dir, "krx_prices", "krx_adjusted")
+    lines, calls = read_inputs(spark, data_dir, "krx_prices", "krx_adjusted")
     merged = adjust_from_provider(pick_survivors(krx.price_bars(lines)), krx.adjusted_prices(calls))
     return merged.select("seq", *BAR.names)
 
@@ -110,7 +109,7 @@ LEFT JOIN ({KRX_ADJUSTED_PRICES_SQL}) USING (source_id, date)"""
 
 def ingest_us_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unvalidated bar per element of each ticker's last reply, if that reply is good."""
-    return us.reply_bars(us.decode_replies(read_table(spark, data_dir, "us_responses")))
+    return us.reply_bars(us.decode_replies(read_input(spark, data_dir, "us_responses")))
 
 
 US_REPLIES_SQL = rf"""
@@ -141,8 +140,8 @@ FROM (SELECT run_date, ticker, fetched_at,
 
 def ingest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarantine entry for each ticker and day of either market whose last call failed."""
-    of_us = us.reply_errors(us.decode_replies(read_table(spark, data_dir, "us_responses")))
-    of_krx = krx.adjusted_call_errors(read_table(spark, data_dir, "krx_adjusted"))
+    of_us = us.reply_errors(us.decode_replies(read_input(spark, data_dir, "us_responses")))
+    of_krx = krx.adjusted_call_errors(read_input(spark, data_dir, "krx_adjusted"))
     return of_us.unionByName(of_krx).drop("run_date")
 
 

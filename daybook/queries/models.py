@@ -10,25 +10,24 @@ from daybook.models.delisting import delisting_risk
 from daybook.models.factors import fit_factors
 from daybook.models.peers import correlated_peers
 from daybook.models.profiles import build_profiles
-from daybook.queries.common import HISTORY_END
+from daybook.queries.common import HISTORY_END, read_input, read_inputs
 from daybook.runtime import scratch_folder
-from daybook.sources.tables import read_table, read_tables
 
 
 def approx_correlated_peers(spark: SparkSession, data_dir: str, peers: int = 5) -> DataFrame:
     """Each instrument's most correlated peers in its market, found approximately."""
-    return correlated_peers(build_profiles(read_table(spark, data_dir, "stored_bars")), peers)
+    return correlated_peers(build_profiles(read_input(spark, data_dir, "stored_bars")), peers)
 
 
 def return_clusters(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:
     """Each market's instruments, grouped by how their prices move together."""
-    return cluster_profiles(build_profiles(read_table(spark, data_dir, "stored_bars")), clusters)
+    return cluster_profiles(build_profiles(read_input(spark, data_dir, "stored_bars")), clusters)
 
 
 def return_factors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How much of each market's movement its five main factors explain. Their values and the
     loadings are written to the new folder `model_dir`, by default one in the scratch folder."""
-    model = fit_factors(build_profiles(read_table(spark, data_dir, "stored_bars")))
+    model = fit_factors(build_profiles(read_input(spark, data_dir, "stored_bars")))
     model.save(model_dir or scratch_folder(spark, "factors"))
     return model.summary
 
@@ -41,11 +40,11 @@ def delisting_risk_model(
     horizon: date = HISTORY_END,
 ) -> DataFrame:
     """Each listed instrument's risk of leaving the market by `horizon`, and whether it did."""
-    bars, instruments = read_tables(spark, data_dir, "stored_bars", "instruments")
+    bars, instruments = read_inputs(spark, data_dir, "stored_bars", "instruments")
     return delisting_risk(bars, instruments, train_at, score_at, horizon)
 
 
 def bar_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each stored bar is for its kind of instrument, and in what way."""
     names = "stored_bars", "instruments", "corporate_actions"
-    return score_bars(*read_tables(spark, data_dir, *names))
+    return score_bars(*read_inputs(spark, data_dir, *names))

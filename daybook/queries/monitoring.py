@@ -16,6 +16,8 @@ from daybook.queries.common import (
     LOAD_END,
     LOAD_START,
     is_session_sql,
+    read_input,
+    read_inputs,
     sessions_sql,
 )
 from daybook.queries.ingestion import US_REPLIES_SQL
@@ -24,14 +26,13 @@ from daybook.queries.storage import DERIVED_SPLITS_SQL, RUN_HISTORY_SQL
 from daybook.queries.universe import ACTIVE_BY_DAY_SQL, replay_listings, session_listings
 from daybook.queries.validation import NEWEST_DELIVERIES_SQL, NEWEST_VALID_BARS_SQL
 from daybook.sources.manifests import parse_manifests
-from daybook.sources.tables import read_table, read_tables
 from daybook.sources.us import decode_replies
 
 
 def trading_day_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the exchange was open on each landed market-day, and how much input landed."""
     names = "listings", "krx_prices", "us_responses", "market_holidays"
-    return landing.trading_day_gate(*read_tables(spark, data_dir, *names))
+    return landing.trading_day_gate(*read_inputs(spark, data_dir, *names))
 
 
 TRADING_DAY_GATE_SQL = f"""
@@ -50,7 +51,7 @@ FROM (SELECT market, run_date, count(*) FILTER (listing) AS listing_rows,
 
 def listing_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each landed list are eligible, and why the others are not."""
-    return landing.listing_exclusions(read_table(spark, data_dir, "listings"))
+    return landing.listing_exclusions(read_input(spark, data_dir, "listings"))
 
 
 LISTING_EXCLUSIONS_SQL = """
@@ -69,7 +70,7 @@ def fetch_coverage(
 ) -> DataFrame:
     """For each US session, whether every active instrument was fetched, and the wasted calls."""
     listings = session_listings(spark, data_dir, start, end).where(F.col("market") == US)
-    calls = read_table(spark, data_dir, "us_responses").where(F.col("run_date").between(start, end))
+    calls = read_input(spark, data_dir, "us_responses").where(F.col("run_date").between(start, end))
     return landing.fetch_coverage(replay_listings(spark, data_dir, listings), decode_replies(calls))
 
 
@@ -91,17 +92,17 @@ WHERE market = 'us' AND has_listings GROUP BY ALL"""
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many instruments and instrument-days have landed, by market and month."""
-    return landing.distinct_coverage(read_table(spark, data_dir, "raw_bars"))
+    return landing.distinct_coverage(read_input(spark, data_dir, "raw_bars"))
 
 
 def approx_refetched_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instruments with about 2% or more of all landed bars, such as one fetched in a loop."""
-    return landing.flooding_instruments(read_table(spark, data_dir, "raw_bars"))
+    return landing.flooding_instruments(read_input(spark, data_dir, "raw_bars"))
 
 
 def check_adjusted_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars whose adjusted prices break a rule that loading only applies to raw prices."""
-    return prices.strict_adjusted_failures(read_table(spark, data_dir, "stored_bars"))
+    return prices.strict_adjusted_failures(read_input(spark, data_dir, "stored_bars"))
 
 
 STRICT_ADJUSTED_FAILURES_SQL = """
@@ -119,7 +120,7 @@ def price_spikes(
     spark: SparkSession, data_dir: str, threshold: float = prices.SPIKE_THRESHOLD
 ) -> DataFrame:
     """Raw closes that moved more than `threshold` from the instrument's previous close."""
-    return prices.price_spikes(read_table(spark, data_dir, "stored_bars"), threshold)
+    return prices.price_spikes(read_input(spark, data_dir, "stored_bars"), threshold)
 
 
 PRICE_SPIKES_SQL = f"""
@@ -132,7 +133,7 @@ QUALIFY change > 0.5 OR change < -0.5"""
 
 def explain_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spike warnings sorted into splits, one-day misprints and moves that still need a look."""
-    return prices.explain_spikes(*read_tables(spark, data_dir, "stored_bars", "corporate_actions"))
+    return prices.explain_spikes(*read_inputs(spark, data_dir, "stored_bars", "corporate_actions"))
 
 
 SPIKE_CAUSES_SQL = f"""
@@ -157,7 +158,7 @@ def suspected_halts(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, end: date = HISTORY_END
 ) -> DataFrame:
     """Listed instruments with zero volume or no bar on a day when their market was open."""
-    return halts.suspected_halts(*read_tables(spark, data_dir, *_HALT_TABLES), start, end)
+    return halts.suspected_halts(*read_inputs(spark, data_dir, *_HALT_TABLES), start, end)
 
 
 LISTED_SESSIONS_SQL = f"""
@@ -179,7 +180,7 @@ def halt_episodes(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, end: date = HISTORY_END
 ) -> DataFrame:
     """Suspected halts joined into unbroken episodes, so that long suspensions stand out."""
-    return halts.halt_episodes(*read_tables(spark, data_dir, *_HALT_TABLES), start, end)
+    return halts.halt_episodes(*read_inputs(spark, data_dir, *_HALT_TABLES), start, end)
 
 
 HALT_EPISODES_SQL = f"""
@@ -195,7 +196,7 @@ FROM (SELECT market, source_id, min(date) AS start_date, max(date) AS end_date,
 
 def master_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the bar store and the instrument master disagree."""
-    bars, instruments = read_tables(spark, data_dir, "stored_bars", "instruments")
+    bars, instruments = read_inputs(spark, data_dir, "stored_bars", "instruments")
     return store_health.master_bar_audit(bars, instruments)
 
 
@@ -222,7 +223,7 @@ def store_gaps(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, end: date = HISTORY_END
 ) -> DataFrame:
     """Every session of both markets: whether it failed, never ran, stored nothing or is fine."""
-    bars, manifests, holidays = read_tables(
+    bars, manifests, holidays = read_inputs(
         spark, data_dir, "stored_bars", "run_manifests", "market_holidays"
     )
     sessions = trading_sessions(holidays, MARKETS, start, end)
@@ -245,7 +246,7 @@ FROM (SELECT market, run_date, coalesce(stored, 0) AS bars,
 def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every successful run's own counts beside what is stored, and where the two conflict."""
     names = "stored_bars", "quarantine_log", "run_manifests"
-    bars, log, manifests = read_tables(spark, data_dir, *names)
+    bars, log, manifests = read_inputs(spark, data_dir, *names)
     return store_health.manifest_audit(bars, log, parse_manifests(manifests))
 
 
@@ -266,7 +267,7 @@ FROM (SELECT market, run_date, fetched_count,
 
 def restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars that applying the re-fetch would add, remove or restate."""
-    return refetch.restated_bars(*read_tables(spark, data_dir, "stored_bars", "raw_bars"))
+    return refetch.restated_bars(*read_inputs(spark, data_dir, "stored_bars", "raw_bars"))
 
 
 RESTATED_BARS_SQL = f"""
@@ -287,7 +288,7 @@ WHERE changed_columns IS DISTINCT FROM ''"""
 
 def stale_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instrument, how far stored adjusted closes are from the provider's latest adjustment."""
-    return refetch.stale_adjustments(*read_tables(spark, data_dir, "stored_bars", "raw_bars"))
+    return refetch.stale_adjustments(*read_inputs(spark, data_dir, "stored_bars", "raw_bars"))
 
 
 STALE_ADJUSTMENTS_SQL = f"""
@@ -304,7 +305,7 @@ GROUP BY ALL HAVING stale > 0"""
 
 def rebackfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instruments and run dates to fetch again because a dividend or split came later."""
-    bars, notices = read_tables(spark, data_dir, "stored_bars", "corporate_actions")
+    bars, notices = read_inputs(spark, data_dir, "stored_bars", "corporate_actions")
     return refetch.rebackfill_plan(bars, notices)
 
 
@@ -320,7 +321,7 @@ GROUP BY ALL"""
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which quarantined instruments and dates the re-fetch heals, and which fail again."""
-    return refetch.quarantine_recovery(*read_tables(spark, data_dir, "quarantine_log", "raw_bars"))
+    return refetch.quarantine_recovery(*read_inputs(spark, data_dir, "quarantine_log", "raw_bars"))
 
 
 QUARANTINE_RECOVERY_SQL = f"""
@@ -339,7 +340,7 @@ LEFT JOIN ({NEWEST_VALID_BARS_SQL}) USING (market, run_date, source_id, date)"""
 
 def quarantine_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instruments that land in quarantine on three or more sessions running."""
-    log, holidays = read_tables(spark, data_dir, "quarantine_log", "market_holidays")
+    log, holidays = read_inputs(spark, data_dir, "quarantine_log", "market_holidays")
     return failures.failure_streaks(log, holidays)
 
 

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from daybook.markets import KRX, US
 from daybook.monitoring.failures import daily_counts
-from daybook.queries.common import BAR_COLUMNS_SQL, HISTORY_END, INDEX_FUND, new_store
+from daybook.queries.common import BAR_COLUMNS_SQL, HISTORY_END, INDEX_FUND, new_store, read_input
 from daybook.runtime import union_all
-from daybook.sources.tables import TABLES, read_table, table_path
-from daybook.store import Dataset, serving
+from daybook.sources.tables import TABLES, table_path
+from daybook.store import Dataset, Store, serving
 
 _NEW_YEAR = date(2026, 1, 1)
 
 
-def _exported(spark: SparkSession, data_dir: str, name: str) -> Dataset:
-    """A flat export, served in place."""
-    return Dataset(spark, table_path(data_dir, name), TABLES[name])
+def _served(spark: SparkSession, data_dir: str, name: str) -> Dataset:
+    """Stored data to be served in place, from a store or from a flat table."""
+    store, flat = Store(spark, data_dir), Dataset(spark, table_path(data_dir, name), TABLES[name])
+    return store.exports[name] if store.exists() else flat
 
 
 def _labelled(answers: Mapping[str, DataFrame]) -> DataFrame:
@@ -30,8 +31,8 @@ def _labelled(answers: Mapping[str, DataFrame]) -> DataFrame:
 
 def active_price_history(spark: SparkSession, data_dir: str, start: date = _NEW_YEAR) -> DataFrame:
     """Adjusted closes of the active instruments, with names and exchanges, by ticker and date."""
-    bars = read_table(spark, data_dir, "stored_bars")
-    return serving.active_price_history(bars, read_table(spark, data_dir, "instruments"), start)
+    bars = read_input(spark, data_dir, "stored_bars")
+    return serving.active_price_history(bars, read_input(spark, data_dir, "instruments"), start)
 
 
 ACTIVE_PRICE_HISTORY_SQL = """
@@ -65,7 +66,7 @@ UNION ALL SELECT 'all', {BAR_COLUMNS_SQL} FROM stored_bars WHERE market = 'krx'"
 
 def query_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master of every market, once with only the active instruments and once with all."""
-    master = _exported(spark, data_dir, "instruments")
+    master = _served(spark, data_dir, "instruments")
     return _labelled(
         {
             "active": serving.get_universe(master, market=None),
@@ -81,7 +82,7 @@ UNION ALL SELECT 'all', * FROM instruments"""
 
 def query_quarantine_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The US log within a date range and the whole Korean log, each newest first."""
-    log = _exported(spark, data_dir, "quarantine_log")
+    log = _served(spark, data_dir, "quarantine_log")
     return _labelled(
         {
             "range": serving.get_quarantine_log(log, US, date(2025, 9, 1), date(2026, 1, 15)),
@@ -100,9 +101,7 @@ def ticker_series(
     spark: SparkSession, data_dir: str, market: str = US, ticker: str = INDEX_FUND
 ) -> DataFrame:
     """One ticker's adjusted closes in date order."""
-    bars = read_table(spark, data_dir, "stored_bars")
-    series = bars.where((F.col("market") == market) & (F.col("ticker") == ticker))
-    return series.select("date", "adj_close").orderBy("date")
+    return serving.get_series(_served(spark, data_dir, "stored_bars"), market, ticker)
 
 
 TICKER_SERIES_SQL = f"""
@@ -114,7 +113,7 @@ def price_panel(
     spark: SparkSession, data_dir: str, start: date = _NEW_YEAR, end: date = date(2026, 3, 15)
 ) -> DataFrame:
     """The adjusted closes of all instruments over a date range, ordered by id and date."""
-    bars = serving.get_bars(_exported(spark, data_dir, "stored_bars"), None, start, end)
+    bars = serving.get_bars(_served(spark, data_dir, "stored_bars"), None, start, end)
     return bars.select("market", "source_id", "ticker", "date", "adj_close")
 
 
@@ -125,7 +124,7 @@ WHERE date BETWEEN '2026-01-01' AND '2026-03-15' ORDER BY source_id, date"""
 
 def cross_section(spark: SparkSession, data_dir: str, run_date: date = HISTORY_END) -> DataFrame:
     """All adjusted closes that one day's runs stored, whatever the bars' own dates."""
-    bars = read_table(spark, data_dir, "stored_bars").where(F.col("run_date") == run_date)
+    bars = read_input(spark, data_dir, "stored_bars").where(F.col("run_date") == run_date)
     return bars.select("market", "source_id", "ticker", "date", "adj_close")
 
 
@@ -138,7 +137,7 @@ def quarantine_for_day(
     spark: SparkSession, data_dir: str, run_date: date = date(2026, 1, 13)
 ) -> DataFrame:
     """The failures of one day's runs."""
-    log = read_table(spark, data_dir, "quarantine_log").where(F.col("run_date") == run_date)
+    log = read_input(spark, data_dir, "quarantine_log").where(F.col("run_date") == run_date)
     return log.select("market", "source_id", "ticker", "error_type", "error_detail")
 
 
@@ -149,7 +148,7 @@ WHERE run_date = '2026-01-13'"""
 
 def quarantine_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of quarantine entries per market and trading date, newest first."""
-    return daily_counts(read_table(spark, data_dir, "quarantine_log"))
+    return daily_counts(read_input(spark, data_dir, "quarantine_log"))
 
 
 DAILY_FAILURE_COUNTS_SQL = """
@@ -184,9 +183,9 @@ def adhoc_sql(
     """Run SQL over `bars`, `instruments` and `quarantine_log`, with `:start` and any other named
     parameters bound. The default statement sums up coverage by exchange and asset type."""
     tables = {
-        "bars": read_table(spark, data_dir, "stored_bars"),
-        "instruments": read_table(spark, data_dir, "instruments"),
-        "quarantine_log": read_table(spark, data_dir, "quarantine_log"),
+        "bars": read_input(spark, data_dir, "stored_bars"),
+        "instruments": read_input(spark, data_dir, "instruments"),
+        "quarantine_log": read_input(spark, data_dir, "quarantine_log"),
     }
     return serving.run_sql(spark, tables, statement, {"start": start, **parameters})
 

@@ -13,17 +13,17 @@ from daybook.queries.common import (
     HISTORY_WINDOW_SQL,
     PROVIDER_SQL,
     new_store,
+    read_input,
 )
 from daybook.queries.validation import NEWEST_DELIVERIES_SQL, NEWEST_VALID_BARS_SQL, failures_sql
 from daybook.sources.manifests import parse_manifests
-from daybook.sources.tables import read_table
 
 
 def write_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all bars, store each market's last day again as a rerun would, and take stock."""
     store = new_store(spark, data_dir, "stored_bars")
     last_days = [MarketDay(*day) for day in dict(store.bars.partitions()).items()]
-    store.bars.replace(only_days(read_table(spark, data_dir, "stored_bars"), last_days))
+    store.bars.replace(only_days(read_input(spark, data_dir, "stored_bars"), last_days))
     return bar_inventory(store.bars.read())
 
 
@@ -37,7 +37,7 @@ FROM stored_bars GROUP BY ALL"""
 def refresh_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole bar store after each re-fetched market-day is replaced by its newest delivery."""
     store = new_store(spark, data_dir, "stored_bars")
-    apply_deliveries(store, read_table(spark, data_dir, "raw_bars"))
+    apply_deliveries(store, read_input(spark, data_dir, "raw_bars"))
     return store.bars.read()
 
 
@@ -49,7 +49,7 @@ SELECT {BAR_COLUMNS_SQL}, run_date FROM ({NEWEST_VALID_BARS_SQL})"""
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON run manifests as a typed table, older and damaged records included."""
-    return parse_manifests(read_table(spark, data_dir, "run_manifests"))
+    return parse_manifests(read_input(spark, data_dir, "run_manifests"))
 
 
 def _manifest_value_sql(key: str, json_types: str, sql_type: str, condition: str = "true") -> str:
@@ -81,7 +81,7 @@ FROM (SELECT *, TRY_CAST(body AS JSON) AS record FROM run_manifests)"""
 def recover_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun the market-days without a successful manifest, and say what happened to each day."""
     store = new_store(spark, data_dir, "stored_bars", "quarantine_log", "run_manifests")
-    return recover_unfinished(store, read_table(spark, data_dir, "raw_bars"))
+    return recover_unfinished(store, read_input(spark, data_dir, "raw_bars"))
 
 
 RECOVERY_REPORT_SQL = f"""
@@ -107,7 +107,7 @@ FROM everything GROUP BY market, run_date"""
 def load_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the providers' dividend notices as given, by run date, and read them back."""
     store = new_store(spark, data_dir)
-    derived.store_notified_dividends(store, read_table(spark, data_dir, "corporate_actions"))
+    derived.store_notified_dividends(store, read_input(spark, data_dir, "corporate_actions"))
     return store.dividends.read()
 
 
@@ -120,7 +120,7 @@ FROM corporate_actions WHERE kind = 'dividend'"""
 def load_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the providers' split notices as given, by run date, and read them back."""
     store = new_store(spark, data_dir)
-    derived.store_notified_splits(store, read_table(spark, data_dir, "corporate_actions"))
+    derived.store_notified_splits(store, read_input(spark, data_dir, "corporate_actions"))
     return store.splits.read()
 
 
@@ -132,7 +132,7 @@ FROM corporate_actions WHERE kind = 'split'"""
 
 def derive_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer splits from jumps in the ratio of adjusted to raw volume, and store them."""
-    bars = read_table(spark, data_dir, "stored_bars")
+    bars = read_input(spark, data_dir, "stored_bars")
     return derived.store_derived_splits(new_store(spark, data_dir), bars).drop("fetched_at")
 
 
@@ -147,7 +147,7 @@ QUALIFY ratio_to < 0.95::DOUBLE OR ratio_to > 1.05::DOUBLE"""
 
 def derive_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer cash dividends from steps in the ratio of adjusted to raw close, and store them."""
-    bars = read_table(spark, data_dir, "stored_bars")
+    bars = read_input(spark, data_dir, "stored_bars")
     return derived.store_derived_dividends(new_store(spark, data_dir), bars).drop("fetched_at")
 
 

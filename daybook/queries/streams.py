@@ -3,14 +3,19 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from daybook.queries.common import BAR_COLUMNS_SQL, is_session_sql, new_store
+from daybook.queries.common import (
+    BAR_COLUMNS_SQL,
+    is_session_sql,
+    new_store,
+    read_input,
+    read_inputs,
+)
 from daybook.queries.ingestion import US_BARS_SQL
 from daybook.queries.loads import VALID_DAILY_KRX_SQL
 from daybook.queries.validation import NEWEST_VALID_BARS_SQL, valid_bars_sql
+from daybook.runtime import broadcast_days
 from daybook.schemas import MARKET_DAY_KEY
-from daybook.sources.tables import read_table, read_tables
 from daybook.streaming import ingest, spikes, tallies
 from daybook.streaming.playback import play_back
 
@@ -19,8 +24,8 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the text bars into an empty store; return its bars with their delivery numbers."""
     store = new_store(spark, data_dir)
     job = partial(ingest.start_delivery_ingest, store=store)
-    play_back(read_table(spark, data_dir, "raw_bars"), "seq", job)
-    bars, deliveries = store.bars.read(), F.broadcast(store.deliveries.read())
+    play_back(read_input(spark, data_dir, "raw_bars"), "seq", job)
+    bars, deliveries = store.bars.read(), broadcast_days(store.deliveries.read())
     return bars.join(deliveries, MARKET_DAY_KEY).select(*bars.columns, "delivery")
 
 
@@ -29,7 +34,7 @@ DELIVERED_BARS_SQL = f"SELECT {BAR_COLUMNS_SQL}, run_date, delivery FROM ({NEWES
 
 def stream_krx_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the Korean price lines into an empty store, and return its bars."""
-    lines, holidays = read_tables(spark, data_dir, "krx_prices", "market_holidays")
+    lines, holidays = read_inputs(spark, data_dir, "krx_prices", "market_holidays")
     store = new_store(spark, data_dir)
     play_back(lines, "seq", partial(ingest.start_krx_ingest, store=store, holidays=holidays))
     return store.bars.read()
@@ -42,7 +47,7 @@ WHERE {is_session_sql("b.market", "b.run_date")}"""
 
 def stream_us_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the US replies into an empty store, and return its bars."""
-    calls, holidays = read_tables(spark, data_dir, "us_responses", "market_holidays")
+    calls, holidays = read_inputs(spark, data_dir, "us_responses", "market_holidays")
     store = new_store(spark, data_dir)
     play_back(calls, "seq", partial(ingest.start_us_ingest, store=store, holidays=holidays))
     return store.bars.read()
@@ -56,7 +61,7 @@ WHERE {is_session_sql("b.market", "b.run_date")}"""
 
 def stream_instrument_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the listings over the existing master, and return the master they lead to."""
-    listings, holidays = read_tables(spark, data_dir, "listings", "market_holidays")
+    listings, holidays = read_inputs(spark, data_dir, "listings", "market_holidays")
     store = new_store(spark, data_dir, "instruments")
     play_back(listings, "seq", partial(ingest.start_master_upkeep, store=store, holidays=holidays))
     return store.instruments.read()
@@ -66,7 +71,7 @@ def stream_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored bars, and return the spike warnings that stand at the end."""
     store = new_store(spark, data_dir)
     job = partial(spikes.start_spike_watch, store=store)
-    play_back(read_table(spark, data_dir, "stored_bars"), "fetched_at", job)
+    play_back(read_input(spark, data_dir, "stored_bars"), "fetched_at", job)
     return store.spikes.read().drop("month")
 
 
@@ -74,7 +79,7 @@ def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the quarantine log, and return its tally per run, stage and error type."""
     store = new_store(spark, data_dir)
     job = partial(tallies.start_failure_tally, store=store)
-    play_back(read_table(spark, data_dir, "quarantine_log"), "created_at", job)
+    play_back(read_input(spark, data_dir, "quarantine_log"), "created_at", job)
     return store.failure_tallies.read().drop("month")
 
 
@@ -88,7 +93,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the US calls, and return their number per quarter hour and outcome."""
     store = new_store(spark, data_dir)
     job = partial(tallies.start_fetch_health, store=store)
-    play_back(read_table(spark, data_dir, "us_responses"), "seq", job)
+    play_back(read_input(spark, data_dir, "us_responses"), "seq", job)
     return store.fetch_health.read().drop("month")
 
 

@@ -11,23 +11,22 @@ from daybook.operators.calendar import market_days, on_sessions
 from daybook.operators.master import Replay
 from daybook.operators.watchlists import restrict_to_tickers, rows_by_watchlist
 from daybook.plans.master_upkeep import rebuild_master, update_master
-from daybook.queries.common import LOAD_END, LOAD_START, is_session_sql, new_store
+from daybook.queries.common import LOAD_END, LOAD_START, is_session_sql, new_store, read_input
 from daybook.runtime import scratch_folder
 from daybook.sources.listings import to_snapshots
-from daybook.sources.tables import read_table
 from daybook.sources.ticker_file import read_ticker_file, write_ticker_file
 from daybook.store import Store
 
 
 def session_listings(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
     """The listings that landed for the sessions of a range."""
-    listings = read_table(spark, data_dir, "listings").where(F.col("run_date").between(start, end))
-    return on_sessions(listings, read_table(spark, data_dir, "market_holidays"))
+    listings = read_input(spark, data_dir, "listings").where(F.col("run_date").between(start, end))
+    return on_sessions(listings, read_input(spark, data_dir, "market_holidays"))
 
 
 def replay_listings(spark: SparkSession, data_dir: str, listings: DataFrame) -> Replay:
     """Apply each day of `listings` to the master of `data_dir`, without storing anything."""
-    master = read_table(spark, data_dir, "instruments")
+    master = read_input(spark, data_dir, "instruments")
     return Replay.of(master, to_snapshots(listings), market_days(listings))
 
 
@@ -38,13 +37,13 @@ def _store_snapshots(store: Store, listings: DataFrame) -> list[MarketDay]:
 
 
 def _us_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_snapshots(read_table(spark, data_dir, "listings").where(F.col("market") == US))
+    return to_snapshots(read_input(spark, data_dir, "listings").where(F.col("market") == US))
 
 
 def universe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every landed market-day's eligible instruments as reported, and read them back."""
     store = new_store(spark, data_dir)
-    _store_snapshots(store, read_table(spark, data_dir, "listings"))
+    _store_snapshots(store, read_input(spark, data_dir, "listings"))
     return store.universe.read()
 
 
@@ -62,7 +61,7 @@ QUALIFY row_number() OVER (PARTITION BY market, run_date, ticker ORDER BY seq DE
 
 def filter_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's US universe as every watchlist restricts it. An empty list keeps everything."""
-    watchlists = read_table(spark, data_dir, "watchlists")
+    watchlists = read_input(spark, data_dir, "watchlists")
     kept = rows_by_watchlist(_us_snapshots(spark, data_dir), watchlists)
     return kept.select("list_name", "run_date", "source_id", "name", "asset_type", "exchange")
 
@@ -80,7 +79,7 @@ def filter_ticker_file(spark: SparkSession, data_dir: str, path: str | None = No
     watchlists are exported as that file."""
     if path is None:
         path = scratch_folder(spark, "tickers")
-        write_ticker_file(read_table(spark, data_dir, "watchlists"), path)
+        write_ticker_file(read_input(spark, data_dir, "watchlists"), path)
     return restrict_to_tickers(_us_snapshots(spark, data_dir), read_ticker_file(spark, path))
 
 
@@ -147,7 +146,7 @@ CURRENT_MASTER_SQL = _last_state_sql(_states_sql(_ON_SESSIONS_SQL))
 def reconcile_instruments(spark: SparkSession, data_dir: str, day: date = LOAD_START) -> DataFrame:
     """The stored master after merging one day's universe into it, unless the guard objects."""
     store = new_store(spark, data_dir, "instruments")
-    listings = read_table(spark, data_dir, "listings").where(F.col("run_date") == day)
+    listings = read_input(spark, data_dir, "listings").where(F.col("run_date") == day)
     update_master(store, _store_snapshots(store, listings), holidays=None)
     return store.instruments.read()
 
@@ -186,8 +185,8 @@ def late_backfill_instruments(
 def rebuild_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master as built from the stored snapshots alone."""
     store = new_store(spark, data_dir)
-    _store_snapshots(store, read_table(spark, data_dir, "listings"))
-    rebuild_master(store, read_table(spark, data_dir, "market_holidays"))
+    _store_snapshots(store, read_input(spark, data_dir, "listings"))
+    rebuild_master(store, read_input(spark, data_dir, "market_holidays"))
     return store.instruments.read()
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from daybook.monitoring import deliveries
 from daybook.operators.normalize import normalize_deliveries
 from daybook.operators.validation import failure_entries, judge_bars, valid_bars, validate
+from daybook.queries.common import read_input
 from daybook.queries.ingestion import TYPED_BARS_SQL
 from daybook.runtime import materialize, scratch_folder, spread_single_file
 from daybook.schemas import DELIVERY_KEY
-from daybook.sources.tables import read_table
 
 # Each rule's code, its condition and its text in the log, in order of precedence.
 _RULES_SQL = [
@@ -24,7 +24,7 @@ _RULES_SQL = [
 
 
 def _typed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_deliveries(spread_single_file(read_table(spark, data_dir, "raw_bars"), "seq"))
+    return normalize_deliveries(spread_single_file(read_input(spark, data_dir, "raw_bars"), "seq"))
 
 
 def _tested_sql(bars: str, run: str) -> str:

@@ -73,6 +73,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def broadcast_days(rows: DataFrame) -> DataFrame:
+    """Broadcast a table that has at most one row per market and calendar day.
+
+    That is 36,525 rows per market and century, whatever the amount of data. Tables that grow with
+    the data get no hint, which leaves it to Spark to check their size.
+    """
+    return rows.hint("broadcast")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables with the same columns, in any column order."""
     return reduce(lambda rows, more: rows.unionByName(more), tables)

@@ -84,11 +84,14 @@ STORED_MANIFEST = table(MANIFEST, run_date=DAY)
 SNAPSHOT = table(table(run_date=DAY), INSTRUMENT)
 MANIFEST_TEXT = table(MARKET_DAY, body=TEXT)
 
+# What jobs note about a market-day.
+APPLIED_DELIVERY = table(MARKET_DAY, delivery=INT)
+GUARD_WAIVER = table(MARKET_DAY, threshold=REAL)
+
 # Tables derived from the above. `month` (its first day) and `year` are their folders.
 PANEL_ROW = table(
     market=TEXT, source_id=TEXT, date=DAY, adj_close=REAL, price_date=DAY, carried=FLAG, year=LONG
 )
-APPLIED_DELIVERY = table(MARKET_DAY, delivery=INT)
 SPIKE = table(
     market=TEXT,
     source_id=TEXT,

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from daybook.operators.latest import keep_latest
 from daybook.operators.quarantine import API_ERROR, INGESTION
-from daybook.schemas import MARKET_DAY_KEY
 
 
 def deciding_calls(calls: DataFrame, market: str) -> DataFrame:
@@ -13,9 +12,9 @@ def deciding_calls(calls: DataFrame, market: str) -> DataFrame:
 
     A retry replaces whatever came before it. Both providers use the ticker as the id.
     """
-    keyed = calls.withColumnRenamed("ticker", "source_id").withColumn("market", F.lit(market))
-    deciding = keep_latest(keyed, ["source_id", *MARKET_DAY_KEY], by="seq")
-    return deciding.withColumn("ticker", F.col("source_id"))
+    keyed = calls.withColumnRenamed("ticker", "source_id")
+    deciding = keep_latest(keyed, ["source_id", "run_date"], by="seq")
+    return deciding.withColumns({"market": F.lit(market), "ticker": F.col("source_id")})
 
 
 def failed_call_entries(calls: DataFrame, detail: Column) -> DataFrame:

@@ -28,8 +28,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of `TABLES` with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several of `TABLES`, in the order given."""
-    return [read_table(spark, data_dir, name) for name in names]

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from daybook import schemas
 from daybook.sources.manifests import parse_manifests
 from daybook.store.dataset import DailyDataset, Dataset
+from daybook.store.folders import Folders
 
 _BY_RUN = ("market", "run_date")
 _BY_MONTH = ("market", "month")
@@ -39,6 +40,8 @@ class Store:
         self.instruments = table("instruments", schemas.INSTRUMENT, ["market"], _BY_ID)
         # The master as it stood just before a run date, which lets that date be applied again.
         self.restore_points = table("restore_points", schemas.SNAPSHOT, _BY_RUN, records_empty=True)
+        # The days whose lists were let past the guard by a raised threshold.
+        self.guard_waivers = table("guard_waivers", schemas.GUARD_WAIVER, _BY_RUN)
 
         # One JSON record per run. It is read as text, so that a damaged one is still seen.
         self.manifests = daily("runs", schemas.STORED_MANIFEST, _BY_RUN, file_format="json")
@@ -54,6 +57,18 @@ class Store:
         self.failure_tallies = table("monitoring/failure_tallies", schemas.FAILURE_TALLY, _BY_MONTH)
         self.fetch_health = table("monitoring/fetch_health", schemas.FETCH_WINDOW, ["month"])
 
+        # The datasets that can also be given as flat tables, by the names of those.
+        self.exports = {
+            "stored_bars": self.bars,
+            "instruments": self.instruments,
+            "quarantine_log": self.quarantine,
+            "run_manifests": self.manifest_texts,
+        }
+
+    def exists(self) -> bool:
+        """Whether any bars were ever stored below the root."""
+        return Folders(self.spark, self.root).exists(self.bars.path)
+
     def run_history(self) -> DataFrame:
         """Every stored run manifest as a typed row."""
         return parse_manifests(self.manifest_texts.read())

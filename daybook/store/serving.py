@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import schemas
+from daybook.functions.columns import all_of
 from daybook.operators.series import SERIES_KEY
 from daybook.schemas import INSTRUMENT_KEY
 from daybook.store.dataset import Dataset
@@ -27,12 +28,16 @@ def get_bars(
     date. Delisted instruments are included, and a bar stored by several runs comes once for each.
     """
     found = _dated_between(_of_market(bars, market), start, end)
-    for column, wanted in {"ticker": ticker, "source_id": source_id}.items():
-        if wanted:
-            found = found.where(F.col(column) == wanted)
+    found = _looked_up(found, ticker=ticker, source_id=source_id)
     return found.select(*schemas.BAR.names).orderBy("source_id", "date")
 
 
+def get_series(bars: Dataset, market: str, ticker: str) -> DataFrame:
+    """One ticker's adjusted closes in date order, whichever ids it has stood for."""
+    found = _looked_up(_of_market(bars, market), ticker=ticker)
+    return found.select("date", "adj_close").orderBy("date")
+
+
 def get_universe(instruments: Dataset, market: str | None, active_only: bool = True) -> DataFrame:
     """A market's instrument master, or all markets' for `None`."""
     master = _of_market(instruments, market)
@@ -80,6 +85,16 @@ def _of_market(dataset: Dataset, market: str | None) -> DataFrame:
     return dataset.read([(market,)]).where(F.col("market") == market)
 
 
+def _looked_up(rows: DataFrame, **wanted: str | None) -> DataFrame:
+    """The rows that have each non-empty wanted value.
+
+    A sort reads its input twice, first to sample it. Shuffling the few matches beforehand means
+    that the store's files are searched only once.
+    """
+    conditions = [F.col(column) == value for column, value in wanted.items() if value]
+    return rows.where(all_of(conditions)).hint("rebalance") if conditions else rows
+
+
 def _dated_between(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
     if start:
         rows = rows.where(F.col("date") >= start)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook import schemas
 from daybook.monitoring.prices import SPIKE_THRESHOLD, price_spikes
 from daybook.operators.series import history, usable_bars
-from daybook.runtime import concurrently, small_table
+from daybook.runtime import broadcast_days, concurrently, small_table
 from daybook.store import Dataset, Store
 from daybook.streaming.feed import Feed
 from daybook.streaming.journal import Journal, month_of
@@ -69,6 +69,6 @@ def _last_closes(closes: DataFrame, months: list[tuple]) -> DataFrame:
         usable_bars(closes, "close")
         .withColumn("next_month", F.lead(own_month).over(history()))
         .where(~next_month.eqNullSafe(own_month))
-        .join(F.broadcast(small_table(closes.sparkSession, months, _MARKET_MONTH)), "market")
+        .join(broadcast_days(small_table(closes.sparkSession, months, _MARKET_MONTH)), "market")
         .where((month >= own_month) & (next_month.isNull() | (month < next_month)))
     )

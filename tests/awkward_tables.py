@@ -121,6 +121,7 @@ class AwkwardTables:
             run_date = self._one(HISTORY[-12:])
             day = self._mostly(run_date, HISTORY[-12:])
             spellings = (f"{day}", f"{day:%Y%m%d}", f" {day}T23:00:00-05:00", f"{day} noon")
+            odd_dates = (None, "2026-02-30", f"{day}x", "2026", "00010101", "1582-10-10")
             adjusted = {f"adj_{name}": text for name, text in self._text_quote().items()}
             row = self._landed(
                 run_date,
@@ -128,7 +129,7 @@ class AwkwardTables:
                 delivery=self._one((1, 2, 2)) if run_date.day % 3 else self._mostly(1, (3,)),
                 source_id=self._id(),
                 ticker=self._id(),
-                date=self._mostly(self._one(spellings), (None, "2026-02-30", f"{day}x", "2026")),
+                date=self._mostly(self._one(spellings), odd_dates),
                 **self._text_quote(),
                 **adjusted,
             )

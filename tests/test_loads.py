@@ -23,6 +23,7 @@ from tests.building import (
     frame,
     listed,
     price_line,
+    series,
     text_bar,
     write_file,
     write_tables,
@@ -114,7 +115,7 @@ def test_a_backfill_equals_daily_runs_even_if_it_is_stopped_and_restarted(
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(load, "store_us_calls", power_cut)
         run_backfill(at_once, "us", MON, THU, data_dir)
-    runs = run_backfill(at_once, "us", MON, THU, data_dir).runs
+    runs = run_backfill(at_once, "us", MON, THU, data_dir, LoadSettings(days_per_batch=3)).runs
     assert [run.status for run in runs] == ["success", "success", "failed", "success"]
     assert contents(at_once) == contents(store)
 
@@ -171,3 +172,12 @@ def test_the_command_line_loads_serves_and_reports_failure(store, tmp_path, caps
     assert "|005930" in capsys.readouterr().out
     daybook("sql", "SELECT status FROM runs WHERE run_date = :day", "--param", f"day={TUE}")
     assert "|failed|" in capsys.readouterr().out
+
+
+def test_a_named_report_reads_a_live_store(spark, tmp_path):
+    closes = frame(spark, schemas.STORED_BAR, series("A", [10, 12, 13]))
+    Store(spark, str(tmp_path)).bars.replace(closes)
+    output = str(tmp_path / "report")
+    options = ["--data", str(tmp_path), "--param", "threshold=0.1", "--output", output]
+    assert cli.main(["report", "price_spikes", *options]) == 0
+    assert rows_of(spark.read.parquet(output), "source_id", "date") == [("A", TUE)]

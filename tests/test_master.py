@@ -148,6 +148,15 @@ def test_a_snapshot_whose_run_died_is_applied_by_the_next_run(spark, store):
     assert_same_rows(store.instruments.read().collect(), day_by_day([], loaded, 0.2))
 
 
+def test_a_shrink_that_was_let_through_stays_accepted_when_an_earlier_day_is_rerun(spark, store):
+    lists = {MON: "ABCD", TUE: "AB", WED: "ABE"}
+    loaded = {day: instruments(ids, day) for day, ids in lists.items()}
+    for day, threshold in (MON, 0.2), (TUE, 0.6), (WED, 0.2), (MON, 0.2):
+        store.universe.replace(frame(spark, schemas.SNAPSHOT, loaded[day]))
+        update_master(store, [MarketDay("krx", day)], holidays=None, threshold=threshold)
+    assert_same_rows(store.instruments.read().collect(), day_by_day([], loaded, 0.6))
+
+
 def test_a_rebuild_forgets_the_old_master_and_ignores_closed_days(spark, store):
     store.instruments.replace(frame(spark, schemas.INSTRUMENT, instruments("Z")))
     rows = instruments("A", MON) + instruments("AB", TUE) + instruments("AC", SAT)
