@@ -111,7 +111,7 @@ def latest_deliveries(raw_bars: DataFrame) -> DataFrame:
 def judge_latest_deliveries(raw_bars: DataFrame) -> DataFrame:
     """Judge each market-day's newest delivery. Older ones are dropped before they are parsed."""
     wanted = broadcast_days(latest_deliveries(raw_bars))
-    newest = spread_single_file(raw_bars, "seq").join(wanted, DELIVERY_KEY, "left_semi")
+    newest = spread_single_file(raw_bars).join(wanted, DELIVERY_KEY, "left_semi")
     return judge_bars(normalize_deliveries(newest), DELIVERY_KEY)
 
 

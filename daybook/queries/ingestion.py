@@ -6,7 +6,6 @@ from daybook.operators.adjustments import adjust_as_raw, adjust_from_provider
 from daybook.operators.normalize import normalize_deliveries
 from daybook.operators.validation import pick_survivors
 from daybook.queries.common import BAR_COLUMNS_SQL, PROVIDER_SQL, read_input, read_inputs
-from daybook.runtime import spread_single_file
 from daybook.schemas import ADJUSTED_VALUES, BAR, RAW_VALUES
 from daybook.sources import krx, us
 
@@ -29,8 +28,7 @@ def _numbers_sql(texts: dict[str, str]) -> str:
 
 def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed text bar once, in canonical types. Unreadable values are null."""
-    landed = spread_single_file(read_input(spark, data_dir, "raw_bars"), "seq")
-    return normalize_deliveries(landed.distinct())
+    return normalize_deliveries(read_input(spark, data_dir, "raw_bars").distinct())
 
 
 TYPED_BARS_SQL = rf"""

@@ -24,7 +24,7 @@ _RULES_SQL = [
 
 
 def _typed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_deliveries(spread_single_file(read_input(spark, data_dir, "raw_bars"), "seq"))
+    return normalize_deliveries(spread_single_file(read_input(spark, data_dir, "raw_bars")))
 
 
 def _tested_sql(bars: str, run: str) -> str:

@@ -13,7 +13,7 @@ class Feed:
     """The input of one streaming job.
 
     Attributes:
-        folder: where the files land.
+        folder: where the files land. Each file counts once and for good, even if it is replaced.
         state_dir: where the job keeps its progress and journal; shared storage on a cluster.
         interval: how often to look for files, such as "5 minutes". Without it the job works off
             what has landed and stops, and the next start resumes from there.

@@ -25,6 +25,6 @@ def play_back(
     borders = archive.select(moment.alias(arrival)).approxQuantile(arrival, shares, 0.01)
     wave_of_row = sum((F.when(moment > border, 1).otherwise(0) for border in borders), F.lit(0))
     for wave in range(waves):
-        landing = spread_single_file(archive.where(wave_of_row == wave), arrival)
+        landing = spread_single_file(archive.where(wave_of_row == wave))
         landing.write.mode("append").parquet(feed.folder)
         start_job(feed).awaitTermination()

@@ -181,3 +181,14 @@ def test_a_named_report_reads_a_live_store(spark, tmp_path):
     options = ["--data", str(tmp_path), "--param", "threshold=0.1", "--output", output]
     assert cli.main(["report", "price_spikes", *options]) == 0
     assert rows_of(spark.read.parquet(output), "source_id", "date") == [("A", TUE)]
+
+
+def test_the_command_line_lands_a_download_and_streams_it_into_the_store(spark, tmp_path):
+    write_file(Path(table_path(tmp_path, "market_holidays")), schemas.HOLIDAY, [])
+    line, download = price_line("005930"), tmp_path / "download.csv"
+    download.write_text(f"{line['header_line']}\n{line['data_line']}\n", encoding="utf-8")
+    data, landing = ["--data", str(tmp_path)], table_path(tmp_path, "krx_prices")
+    assert cli.main(["land", "krx-prices", str(MON), str(download), *data]) == 0
+    assert cli.main(["stream", "krx", *data, "--store", str(tmp_path), "--landing", landing]) == 0
+    stored = Store(spark, str(tmp_path)).bars.read()
+    assert rows_of(stored, "source_id", "date", "adj_close") == [("005930", MON, 71.0)]
