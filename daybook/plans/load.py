@@ -21,7 +21,7 @@ from daybook.operators.calendar import market_days, only_days, trading_sessions
 from daybook.operators.guard import DEFAULT_SAFETY_THRESHOLD
 from daybook.operators.master import Replay
 from daybook.operators.watchlists import restrict_to_tickers, restrict_to_watchlist
-from daybook.plans.master_upkeep import replay_changes
+from daybook.plans.master_upkeep import replay_changes, write_master
 from daybook.plans.prices import store_adjusted_krx_lines, store_krx_lines, store_us_calls
 from daybook.plans.runs import Run, now, write_manifests
 from daybook.runtime import concurrently
@@ -154,7 +154,7 @@ class _Loader:
         complete = sorted(set(listed) & set(priced))
         _, stored = concurrently(
             self.store.spark,
-            lambda: self.store.instruments.overwrite(replay.master()),
+            lambda: write_master(self.store, replay),
             lambda: self._store_prices(complete, replay) if complete else {},
         )
         for day in listed:

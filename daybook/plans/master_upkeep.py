@@ -35,26 +35,32 @@ def update_master(
     With `holidays`, snapshots of closed days are ignored; with `None`, every stored day counts.
     A master that exists before the first update is taken as the state before all snapshots.
     """
-    store.instruments.overwrite(replay_changes(store, changed, holidays, threshold).master())
+    write_master(store, replay_changes(store, changed, holidays, threshold))
 
 
 def replay_changes(
     store: Store, changed: Iterable[MarketDay], holidays: DataFrame | None, threshold: float
 ) -> Replay:
-    """All of `update_master` but its last write. The result stays valid once that is made."""
+    """All of `update_master` but `write_master`, after which the result is still valid."""
     days = _snapshot_days(store, holidays)
     first_changes = _first_of_each_market(set(changed) & set(days))
     starts = [partial(_starting_point, store, day, days, threshold) for day in first_changes]
     return _replay_from(store, dict(concurrently(store.spark, *starts)), days, threshold)
 
 
+def write_master(store: Store, replay: Replay) -> None:
+    """Replace the master of each market that has a step in `replay`."""
+    markets = {(step.market,) for step in replay.steps}
+    store.instruments.overwrite(replay.master(), covering=markets)
+
+
 def rebuild_master(
     store: Store, holidays: DataFrame, threshold: float = DEFAULT_SAFETY_THRESHOLD
 ) -> None:
     """Build the master from the stored snapshots alone, forgetting whatever it held."""
     days = _snapshot_days(store, holidays)
     openings = dict.fromkeys(_first_of_each_market(days), store.instruments.read([]))
-    store.instruments.overwrite(_replay_from(store, openings, days, threshold).master())
+    write_master(store, _replay_from(store, openings, days, threshold))
 
 
 def _starting_point(

@@ -70,24 +70,22 @@ class Dataset:
         The rows are computed once. Adaptive execution sizes the files and splits a large partition
         over many tasks.
         """
-        # Every write names its files anew, so a partition with the same file has got no rows.
-        before = {partition: self._some_file(partition) for partition in covering}
-        self.overwrite(conform(rows, self.schema).hint("rebalance", *self.partition_by))
-        self._empty(each for each, file in before.items() if file == self._some_file(each))
+        self.overwrite(conform(rows, self.schema).hint("rebalance", *self.partition_by), covering)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], touched: Iterable[Partition]) -> None:
         """Add `rows`, which all lie in the `touched` partitions, in place of any with their key."""
         kept = self.read(touched).join(rows, list(key), "left_anti")
         self.replace(kept.unionByName(conform(rows, self.schema)))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`, each task writing the rows it holds.
+    def overwrite(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
+        """Like `replace`, for rows that are well spread already: each task writes those it holds.
 
         Spark stages the new files and swaps them in only after every task has succeeded. So a
         failed write leaves the old rows in place, and `rows` may be computed from them.
         """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
+        before = {partition: self._some_file(partition) for partition in covering}
         (
             rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
             .write.format(self.file_format)
@@ -96,6 +94,8 @@ class Dataset:
             .partitionBy(*self.partition_by)
             .save(self.path)
         )
+        # Every write names its files anew, so a partition with the same file has got no rows.
+        self._empty(each for each, file in before.items() if file == self._some_file(each))
 
     def _empty(self, partitions: Iterable[Partition]) -> None:
         """A dynamic overwrite skips a partition without rows, so these are written one by one."""

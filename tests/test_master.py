@@ -139,6 +139,14 @@ def test_the_stored_master_does_not_depend_on_the_order_of_loading(spark, store,
         assert_same_rows(store.instruments.read().collect(), day_by_day(opening, loaded, 0.5))
 
 
+def test_a_first_list_that_is_corrected_to_nothing_leaves_no_instruments(spark, store):
+    monday = [MarketDay("krx", MON)]
+    for rows in instruments("AB", MON), []:
+        store.universe.replace(frame(spark, schemas.SNAPSHOT, rows), covering=monday)
+        update_master(store, monday, holidays=None)
+        assert store.instruments.read().count() == len(rows)
+
+
 def test_a_snapshot_whose_run_died_is_applied_by_the_next_run(spark, store):
     loaded = {MON: instruments("A", MON), TUE: instruments("AB", TUE), WED: instruments("AB", WED)}
     for day, rows in loaded.items():

@@ -17,7 +17,8 @@ from daybook.models.factors import fit_factors
 from daybook.models.peers import correlated_peers
 from daybook.models.profiles import build_profiles
 from daybook.queries.analytics import TRUSTED_RETURNS_SQL
-from daybook.sources.tables import read_table, read_tables
+from daybook.queries.common import read_inputs
+from daybook.sources.tables import read_table
 from tests.awkward_tables import AwkwardTables
 from tests.building import MON, bar, frame, instrument, series, write_tables
 from tests.comparing import assert_same_rows, connect, rows_of, sample_dir
@@ -110,7 +111,7 @@ def test_a_market_of_copies_and_one_of_a_single_instrument(spark):
 
 
 def test_delisting_risk_ranks_later_delistings_without_seeing_them(spark):
-    bars, master = read_tables(spark, sample_dir("sf0.1"), "stored_bars", "instruments")
+    bars, master = read_inputs(spark, sample_dir("sf0.1"), "stored_bars", "instruments")
     scored = delisting_risk(bars, master, *CUTOFFS).toPandas().set_index(["market", "source_id"])
     left, stayed = scored.risk[scored.delisted].to_numpy(), scored.risk[~scored.delisted].to_numpy()
     assert scored.risk.between(0, 1).all()
