@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Standard timestamps carry statistics and are understood by every Parquet reader.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a small day's cached rows shrink to a few partitions, like any other result.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a Python call site for every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates more classes than the default of 100, so each batch would compile anew.

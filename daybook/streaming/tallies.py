@@ -7,13 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook import schemas
 from daybook.functions.columns import utc_day
 from daybook.markets import MarketDay
-from daybook.runtime import cached
+from daybook.runtime import cached, setting
 from daybook.store import Store
 from daybook.streaming.feed import Feed
 from daybook.streaming.journal import month_of, start_by_day
 
 HTTP_OK = 200
 HTTP_THROTTLED = 429
+STATE_PARTITIONS = 4
 _TALLY_KEY = [*schemas.MARKET_DAY_KEY, "stage", "error_type"]
 
 
@@ -62,4 +63,7 @@ def start_fetch_health(feed: Feed, store: Store, window: str = "15 minutes") ->
             months = changed.select("month").distinct().collect()
             store.fetch_health.upsert(changed, ["window_start"], months)
 
-    return feed.start(counts, publish)
+    # A stream keeps the partition count that it starts with, and writes a state file for each in
+    # every batch. A cluster's usual thousands would dwarf this little state.
+    with setting(feed.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return feed.start(counts, publish)

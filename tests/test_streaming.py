@@ -1,7 +1,7 @@
 """The streaming jobs end in the same state whatever the batches, their order and the crashes."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 from daybook import schemas
 from daybook.queries import streams
 from daybook.runtime import concurrently
-from daybook.streaming import ingest, spikes
+from daybook.streaming import ingest, spikes, tallies
 from daybook.streaming.feed import Feed
 from tests.awkward_tables import AwkwardTables
-from tests.building import MON, arrived, bar, frame, text_bar, write_file, write_tables
+from tests.building import MON, NOON, arrived, bar, frame, text_bar, write_file, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.definitions import DEFINITIONS
 
@@ -100,3 +100,19 @@ def test_a_previous_close_is_remembered_across_months_and_can_be_corrected(spark
     assert rows_of(store.spikes.read(), "date", "prev_date", "change") == [(MON, october, 1.0)]
     land(bar("A", october, close=19.0, run_date=MON))
     assert store.spikes.read().isEmpty()
+
+
+def test_a_call_weeks_late_still_counts_in_its_quarter_hour(spark, store, tmp_path):
+    job = partial(tallies.start_fetch_health, store=store)
+    land = lander(spark, tmp_path, schemas.US_CALL, job)
+    quarter_past, much_later = NOON + timedelta(minutes=15), NOON + timedelta(days=40)
+    land({"fetched_at": NOON, "status": 200}, {"fetched_at": much_later, "status": 200})
+    land({"fetched_at": quarter_past - timedelta(microseconds=1)}, {"fetched_at": quarter_past})
+    assert rows_of(store.fetch_health.read(), "window_start", "calls", "ok", "no_reply") == [
+        (NOON, 2, 1, 1),
+        (quarter_past, 1, 0, 1),
+        (much_later, 1, 1, 0),
+    ]
+    state_folders = list((tmp_path / "state/progress/state/0").glob("[0-9]*"))
+    assert len(state_folders) == tallies.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
