@@ -30,7 +30,7 @@ def delisting_risk(
     """A `risk` from 0 to 1 for every instrument listed at `score_at`.
 
     The model is trained on those listed at `train_at`, labelled by whether they had left by
-    `score_at`. Nothing stored or delisted after `score_at` affects a score. For judging the model,
+    `score_at`. Nothing stored or delisted after `score_at` affects a score. To evaluate the model,
     `delisted` says whether the instrument did leave by `horizon`.
     """
     training, scoring = concurrently(

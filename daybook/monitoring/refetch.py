@@ -13,7 +13,7 @@ from daybook.functions.columns import (
 )
 from daybook.functions.rules import is_keyed
 from daybook.operators.normalize import DIVIDEND_KIND, SPLIT_KIND
-from daybook.operators.validation import judge_latest_deliveries, latest_deliveries, valid_bars
+from daybook.operators.validation import check_latest_deliveries, latest_deliveries, valid_bars
 from daybook.runtime import broadcast_days
 from daybook.schemas import (
     INSTRUMENT_KEY,
@@ -36,7 +36,7 @@ def restated_bars(stored: DataFrame, raw_bars: DataFrame) -> DataFrame:
 
     refetched_days = broadcast_days(latest_deliveries(raw_bars))
     before = side(stored.join(refetched_days, MARKET_DAY_KEY, "left_semi"), "old")
-    after = side(valid_bars(judge_latest_deliveries(raw_bars)), "new")
+    after = side(valid_bars(check_latest_deliveries(raw_bars)), "new")
     old, new = F.col("old"), F.col("new")
     differing = F.when(
         old.isNotNull() & new.isNotNull(),
@@ -70,7 +70,7 @@ def stale_adjustments(
         priced = bars.where(is_positive(close) & is_positive(adj_close))
         return priced.select(*STORED_BAR_KEY, (adj_close / close).alias(name))
 
-    refetched = valid_bars(judge_latest_deliveries(raw_bars))
+    refetched = valid_bars(check_latest_deliveries(raw_bars))
     drift = nan_to_null(F.abs(relative_change(F.col("new"), F.col("old"))))
     stale_date = F.when(drift > tolerance, F.col("date"))
     return (
@@ -143,13 +143,13 @@ def quarantine_recovery(log: DataFrame, raw_bars: DataFrame) -> DataFrame:
     `recovered`, `still_bad` or `absent` according to that day's newest delivery.
     """
     logged = log.where(is_keyed()).groupBy(*STORED_BAR_KEY).agg(F.count("*").alias("entries"))
-    verdicts = judge_latest_deliveries(raw_bars).select(*STORED_BAR_KEY, "valid", "close")
+    refetched = check_latest_deliveries(raw_bars).select(*STORED_BAR_KEY, "valid", "close")
     valid = F.col("valid")
     outcome = first_label(
         {"not_refetched": F.col("delivery").isNull(), "recovered": valid, "still_bad": ~valid}
     ).otherwise("absent")
     return (
-        logged.join(verdicts, STORED_BAR_KEY, "left")
+        logged.join(refetched, STORED_BAR_KEY, "left")
         .join(broadcast_days(latest_deliveries(raw_bars)), MARKET_DAY_KEY, "left")
         .select(
             *STORED_BAR_KEY,

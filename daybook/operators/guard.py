@@ -55,7 +55,7 @@ def guard_steps(
     threshold: float = DEFAULT_SAFETY_THRESHOLD,
     waivers: Mapping[MarketDay, float] | None = None,
 ) -> list[Step]:
-    """Judge the snapshots of `days` in date order, starting from the master's active ids.
+    """Check the snapshots of `days` in date order, starting from the master's active ids.
 
     A day trips the guard if it lacks strictly more than `threshold` of the active ids. It then
     leaves the active set as it was. A day without snapshot rows counts as an empty list.

@@ -4,7 +4,7 @@ Applying one day adds unknown ids, refreshes the names of listed ones, delists t
 are absent and relists the inactive ones that are back. A day that the guard rejects only moves
 `last_updated`.
 
-Once the guard has judged the days, none of this needs a loop over them. An instrument's fate
+Once the guard has checked the days, none of this needs a loop over them. An instrument's fate
 follows from its *sightings*: its row in the opening master and its rows in the accepted
 snapshots. So any number of days costs one shuffle by instrument, with one row per day at most.
 """

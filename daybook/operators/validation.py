@@ -13,7 +13,7 @@ from daybook.operators.quarantine import MISSING_DATA, VALIDATION, VALIDATION_FA
 from daybook.runtime import broadcast_days, spread_single_file
 from daybook.schemas import DELIVERY_KEY, MARKET_DAY_KEY
 
-VERDICT_COLUMNS = ("arrivals", "valid", "failure")
+OUTCOME_COLUMNS = ("arrivals", "valid", "failure")
 _PRECEDENCE = {code: rank for rank, code in enumerate(RULE_DETAILS)}
 _DETAIL_BY_RANK = dict(enumerate(RULE_DETAILS.values()))
 
@@ -58,7 +58,7 @@ def pick_survivors(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) ->
     )
 
 
-def give_verdicts(survivors: DataFrame) -> DataFrame:
+def with_outcomes(survivors: DataFrame) -> DataFrame:
     """Add `valid`, whether a survivor may be stored, and `failure`, what to log if anything.
 
     An earlier good row never stands in for a bad survivor. An earlier bad row is still logged,
@@ -71,20 +71,20 @@ def give_verdicts(survivors: DataFrame) -> DataFrame:
     return tested.withColumn("failure", failure).drop("rank", "raw_offence")
 
 
-def judge_bars(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> DataFrame:
-    """The survivors among typed bars, with their verdicts."""
-    return give_verdicts(pick_survivors(bars, run_key))
+def check_bars(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> DataFrame:
+    """The survivors among typed bars, with their outcomes."""
+    return with_outcomes(pick_survivors(bars, run_key))
 
 
-def valid_bars(judged: DataFrame) -> DataFrame:
+def valid_bars(checked: DataFrame) -> DataFrame:
     """The survivors that may be stored."""
-    return judged.where("valid").drop(*VERDICT_COLUMNS)
+    return checked.where("valid").drop(*OUTCOME_COLUMNS)
 
 
-def failure_entries(judged: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> DataFrame:
+def failure_entries(checked: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> DataFrame:
     """One quarantine entry per failure. A bar that breaks no rule failed for missing data."""
     rank = F.col("failure.rank")
-    return judged.where(F.col("failure").isNotNull()).select(
+    return checked.where(F.col("failure").isNotNull()).select(
         "failure.seq",
         *[name for name in run_key if name != "market"],
         "source_id",
@@ -99,8 +99,8 @@ def failure_entries(judged: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY)
 
 def validate(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> Validated:
     """Split typed bars into those to store and quarantine entries."""
-    judged = judge_bars(bars, run_key)
-    return Validated(valid_bars(judged), failure_entries(judged, run_key))
+    checked = check_bars(bars, run_key)
+    return Validated(valid_bars(checked), failure_entries(checked, run_key))
 
 
 def latest_deliveries(raw_bars: DataFrame) -> DataFrame:
@@ -108,11 +108,11 @@ def latest_deliveries(raw_bars: DataFrame) -> DataFrame:
     return raw_bars.groupBy(*MARKET_DAY_KEY).agg(F.max("delivery").alias("delivery"))
 
 
-def judge_latest_deliveries(raw_bars: DataFrame) -> DataFrame:
-    """Judge each market-day's newest delivery. Older ones are dropped before they are parsed."""
+def check_latest_deliveries(raw_bars: DataFrame) -> DataFrame:
+    """Check each market-day's newest delivery. Older ones are dropped before they are parsed."""
     wanted = broadcast_days(latest_deliveries(raw_bars))
     newest = spread_single_file(raw_bars).join(wanted, DELIVERY_KEY, "left_semi")
-    return judge_bars(normalize_deliveries(newest), DELIVERY_KEY)
+    return check_bars(normalize_deliveries(newest), DELIVERY_KEY)
 
 
 def _first_broken(rules: dict[str, Column]) -> Column:

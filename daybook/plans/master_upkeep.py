@@ -108,7 +108,7 @@ def _replay_from(
 
 
 def _replay(store: Store, opening: DataFrame, days: list[MarketDay], threshold: float) -> Replay:
-    """Judge stored snapshots, noting each day that only a raised threshold let through.
+    """Check stored snapshots, noting each day that only a raised threshold let through.
 
     Without that note, a later backfill across a real mass delisting would reject it after all,
     and every list since.

@@ -5,20 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook import schemas
 from daybook.markets import MarketDay
 from daybook.operators.adjustments import adjust_as_raw, adjust_from_provider
 from daybook.operators.master import restrict_to_active
 from daybook.operators.quarantine import merge_entries
 from daybook.operators.validation import (
     failure_entries,
-    give_verdicts,
-    judge_bars,
+    with_outcomes,
+    check_bars,
     pick_survivors,
     valid_bars,
 )
 from daybook.plans.runs import Run, now
 from daybook.runtime import cached, concurrently
+from daybook.schemas import MARKET_DAY_KEY
 from daybook.sources import krx, us
 from daybook.store import Store
 
@@ -30,7 +30,7 @@ def store_krx_lines(
 
     The price file covers the whole exchange, and its lines are kept whether listed or not.
     """
-    return store_judged(store, judge_bars(adjust_as_raw(krx.price_bars(lines))), days)
+    return store_checked(store, check_bars(adjust_as_raw(krx.price_bars(lines))), days)
 
 
 def store_adjusted_krx_lines(
@@ -44,7 +44,7 @@ def store_adjusted_krx_lines(
     adjusted = restrict_to_active(krx.adjusted_prices(calls), active)
     survivors = adjust_from_provider(pick_survivors(krx.price_bars(lines)), adjusted)
     errors = restrict_to_active(krx.adjusted_call_errors(calls), active)
-    return store_judged(store, give_verdicts(survivors), days, errors)
+    return store_checked(store, with_outcomes(survivors), days, errors)
 
 
 def store_us_calls(
@@ -57,23 +57,23 @@ def store_us_calls(
     replies = us.decode_replies(calls)
     with cached(replies if active is None else restrict_to_active(replies, active)) as wanted:
         bars = us.reply_bars(wanted).withColumnRenamed("position", "seq")
-        return store_judged(store, judge_bars(bars), days, us.reply_errors(wanted))
+        return store_checked(store, check_bars(bars), days, us.reply_errors(wanted))
 
 
-def store_judged(
-    store: Store, judged: DataFrame, days: Sequence[MarketDay], *call_errors: DataFrame
+def store_checked(
+    store: Store, checked: DataFrame, days: Sequence[MarketDay], *call_errors: DataFrame
 ) -> dict[MarketDay, Run]:
     """Replace the bars and the quarantine log of `days` with the outcome of validation.
 
     A day without valid bars is emptied, and so is the log of a day on which nothing failed.
     """
-    with cached(judged):
-        counted = judged.groupBy(*schemas.MARKET_DAY_KEY).agg(F.sum("arrivals"), F.count("failure"))
+    with cached(checked):
+        counted = checked.groupBy(*MARKET_DAY_KEY).agg(F.sum("arrivals"), F.count("failure"))
         counts = {(market, run_date): rest for market, run_date, *rest in counted.collect()}
-        entries = merge_entries(failure_entries(judged), *call_errors, created_at=now())
+        entries = merge_entries(failure_entries(checked), *call_errors, created_at=now())
         _, logged = concurrently(
             store.spark,
-            lambda: store.bars.replace(valid_bars(judged), covering=days),
+            lambda: store.bars.replace(valid_bars(checked), covering=days),
             lambda: store.quarantine.replace(entries, covering=days, cache=bool(call_errors)),
         )
 

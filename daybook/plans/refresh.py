@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import first_label
 from daybook.markets import MarketDay
 from daybook.operators.calendar import market_days, only_days
-from daybook.operators.validation import judge_latest_deliveries
-from daybook.plans.prices import store_judged
+from daybook.operators.validation import check_latest_deliveries
+from daybook.plans.prices import store_checked
 from daybook.plans.runs import Run, now, write_manifests
 from daybook.runtime import materialize
 from daybook.schemas import MARKET_DAY_KEY
@@ -30,7 +30,7 @@ def apply_deliveries(
         days = market_days(raw_bars)
     else:
         raw_bars = only_days(raw_bars, days)
-    return list(store_judged(store, judge_latest_deliveries(raw_bars), days).values())
+    return list(store_checked(store, check_latest_deliveries(raw_bars), days).values())
 
 
 def recover_unfinished(store: Store, raw_bars: DataFrame) -> DataFrame:

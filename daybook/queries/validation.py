@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.monitoring import deliveries
 from daybook.operators.normalize import normalize_deliveries
-from daybook.operators.validation import failure_entries, judge_bars, valid_bars, validate
+from daybook.operators.validation import failure_entries, check_bars, valid_bars, validate
 from daybook.queries.common import read_input
 from daybook.queries.ingestion import TYPED_BARS_SQL
 from daybook.runtime import materialize, scratch_folder, spread_single_file
@@ -60,10 +60,10 @@ def failures_sql(bars: str, run: str = "market, run_date") -> str:
 def validate_bars(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
     """The bars of every delivery that are fit to store. Entries for the others are written to
     the new folder `rejects_dir`, by default one in the scratch folder."""
-    judged = materialize(judge_bars(_typed_bars(spark, data_dir), DELIVERY_KEY), "judged")
-    entries = failure_entries(judged, DELIVERY_KEY).withColumn("created_at", F.current_timestamp())
+    checked = materialize(check_bars(_typed_bars(spark, data_dir), DELIVERY_KEY), "checked")
+    entries = failure_entries(checked, DELIVERY_KEY).withColumn("created_at", F.current_timestamp())
     entries.write.parquet(rejects_dir or scratch_folder(spark, "quarantine"))
-    return valid_bars(judged)
+    return valid_bars(checked)
 
 
 VALID_BARS_SQL = valid_bars_sql(TYPED_BARS_SQL, "market, run_date, delivery")

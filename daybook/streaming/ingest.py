@@ -11,9 +11,9 @@ from daybook.markets import KRX, US, MarketDay
 from daybook.operators.calendar import on_sessions
 from daybook.operators.guard import DEFAULT_SAFETY_THRESHOLD
 from daybook.operators.normalize import normalize_deliveries
-from daybook.operators.validation import judge_latest_deliveries, latest_deliveries
+from daybook.operators.validation import check_latest_deliveries, latest_deliveries
 from daybook.plans.master_upkeep import update_master
-from daybook.plans.prices import store_judged, store_krx_lines, store_us_calls
+from daybook.plans.prices import store_checked, store_krx_lines, store_us_calls
 from daybook.runtime import concurrently
 from daybook.schemas import MARKET_DAY_KEY
 from daybook.sources.listings import to_snapshots
@@ -32,7 +32,7 @@ def start_delivery_ingest(feed: Feed, store: Store) -> StreamingQuery:
         markets = [(day.market,) for day in days]
         concurrently(
             feed.spark,
-            lambda: store_judged(store, judge_latest_deliveries(bars), days),
+            lambda: store_checked(store, check_latest_deliveries(bars), days),
             lambda: store.deliveries.upsert(latest_deliveries(bars), MARKET_DAY_KEY, markets),
         )
 

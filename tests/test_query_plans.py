@@ -78,9 +78,25 @@ def test_growing_tables_meet_by_key_and_are_not_broadcast(plan_of, as_if_large,
     assert not re.search("Broadcast|CartesianProduct", plan_of(as_if_large(query)))
 
 
-def test_repeats_are_reduced_before_validation_shuffles(plan_of, as_if_large):
-    plan = plan_of(as_if_large(validation.quarantine_entries))
-    assert re.search(r"Exchange hashpartitioning.*\n.*partial_max_by", plan)
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingestion.ingest_us_bars,
+        ingestion.ingest_errors,
+        ingestion.merge_raw_adjusted,
+        ingestion.normalize_bars,
+        validation.quarantine_entries,
+        validation.validation_counts,
+        validation.duplicate_bar_keys,
+        universe.filter_watchlist,
+        monitoring.rebackfill_plan,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_repeats_are_reduced_before_their_first_shuffle(plan_of, as_if_large, query):
+    stages = plan_of(as_if_large(query)).split("Exchange hashpartitioning")
+    scanning = [stage for stage in stages if "FileScan" in stage]
+    assert scanning and all(re.search("(?s)Aggregate.*FileScan", stage) for stage in scanning)
 
 
 def test_a_table_in_one_file_is_shared_out_before_it_is_parsed(spark, plan_of):

@@ -2,6 +2,7 @@
 
 import dataclasses
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -151,3 +152,11 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     first, second = runtime.scratch_folder(spark, "test"), runtime.scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     assert first != second and first.startswith(shared)
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = SimpleNamespace(
+        conf={"spark.master": "yarn"}, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None)
+    )
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.scratch_folder(cluster, "test")

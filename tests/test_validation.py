@@ -48,7 +48,7 @@ def outcomes(spark):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_verdict(outcomes, name):
+def test_outcome(outcomes, name):
     valid, logged = ([row for row in part if row.source_id == name] for part in outcomes)
     _, closes, reasons = CASES[name]
     assert [row.close for row in valid] == closes
@@ -73,7 +73,7 @@ def test_runs_and_markets_do_not_affect_each_other(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_a_flood_of_repeats_is_judged_alike_however_it_is_split(spark, partitions):
+def test_a_flood_of_repeats_is_checked_alike_however_it_is_split(spark, partitions):
     rows = arrived(bar(volume=-1 if seq % 100 == 7 else seq) for seq in range(1, 3001))
     valid, logged = validate(frame(spark, ARRIVED_BAR, rows).repartition(partitions))
     assert rows_of(valid, "volume") == [(3000,)]
