@@ -7,6 +7,7 @@ starts from the nearest such restore point. The outcome then depends only on the
 on when or how often they were loaded, and the work only on how far back a change reaches.
 """
 
+import logging
 from collections.abc import Iterable
 from functools import partial
 from itertools import groupby
@@ -23,6 +24,8 @@ from daybook.operators.master import Replay
 from daybook.runtime import concurrently, small_table, union_all
 from daybook.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def update_master(
     store: Store,
@@ -104,7 +107,12 @@ def _replay_from(
     points = union_all([store.restore_points.read([]), *dated])
     outdated = from_opening(store.restore_points.partitions())
     store.restore_points.replace(points, covering=[*openings, *outdated])
-    return _replay(store, store.restore_points.read(openings), from_opening(days), threshold)
+
+    replay = _replay(store, store.restore_points.read(openings), from_opening(days), threshold)
+    for step in replay.steps:
+        if step.tripped:
+            log.warning("too many instruments vanished, so this list was not applied: %s", step)
+    return replay
 
 
 def _replay(store: Store, opening: DataFrame, days: list[MarketDay], threshold: float) -> Replay:

@@ -30,7 +30,8 @@ def start_spike_watch(
 ) -> StreamingQuery:
     """Keep `store.spikes` equal to the spikes of all stored bars that the feed has brought.
 
-    A late or corrected bar can add, alter or withdraw warnings, its successor's too.
+    A late or corrected bar can add, alter or withdraw warnings, its successor's too. A correction
+    must come from a later run: a stream of files cannot tell that a rerun replaced an earlier one.
     """
     journal = Journal(feed, _CLOSE, "date")
     month_ends = Dataset(

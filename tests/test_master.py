@@ -165,6 +165,13 @@ def test_a_shrink_that_was_let_through_stays_accepted_when_an_earlier_day_is_rer
     assert_same_rows(store.instruments.read().collect(), day_by_day([], loaded, 0.6))
 
 
+def test_a_rejected_list_is_reported(spark, store, caplog):
+    store.instruments.replace(frame(spark, schemas.INSTRUMENT, instruments("ABC")))
+    store.universe.replace(frame(spark, schemas.SNAPSHOT, instruments("A", MON)))
+    update_master(store, [MarketDay("krx", MON)], holidays=None)
+    assert "was not applied" in caplog.text and "missing=2" in caplog.text
+
+
 def test_a_rebuild_forgets_the_old_master_and_ignores_closed_days(spark, store):
     store.instruments.replace(frame(spark, schemas.INSTRUMENT, instruments("Z")))
     rows = instruments("A", MON) + instruments("AB", TUE) + instruments("AC", SAT)
