@@ -58,15 +58,14 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     specials = {token["content"].encode(): token["id"] for token in tokenizer["added_tokens"]}
 
     tokens = {number: bytes(map(alphabet.__getitem__, name)) for name, number in ids.items()}
-    forced = np.ones(1 << 16, bool)
-    forced[list({a << 8 | b for token in tokens.values() for a, b in zip(token, token[1:])})] = False
+    inside = {a << 8 | b for token in tokens.values() for a, b in zip(token, token[1:])}
     tokens |= {number: content for content, number in specials.items()}
     return Vocabulary(
         tokens=pa.array([tokens.get(n, b"") for n in range(max(tokens) + 1)], pa.large_binary()),
         byte_ids=np.array([ids[name] for name in sorted(alphabet, key=alphabet.get)], np.int32),
         pairs=pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64),
         merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
-        forced=forced,
+        forced=~np.isin(np.arange(1 << 16), list(inside)),
         specials=specials,
         kinds=character_kinds(),
     )
@@ -214,11 +213,11 @@ def _byte_alphabet() -> dict[str, int]:
 def _is_plain_byte_level(tokenizer: dict) -> bool:
     model, splitter = tokenizer["model"], tokenizer.get("pre_tokenizer") or {}
     options = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
-    token_options = "single_word", "lstrip", "rstrip"
+    added, token_options = tokenizer["added_tokens"], ("single_word", "lstrip", "rstrip")
     return (
         (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or tokenizer.get("normalizer"))
         and not any(map(model.get, options))
-        and not any(token.get(name) for token in tokenizer["added_tokens"] for name in token_options)
+        and not any(token.get(name) for token in added for name in token_options)
     )

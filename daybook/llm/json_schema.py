@@ -41,8 +41,8 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     if unknown := schema.keys() - KEYWORDS:
         raise ValueError(f"unsupported schema keywords at {path}: {sorted(unknown)}")
     own = [F.when(broken, f"{path}: {keyword}") for keyword, broken in _checks(value, schema)]
-    found = F.array_compact(F.array(F.array(*own).cast("array<string>"), *_nested(value, schema, path)))
-    distinct = F.array_distinct(F.array_compact(F.flatten(found)))
+    lists = F.array(F.array(*own).cast("array<string>"), *_nested(value, schema, path))
+    distinct = F.array_distinct(F.array_compact(F.flatten(F.array_compact(lists))))
     return F.when(value.isNotNull(), distinct).otherwise(F.array())
 
 
@@ -101,4 +101,6 @@ def _undeclared(value: Column, schema: Mapping) -> Column:
 def _measure(value: Column, name: str) -> Column:
     if name == "number":
         return value.try_cast("double")
-    return F.length(value.cast("string")) if name == "string" else F.size(value.try_cast("array<variant>"))
+    if name == "string":
+        return F.length(value.cast("string"))
+    return F.size(value.try_cast("array<variant>"))

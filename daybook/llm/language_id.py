@@ -54,7 +54,8 @@ def train_language_model(
     text, label = F.make_valid_utf8(text_column), F.col(label_column).cast("string")
     labelled = docs.select(label.alias("label"), text.alias("text"))
     labelled = labelled.where(F.col("label") != UNDETERMINED)
-    labels = sorted(row.label for row in labelled.select("label").distinct().take(MAX_LANGUAGES + 1))
+    distinct = labelled.select("label").distinct()
+    labels = sorted(row.label for row in distinct.take(MAX_LANGUAGES + 1))
     if len(labels) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} different values")
 
@@ -76,7 +77,9 @@ def train_language_model(
     return LanguageModel(languages, np.log(n_texts / n_texts.sum()), weights)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add `lang_pred` and its posterior probability `score`, judged on the whole text alone.
 
     A null text, a text without a letter and a model without languages give `und` with score 0.

@@ -49,7 +49,8 @@ def shard_of(key: Column | str, tree: Sequence[Shard]) -> Column:
 
     def draw(child: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(key, child["name"]), 12)
-        return F.struct(-F.log((bits + 0.5) / 2.0**52) / child["weight"], child["node"].alias("node"))
+        uniform = (bits + 0.5) / 2.0**52
+        return F.struct(-F.log(uniform) / child["weight"], child["node"].alias("node"))
 
     node = F.lit(0)
     for level in _levels(tree):

@@ -183,7 +183,8 @@ def _double_prefixes(tied: DataFrame, min_length: int, scratch: Scratch) -> Data
                 (F.col("b.start") - F.col("a.start")).alias("offset"),
                 F.col("b.rank").alias("rank_at_offset"),
             )
-            ranked = _rerank(passing.table(pairs, "pairs"), ["own_rank", "offset", "rank_at_offset"])
+            pairs = passing.table(pairs, "pairs")
+            ranked = _rerank(pairs, ["own_rank", "offset", "rank_at_offset"])
             suffixes = passing.table(ranked, "ranks")
             proven.append(suffixes.where(is_long))
         return scratch.table(_united(union_all(proven)), "proven")

@@ -45,7 +45,9 @@ def equal_runs(*columns: np.ndarray) -> list[slice]:
     return [slice(start, stop) for start, stop in zip(bounds, bounds[1:]) if stop > start]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Batch sorted rows anew, so that all rows with the same numeric `keys` come together."""
     held = []
     for batch in filter(len, batches):

@@ -23,6 +23,7 @@ from daybook.llm.support.scratch import Scratch, result_table
 CALL, RESULT = "tool_call", "tool"
 
 _CALL_KEY = ["chat", "call_id"]
+_LINKED = ["position", "role", "problems", "json"]
 _LAST_TURN = 2**63 - 1
 
 
@@ -75,10 +76,10 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
             _message_json(F.when(is_result, owner["tool"]).otherwise(F.col("tool"))).alias("json"),
         )
         pieces = sorted_into_pieces(formatted, list(order), "position")
-        stored = result_table(pieces.select("chat", "position", "role", "problems", "json"), "chats")
+        stored = result_table(pieces.select("chat", *_LINKED), "chats")
     offsets = result_table(piece_offsets(stored, "chat", "position"), "chat-pieces")
     ordered = numbered(stored, offsets, "chat", "position")
-    return ordered.select("chat.conv_id", "position", "role", "problems", "json")
+    return ordered.select("chat.conv_id", *_LINKED)
 
 
 def pack_conversations(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
@@ -114,7 +115,7 @@ def _parse(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     tool, call_id = F.col("tool"), F.col("call_id")
     rows = rows.withColumn("tool", F.when(is_call, member("name", "string")))
     own_id = F.when(tool.isNotNull(), member("id", "string"))
-    rows = rows.withColumn("call_id", F.when(is_call, own_id).otherwise(member("call_id", "string")))
+    rows = rows.withColumn("call_id", own_id.when(~is_call, member("call_id", "string")))
     readable = call_id.isNotNull()
     given = F.coalesce(member("arguments", "variant"), F.parse_json(F.lit("{}")))
     unquoted = F.when(has_type(given, "string"), F.try_parse_json(given.cast("string")))

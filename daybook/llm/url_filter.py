@@ -109,7 +109,9 @@ def count_transitions(labelled: DataFrame, depth: int, scratch: Scratch) -> Mark
     return MarkovModels(depth, transitions, scratch.table(contexts, "contexts"))
 
 
-def log_ratios(urls: DataFrame, models: MarkovModels, min_count: int, scratch: Scratch) -> DataFrame:
+def log_ratios(
+    urls: DataFrame, models: MarkovModels, min_count: int, scratch: Scratch
+) -> DataFrame:
     """Per distinct `url`, by how much its mean character is likelier among rejected URLs.
 
     Each distinct n-gram is scored once, and URLs then look their n-grams up.

@@ -68,7 +68,8 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
 def test_broken_ids_decode_as_in_the_library(spark, vocabulary, library):
     half_a_character = library.encode("語").ids[:1]
     lists = [None, [], [64, None, -5, 10**6, 65], [64, *half_a_character, 65]]
-    decoded = bpe.decode(spark.createDataFrame(enumerate(lists), "n int, ids array<int>"), vocabulary, "ids")
+    rows = spark.createDataFrame(enumerate(lists), "n int, ids array<int>")
+    decoded = bpe.decode(rows, vocabulary, "ids")
     expected = ["", "", "ab", library.decode(lists[-1])]
     assert rows_of(decoded, "n", "decoded") == list(enumerate(expected))
 

@@ -30,7 +30,7 @@ def search_everywhere(text: str | None, items: list[tuple]) -> tuple:
 
 def assert_equals_brute_force(spark) -> None:
     draw = random.Random(1)
-    items = [(number, prose(draw, size, "south")) for number, size in enumerate([40, 14, 13, 12, 7])]
+    items = list(enumerate(prose(draw, size, "south") for size in (40, 14, 13, 12, 7)))
     items += [(5, "Solo"), (6, "two WÖRDS"), (7, "la " * 20), (8, "?!"), (9, None), items[0]]
     items += [(None, prose(draw, 15, "east")), (10, items[0][1])]
     texts = [None, "", "...", "SOLO!", "two wörds", "Two,WÖRDS", "la " * 12, "la " * 13 + "x la"]

@@ -32,7 +32,8 @@ def test_recall_is_reached_on_queries_that_did_not_set_the_probes(spark, cluster
     found = search(index, vectors.where("id % 11 = 0"), 5, probes).collect()
 
     cosines = unit(matrix) @ unit(matrix).T - 3 * np.eye(3000)
-    truth = {(query, row) for query in range(0, 3000, 11) for row in np.argsort(-cosines[query])[:5]}
+    asked = range(0, 3000, 11)
+    truth = {(query, row) for query in asked for row in np.argsort(-cosines[query])[:5]}
     assert index.rows.count() == 3000 and probes <= most_probes and len(found) == len(truth)
     assert len({(row.query_id, row.id) for row in found} & truth) >= 0.9 * len(truth)
     assert all(math.isclose(row.score, cosines[row.query_id, row.id]) for row in found)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from daybook.llm import bpe, queries
 from daybook.sources.tables import table_path
-from tests.comparing import assert_same_rows, sample_dir
+from tests.comparing import assert_same_rows, rows_of, sample_dir
 from tests.llm.test_near_duplicates import compare_all_pairs
 from tests.llm.test_suffix_dedup import count_every_window
 
@@ -57,7 +57,9 @@ def test_page_texts_are_the_blocks_of_each_article(spark):
 def test_token_digests_are_those_of_the_library(spark, data_dir, docs):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_VOCABULARY))
     ids = {doc_id: np.array(library.encode(text).ids, "<u4") for doc_id, text in docs}
-    expected = [(n, len(ids[n]), sha256(ids[n].tobytes()), sha256(text.encode())) for n, text in docs]
+    expected = [
+        (n, len(ids[n]), sha256(ids[n].tobytes()), sha256(text.encode())) for n, text in docs
+    ]
     assert_same_rows(queries.token_round_trip(spark, data_dir).collect(), expected)
 
 
@@ -88,8 +90,8 @@ def test_nearest_embeddings_reach_their_recall(spark, data_dir):
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = pd.DataFrame(matrix @ matrix.T, table.index, table.index)
     asked = table.index[table.index % 50 == 0]
-    truth = {(query, row) for query in asked for row in cosines[query].drop(query).nlargest(5).index}
-    found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, data_dir).collect()}
+    truth = {(n, row) for n in asked for row in cosines[n].drop(n).nlargest(5).index}
+    found = set(rows_of(queries.nearest_embeddings(spark, data_dir), "query_id", "vec_id"))
     assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
 
 

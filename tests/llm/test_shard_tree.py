@@ -16,7 +16,8 @@ def placements(spark, before: list[Shard], after: list[Shard]) -> pd.DataFrame:
 
 
 def test_shards_fill_in_proportion_to_their_weights_in_any_listed_order(spark):
-    tree = [Shard("a", "r", 5, 1), Shard("a", "r", 3, 2), Shard("a", "s", 9, 3), Shard("b", "r", 0, 4)]
+    tree = [Shard("a", "r", 5, 1), Shard("a", "r", 3, 2)]
+    tree += [Shard("a", "s", 9, 3), Shard("b", "r", 0, 4)]
     placed = placements(spark, [*tree, Shard("c", "r", 1, 0)], tree[::-1])
     shares = placed.before.value_counts(normalize=True).to_dict()
     assert shares == pytest.approx({5: 0.1, 3: 0.2, 9: 0.3, 0: 0.4}, abs=0.01)

@@ -17,7 +17,7 @@ from tests.llm.corpora import assert_untouched, documents, edited, prose
 
 def count_every_window(rows: list[tuple], length: int) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(data[at : at + length] for data in texts for at in range(len(data) - length + 1))
+    counts = Counter(data[at : at + length] for data in texts for at in range(len(data)))
     results = []
     for (doc_id, _), data in zip(rows, texts):
         covered = bytearray(len(data))
@@ -44,7 +44,8 @@ def assert_equals_brute_force(spark, length: int, seed_length: int | None) -> No
     own = prose(draw, 50)
     texts.append(f"{own} {prose(draw, 30_000)} {own}")
     twice = (900, prose(draw, 60))
-    rows = [*enumerate(texts), twice, twice, (900, prose(draw, 60)), (None, passage), (None, own[1:])]
+    rows = [*enumerate(texts), twice, twice, (900, prose(draw, 60))]
+    rows += [(None, passage), (None, own[1:])]
 
     clashing = "id_hash", "found", "spans", "rank"
     marked = find_repeats(documents(spark, rows, "repeats", *clashing), length, seed_length)
@@ -67,7 +68,8 @@ def test_hot_and_crowded_ranks_give_the_same(spark, as_if_large, monkeypatch):
 def test_removal_leaves_whole_characters_and_drops_emptied_rows(spark):
     shared = prose(random.Random(1), 60)
     # "é" and "è" share their first byte, which is therefore part of the repeat.
-    rows = [(1, f"one{shared}é!"), (2, f"two{shared}è?"), (3, shared), (4, None), (5, ""), (6, "own")]
+    rows = [(1, f"one{shared}é!"), (2, f"two{shared}è?"), (3, shared)]
+    rows += [(4, None), (5, ""), (6, "own")]
     docs = documents(spark, rows, "repeats")
     cut = remove_repeats(docs)
     assert cut.columns == docs.columns

@@ -23,8 +23,8 @@ def test_a_hot_key_is_dealt_over_tasks_and_loses_no_row(spark, as_if_large):
     rows = spark.range(3000).select("id", key)
     table = spark.range(2000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
-        joined = lookup(rows, table, ["key"], "id", "left").withColumn("task", F.spark_partition_id())
-        found = joined.toPandas()
+        joined = lookup(rows, table, ["key"], "id", "left")
+        found = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(found.id) == list(range(3000))
     assert (found.value.fillna(-1) == np.where(found.key < 2000, found.key * 2, -1)).all()
     assert found.task.value_counts().max() < 750
@@ -61,7 +61,8 @@ def test_groups_that_span_batches_come_whole():
 
 def test_a_shuffled_chain_in_many_partitions_is_one_component(spark):
     chain = random.Random(1).sample(range(60), 60)
-    links = spark.createDataFrame([*zip(chain, chain[1:]), (70, 71), (80, 80)], "node long, root long")
+    pairs = [*zip(chain, chain[1:]), (70, 71), (80, 80)]
+    links = spark.createDataFrame(pairs, "node long, root long")
     unmerged = setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
     with unmerged, Scratch(spark, "test") as scratch:
         roots = dict(component_roots(links, scratch).collect())

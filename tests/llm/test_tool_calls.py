@@ -23,7 +23,7 @@ def result(call_id: str, content: object = "ok") -> tuple[str, str]:
 
 
 def linked_chats(spark, *chats: list[tuple]) -> list[list]:
-    rows = [(n, turn, *message) for n, chat in enumerate(chats) for turn, message in enumerate(chat)]
+    rows = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
     linked = link_tool_calls(spark.createDataFrame(rows, MESSAGES), TOOLS).orderBy("position")
     found = linked.collect()
     return [[row for row in found if row.conv_id == number] for number in range(len(chats))]
@@ -35,7 +35,8 @@ def outline(chat: list) -> list[tuple]:
 
 
 def test_calls_follow_what_they_need_and_faults_are_named(spark):
-    tidy = [("user", "Hi"), result("b"), call("b", "a"), call("a"), ("assistant", "So"), result("a")]
+    tidy = [("user", "Hi"), result("b"), call("b", "a"), call("a")]
+    tidy += [("assistant", "So"), result("a")]
     faulty = [
         call("a", "missing", arguments={"n": 1.5}),
         call("a"),
@@ -45,7 +46,8 @@ def test_calls_follow_what_they_need_and_faults_are_named(spark):
         ("tool_call", '{"id": "cut'),
         ("tool", "{}"),
     ]
-    circular = [call("a", "b"), call("b", "a"), call("c", "b"), call("d", "d"), *map(result, "abcd")]
+    circular = [call("a", "b"), call("b", "a"), call("c", "b"), call("d", "d")]
+    circular += map(result, "abcd")
     cyclic = "cyclic_dependency"
     assert list(map(outline, linked_chats(spark, tidy, faulty, circular))) == [
         [("user",), ("a",), ("A",), ("b",), ("B",), ("assistant",)],
@@ -65,7 +67,7 @@ def test_calls_follow_what_they_need_and_faults_are_named(spark):
 def test_a_long_shuffled_conversation_is_ordered_topologically_by_many_tasks(spark, as_if_large):
     draw = random.Random(1)
     layers = [[f"{layer}.{number}" for number in range(60)] for layer in range(3)]
-    needs = {name: draw.sample(layers[n - 1], 2) if n else [] for n in range(3) for name in layers[n]}
+    needs = {name: draw.sample(layers[n - 1], n) for n in range(3) for name in layers[n]}
     chat = [call(name, *needed) for name, needed in needs.items()] + list(map(result, needs))
     draw.shuffle(chat)
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
@@ -78,11 +80,13 @@ def test_a_long_shuffled_conversation_is_ordered_topologically_by_many_tasks(spa
 
 def test_json_is_canonical_and_odd_rows_have_a_place(spark):
     nested, long = {"z": [{"b": 1, "a": None}], "é": '"\n'}, "[long] " * 200_000
-    rows = [(1, 0, *call("a", arguments=json.dumps(nested, indent=2))), (1, 1, *result("a", nested))]
+    rows = [(1, 0, *call("a", arguments=json.dumps(nested, indent=2)))]
+    rows += [(1, 1, *result("a", nested))]
     rows += [(1, None, "user", long), (1, 2, None, None), (1, 2, None, None)]
     rows += [(None, 0, "user", "tie"), (None, 0, "user", "other tie")]
     messages = spark.createDataFrame(rows, MESSAGES).withColumn("call_id", F.lit("own"))
-    parts = pack_conversations(link_tool_calls(messages, TOOLS), 3).orderBy("conv_id", "part").collect()
+    packed = pack_conversations(link_tool_calls(messages, TOOLS), messages_per_part=3)
+    parts = packed.orderBy("conv_id", "part").collect()
 
     expected = [
         {"role": "tool_call", "id": "a", "name": "add", "arguments": nested},

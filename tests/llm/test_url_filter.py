@@ -60,9 +60,10 @@ def test_ratios_equal_those_of_models_counted_by_hand(spark, as_if_large):
     asked = ["", "😀\nka", good[0], bad[0], "kaki bélu"]
     with Scratch(spark, "test") as scratch:
         models = count_transitions(spark.createDataFrame(labelled, ["url", "verdict"]), 3, scratch)
-        found = dict(log_ratios(spark.createDataFrame(zip(asked), ["url"]), models, 2, scratch).collect())
-    by_hand = {url: log_likelihood(url, bad, 3, 2) - log_likelihood(url, good, 3, 2) for url in asked}
-    assert found == pytest.approx(by_hand)
+        urls = spark.createDataFrame(zip(asked), ["url"])
+        found = dict(log_ratios(urls, models, 2, scratch).collect())
+    by_hand = [log_likelihood(url, bad, 3, 2) - log_likelihood(url, good, 3, 2) for url in asked]
+    assert found == pytest.approx(dict(zip(asked, by_hand)))
 
 
 def test_the_models_carry_the_rules_over_to_hosts_without_one(spark):
