@@ -26,6 +26,7 @@ BLOCKS = PROSE | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
+_FORMATTING = frozenset("b big code em font i s small span strike strong sub sup tt u".split())
 _FRAME = frozenset("html head body".split())
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
@@ -117,7 +118,9 @@ class Page:
 
     def _end(self, tag: str) -> None:
         if self._open[tag]:
-            self._close_through(self._open[tag][-1])
+            element = self._open[tag][-1]
+            if tag not in _FORMATTING or element.block is self._current.block:
+                self._close_through(element)
         elif tag in ("p", "br"):
             self.texts.append((self._current, None))
 

@@ -41,21 +41,21 @@ class Layout:
         root, *elements = self._page.elements
         wrappers = _with_ancestors([e for e in elements if e.tag == "article" or _is_main(e)])
         headed = _with_ancestors([e for e in elements if e.tag in HEADINGS])
-        self._furniture, self._in_article, in_main = set(), set(), set()
+        furniture, self._in_article, in_main = set(), set(), set()
         for element in elements:
             in_article = element.parent in self._in_article
-            if element.parent in self._furniture or _is_furniture(element):
-                self._furniture.add(element)
-            elif element in wrappers or element.length > WRAPPER_SHARE * root.length:
-                pass
-            elif _looks_like_furniture(element, in_article, element in headed):
-                self._furniture.add(element)
-            if element not in self._furniture:
-                if in_article or element.tag == "article":
-                    self._in_article.add(element)
-                if element.parent in in_main or _is_main(element):
-                    in_main.add(element)
-        self._main = self._in_article or in_main or set(self._page.elements) - self._furniture
+            wraps = element in wrappers or element.length > WRAPPER_SHARE * root.length
+            if (
+                element.parent in furniture
+                or _is_furniture(element)
+                or (not wraps and _looks_like_furniture(element, in_article, element in headed))
+            ):
+                furniture.add(element)
+            elif in_article or element.tag == "article":
+                self._in_article.add(element)
+            elif element.parent in in_main or _is_main(element):
+                in_main.add(element)
+        self._main = self._in_article or in_main or set(self._page.elements) - furniture
 
     def template_candidates(self) -> set[int]:
         """The hashes of the subtrees that are template if they recur across the site."""
@@ -96,8 +96,11 @@ def _with_ancestors(elements: list[Element]) -> set[Element]:
     return found
 
 
-def _names(element: Element) -> str:
-    return " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
+def _names(element: Element, *attributes: str) -> str:
+    """What an element is called. Within a code listing, a `comment` is only highlighting."""
+    if element.block.tag == "pre":
+        return ""
+    return " ".join(element.attributes.get(name, "") for name in attributes)
 
 
 def _is_furniture(element: Element) -> bool:
@@ -105,7 +108,7 @@ def _is_furniture(element: Element) -> bool:
     return element.tag in FURNITURE_TAGS or (
         bool(attributes)
         and (
-            not FURNITURE_NAMES.isdisjoint(_names(element).split())
+            not FURNITURE_NAMES.isdisjoint(_names(element, "class", "id", "role").split())
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             or bool(_HIDING_STYLE.search(attributes.get("style", "")))
@@ -115,7 +118,9 @@ def _is_furniture(element: Element) -> bool:
 
 def _looks_like_furniture(element: Element, in_article: bool, has_heading: bool) -> bool:
     """Weaker signs, which a wrapper of the whole page may show too, as in `with-sidebar`."""
-    words = re.findall("[a-z]+", _names(element)) if element.attributes else ()
+    # Ids within an article are often made from its headings, as in `related-work`.
+    telling = ("class",) if in_article else ("class", "id")
+    words = re.findall("[a-z]+", _names(element, *telling)) if element.attributes else ()
     if element.tag == "form" or not FURNITURE_NAMES.isdisjoint(words):
         return True
     if element.tag == "header" or "header" in words:

@@ -77,9 +77,11 @@ def test_no_pages_give_no_rows(spark):
         ("<div class='cookie-bar'>We use</div><p hidden>h</p><p style='display: none'>d</p>a", "a"),
         ("<div><a>Home</a> <a>About</a></div><p>See <a>this</a> page</p>", "See this page"),
         ("<div>" * 50_000 + "deep &#" + "9" * 5000, "deep \ufffd"),
+        ("<b><p>one</b> line</p>", "one line"),
+        ("<article><h2 id=related-work>a</h2><pre><i class=comment>b</i></pre></article>", "a\nb"),
         ("cut <a href='", "cut"),
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_a_single_page_is_cleaned_by_its_own_markup(markup, text):
     assert Layout(markup).main_text() == (text, 0)
