@@ -92,7 +92,12 @@ def identify_language(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
-    """The rows to which `identify_language` gives a language and at least `min_score`, as is."""
+    """The rows to which `identify_language` gives a language and at least `min_score`, as is.
+
+    A model without languages cannot judge, and lets every text with a letter through.
+    """
+    if not model.languages:
+        return docs.where(F.col(text_column).rlike(r"\p{L}"))
     name = unused_name(docs, "prediction")
     predicted = docs.withColumn(name, _prediction(docs.sparkSession, model, text_column))
     accepted = (F.col(name).lang_pred != UNDETERMINED) & (F.col(name).score >= min_score)

@@ -57,8 +57,9 @@ def test_a_tie_goes_to_the_first_language_and_can_be_rejected(spark):
 
 def test_empty_tables(spark, model):
     ignorant = train_language_model(spark.createDataFrame([], LABELLED))
-    predicted = identify_language(documents(spark, [(1, "kaki")]), ignorant)
-    assert rows_of(predicted, "lang_pred", "score") == [("und", 0.0)]
+    docs = documents(spark, [(1, "kaki"), (2, "123")])
+    assert rows_of(identify_language(docs, ignorant), "lang_pred", "score") == [("und", 0.0)] * 2
+    assert rows_of(keep_identified(docs, ignorant)) == [(1, "kaki")]
     assert identify_language(documents(spark, []), model).collect() == []
 
 
