@@ -33,26 +33,44 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
     return F.broadcast(hot.drop("sampled"))
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+def shuffled_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread: Column | str | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Hash-join `rows`, whose keys may be skewed, with a stored `table` of few rows per key.
+    """Hash-join `rows` with a `table` of few rows per key, however large both are.
 
-    The table is measured, and broadcast if it is within `BROADCAST_BYTES`. Otherwise both sides
-    are shuffled, and the rows of each hot key are dealt over several tasks by their `spread`.
+    Where the keys of `rows` may be skewed, name a value to `spread` each hot key over tasks by.
     """
-    keys = list(keys)
-    size = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0]
-    if (size or 0) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), keys, how)
-
+    if spread is None:
+        return rows.join(table.hint("shuffle_hash"), list(keys), how)
     key, salt = unused_name(rows, "key_hash"), unused_name(rows, "key_salt")
     rows, table = (side.withColumn(key, F.xxhash64(*keys)) for side in (rows, table))
     hot = hot_keys(rows.select(key), [key]).withColumnRenamed("salts", salt)
+    rows, table = (side.join(hot, key, "left").drop(key) for side in (rows, table))
     salts = F.coalesce(salt, F.lit(1))
-    rows = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread), salts))
-    table = table.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.drop(key).join(table.drop(key).hint("shuffle_hash"), [*keys, salt], how).drop(salt)
+    rows = rows.withColumn(salt, F.pmod(F.xxhash64(spread), salts))
+    table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return shuffled_join(rows, table, [*keys, salt], how=how).drop(salt)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread: Column | str | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Like `shuffled_join`, for a stored `table` that is often small even for a large corpus.
+
+    The table is measured, and broadcast instead if it is within `BROADCAST_BYTES`.
+    """
+    size = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0]
+    if (size or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return shuffled_join(rows, table, keys, spread, how)
 
 
 def attach(
@@ -60,7 +78,8 @@ def attach(
     keys: Mapping[str, Column],
     table: DataFrame,
     outputs: Callable[[Column], Mapping[str, Column]],
-    spread: Column | str,
+    spread: Column | str | None = None,
+    join: Callable[..., DataFrame] = lookup,
 ) -> DataFrame:
     """Add `outputs(found)` to the caller's rows, whatever their other columns are called.
 
@@ -72,7 +91,7 @@ def attach(
     values = F.struct(*(name for name in table.columns if name not in keys)).alias(found)
     table = table.select(*(F.col(key).alias(name) for key, name in names.items()), values)
     keyed = rows.withColumns({names[key]: column for key, column in keys.items()})
-    joined = lookup(keyed, table, names.values(), spread, "left")
+    joined = join(keyed, table, list(names.values()), spread, "left")
     return joined.withColumns(dict(outputs(F.col(found)))).drop(found, *names.values())
 
 
