@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 from daybook import schemas
 from daybook.functions.parsing import parse_instant
@@ -18,17 +18,20 @@ _JSON_KINDS = {
 }
 
 
-def parse_document(text: Column, kind: DataType) -> Column:
+def parse_document(text: Column, kind: DataType, **options: str) -> Column:
     """The text as one complete JSON value of the given type, else null.
 
     On its own, `from_json` ignores whatever follows the first value and reads an object as an
-    array of one. Parsing the text as the first of exactly two array elements rules out both.
+    array of one. Parsing the text as the first of exactly two members of an object rules out both.
+    The second is named by the text's own hash, so no text can supply that ending itself.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(kind), _STRICT)
+    seal = F.md5(text)
+    sealed = F.concat(F.lit('{"value":'), text, F.lit(',"'), seal, F.lit('":null}'))
+    members = F.from_json(sealed, MapType(schemas.TEXT, kind), _STRICT | options)
     # Going through `transform` binds the parsed value once, however often it is inspected.
     return F.transform(
-        F.array(pair),
-        lambda items: F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0)),
+        F.array(members),
+        lambda both: F.when(F.map_keys(both) == F.array(F.lit("value"), seal), both["value"]),
     )[0]
 
 

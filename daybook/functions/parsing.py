@@ -15,7 +15,7 @@ _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _COMPACT_DAY = r"\A(?!0000)(\d{4})(\d\d)(\d\d)\z"
-_INSTANT = rf"\A{_ISO_DAY}T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_INSTANT = rf"\A{_ISO_DAY}T\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
 def parse_price(text: Column) -> Column:
@@ -61,7 +61,8 @@ def parse_day(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An ISO 8601 timestamp that states its offset, so that it names one instant."""
-    return F.when(text.rlike(_INSTANT), text).try_cast("timestamp")
+    with_seconds = F.regexp_replace(text, r"T\d\d:\d\d(?!:)", "$0:00")
+    return F.when(text.rlike(_INSTANT), with_seconds).try_cast("timestamp")
 
 
 _PARSERS = {schemas.REAL: parse_price, schemas.LONG: parse_volume, schemas.DAY: parse_day}

@@ -23,6 +23,10 @@ ADJUSTED_KEYS = {
 
 # Maps rather than structs, because an absent key spoils a reply while a null value does not.
 _ELEMENTS = ArrayType(MapType(schemas.TEXT, schemas.TEXT))
+# Spark reads a bare number with a fraction or an exponent through a double, which may round a
+# volume. Such numbers are quoted first.
+_DECIMAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_BARE_VOLUME = rf'("(?:volume|adjVolume)"\s*+:\s*+)({_DECIMAL})'
 
 
 def decode_replies(calls: DataFrame) -> DataFrame:
@@ -36,10 +40,12 @@ def decode_replies(calls: DataFrame) -> DataFrame:
         has_keys = all_of(F.map_contains_key(element, key) for key in schemas.RAW_VALUES)
         return parse_leading_day(element["date"]).isNotNull() & has_keys
 
-    parsed = F.when(F.col("status") == 200, parse_document(F.col("body"), _ELEMENTS))
+    body = F.regexp_replace("body", _BARE_VOLUME, '$1"$2"')
+    document = F.transform(F.array(body), lambda text: parse_document(text, _ELEMENTS))[0]
+    parsed = F.when(F.col("status") == 200, document)
     good = F.filter(F.array(parsed), lambda elements: F.forall(elements, is_complete))
     decoded = deciding_calls(calls, US).withColumn("elements", F.get(good, 0))
-    return decoded.drop("seq", "attempt", "body")
+    return decoded.drop("attempt", "body")
 
 
 def reply_bars(replies: DataFrame) -> DataFrame:

@@ -76,8 +76,14 @@ def test_an_instant_needs_an_offset(spark):
     assert floating is None
 
 
+def test_an_instant_may_lack_seconds(spark):
+    instants = parsed(spark, parsing.parse_instant, ["2026-02-02T10:00+09:00", "2026-02-02T01:00Z"])
+    assert {at.astimezone(UTC) for at in instants.values()} == {datetime(2026, 2, 2, 1, tzinfo=UTC)}
+
+
 def test_a_document_must_be_complete_and_alone(spark):
     spoiled = [None, "", '["a"', '["a"] x', '["a"]]', '["a"],["b"]', "['a']", '"a"', "null"]
+    spoiled += ['["a"],null] <html>', '["a"],"end":null} <html>', '["a"]} cut', '["a"],"more":[]']
     expected = {' ["a"]\n': ["a"], "[]": []} | dict.fromkeys(spoiled)
     assert parsed(spark, lambda text: parse_document(text, schemas.TEXT_LIST), expected) == expected
 
