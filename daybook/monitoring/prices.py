@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import first_label, nan_to_null, relative_change
+from daybook.functions.columns import first_label, is_positive, nan_to_null, relative_change
 from daybook.functions.rules import price_rules
-from daybook.operators.corporate_actions import derive_splits
+from daybook.operators.corporate_actions import NO_SPLIT_RANGE
 from daybook.operators.normalize import notified_splits
-from daybook.operators.series import SERIES_KEY, history, previous, usable_bars
+from daybook.operators.series import (
+    SERIES_KEY,
+    current_bars,
+    history,
+    previous,
+    previous_known,
+    usable_bars,
+)
 from daybook.schemas import ADJUSTED_PRICES, BAR_KEY, STORED_BAR_KEY
 
 SPIKE_THRESHOLD = 0.5
@@ -22,19 +29,17 @@ def strict_adjusted_failures(bars: DataFrame) -> DataFrame:
     )
 
 
+def close_changes(bars: DataFrame) -> DataFrame:
+    """The current bars with a usable close, each with `prev_date`, `prev_close` and `change`."""
+    earlier = {"prev_date": previous("date"), "prev_close": previous("close")}
+    change = relative_change(F.col("close"), F.col("prev_close"))
+    return usable_bars(bars, "close").withColumns(earlier).withColumn("change", change)
+
+
 def price_spikes(bars: DataFrame, threshold: float = SPIKE_THRESHOLD) -> DataFrame:
     """Bars whose raw close moved strictly more than `threshold` from the previous close."""
-    return (
-        usable_bars(bars, "close")
-        .select(
-            *BAR_KEY,
-            previous("date").alias("prev_date"),
-            previous("close").alias("prev_close"),
-            "close",
-        )
-        .withColumn("change", relative_change(F.col("close"), F.col("prev_close")))
-        .where(F.abs("change") > threshold)
-    )
+    spikes = close_changes(bars).where(F.abs("change") > threshold)
+    return spikes.select(*BAR_KEY, "prev_date", "prev_close", "close", "change")
 
 
 def explain_spikes(
@@ -48,9 +53,6 @@ def explain_spikes(
     - `unexplained`: none of these.
     """
 
-    def days_of(splits: DataFrame, name: str) -> DataFrame:
-        return splits.groupBy(*SERIES_KEY).agg(F.collect_set("date").alias(name))
-
     def since_previous_bar(day: Column) -> Column:
         return (day > F.col("prev_date")) & (day <= F.col("date"))
 
@@ -62,14 +64,33 @@ def explain_spikes(
     cause = first_label(
         {
             "notified_split": F.exists("notified", since_previous_bar),
-            "derived_split": F.exists("derived", since_previous_bar),
+            "derived_split": since_previous_bar(F.col("last_split")),
             "misprint": F.col("reverted"),
         }
     ).otherwise("unexplained")
+    notified = notified_splits(notices).groupBy(*SERIES_KEY)
     return (
-        price_spikes(bars, threshold)
+        _closes_and_splits(bars)
+        .where(F.abs("change") > threshold)
         .withColumn("reverted", undoes | undone)
-        .join(days_of(notified_splits(notices), "notified"), SERIES_KEY, "left")
-        .join(days_of(derive_splits(bars), "derived"), SERIES_KEY, "left")
+        .join(notified.agg(F.collect_set("date").alias("notified")), SERIES_KEY, "left")
         .select(*BAR_KEY, "change", cause.alias("cause"))
     )
+
+
+def _closes_and_splits(bars: DataFrame) -> DataFrame:
+    """Each close's `change` since `prev_date`, and the `last_split` that the volumes show by then.
+
+    A bar may be usable for one and not the other, so each skips its own gaps in a single pass.
+    """
+    close = F.when(is_positive(F.col("close")), F.col("close"))
+    volume, adj_volume = F.col("volume"), F.col("adj_volume")
+    factor = F.when((volume > 0) & (adj_volume > 0), adj_volume / volume)
+    steps = current_bars(bars).select(
+        *BAR_KEY,
+        previous_known(F.when(close.isNotNull(), F.col("date"))).alias("prev_date"),
+        relative_change(close, previous_known(close)).alias("change"),
+        (previous_known(factor) / factor).alias("shares"),
+    )
+    split_date = F.when(~F.col("shares").between(*NO_SPLIT_RANGE), F.col("date"))
+    return steps.withColumn("last_split", F.max(split_date).over(history()))

@@ -2,8 +2,8 @@
 
 Everything that looks along an instrument's history starts here. The bars are shuffled once, by
 instrument, and sorted by date; later windows, joins and aggregations on the instrument reuse
-that. An instrument brings at most two bars per calendar day into this shuffle however often it
-was fetched, so no task grows with the data.
+that. A run stores at most one bar per instrument and date however often it was fetched, so the
+calendar bounds each series, and no task grows with the data.
 """
 
 from datetime import date
@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import all_of, is_positive
-from daybook.functions.rules import is_off_date
 from daybook.operators.calendar import sessions_within
-from daybook.operators.latest import keep_latest
 from daybook.runtime import broadcast_days
 from daybook.schemas import BAR_KEY
 
@@ -32,9 +30,15 @@ def previous(value: Column | str) -> Column:
     return F.lag(value).over(history())
 
 
+def previous_known(value: Column) -> Column:
+    """The value on the instrument's latest earlier row on which it is not null."""
+    earlier = history().rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(value, ignorenulls=True).over(earlier)
+
+
 def current_bars(bars: DataFrame) -> DataFrame:
     """Per instrument and date, the bar of the latest run, which may correct an earlier one."""
-    candidates = _candidates(bars).withColumn("is_last", _is_last_of_date())
+    candidates = bars.withColumn("is_last", _is_last_of_date())
     return candidates.where("is_last").drop("is_last")
 
 
@@ -76,8 +80,7 @@ def bars_and_listed_sessions(
     listings = instruments.select(*SERIES_KEY, "first_seen", "delisted_date")
     values = [of_current_bar(name) for name in bars.columns if name not in BAR_KEY]
     return (
-        _candidates(bars)
-        .unionByName(listings, allowMissingColumns=True)
+        bars.unionByName(listings, allowMissingColumns=True)
         .repartition(*SERIES_KEY)
         .join(open_days, is_listed, "left")
         .withColumn("date", F.coalesce("date", open_day))
@@ -87,16 +90,6 @@ def bars_and_listed_sessions(
     )
 
 
-def _candidates(bars: DataFrame) -> DataFrame:
-    """The at most two rows per instrument and date that can be its current bar.
-
-    A run stores one bar per instrument and date, so the bars dated on their own run date, which
-    are nearly all, need no reducing. Only those from other runs can pile up on one key.
-    """
-    from_other_runs = keep_latest(bars.where(is_off_date()), [*SERIES_KEY, "date"], by="run_date")
-    return bars.where(~is_off_date()).unionByName(from_other_runs)
-
-
 def _by_date_and_run() -> WindowSpec:
     return Window.partitionBy(*SERIES_KEY).orderBy("date", F.asc_nulls_last("run_date"))
 

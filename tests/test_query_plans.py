@@ -10,7 +10,6 @@ from daybook.queries import analytics, ingestion, monitoring, serving, universe,
 from daybook.sources.tables import TABLES, table_path
 from daybook.store.serving import get_bars
 from tests.building import TUE, frame, series, write_file
-from tests.comparing import sample_dir
 
 
 @pytest.fixture
@@ -46,11 +45,12 @@ def shuffles(plan: str) -> int:
         (validation.quarantine_entries, 1),
         (validation.rule_violations, 1),
         (monitoring.check_adjusted_strict, 0),
-        # One shuffle of all bars, after a small one of those stored by another day's run.
-        (monitoring.price_spikes, 2),
-        (analytics.rolling_statistics, 2),
-        (analytics.max_drawdown, 2),
-        (analytics.monthly_bars, 2),
+        (monitoring.price_spikes, 1),
+        (analytics.rolling_statistics, 1),
+        (analytics.max_drawdown, 1),
+        (analytics.monthly_bars, 1),
+        # One shuffle of the bars, and one of the notices.
+        (monitoring.explain_spikes, 2),
     ],
     ids=lambda value: getattr(value, "__name__", value),
 )
@@ -99,9 +99,10 @@ def test_repeats_are_reduced_before_their_first_shuffle(plan_of, as_if_large, qu
     assert scanning and all(re.search("(?s)Aggregate.*FileScan", stage) for stage in scanning)
 
 
-def test_a_table_in_one_file_is_shared_out_before_it_is_parsed(spark, plan_of):
-    plan = plan_of(validation.quarantine_entries(spark, sample_dir("sf0.001")))
-    assert re.search(r"REBALANCE.*\n.*FileScan", plan)
+@pytest.mark.parametrize("query", [monitoring.explain_spikes, analytics.daily_returns])
+def test_the_bars_are_scanned_once(plan_of, as_if_large, query):
+    plan = plan_of(as_if_large(query), "formatted")
+    assert len(re.findall("Location: .*stored_bars", plan)) == 1
 
 
 def test_a_ranking_is_cut_to_its_leaders_before_the_shuffle(plan_of, as_if_large):
