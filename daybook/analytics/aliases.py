@@ -8,12 +8,14 @@ listed:
 2. Ids that hold exactly the same such bars form a *cohort*, which is handled once.
 3. Two cohorts that share `n` bars share one that is not among the `n - 1` commonest of either
    (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006). The rest finds no candidates.
-4. Cohorts are packed into *tiles* of bounded size. Two tiles with a candidate in common are
-   compared by one matrix product, which yields a count and one edge per cohort.
+4. Cohorts are packed into *blocks* of a few *tiles* of bounded size. Two blocks with a candidate
+   in common travel together once, and each two of their tiles are compared by one matrix product,
+   which yields a count and one edge per cohort.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,15 @@ from pyspark.sql import functions as F
 
 from daybook.operators.components import connected_components, lowest_reachable
 from daybook.operators.series import usable_bars
-from daybook.operators.sharding import with_shard
+from daybook.operators.sharding import meetings, with_shard
 from daybook.runtime import materialize, ship_with_tasks
 from daybook.schemas import INSTRUMENT_KEY, RAW_VALUES
 
 ship_with_tasks(__name__)
 
+TILES_PER_BLOCK = 8
+_BLOCKS_PER_SHARD = 64
+
 
 def alias_groups(bars: DataFrame, min_shared: int = 5, tile_size: int = 512) -> DataFrame:
     """One row per id that has at least `min_shared` equal bars with another id of its market.
@@ -41,8 +46,9 @@ def alias_groups(bars: DataFrame, min_shared: int = 5, tile_size: int = 512) ->
         "cohort",
     )
     compared = materialize(
-        _tile_pairs(cohorts, min_shared, tile_size).mapInArrow(
-            partial(_compare_tiles, min_shared=min_shared), "cohort long, partners long, other long"
+        _block_pairs(cohorts, min_shared, TILES_PER_BLOCK * tile_size).mapInArrow(
+            partial(_compare_blocks, min_shared=min_shared, tile_size=tile_size),
+            "cohort long, partners long, other long",
         ),
         "alias-links",
     )
@@ -85,37 +91,45 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()), f"alias-{name}s")
 
 
-def _tile_pairs(cohorts: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
-    """The `left` and `right` members of every two tiles that may hold linked cohorts."""
-    # Tiling by the commonest candidate bar packs the holders of a hot bar into full tiles.
+def _block_pairs(cohorts: DataFrame, min_shared: int, block_size: int) -> DataFrame:
+    """The members of every two blocks that may hold linked cohorts, and whether they are one."""
+    # Going by the commonest candidate bar packs the holders of a hot bar into full blocks.
     anchored = cohorts.withColumn(
         "candidates", F.slice("bars", 1, F.size("bars") - (min_shared - 1))
     ).withColumn("anchor", F.element_at("candidates", -1))
-    tiled = with_shard(anchored, ["anchor"], "cohort", tile_size).withColumn(
-        "tile", F.struct("anchor", "shard")
+    packed = with_shard(anchored, ["anchor"], "cohort", block_size).withColumn(
+        "block", F.struct("anchor", "shard")
     )
-    tiles = tiled.groupBy("tile").agg(F.collect_list(F.struct("cohort", "ids", "bars")))
-    index = tiled.select(F.explode("candidates"), "tile").distinct()
+    blocks = packed.groupBy("block").agg(F.collect_list(F.struct("cohort", "ids", "bars")))
+    index = packed.select(F.explode("candidates").alias("bar"), "block").distinct()
     tasks = cohorts.sparkSession.sparkContext.defaultParallelism
     return (
-        index.toDF("bar", "left_tile")
-        .join(index.toDF("bar", "right_tile"), "bar")
-        .where(F.col("left_tile") <= F.col("right_tile"))
-        .select("left_tile", "right_tile")
+        meetings(materialize(index, "alias-index"), "bar", "block", _BLOCKS_PER_SHARD)
         # A pair is a few bytes but much work, so the number of tasks must not follow their size.
-        .repartition(tasks, "left_tile", "right_tile")
+        .repartition(tasks, "left", "right")
         .distinct()
-        .join(tiles.toDF("left_tile", "left"), "left_tile")
-        .join(tiles.toDF("right_tile", "right"), "right_tile")
-        .select("left", "right", (F.col("left_tile") == F.col("right_tile")).alias("same"))
+        .join(blocks.toDF("left", "left_members"), "left")
+        .join(blocks.toDF("right", "right_members"), "right")
+        .select("left_members", "right_members", (F.col("left") == F.col("right")).alias("same"))
     )
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], min_shared: int) -> Iterator[pa.RecordBatch]:
+def _compare_blocks(
+    batches: Iterator[pa.RecordBatch], min_shared: int, tile_size: int
+) -> Iterator[pa.RecordBatch]:
+    def tiles(block: pa.ListScalar) -> list[pa.StructArray]:
+        return [block.values[at : at + tile_size] for at in range(0, len(block), tile_size)]
+
+    def tile_pairs(left: pa.ListScalar, right: pa.ListScalar, same: pa.Scalar) -> Iterator[tuple]:
+        if same.as_py():
+            return combinations_with_replacement(tiles(left), 2)
+        return product(tiles(left), tiles(right))
+
     for batch in batches:
         found = [
-            _links_between(left.values, right.values, same.as_py(), min_shared)
-            for left, right, same in zip(*batch.columns)
+            _links_between(left, right, left is right, min_shared)
+            for blocks in zip(*batch.columns)
+            for left, right in tile_pairs(*blocks)
         ]
         if found:
             yield pa.record_batch(list(np.hstack(found)), names=["cohort", "partners", "other"])

@@ -9,12 +9,28 @@ from daybook.runtime import materialize
 
 
 def with_shard(rows: DataFrame, group: Sequence[str], member: str, limit: int) -> DataFrame:
-    """Add `shard`, which cuts each group into parts of about `limit` rows or fewer.
+    """Add `shard`, which cuts each group into `shards` parts of about `limit` rows or fewer.
 
     The sizes of the oversized groups are written out first. Spark can then broadcast them if they
     are few, and otherwise split the hot keys of the join, which it cannot do for an aggregate.
     """
     sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / limit).alias("shards"))
     oversized = materialize(sizes.where(F.col("shards") > 1), "oversized-groups")
-    shard = F.zeroifnull(F.pmod(F.xxhash64(member, *group), "shards"))
-    return rows.join(oversized, list(group), "left").withColumn("shard", shard).drop("shards")
+    sized = rows.join(oversized, list(group), "left").fillna({"shards": 1})
+    return sized.withColumn("shard", F.pmod(F.xxhash64(member, *group), "shards"))
+
+
+def meetings(rows: DataFrame, group: str, member: str, limit: int) -> DataFrame:
+    """`left` and `right` for every two members of a group, the lesser first, and each with itself.
+
+    A large group is joined shard by shard, so that each key makes about `limit²` rows at most.
+    """
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    copies = with_shard(rows, [group], member, limit).select(group, member, "shard", every_shard)
+    cell = [group, "left_shard", "right_shard"]
+    left = copies.toDF(group, "left", "left_shard", "right_shard")
+    right = copies.toDF(group, "right", "right_shard", "left_shard")
+    # A row is a few bytes but makes many, so the number of tasks must not follow their size.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    met = left.repartition(tasks, *cell).join(right, cell)
+    return met.where(F.col("left") <= F.col("right")).select("left", "right")

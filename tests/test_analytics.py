@@ -4,6 +4,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import timedelta
+from itertools import combinations_with_replacement
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from daybook.monitoring import landing
 from daybook.monitoring.halts import halt_episodes
 from daybook.monitoring.prices import price_spikes
 from daybook.operators.components import connected_components
+from daybook.operators.sharding import meetings
 from daybook.queries import analytics, serving
 from daybook.sources.tables import read_table
 from tests.building import FRI, MON, THU, TUE, WED, bar, frame, instrument, series, write_tables
@@ -106,6 +108,14 @@ def test_aliases_are_exact_among_crowds_of_near_copies(spark, tmp_path):
     assert 100 < assert_matches_sql(groups, analytics.ALIAS_GROUPS_SQL, data_dir) < 240
 
 
+def test_the_pairs_of_a_hot_group_are_made_by_many_tasks(spark):
+    holders = spark.range(200).withColumn("bar", F.lit("hot"))
+    pairs = meetings(holders, "bar", "id", limit=20).withColumn("task", F.spark_partition_id())
+    found = pairs.toPandas()
+    assert sorted(zip(found.left, found.right)) == [*combinations_with_replacement(range(200), 2)]
+    assert found.task.nunique() >= min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_quantiles_are_real_returns_of_nearly_the_right_rank(spark):
     data_dir = sample_dir("sf0.1")
     returns = defaultdict(list)
