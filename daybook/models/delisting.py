@@ -4,7 +4,7 @@ Instruments tend to sink, swing and stop trading before they are delisted. A log
 learns how much each sign matters at one cutoff, and scores the instruments listed at a later one.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -17,26 +17,32 @@ from daybook.operators.series import SERIES_KEY, previous, usable_bars
 from daybook.runtime import concurrently, materialize
 from daybook.schemas import INSTRUMENT_KEY
 
-LOOKBACK = timedelta(days=60)
 REGULARISATION = 0.02
 # Features are measured in standard deviations from their market's mean, and capped here.
 FEATURE_CAP = 3.0
-FEATURES = ("drift", "volatility", "day_range", "idle_share", "is_new", "is_fund")
+FEATURES = ("drift", "volatility", "day_range", "idle_share", "newness", "is_fund")
 
 
 def delisting_risk(
-    bars: DataFrame, instruments: DataFrame, train_at: date, score_at: date, horizon: date
+    bars: DataFrame,
+    instruments: DataFrame,
+    train_at: date,
+    score_at: date,
+    horizon: date,
+    half_life: float = 30.0,
 ) -> DataFrame:
     """A `risk` from 0 to 1 for every instrument listed at `score_at`.
 
     The model is trained on those listed at `train_at`, labelled by whether they had left by
     `score_at`. Nothing stored or delisted after `score_at` affects a score. To evaluate the model,
     `delisted` says whether the instrument did leave by `horizon`.
+
+    Every bar stored by a cutoff counts, half as much for each `half_life` days of its age.
     """
     training, scoring = concurrently(
         bars.sparkSession,
-        lambda: _features(bars, instruments, train_at),
-        lambda: _features(bars, instruments, score_at),
+        lambda: _features(bars, instruments, train_at, half_life),
+        lambda: _features(bars, instruments, score_at, half_life),
     )
     training = training.withColumn("label", _delisted_by(score_at).cast("double"))
     base_rate = training.agg(F.avg("label")).first()[0] or 0.0
@@ -52,7 +58,7 @@ def delisting_risk(
     )
 
 
-def _features(bars: DataFrame, instruments: DataFrame, cutoff: date) -> DataFrame:
+def _features(bars: DataFrame, instruments: DataFrame, cutoff: date, half_life: float) -> DataFrame:
     """The `FEATURES` of each instrument listed at `cutoff`, from what was stored by then.
 
     Features are relative to the instrument's market at the time, so that a falling market does
@@ -61,11 +67,11 @@ def _features(bars: DataFrame, instruments: DataFrame, cutoff: date) -> DataFram
     listed = instruments.where((F.col("first_seen") <= cutoff) & ~_delisted_by(cutoff)).select(
         *INSTRUMENT_KEY,
         "delisted_date",
-        (F.col("first_seen") > cutoff - LOOKBACK).cast("double").alias("is_new"),
+        _recency("first_seen", cutoff, half_life).alias("newness"),
         (F.col("asset_type") == "etf").cast("double").alias("is_fund"),
     )
     measured = materialize(
-        listed.join(_recent_behaviour(bars, cutoff), SERIES_KEY, "left"), "features"
+        listed.join(_behaviour(bars, cutoff, half_life), SERIES_KEY, "left"), "features"
     )
     # One row per market.
     norms = measured.groupBy("market").agg(
@@ -82,21 +88,28 @@ def _features(bars: DataFrame, instruments: DataFrame, cutoff: date) -> DataFram
     )
 
 
-def _recent_behaviour(bars: DataFrame, cutoff: date) -> DataFrame:
-    known = bars.where((F.col("run_date") <= cutoff) & (F.col("date") >= cutoff - LOOKBACK))
+def _behaviour(bars: DataFrame, cutoff: date, half_life: float) -> DataFrame:
+    def mean(value: Column) -> Column:
+        weight = F.when(value.isNotNull(), _recency("date", cutoff, half_life))
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
     ret = F.when(F.abs("ret") <= SUSPECT_RETURN, F.col("ret"))
     return (
-        usable_bars(known, "adj_close")
+        usable_bars(bars.where(F.col("run_date") <= cutoff), "adj_close")
         .withColumn("ret", relative_change(F.col("adj_close"), previous("adj_close")))
         .groupBy(*SERIES_KEY)
         .agg(
-            F.avg(F.log1p(ret)).alias("drift"),
-            F.stddev_samp(ret).alias("volatility"),
-            F.avg(finite(F.log("high") - F.log("low"))).alias("day_range"),
-            F.avg((F.col("volume") == 0).cast("double")).alias("idle_share"),
+            mean(F.log1p(ret)).alias("drift"),
+            F.sqrt(mean(ret * ret)).alias("volatility"),
+            mean(finite(F.log("high") - F.log("low"))).alias("day_range"),
+            mean((F.col("volume") == 0).cast("double")).alias("idle_share"),
         )
     )
 
 
+def _recency(day: str, cutoff: date, half_life: float) -> Column:
+    return F.pow(0.5, F.abs(F.datediff(F.lit(cutoff), day)) / half_life)
+
+
 def _delisted_by(day: date) -> Column:
     return F.coalesce(F.col("delisted_date") <= day, F.lit(False))

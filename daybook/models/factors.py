@@ -1,11 +1,11 @@
 """The main common factors of a market's returns: the top right singular vectors of its profiles.
 
 The profile matrix `X` has a row per instrument and is never gathered. Each pass multiplies `XᵀX`
-by a basis of at most `block` vectors, task by task, and sums the parts (subspace iteration). With
-no more dates than `block` the basis is complete, and the first pass is exact.
+by `block` new vectors, task by task, and sums the parts; the products give the next vectors (block
+Lanczos). The basis grows until the factors have converged, at the latest when it spans all dates.
 """
 
-import logging
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -24,10 +24,8 @@ from daybook.runtime import concurrently, ship_with_tasks, small_table
 from daybook.schemas import DAY, INSTRUMENT_KEY, INT, LONG, REAL, TEXT
 
 ship_with_tasks(__name__)
-log = logging.getLogger(__name__)
 
 MIN_SHARE = 1e-6
-MAX_PASSES = 200
 # The largest residual of a converged factor, as a share of all movement.
 TOLERANCE = 1e-7
 
@@ -62,7 +60,7 @@ class FactorModel(NamedTuple):
         )
 
 
-def fit_factors(profiles: Profiles, factors: int = 5, block: int = 256) -> FactorModel:
+def fit_factors(profiles: Profiles, factors: int = 5, block: int = 48) -> FactorModel:
     """Learn up to `factors` factors per market. Those that explain next to nothing are left out."""
     spark = profiles.table.sparkSession
     summary, values, vectors = [], [], {}
@@ -90,25 +88,27 @@ def _leading_directions(
 ) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Each market with its factors' shares, in descending order, and the factors as columns."""
     random = np.random.default_rng(0)
-    bases = {
+    fresh = {
         market: np.linalg.qr(random.standard_normal((len(profiles.dates[market]), block))).Q
         for market in sorted(profiles.counts)
     }
-    passes = 0
-    while bases:
-        passes += 1
-        for market, total in _gram_products(profiles.table, bases).items():
-            basis, product = bases.pop(market), total / profiles.counts[market]
+    bases, products = defaultdict(list), defaultdict(list)
+    while fresh:
+        for market, total in _gram_products(profiles.table, fresh).items():
+            bases[market].append(fresh.pop(market))
+            products[market].append(total / profiles.counts[market])
+            basis, product = np.hstack(bases[market]), np.hstack(products[market])
             shares, rotation = np.linalg.eigh(basis.T @ product)
             shares, rotation = shares[::-1][:factors], rotation[:, ::-1][:, :factors]
             directions = basis @ rotation
             residual = np.linalg.norm(product @ rotation - directions * shares, axis=0).max()
-            if residual > TOLERANCE and passes < MAX_PASSES:
-                bases[market] = np.linalg.qr(product).Q
-                continue
-            if residual > TOLERANCE:
-                log.warning("the factor shares of %s are only exact to %.1e", market, residual)
-            yield market, np.minimum(shares, 1.0), directions
+            complete = basis.shape[1] == len(basis)
+            if residual <= TOLERANCE and (complete or len(shares) == factors):
+                yield market, np.minimum(shares, 1.0), directions
+            elif complete:
+                raise ArithmeticError(f"the factors of {market} stall at a residual of {residual}")
+            else:
+                fresh[market] = np.linalg.qr(np.hstack([basis, total])).Q[:, basis.shape[1] :]
 
 
 def _gram_products(table: DataFrame, bases: dict[str, np.ndarray]) -> dict[str, np.ndarray]:

@@ -1,55 +1,143 @@
 """Each instrument's most correlated peers, without comparing all pairs.
 
-Random hyperplanes (Charikar, STOC 2002) sort profiles into buckets in which similar ones tend to
-meet. Each bucket is searched exactly by a matrix product, and the finds of several independent
-bucketings are merged. The number of hyperplanes and of bucketings grows with the logarithm of a
-market's size, so buckets stay the same size and the total work is `n log n`.
+Profiles are sorted into buckets of bounded size, each bucket is searched exactly by a matrix
+product, and the finds are merged into the best so far. Passes alternate between two kinds of
+bucket: by random hyperplanes (Charikar, STOC 2002), and by the peers found so far, since a peer's
+peers are likely peers (Dong, Charikar and Li, WWW 2011).
+
+How many passes that takes depends on the data. So the true peers of a few probes are found by brute
+force, and a market is searched until those show that little is lost, whatever its size.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook import schemas
+from daybook.functions.columns import lookup
 from daybook.models.profiles import Profiles, split_by_market, to_lists, to_matrix
 from daybook.operators.sharding import with_shard
-from daybook.runtime import ship_with_tasks, small_table
+from daybook.runtime import materialize, ship_with_tasks
 from daybook.schemas import INSTRUMENT_KEY
 
 ship_with_tasks(__name__)
 
-_BUCKET_KEY = ["market", "bucketing", "bucket"]
+BUCKETINGS_PER_PASS = 8
+
+_BUCKET_KEY = ["market", "pass", "bucketing", "bucket"]
 _FIND = "market string, source_id string, peer_id string, similarity double"
 
 
 def correlated_peers(
-    profiles: Profiles, peers: int = 5, bucket_size: int = 1024, seed: int = 0
+    profiles: Profiles,
+    peers: int = 5,
+    max_loss: float = 0.035,
+    probes: int = 256,
+    bucket_size: int = 2048,
+    seed: int = 0,
 ) -> DataFrame:
     """For every profile, `peers` others of its market, ranked by their exact similarity.
 
-    The choice of peers is approximate, unless the market fits into one bucket.
+    The search ends when the mean similarity is within `max_loss` of that of the truly best peers,
+    with two standard errors to spare, as measured on `probes` profiles of each market.
+    """
+    if not (0 < peers < probes and max_loss > 0 and bucket_size >= 20 * peers):
+        raise ValueError("max_loss must be positive, and probes and buckets far larger than peers")
+    rows = profiles.table.select(*INSTRUMENT_KEY, "profile")
+    sample = _sample(rows, probes, seed)
+    compared = rows.mapInArrow(partial(_meet_probes, sample, peers), f"{_FIND}, exact boolean")
+    compared = materialize(compared, "peer-probes")
+    truth = _mean_similarity(_ranked(compared.where("exact"), peers), "best")
+    found = _ranked(compared.where(~F.col("exact")), peers)
+
+    random, numbers, unfinished = np.random.default_rng(seed), count(), profiles.counts
+    while unfinished:
+        number, wanted = next(numbers), F.col("market").isin(list(unfinished))
+        if number % 2:
+            placed = _by_peers(found.where(wanted), unfinished, bucket_size / (4 * peers))
+        else:
+            placed = _by_hyperplanes(rows.where(wanted), sample, unfinished, bucket_size, random)
+        # An overfull bucket, as one of copies will be, is divided differently in every pass.
+        placed = materialize(placed.withColumn("pass", F.lit(number)), "peer-buckets")
+        placed = with_shard(placed, _BUCKET_KEY, "source_id", bucket_size)
+        buckets = placed.join(rows, INSTRUMENT_KEY).groupBy(*_BUCKET_KEY, "shard")
+        finds = buckets.applyInArrow(lambda bucket: _best_among(bucket, bucket, peers), _FIND)
+        found = materialize(_ranked(found.drop("place").union(finds), peers), "peers")
+        losses = _loss_bounds(found, truth).items()
+        unfinished = {market: profiles.counts[market] for market, loss in losses if loss > max_loss}
+    return found
+
+
+def _sample(rows: DataFrame, probes: int, seed: int) -> dict[str, pa.Table]:
+    """At most `probes` profiles of each market. Each task picks its own before the shuffle."""
+    draw = F.xxhash64("source_id", F.lit(seed))
+    number = F.row_number().over(Window.partitionBy("market").orderBy(draw, "source_id"))
+    picked = rows.withColumn("number", number).where(F.col("number") <= probes)
+    return dict(split_by_market([picked.toArrow()]))
+
+
+def _meet_probes(
+    sample: dict[str, pa.Table], peers: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The probes' best peers in each batch, marked `exact`, and a start for every profile.
+
+    The start is a few arbitrary peers, so that even a profile unlike all others has enough.
+    """
+    for market, rows in split_by_market(batches):
+        probes = sample[market]
+        for asking, among, exact in (probes, rows, True), (rows, probes[: peers + 1], False):
+            finds = _best_among(asking, among, peers)
+            yield from finds.append_column("exact", pa.repeat(exact, len(finds))).to_batches()
+
+
+def _by_hyperplanes(
+    rows: DataFrame,
+    sample: dict[str, pa.Table],
+    sizes: dict[str, int],
+    bucket_size: int,
+    random: np.random.Generator,
+) -> DataFrame:
+    """Several bucketings, each by enough planes to leave the average bucket well below its size.
+
+    The planes pass through the market's mean profile; otherwise the movement that all instruments
+    share would put most of them on the same side.
     """
-    if bucket_size < 20 * peers:
-        raise ValueError("bucket_size must be at least 20 times the number of peers")
+    planes = {}
+    for market, size in sorted(sizes.items()):
+        mean = to_matrix(sample[market]).mean(axis=0)
+        bits = math.ceil(math.log2(1 + size / bucket_size)) + 1
+        planes[market] = mean, random.standard_normal((len(mean), BUCKETINGS_PER_PASS, bits))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for market, batch in split_by_market(batches):
+            mean, normals = planes[market]
+            sides = np.tensordot(to_matrix(batch) - mean, normals, axes=1) > 0
+            buckets = to_lists(sides @ 2 ** np.arange(sides.shape[-1]))
+            yield batch.drop_columns("profile").append_column("buckets", buckets)
 
-    def search(bucket: pa.Table) -> pa.Table:
-        return _best_within(bucket, peers)
+    placed = rows.mapInArrow(place, "market string, source_id string, buckets array<long>")
+    return placed.select(*INSTRUMENT_KEY, F.posexplode("buckets").alias("bucketing", "bucket"))
 
-    placed = _even_buckets(profiles, bucket_size)
-    if any(count > bucket_size for count in profiles.counts.values()):
-        placed = placed.unionByName(_similarity_buckets(profiles, bucket_size, seed))
+
+def _by_peers(found: DataFrame, sizes: dict[str, int], hubs_per_bucket: float) -> DataFrame:
+    """One bucketing in which each profile gathers its peers and those whose peer it is."""
+    counts = {market: math.ceil(size / hubs_per_bucket) + 1 for market, size in sizes.items()}
+    ends = F.array("source_id", "peer_id")
+    gathered = found.withColumn("hub", F.explode(ends)).withColumn("source_id", F.explode(ends))
+    bucket = F.pmod(F.xxhash64("hub"), lookup(F.col("market"), counts)).alias("bucket")
+    return gathered.select(*INSTRUMENT_KEY, F.lit(0).alias("bucketing"), bucket).distinct()
+
+
+def _ranked(finds: DataFrame, peers: int) -> DataFrame:
     ranking = Window.partitionBy(*INSTRUMENT_KEY).orderBy(F.desc("similarity"), "peer_id")
     return (
-        placed.groupBy(*_BUCKET_KEY, "shard")
-        .applyInArrow(search, _FIND)
-        .repartition(*INSTRUMENT_KEY)
+        finds.repartition(*INSTRUMENT_KEY)
         .groupBy(*INSTRUMENT_KEY, "peer_id")
         .agg(F.max("similarity").alias("similarity"))
         .withColumn("place", F.row_number().over(ranking))
@@ -58,68 +146,31 @@ def correlated_peers(
     )
 
 
-def _even_buckets(profiles: Profiles, bucket_size: int) -> DataFrame:
-    """One bucketing by id alone, so that even a profile unlike all others has enough company."""
-    # One row per market.
-    buckets = small_table(
-        profiles.table.sparkSession,
-        [(market, math.ceil(count / bucket_size)) for market, count in profiles.counts.items()],
-        schemas.table(market=schemas.TEXT, buckets=schemas.LONG),
-    )
-    return profiles.table.join(F.broadcast(buckets), "market").select(
-        *INSTRUMENT_KEY,
-        "profile",
-        F.lit(-1).alias("bucketing"),
-        F.pmod(F.xxhash64("source_id"), "buckets").alias("bucket"),
-        F.lit(0).alias("shard"),
-    )
-
+def _mean_similarity(ranked: DataFrame, name: str) -> DataFrame:
+    return ranked.groupBy(*INSTRUMENT_KEY).agg(F.avg("similarity").alias(name))
 
-def _similarity_buckets(profiles: Profiles, bucket_size: int, seed: int) -> DataFrame:
-    """The hyperplane bucketings of the markets that do not fit into one bucket.
 
-    The planes pass through the market's mean profile; otherwise the movement that all instruments
-    share would put most of them on the same side. A bucket that still overflows, as one full of
-    copies will, is split differently in each bucketing.
-    """
-    large = sorted(market for market, count in profiles.counts.items() if count > bucket_size)
-    rows = profiles.table.where(F.col("market").isin(large)).select(*INSTRUMENT_KEY, "profile")
-    means = dict(rows.groupBy("market").agg(Summarizer.mean(array_to_vector("profile"))).collect())
-    random = np.random.default_rng(seed)
-    planes = {}
-    for market in large:
-        bits = math.ceil(math.log2(profiles.counts[market] / bucket_size))
-        normals = random.standard_normal((len(profiles.dates[market]), bits + 3, bits))
-        planes[market] = means[market].toArray(), normals
-    hashed = rows.mapInArrow(
-        partial(_with_buckets, planes=planes),
-        "market string, source_id string, profile array<double>, buckets array<long>",
-    )
-    placed = hashed.select(*rows.columns, F.posexplode("buckets").alias("bucketing", "bucket"))
-    return with_shard(placed, _BUCKET_KEY, "source_id", 2 * bucket_size)
+def _loss_bounds(found: DataFrame, truth: DataFrame) -> dict[str, float]:
+    """Per market, the probes' mean loss plus two standard errors."""
+    loss = F.col("best") - F.col("reached")
+    probed = _mean_similarity(found.join(truth, INSTRUMENT_KEY, "left_semi"), "reached")
+    bound = F.avg(loss) + 2 * F.stddev_pop(loss) / F.sqrt(F.count("*"))
+    return dict(probed.join(truth, INSTRUMENT_KEY).groupBy("market").agg(bound).collect())
 
 
-def _with_buckets(
-    batches: Iterator[pa.RecordBatch], planes: dict[str, tuple[np.ndarray, np.ndarray]]
-) -> Iterator[pa.RecordBatch]:
-    for market, rows in split_by_market(batches):
-        mean, normals = planes[market]
-        sides = np.tensordot(to_matrix(rows) - mean, normals, axes=1) > 0
-        yield rows.append_column("buckets", to_lists(sides @ 2 ** np.arange(sides.shape[-1])))
-
-
-def _best_within(bucket: pa.Table, peers: int) -> pa.Table:
-    matrix = to_matrix(bucket)
-    similarity = matrix @ matrix.T
-    np.fill_diagonal(similarity, -np.inf)
-    wanted = min(peers, len(bucket) - 1)
-    own = np.repeat(np.arange(len(bucket)), wanted)
-    best = np.argpartition(-similarity, wanted, axis=1)[:, :wanted].ravel()
-    return pa.table(
+def _best_among(asking: pa.Table, among: pa.Table, peers: int) -> pa.Table:
+    """For each profile of `asking`, the `peers` most similar other ones of `among`, at least."""
+    similarity = to_matrix(asking) @ to_matrix(among).T
+    # One more is taken, since the best may be the profile itself.
+    wanted = min(peers + 1, len(among))
+    own = np.repeat(np.arange(len(asking)), wanted)
+    best = np.argpartition(similarity, -wanted, axis=1)[:, -wanted:].ravel()
+    finds = pa.table(
         {
-            "market": bucket["market"].take(own),
-            "source_id": bucket["source_id"].take(own),
-            "peer_id": bucket["source_id"].take(best),
+            "market": asking["market"].take(own),
+            "source_id": asking["source_id"].take(own),
+            "peer_id": among["source_id"].take(best),
             "similarity": similarity[own, best],
         }
     )
+    return finds.filter(pc.not_equal(finds["source_id"], finds["peer_id"]))

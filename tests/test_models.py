@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,9 +16,10 @@ from daybook.models.clusters import cluster_profiles
 from daybook.models.delisting import delisting_risk
 from daybook.models.factors import fit_factors
 from daybook.models.peers import correlated_peers
-from daybook.models.profiles import build_profiles
+from daybook.models.profiles import Profiles, build_profiles, to_lists
 from daybook.queries.analytics import TRUSTED_RETURNS_SQL
 from daybook.queries.common import read_inputs
+from daybook.runtime import materialize
 from daybook.sources.tables import read_table
 from tests.awkward_tables import AwkwardTables
 from tests.building import MON, bar, frame, instrument, series, write_tables
@@ -48,10 +50,25 @@ def profiled(request, spark, tmp_path_factory):
     return build_profiles(read_table(spark, data_dir, "stored_bars")), exact_profiles(data_dir)
 
 
-@pytest.mark.parametrize("bucket_size, allowed_loss", [(1024, 1e-9), (100, 0.05)])
-def test_peers_have_true_similarities_close_to_the_best(profiled, bucket_size, allowed_loss):
+def simulated_profiles(spark, returns: np.ndarray) -> tuple[Profiles, np.ndarray]:
+    """One market with a profile for each row of made-up returns, whose number is its id."""
+    centred = returns - returns.mean(axis=1, keepdims=True)
+    matrix = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+    ids = np.arange(len(matrix)).astype(str)
+    rows = pa.table({"market": ["us"] * len(ids), "source_id": ids, "profile": to_lists(matrix)})
+    dates = np.datetime64(MON) + np.arange(matrix.shape[1])
+    table = materialize(spark.createDataFrame(rows), "profiles")
+    return Profiles(table, {"us": dates}, {"us": len(matrix)}), matrix
+
+
+@pytest.mark.parametrize(
+    "options, allowed_loss",
+    [({"max_loss": 1e-9, "probes": 1024}, 1e-9), ({"bucket_size": 100}, 0.05)],
+    ids=["every profile a probe", "small buckets"],
+)
+def test_peers_have_true_similarities_close_to_the_best(profiled, options, allowed_loss):
     profiles, exact = profiled
-    found = correlated_peers(profiles, bucket_size=bucket_size).toPandas()
+    found = correlated_peers(profiles, **options).toPandas()
     assert set(found.market) == set(exact)
     for market, rows in found.sort_values("place").groupby("market"):
         similarity = exact[market] @ exact[market].T
@@ -65,6 +82,16 @@ def test_peers_have_true_similarities_close_to_the_best(profiled, bucket_size, a
         assert best.mean() - rows.similarity.mean() <= allowed_loss
 
 
+def test_peers_stay_close_to_the_best_in_a_large_market_of_small_groups(spark):
+    draw = np.random.default_rng(1)
+    shared = np.repeat(draw.standard_normal((4000, 120)), 6, axis=0)
+    returns = math.sqrt(0.6) * shared + math.sqrt(0.4) * draw.standard_normal(shared.shape)
+    profiles, matrix = simulated_profiles(spark, returns)
+    rows, reached = correlated_peers(profiles).agg(F.count("*"), F.avg("similarity")).first()
+    best = np.sort(matrix[::25] @ matrix.T, axis=1)[:, -6:-1].mean()
+    assert rows == 5 * 24_000 and best - reached <= 0.05
+
+
 def test_clusters_report_true_distances_and_beat_a_single_cluster(profiled):
     profiles, exact = profiled
     found = cluster_profiles(profiles).toPandas().set_index("source_id")
@@ -95,6 +122,12 @@ def test_factors_are_the_leading_singular_vectors(spark, profiled, tmp_path, blo
         assert np.allclose(found.abs(), np.abs(left * singular)[:, :5], atol=1e-3)
 
 
+def test_factors_converge_on_a_long_history_in_which_none_stands_out(spark):
+    profiles, matrix = simulated_profiles(spark, np.random.default_rng(1).normal(size=(900, 400)))
+    shares = fit_factors(profiles).summary.toPandas().explained_share
+    assert np.allclose(shares, np.linalg.svd(matrix, compute_uv=False)[:5] ** 2 / 900, rtol=1e-8)
+
+
 def test_a_market_of_copies_and_one_of_a_single_instrument(spark):
     closes = [100 + day * 7 % 5 for day in range(45)]
     rows = [row for copy in range(250) for row in series(str(copy), closes)]
@@ -124,6 +157,17 @@ def test_delisting_risk_ranks_later_delistings_without_seeing_them(spark):
     assert np.allclose(blind.set_index(["market", "source_id"]).risk[scored.index], scored.risk)
 
 
+def test_delisting_risk_weighs_bars_of_any_age(spark):
+    spring, sinking, steady = date(2025, 4, 1), [10, 8, 6], [10, 10, 10]
+    master = [instrument(name, spring) for name in ("sinking", "steady")]
+    master.append(instrument("left", spring, delisted_date=date(2025, 10, 15)))
+    closes = {"left": sinking, "sinking": sinking, "steady": steady}
+    rows = [row for name in closes for row in series(name, closes[name], start=spring)]
+    tables = frame(spark, schemas.STORED_BAR, rows), frame(spark, schemas.INSTRUMENT, master)
+    risks = dict(rows_of(delisting_risk(*tables, *CUTOFFS), "source_id", "risk"))
+    assert risks["sinking"] > risks["steady"] + 0.1
+
+
 def test_delisting_risk_is_constant_if_nothing_was_delisted(spark):
     master = frame(spark, schemas.INSTRUMENT, [instrument(name, date(2025, 8, 1)) for name in "AB"])
     bars = frame(spark, schemas.STORED_BAR, series("A", [1, math.nan, 2], start=date(2025, 11, 3)))
