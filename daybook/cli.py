@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 
 from daybook.markets import MARKETS, today_in
 from daybook.operators.guard import DEFAULT_SAFETY_THRESHOLD
-from daybook.plans import derived, imports, load, master_upkeep, refresh
+from daybook.plans import derived, imports, landing, load, master_upkeep, refresh
 from daybook.plans.runs import Run
 from daybook.queries import catalog
 from daybook.session import build_session
 from daybook.sources import provider_files
 from daybook.sources.tables import read_table
 from daybook.store import Store, serving
-from daybook.streaming import ingest, spikes, tallies
+from daybook.streaming import ingest, spikes, tallies, us_market
 from daybook.streaming.feed import Feed
 
 log = logging.getLogger(__name__)
@@ -35,9 +35,13 @@ STREAMS = {
 }
 STREAMS_WITH_CALENDAR = {
     "krx": ingest.start_krx_ingest,
-    "us": ingest.start_us_ingest,
+    "us": us_market.start_us_ingest,
+}
+STREAMS_WITH_SETTINGS = {
     "listings": ingest.start_master_upkeep,
+    "us-market": us_market.start_us_market,
 }
+MONITORS = {"spikes": spikes.follow_spikes, "failures": tallies.follow_failures}
 
 PROVIDER_FILES = {
     "krx-prices": ("krx_prices", provider_files.read_krx_price_file),
@@ -58,6 +62,7 @@ OPTIONS = {
     "--safety-threshold": {"type": float, "default": DEFAULT_SAFETY_THRESHOLD},
     "--watchlist": {"nargs": "*", "default": (), "help": "the US tickers to cover"},
     "--ticker-file": {"help": "a CSV file with the US tickers to cover in its first column"},
+    "--list-name": {"help": "the list in the watchlists table with the US tickers to cover"},
     "--day-files": {"action": "store_true", "help": "the data is one file per market and day"},
     "--ticker": {},
     "--source-id": {},
@@ -69,13 +74,16 @@ OPTIONS = {
     "kind": {"choices": PROVIDER_FILES},
     "run_date": {"type": date.fromisoformat},
     "file": {},
-    "job": {"choices": [*STREAMS, *STREAMS_WITH_CALENDAR]},
+    "folder": {"help": "the saved replies, as JSON lines in <folder>/<market>/<run date>/"},
+    "job": {"choices": [*STREAMS, *STREAMS_WITH_CALENDAR, *STREAMS_WITH_SETTINGS]},
+    "monitor": {"choices": MONITORS},
     "--landing": {"required": True, "help": "the folder in which the files land"},
     "--interval": {"help": "keep running and poll this often, such as '5 minutes'"},
 }
 FOLDERS = ("--store", "--data")
 BAR_FILTERS = ("--market", "--start", "--end", "--ticker", "--source-id")
-LOAD_OPTIONS = (*FOLDERS, "--market", "--safety-threshold", "--watchlist", "--ticker-file")
+SETTINGS = ("--safety-threshold", "--watchlist", "--ticker-file", "--list-name")
+LOAD_OPTIONS = (*FOLDERS, "--market", *SETTINGS)
 RESULT_OPTIONS = ("--output", "--show")
 
 
@@ -133,7 +141,12 @@ def _import(args: Namespace) -> None:
 def _land(args: Namespace) -> None:
     """Add a file downloaded from a provider to the landed tables."""
     table, read = PROVIDER_FILES[args.kind]
-    imports.land(read(args.spark, args.file, args.run_date), args.data, table)
+    landing.land(read(args.spark, args.file, args.run_date), args.data, table)
+
+
+def _land_replies(args: Namespace) -> None:
+    """Add a folder of saved per-ticker replies to the landed tables."""
+    landing.land_replies(args.spark, args.market, args.folder, args.data)
 
 
 def _stream(args: Namespace) -> None:
@@ -141,12 +154,21 @@ def _stream(args: Namespace) -> None:
     feed = Feed(args.spark, args.landing, f"{args.store.root}/streams/{args.job}", args.interval)
     if args.job in STREAMS:
         running = STREAMS[args.job](feed, args.store)
+    elif args.job in STREAMS_WITH_SETTINGS:
+        running = STREAMS_WITH_SETTINGS[args.job](feed, args.store, args.data, _settings(args))
     else:
         holidays = _table(args, "market_holidays")
         running = STREAMS_WITH_CALENDAR[args.job](feed, args.store, holidays)
     running.awaitTermination()
 
 
+def _follow(args: Namespace) -> None:
+    """Bring a monitor up to date with the days that were stored or rerun since it last ran."""
+    state_dir = f"{args.store.root}/streams/follow-{args.monitor}"
+    feed = Feed(args.spark, args.store.manifests.path, state_dir, args.interval)
+    MONITORS[args.monitor](feed, args.store).awaitTermination()
+
+
 def _query(args: Namespace) -> DataFrame:
     """Read a market's stored bars."""
     filters = args.start, args.end, args.ticker, args.source_id
@@ -173,11 +195,13 @@ def _table(args: Namespace, name: str) -> DataFrame:
 
 
 def _settings(args: Namespace) -> load.LoadSettings:
-    return load.LoadSettings(args.safety_threshold, args.watchlist, args.ticker_file)
+    covered = args.watchlist, args.ticker_file, args.list_name
+    return load.LoadSettings(args.safety_threshold, *covered)
 
 
 COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "land": (_land, ("kind", "run_date", "file", "--data")),
+    "land-replies": (_land_replies, ("folder", "--market", "--data")),
     "run": (_run, (*LOAD_OPTIONS, "--date")),
     "backfill": (_backfill, (*LOAD_OPTIONS, "--start", "--end", "--dry-run", *RESULT_OPTIONS)),
     "refresh": (_refresh, FOLDERS),
@@ -185,7 +209,8 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "actions": (_actions, FOLDERS),
     "rebuild-master": (_rebuild, (*FOLDERS, "--safety-threshold")),
     "import": (_import, (*FOLDERS, "--day-files")),
-    "stream": (_stream, ("job", *FOLDERS, "--landing", "--interval")),
+    "stream": (_stream, ("job", *FOLDERS, "--landing", "--interval", *SETTINGS)),
+    "follow": (_follow, ("monitor", "--store", "--interval")),
     "query": (_query, ("--store", *BAR_FILTERS, *RESULT_OPTIONS)),
     "report": (_report, ("query", "--data", "--param", *RESULT_OPTIONS)),
     "sql": (_sql, ("statement", "--store", "--param", *RESULT_OPTIONS)),

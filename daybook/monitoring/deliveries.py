@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import explode_labels
 from daybook.functions.rules import OFF_DATE_RULE, is_keyed, is_off_date, quarantine_rules
 from daybook.operators.validation import is_storable
-from daybook.schemas import DELIVERY_KEY, RAW_VALUES, STORED_BAR_KEY
+from daybook.schemas import DELIVERY_KEY, MARKET_DAY_KEY, RAW_VALUES, STORED_BAR_KEY
+
+OFF_DATE = "off_date"
+DUPLICATE = "duplicate"
 
 _DELIVERED_BAR_KEY = [*DELIVERY_KEY, "source_id", "date"]
 
@@ -67,3 +70,24 @@ def duplicate_keys(bars: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+def load_warnings(checked: DataFrame) -> DataFrame:
+    """From checked survivors, the instruments with `off_date` or `duplicate` bars in each run.
+
+    `bars` counts the bars concerned, and `stored` those of their dates that got a bar all the same.
+    """
+    arrivals = F.col("arrivals")
+    warning = explode_labels({OFF_DATE: is_off_date(), DUPLICATE: arrivals > 1})
+    concerned = F.when(F.col("warning") == DUPLICATE, arrivals - 1).otherwise(arrivals)
+    return (
+        checked.where(is_keyed())
+        .withColumn("warning", warning)
+        .groupBy(*MARKET_DAY_KEY, "source_id", "warning")
+        .agg(
+            F.sum(concerned).alias("bars"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count_if("valid").alias("stored"),
+        )
+    )

@@ -24,27 +24,51 @@ def bar_inventory(bars: DataFrame) -> DataFrame:
     )
 
 
+def day_summary(
+    bars: DataFrame, instruments: DataFrame, log: DataFrame, runs: DataFrame
+) -> DataFrame:
+    """What is stored for each market-day that has a bar, a log entry or a manifest."""
+    logged = log.groupBy(*MARKET_DAY_KEY).agg(F.count("*").alias("quarantined"))
+    return (
+        bars.join(instruments.select(*INSTRUMENT_KEY, "is_active"), SERIES_KEY, "left")
+        .groupBy(*MARKET_DAY_KEY)
+        .agg(
+            F.count("*").alias("bars"),
+            F.count_if(is_off_date()).alias("off_date"),
+            F.count_if("is_active").alias("active_bars"),
+        )
+        .join(logged, MARKET_DAY_KEY, "full")
+        .join(runs.select(*MARKET_DAY_KEY, "readable", "status"), MARKET_DAY_KEY, "full")
+        .fillna(0)
+    )
+
+
+def with_stored_bars(days: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add to a table of market-days how many `bars` are stored under each."""
+    stored = bars.groupBy(*MARKET_DAY_KEY).agg(F.count("*").alias("bars"))
+    return days.join(stored, MARKET_DAY_KEY, "left").fillna(0, "bars")
+
+
 def store_gaps(bars: DataFrame, runs: DataFrame, sessions: DataFrame) -> DataFrame:
     """The `state` of every session, and the market's latest good session up to it.
 
     The states are `no_manifest`, `unreadable`, `failed`, `empty` and `ok`.
     """
-    stored = bars.groupBy(*MARKET_DAY_KEY).agg(F.count("*").alias("bars"))
+    days = sessions.select("market", F.col("date").alias("run_date"))
     state = first_label(
         {
             "no_manifest": F.col("readable").isNull(),
             "unreadable": ~F.col("readable"),
             "failed": ~F.col("status").eqNullSafe(SUCCESS),
-            "empty": F.col("bars").isNull(),
+            "empty": F.col("bars") == 0,
         }
     ).otherwise("ok")
     so_far = Window.partitionBy("market").orderBy("run_date")
     last_ok = F.max(F.when(F.col("state") == "ok", F.col("run_date"))).over(so_far)
     return (
-        sessions.select("market", F.col("date").alias("run_date"))
-        .join(stored, MARKET_DAY_KEY, "left")
+        with_stored_bars(days, bars)
         .join(runs, MARKET_DAY_KEY, "left")
-        .select(*MARKET_DAY_KEY, F.zeroifnull("bars").alias("bars"), state.alias("state"))
+        .select(*MARKET_DAY_KEY, "bars", state.alias("state"))
         .withColumn("last_ok", last_ok)
     )
 
@@ -55,7 +79,6 @@ def manifest_audit(bars: DataFrame, log: DataFrame, runs: DataFrame) -> DataFram
     `problems` names what cannot both be true, joined by commas, and is null if all is well. Fewer
     bars than were fetched is no problem, since repeats and failures are dropped.
     """
-    stored = bars.groupBy(*MARKET_DAY_KEY).agg(F.count("*").alias("bars"))
     rejected = log.where(F.col("stage") == VALIDATION)
     logged = rejected.groupBy(*MARKET_DAY_KEY).agg(F.count("*").alias("logged"))
     fetched, quarantined = F.col("fetched_count"), F.col("quarantined_count")
@@ -67,10 +90,9 @@ def manifest_audit(bars: DataFrame, log: DataFrame, runs: DataFrame) -> DataFram
         }
     )
     return (
-        runs.where(F.col("status") == SUCCESS)
-        .join(stored, MARKET_DAY_KEY, "left")
+        with_stored_bars(runs.where(F.col("status") == SUCCESS), bars)
         .join(logged, MARKET_DAY_KEY, "left")
-        .fillna(0, ["bars", "logged"])
+        .fillna(0, "logged")
         .select(*MARKET_DAY_KEY, fetched, "bars", quarantined, "logged", problems.alias("problems"))
     )
 

@@ -1,4 +1,4 @@
-"""Keep-last deduplication."""
+"""Keep-last deduplication, and what changed between two versions of a table."""
 
 from collections.abc import Sequence
 
@@ -15,3 +15,10 @@ def keep_latest(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
     """
     picks = [F.max_by(name, by).alias(name) for name in rows.columns if name not in (*key, by)]
     return rows.groupBy(*key).agg(F.max(by).alias(by), *picks).select(*rows.columns)
+
+
+def differences(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The distinct rows that only one of two tables has."""
+    sides = new.withColumn("side", F.lit(1)).unionByName(old.withColumn("side", F.lit(2)))
+    held = sides.groupBy(*new.columns).agg((F.min("side") == F.max("side")).alias("one_side"))
+    return held.where("one_side").drop("one_side")

@@ -10,7 +10,7 @@ from daybook.functions.columns import first_label, lookup
 from daybook.functions.rules import RULE_DETAILS, is_keyed, quarantine_rules, raw_rules
 from daybook.operators.normalize import normalize_deliveries
 from daybook.operators.quarantine import MISSING_DATA, VALIDATION, VALIDATION_FAILED
-from daybook.runtime import broadcast_days, spread_single_file
+from daybook.runtime import broadcast_days
 from daybook.schemas import DELIVERY_KEY, MARKET_DAY_KEY
 
 OUTCOME_COLUMNS = ("arrivals", "valid", "failure")
@@ -40,18 +40,26 @@ def pick_survivors(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) ->
     makes no large task. Rows without an id or date are grouped by their own `seq`, which keeps
     each of them and stops null from becoming a hot key.
     """
+    offence = F.when(F.col("rank").isNotNull(), _offence())
+    ranked = bars.withColumn("rank", _first_broken(raw_rules()))
+    singles = ranked.withColumns({"arrivals": F.lit(1), "raw_offence": offence}).drop("rank")
+    return merge_survivors(singles, run_key)
+
+
+def merge_survivors(survivors: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> DataFrame:
+    """From the survivors of several parts of the same runs, those of the runs as a whole."""
     key = ["source_id", "date", *run_key]
-    values = F.struct(*[name for name in bars.columns if name not in key])
+    columns = survivors.drop("arrivals", "raw_offence").columns
+    values = F.struct(*[name for name in columns if name not in key])
     return (
-        bars.withColumn("rank", _first_broken(raw_rules()))
-        .groupBy(*key, F.when(~is_keyed(), F.col("seq")).alias("lone_seq"))
+        survivors.groupBy(*key, F.when(~is_keyed(), F.col("seq")).alias("lone_seq"))
         .agg(
             F.max_by(values, "seq").alias("survivor"),
-            F.count("*").alias("arrivals"),
-            F.min(F.when(F.col("rank").isNotNull(), _offence())).alias("raw_offence"),
+            F.sum("arrivals").alias("arrivals"),
+            F.min("raw_offence").alias("raw_offence"),
         )
         .select(
-            *[name if name in key else f"survivor.{name}" for name in bars.columns],
+            *[name if name in key else f"survivor.{name}" for name in columns],
             "arrivals",
             "raw_offence",
         )
@@ -108,10 +116,14 @@ def latest_deliveries(raw_bars: DataFrame) -> DataFrame:
     return raw_bars.groupBy(*MARKET_DAY_KEY).agg(F.max("delivery").alias("delivery"))
 
 
+def of_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows that belong to the given delivery of their market-day."""
+    return rows.join(broadcast_days(deliveries), DELIVERY_KEY, "left_semi")
+
+
 def check_latest_deliveries(raw_bars: DataFrame) -> DataFrame:
     """Check each market-day's newest delivery. Older ones are dropped before they are parsed."""
-    wanted = broadcast_days(latest_deliveries(raw_bars))
-    newest = spread_single_file(raw_bars).join(wanted, DELIVERY_KEY, "left_semi")
+    newest = of_deliveries(raw_bars, latest_deliveries(raw_bars))
     return check_bars(normalize_deliveries(newest), DELIVERY_KEY)
 
 

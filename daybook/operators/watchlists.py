@@ -21,6 +21,12 @@ def restrict_to_watchlist(rows: DataFrame, watchlist: Collection[str]) -> DataFr
     return rows.where(F.col("ticker").isin(list(watchlist))) if watchlist else rows
 
 
+def restrict_to_named_list(rows: DataFrame, watchlists: DataFrame, name: str) -> DataFrame:
+    """The rows whose ticker is on one of `watchlists`. An empty or absent list keeps everything."""
+    members = list_members(watchlists.where(F.col("list_name") == name))
+    return rows if members.isEmpty() else restrict_to_tickers(rows, members)
+
+
 def list_members(watchlists: DataFrame) -> DataFrame:
     """The distinct `(list_name, ticker)` pairs."""
     return watchlists.where(F.col("ticker").isNotNull()).select("list_name", "ticker").distinct()

@@ -1,68 +1,94 @@
-"""Bring in data from outside: provider files, flat exports and trees of daily files."""
+"""Start a store from data kept elsewhere: flat exports, or a tree of daily files."""
 
+import re
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.runtime import concurrently
-from daybook.sources.parquet_tree import read_parquet_tree
-from daybook.sources.tables import TABLES, table_path
+from daybook import schemas
+from daybook.markets import MarketDay
+from daybook.plans.master_upkeep import note_imported_master
+from daybook.runtime import concurrently, small_table
 from daybook.store import Dataset, Store
 from daybook.store.folders import Folders
 
+_DAY = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_DAY_FILE = schemas.table(schemas.MARKET_DAY, name=schemas.TEXT)
 
-def land(rows: DataFrame, data_dir: str, table: str) -> None:
-    """Add a provider file's rows to a landed table, as arrivals after all that it holds.
 
-    Landing a file twice is harmless, since the later copy of each row wins.
-    """
-    path = table_path(data_dir, table)
-    last = Dataset(rows.sparkSession, path, TABLES[table]).read().agg(F.max("seq")).first()[0]
-    rows.withColumn("seq", F.col("seq") + (last or 0) + 1).write.mode("append").parquet(path)
-
-
-def import_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
+def copy_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
     """Copy tables named as in `store.exports` into the store. Manifests are kept verbatim."""
     copies = [partial(store.exports[name].replace, rows) for name, rows in tables.items()]
     concurrently(store.spark, *copies)
 
 
+def import_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
+    """Copy another store's exports, and keep older days from being applied to its master."""
+    if "instruments" in tables:
+        note_imported_master(store, tables["instruments"])
+    copy_tables(store, tables)
+
+
 def import_day_files(store: Store, root: str) -> None:
     """Copy a single-machine archive, which has one file per market and day, into the store.
 
-    The run date is taken from each file's name. Any part of this layout may be absent:
+    Any part of this layout may be absent, and other files are ignored:
 
         ohlcv/<market>/<year>/<date>.parquet     meta/instruments_<market>.parquet
         universe/<market>/<date>.parquet         meta/quarantine/<date>_<market>.parquet
         dividends/..., splits/... like ohlcv     meta/runs/<date>_<market>.json
+
+    Each file replaces the market-day in its name. Values are copied as they are, damaged manifests
+    too, so importing twice changes nothing. The archive is only read.
     """
-    spark = store.spark
+    by_year = "{market}/{year}/{day}.parquet"
+    trees = {
+        f"ohlcv/{by_year}": store.bars,
+        f"dividends/{by_year}": store.dividends,
+        f"splits/{by_year}": store.splits,
+        "universe/{market}/{day}.parquet": store.universe,
+        "meta/quarantine/{day}_{market}.parquet": store.quarantine,
+    }
+    concurrently(
+        store.spark,
+        *[partial(_copy_days, root, layout, target) for layout, target in trees.items()],
+        partial(_copy_manifests, root, "meta/runs/{day}_{market}.json", store.manifest_texts),
+        partial(_copy_master, f"{root}/meta/instruments_*.parquet", store),
+    )
 
-    def in_file_name(pattern: str) -> Column:
-        return F.regexp_extract("_metadata.file_name", pattern, 1)
 
-    run_date = in_file_name(r"^(\d{4}-\d\d-\d\d)").cast("date")
+def _copy_days(root: str, layout: str, target: Dataset) -> None:
+    if files := _day_files(Folders(target.spark, root), root, layout):
+        rows = target.spark.read.schema(target.schema).parquet(*files)
+        run_date = F.substring("_metadata.file_name", 1, 10).cast("date")
+        target.replace(rows.withColumn("run_date", run_date), covering=files.values())
 
-    def copy_tree(folder: str, target: Dataset, names: str = "????-??-??*.parquet") -> None:
-        dated = {"run_date": run_date} if "run_date" in target.schema.names else {}
-        target.replace(read_parquet_tree(spark, [f"{root}/{folder}"], target.schema, names, dated))
 
-    def copy_manifests(folder: str) -> None:
-        if Folders(spark, folder).exists(folder):
-            texts = spark.read.text(folder, wholetext=True, pathGlobFilter="????-??-??_*.json")
-            market = in_file_name(r"_(.+)\.json$")
-            named = {"market": market, "run_date": run_date, "body": F.col("value")}
-            store.manifest_texts.replace(texts.withColumns(named))
+def _copy_manifests(root: str, layout: str, target: Dataset) -> None:
+    if files := _day_files(Folders(target.spark, root), root, layout):
+        texts = target.spark.read.text(list(files), wholetext=True)
+        bodies = texts.select("_metadata.file_name", "value").toDF("name", "body")
+        # Spark skips an empty file, which is a damaged manifest like any other.
+        days = [(*day, path.rpartition("/")[2]) for path, day in files.items()]
+        named = small_table(target.spark, days, _DAY_FILE)
+        target.replace(named.join(bodies, "name", "left").fillna("", "body"))
 
-    concurrently(
-        spark,
-        partial(copy_tree, "ohlcv", store.bars),
-        partial(copy_tree, "universe", store.universe),
-        partial(copy_tree, "dividends", store.dividends),
-        partial(copy_tree, "splits", store.splits),
-        partial(copy_tree, "meta/quarantine", store.quarantine),
-        partial(copy_tree, "meta", store.instruments, "instruments_*.parquet"),
-        partial(copy_manifests, f"{root}/meta/runs"),
-    )
+
+def _copy_master(pattern: str, store: Store) -> None:
+    if files := Folders(store.spark, pattern).matching(pattern):
+        master = store.spark.read.schema(schemas.INSTRUMENT).parquet(*files)
+        import_tables(store, {"instruments": master})
+
+
+def _day_files(folders: Folders, root: str, layout: str) -> dict[str, MarketDay]:
+    """The files below `root` that fit `layout`, each with the market-day that it names."""
+    paths = folders.matching(f"{root}/{layout.format(market='*', year='*', day=_DAY)}")
+    parts = layout.format(market="(?P<market>[^/]+)", year="[^/]+", day=f"(?P<day>{_DAY})")
+    names = {path: re.search(f"{parts}$", path) for path in paths}
+    return {
+        path: MarketDay(name["market"], date.fromisoformat(name["day"]))
+        for path, name in names.items()
+    }

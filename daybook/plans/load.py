@@ -4,34 +4,33 @@ The run date is just a column, so months of sessions take the same few Spark job
 the daily run is the one-day case of the backfill.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.markets import KRX, US, MarketDay, require_market
 from daybook.operators.calendar import market_days, only_days, trading_sessions
 from daybook.operators.guard import DEFAULT_SAFETY_THRESHOLD
-from daybook.operators.master import Replay
-from daybook.operators.watchlists import restrict_to_tickers, restrict_to_watchlist
-from daybook.plans.master_upkeep import replay_changes, write_master
+from daybook.operators.watchlists import (
+    restrict_to_named_list,
+    restrict_to_tickers,
+    restrict_to_watchlist,
+)
+from daybook.plans.master_upkeep import active_on, replay_changes, write_master
 from daybook.plans.prices import store_adjusted_krx_lines, store_krx_lines, store_us_calls
-from daybook.plans.runs import Run, now, write_manifests
+from daybook.plans.runs import Run, isolating_failures, now, write_manifests
 from daybook.runtime import concurrently
 from daybook.sources.listings import to_snapshots
 from daybook.sources.tables import read_table
 from daybook.sources.ticker_file import read_ticker_file
 from daybook.store import Store
 
-log = logging.getLogger(__name__)
-
 PRICE_TABLES = {KRX: "krx_prices", US: "us_responses"}
 NO_LISTINGS = "no list of instruments has landed"
 NO_PRICES = "no prices have landed"
@@ -45,6 +44,7 @@ class LoadSettings:
         safety_threshold: the share of active instruments that may vanish in one day.
         watchlist: the US tickers to cover; empty for all.
         ticker_file: a CSV file whose first column holds the US tickers to cover.
+        list_name: the list in the `watchlists` table that holds the US tickers to cover.
         days_per_batch: how many sessions are loaded and recorded together. It bounds what a long
             backfill holds on the executors, and what is lost if it stops.
     """
@@ -52,8 +52,22 @@ class LoadSettings:
     safety_threshold: float = DEFAULT_SAFETY_THRESHOLD
     watchlist: Sequence[str] = ()
     ticker_file: str | None = None
+    list_name: str | None = None
     days_per_batch: int = 64
 
+    def snapshots(self, listings: DataFrame, market: str, data_dir: str) -> DataFrame:
+        """The snapshots of one market's listings, with only the tickers that are to be covered."""
+        if market != US:
+            return to_snapshots(listings)
+        spark = listings.sparkSession
+        covered = to_snapshots(restrict_to_watchlist(listings, self.watchlist))
+        if self.ticker_file:
+            covered = restrict_to_tickers(covered, read_ticker_file(spark, self.ticker_file))
+        if self.list_name:
+            watchlists = read_table(spark, data_dir, "watchlists")
+            covered = restrict_to_named_list(covered, watchlists, self.list_name)
+        return covered
+
 
 DEFAULT_SETTINGS = LoadSettings()
 
@@ -120,68 +134,50 @@ class _Loader:
     def load(self, sessions: DataFrame) -> list[Run]:
         days = sorted(MarketDay(*day) for day in sessions.select("market", "date").collect())
         batches = batched(days, self.settings.days_per_batch)
-        return [run for batch in batches for run in self._load_isolating_failures(list(batch))]
+        return [run for batch in batches for run in self._load_batch(batch)]
 
-    def _load_isolating_failures(self, days: list[MarketDay]) -> list[Run]:
-        """Load all days at once; if that raises, halve the range until the bad days stand alone."""
+    def _load_batch(self, days: Sequence[MarketDay]) -> list[Run]:
         started_at = now()
-        try:
-            runs = self._load_together(days)
-        except (PySparkException, Py4JJavaError) as error:
-            log.warning("loading %s to %s failed", days[0], days[-1], exc_info=True)
-            if len(days) > 1:
-                halves = days[: len(days) // 2], days[len(days) // 2 :]
-                return [run for half in halves for run in self._load_isolating_failures(half)]
-            message, _, _stack = str(error).partition("\n\tat ")
-            runs = [Run(*days[0], errors=(message,))]
+        runs = isolating_failures(days, self._load_together)
         write_manifests(self.store, runs, started_at)
         return runs
 
-    def _load_together(self, days: list[MarketDay]) -> list[Run]:
+    def _load_together(self, days: Sequence[MarketDay]) -> list[Run]:
+        """Bad prices fail their own days, and neither undo nor repeat the work on the universe."""
         listings = self._landed("listings", days)
-        listed, priced = concurrently(
-            self.store.spark,
-            lambda: market_days(listings),
-            lambda: market_days(self._landed(PRICE_TABLES[self.market], days)),
-        )
+        listed = market_days(listings)
         runs = {day: Run(*day, errors=(NO_LISTINGS,)) for day in days}
         if not listed:
             return list(runs.values())
 
-        sizes = self.store.universe.replace(self._snapshots(listings), covering=listed, cache=True)
+        snapshots = self.settings.snapshots(listings, self.market, self.data_dir)
+        sizes = self.store.universe.replace(snapshots, covering=listed, cache=True)
         holidays = self._table("market_holidays")
         replay = replay_changes(self.store, listed, holidays, self.settings.safety_threshold)
-        complete = sorted(set(listed) & set(priced))
-        _, stored = concurrently(
+        load_prices = partial(self._load_prices, active=active_on(self.store, listed, replay))
+        _, priced = concurrently(
             self.store.spark,
             lambda: write_master(self.store, replay),
-            lambda: self._store_prices(complete, replay) if complete else {},
+            lambda: isolating_failures(listed, load_prices),
         )
-        for day in listed:
-            run = stored.get(day, Run(*day, errors=(NO_PRICES,)))
-            files = ("instruments", "universe", *run.files_written)
-            runs[day] = run._replace(universe_size=sizes.get(day, 0), files_written=files)
+        runs |= {day: run.after_universe(sizes.get(day, 0)) for day, run in zip(listed, priced)}
         return list(runs.values())
 
-    def _snapshots(self, listings: DataFrame) -> DataFrame:
-        if self.market != US:
-            return to_snapshots(listings)
-        snapshots = to_snapshots(restrict_to_watchlist(listings, self.settings.watchlist))
-        if not self.settings.ticker_file:
-            return snapshots
-        tickers = read_ticker_file(self.store.spark, self.settings.ticker_file)
-        return restrict_to_tickers(snapshots, tickers)
+    def _load_prices(self, days: Sequence[MarketDay], active: DataFrame) -> list[Run]:
+        priced = market_days(self._landed(PRICE_TABLES[self.market], days))
+        stored = dict(zip(priced, self._store_prices(priced, active))) if priced else {}
+        return [stored.get(day, Run(*day, errors=(NO_PRICES,))) for day in days]
 
-    def _store_prices(self, days: list[MarketDay], replay: Replay) -> dict[MarketDay, Run]:
+    def _store_prices(self, days: Sequence[MarketDay], active: DataFrame) -> list[Run]:
         prices = self._landed(PRICE_TABLES[self.market], days)
         if self.market == US:
-            return store_us_calls(self.store, prices, days, replay.active_by_day())
+            return store_us_calls(self.store, prices, days, active)
         if not self.provider_adjusted:
             return store_krx_lines(self.store, prices, days)
         calls = self._landed("krx_adjusted", days)
-        return store_adjusted_krx_lines(self.store, prices, days, calls, replay.active_by_day())
+        return store_adjusted_krx_lines(self.store, prices, days, calls, active)
 
-    def _landed(self, table: str, days: list[MarketDay]) -> DataFrame:
+    def _landed(self, table: str, days: Sequence[MarketDay]) -> DataFrame:
         rows = self._table(table)
         if "market" not in rows.columns:
             rows = rows.withColumn("market", F.lit(self.market))

@@ -36,7 +36,8 @@ def update_master(
     """Bring the master up to date after the snapshots of `changed` were stored.
 
     With `holidays`, snapshots of closed days are ignored; with `None`, every stored day counts.
-    A master that exists before the first update is taken as the state before all snapshots.
+    A master that exists before the first update is taken as the state before all snapshots,
+    unless `note_imported_master` has dated it: older snapshots then leave it alone.
     """
     write_master(store, replay_changes(store, changed, holidays, threshold))
 
@@ -45,7 +46,9 @@ def replay_changes(
     store: Store, changed: Iterable[MarketDay], holidays: DataFrame | None, threshold: float
 ) -> Replay:
     """All of `update_master` but `write_master`, after which the result is still valid."""
+    as_of = dict(store.master_imports.read().collect())
     days = _snapshot_days(store, holidays)
+    days = [day for day in days if day.run_date >= as_of.get(day.market, day.run_date)]
     first_changes = _first_of_each_market(set(changed) & set(days))
     starts = [partial(_starting_point, store, day, days, threshold) for day in first_changes]
     return _replay_from(store, dict(concurrently(store.spark, *starts)), days, threshold)
@@ -57,6 +60,22 @@ def write_master(store: Store, replay: Replay) -> None:
     store.instruments.overwrite(replay.master(), covering=markets)
 
 
+def active_on(store: Store, days: Iterable[MarketDay], replay: Replay) -> DataFrame:
+    """The instruments active after each step of `replay`, and on each other one of `days`.
+
+    A day from before an imported master is no step, and goes by its own snapshot.
+    """
+    steps = {(step.market, step.run_date) for step in replay.steps}
+    active = replay.active_by_day()
+    return active.union(store.universe.read(set(days) - steps).select(*active.columns))
+
+
+def note_imported_master(store: Store, master: DataFrame) -> None:
+    """Note up to which day a master from elsewhere is current, to keep older lists from it."""
+    as_of = master.groupBy("market").agg(F.max("last_updated").alias("as_of"))
+    store.master_imports.replace(as_of.dropna())
+
+
 def rebuild_master(
     store: Store, holidays: DataFrame, threshold: float = DEFAULT_SAFETY_THRESHOLD
 ) -> None:
@@ -64,6 +83,7 @@ def rebuild_master(
     days = _snapshot_days(store, holidays)
     openings = dict.fromkeys(_first_of_each_market(days), store.instruments.read([]))
     write_master(store, _replay_from(store, openings, days, threshold))
+    store.master_imports.clear((day.market,) for day in openings)
 
 
 def _starting_point(

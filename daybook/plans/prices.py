@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.rules import is_keyed, is_off_date
 from daybook.markets import MarketDay
+from daybook.monitoring.deliveries import load_warnings
 from daybook.operators.adjustments import adjust_as_raw, adjust_from_provider
 from daybook.operators.master import restrict_to_active
 from daybook.operators.quarantine import merge_entries
 from daybook.operators.validation import (
-    failure_entries,
-    with_outcomes,
     check_bars,
+    failure_entries,
     pick_survivors,
     valid_bars,
+    with_outcomes,
 )
 from daybook.plans.runs import Run, now
 from daybook.runtime import cached, concurrently
@@ -23,19 +25,17 @@ from daybook.sources import krx, us
 from daybook.store import Store
 
 
-def store_krx_lines(
-    store: Store, lines: DataFrame, days: Sequence[MarketDay]
-) -> dict[MarketDay, Run]:
+def store_krx_lines(store: Store, lines: DataFrame, days: Sequence[MarketDay]) -> list[Run]:
     """Store Korean price lines with adjusted values set to raw.
 
     The price file covers the whole exchange, and its lines are kept whether listed or not.
     """
-    return store_checked(store, check_bars(adjust_as_raw(krx.price_bars(lines))), days)
+    return store_checked(store, check_bars(adjust_as_raw(krx.price_bars(lines))), days, warn=True)
 
 
 def store_adjusted_krx_lines(
     store: Store, lines: DataFrame, days: Sequence[MarketDay], calls: DataFrame, active: DataFrame
-) -> dict[MarketDay, Run]:
+) -> list[Run]:
     """Store Korean price lines, with the provider's adjusted values for the `active` instruments.
 
     A failed call is logged but never costs the bar. Repeats are dropped before each join, so
@@ -44,42 +44,68 @@ def store_adjusted_krx_lines(
     adjusted = restrict_to_active(krx.adjusted_prices(calls), active)
     survivors = adjust_from_provider(pick_survivors(krx.price_bars(lines)), adjusted)
     errors = restrict_to_active(krx.adjusted_call_errors(calls), active)
-    return store_checked(store, with_outcomes(survivors), days, errors)
+    return store_checked(store, with_outcomes(survivors), days, errors, warn=True)
 
 
 def store_us_calls(
-    store: Store, calls: DataFrame, days: Sequence[MarketDay], active: DataFrame | None = None
-) -> dict[MarketDay, Run]:
-    """Store US replies, only those for `active` instruments if these are given.
+    store: Store, calls: DataFrame, days: Sequence[MarketDay], active: DataFrame
+) -> list[Run]:
+    """Store the US replies for the `active` instruments."""
+    with cached(restrict_to_active(us.decode_replies(calls), active)) as replies:
+        errors = us.reply_errors(replies)
+        return store_checked(store, check_replies(replies), days, errors, warn=True)
 
-    Within a reply, a later element counts as a later arrival.
-    """
-    replies = us.decode_replies(calls)
-    with cached(replies if active is None else restrict_to_active(replies, active)) as wanted:
-        bars = us.reply_bars(wanted).withColumnRenamed("position", "seq")
-        return store_checked(store, check_bars(bars), days, us.reply_errors(wanted))
+
+def check_replies(replies: DataFrame) -> DataFrame:
+    """Check the bars of decoded US replies. A later element counts as a later arrival."""
+    return check_bars(us.reply_bars(replies).withColumnRenamed("position", "seq"))
 
 
 def store_checked(
-    store: Store, checked: DataFrame, days: Sequence[MarketDay], *call_errors: DataFrame
-) -> dict[MarketDay, Run]:
+    store: Store,
+    checked: DataFrame,
+    days: Sequence[MarketDay],
+    *call_errors: DataFrame,
+    warn: bool = False,
+) -> list[Run]:
     """Replace the bars and the quarantine log of `days` with the outcome of validation.
 
-    A day without valid bars is emptied, and so is the log of a day on which nothing failed.
+    A day without valid bars is emptied, and so is the log of a day on which nothing failed. The
+    days' warnings are replaced if `warn` is set, and otherwise cleared as out of date.
     """
+    arrivals = F.col("arrivals")
+    figures = {"fetched_count": F.sum(arrivals), "quarantined_count": F.count("failure")}
+    if warn:
+        figures["off_date_count"] = F.sum(F.when(is_keyed() & is_off_date(), arrivals))
+        figures["duplicate_count"] = F.sum(F.when(is_keyed(), arrivals - 1))
+
+    def store_warnings() -> None:
+        if warn and any(day["off_date_count"] or day["duplicate_count"] for day in counts.values()):
+            store.warnings.replace(load_warnings(checked), covering=days)
+        else:
+            store.warnings.clear(days)
+
     with cached(checked):
-        counted = checked.groupBy(*MARKET_DAY_KEY).agg(F.sum("arrivals"), F.count("failure"))
-        counts = {(market, run_date): rest for market, run_date, *rest in counted.collect()}
+        counts = count_per_day(checked, days, **figures)
         entries = merge_entries(failure_entries(checked), *call_errors, created_at=now())
-        _, logged = concurrently(
+        _, logged, _ = concurrently(
             store.spark,
             lambda: store.bars.replace(valid_bars(checked), covering=days),
             lambda: store.quarantine.replace(entries, covering=days, cache=bool(call_errors)),
+            store_warnings,
         )
+    return [Run(*day, **counts[day], files_written=price_files(day in logged)) for day in days]
+
+
+def count_per_day(
+    rows: DataFrame, days: Sequence[MarketDay], **figures: Column
+) -> dict[MarketDay, dict[str, int]]:
+    """Some aggregates by name for each of `days`; 0 where there is nothing to count."""
+    counted = rows.groupBy(*MARKET_DAY_KEY).agg(*map(F.zeroifnull, figures.values())).collect()
+    found = {(market, run_date): dict(zip(figures, rest)) for market, run_date, *rest in counted}
+    return {day: found.get(day) or dict.fromkeys(figures, 0) for day in days}
 
-    def run_of(day: MarketDay) -> Run:
-        fetched, quarantined = counts.get(day, (0, 0))
-        files = ("ohlcv", "quarantine") if day in logged else ("ohlcv",)
-        return Run(*day, fetched_count=fetched, quarantined_count=quarantined, files_written=files)
 
-    return {day: run_of(day) for day in days}
+def price_files(any_logged: bool) -> tuple[str, ...]:
+    """What a manifest lists for a day whose prices were stored."""
+    return ("ohlcv", "quarantine") if any_logged else ("ohlcv",)

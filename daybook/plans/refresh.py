@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import first_label
 from daybook.markets import MarketDay
 from daybook.operators.calendar import market_days, only_days
-from daybook.operators.validation import check_latest_deliveries
-from daybook.plans.prices import store_checked
-from daybook.plans.runs import Run, now, write_manifests
-from daybook.runtime import materialize
-from daybook.schemas import MARKET_DAY_KEY
+from daybook.operators.normalize import normalize_deliveries
+from daybook.operators.validation import check_bars, latest_deliveries, of_deliveries
+from daybook.plans.prices import count_per_day, store_checked
+from daybook.plans.runs import Run, isolating_failures, now, write_manifests
+from daybook.runtime import concurrently, materialize
+from daybook.schemas import DELIVERY_KEY, MARKET_DAY_KEY
 from daybook.sources.manifests import SUCCESS
 from daybook.store import Store
 
@@ -24,13 +25,46 @@ NO_INPUT = "no_input"
 def apply_deliveries(
     store: Store, raw_bars: DataFrame, days: Sequence[MarketDay] | None = None
 ) -> list[Run]:
-    """Replace the bars and log of each delivered market-day, or of `days`, with its newest
-    delivery. Whatever that delivery lacks or rejects disappears from the day."""
-    if days is None:
-        days = market_days(raw_bars)
-    else:
-        raw_bars = only_days(raw_bars, days)
-    return list(store_checked(store, check_latest_deliveries(raw_bars), days).values())
+    """Replace each delivered market-day, or each of `days`, with its newest delivery.
+
+    Whatever that delivery lacks or rejects disappears from the day. Each day then gets a new
+    manifest, and one that cannot be stored gets a failed one without stopping the others.
+    """
+    started_at = now()
+
+    def apply(some: Sequence[MarketDay]) -> list[Run]:
+        delivered = only_days(raw_bars, some)
+        newest = of_deliveries(delivered, latest_deliveries(delivered))
+        checked = check_bars(normalize_deliveries(newest), DELIVERY_KEY)
+        return store_deliveries(store, checked, arrival_bits(newest), some)
+
+    runs = isolating_failures(market_days(raw_bars) if days is None else days, apply)
+    write_manifests(store, runs, started_at)
+    return runs
+
+
+def store_deliveries(
+    store: Store, checked: DataFrame, arrivals: DataFrame, days: Sequence[MarketDay]
+) -> list[Run]:
+    """Store one checked delivery per day. A row that landed twice counts as fetched once."""
+    runs, counts = concurrently(
+        store.spark,
+        lambda: store_checked(store, checked, days),
+        lambda: count_per_day(arrivals, days, fetched_count=F.sum(F.bit_count("bits"))),
+    )
+    return [run._replace(**counts[day]) for day, run in zip(days, runs)]
+
+
+def arrival_bits(raw_bars: DataFrame) -> DataFrame:
+    """The distinct `seq` numbers of each delivery as a bit set, with a row per `word` of 64."""
+    bit = F.expr("shiftleft(1L, int(pmod(seq, 64)))").alias("bits")
+    word = F.shiftright("seq", 6).alias("word")
+    return merge_arrival_bits(raw_bars.select(*DELIVERY_KEY, word, bit))
+
+
+def merge_arrival_bits(parts: DataFrame) -> DataFrame:
+    """The union of several results of `arrival_bits`."""
+    return parts.groupBy(*DELIVERY_KEY, "word").agg(F.bit_or("bits").alias("bits"))
 
 
 def recover_unfinished(store: Store, raw_bars: DataFrame) -> DataFrame:
@@ -39,7 +73,6 @@ def recover_unfinished(store: Store, raw_bars: DataFrame) -> DataFrame:
     Stored bars alone do not make a day finished, since a run may have died between two writes.
     For the same reason the new manifests come last: if this job dies, the next one redoes it.
     """
-    started_at = now()
     finished = store.run_history().select(
         *MARKET_DAY_KEY, (F.col("status") == SUCCESS).alias("finished")
     )
@@ -52,7 +85,8 @@ def recover_unfinished(store: Store, raw_bars: DataFrame) -> DataFrame:
         "recovery-plan",
     )
     days = market_days(before.where(F.col("action") == RERUN))
-    write_manifests(store, apply_deliveries(store, raw_bars, days), started_at)
+    if failed := [run for run in apply_deliveries(store, raw_bars, days) if run.errors]:
+        raise RuntimeError(f"{len(failed)} days failed again, the first as {failed[0]}")
     return (
         before.join(_rows_per_day(store.bars.read(), "bars_after"), MARKET_DAY_KEY, "left")
         .join(_rows_per_day(store.quarantine.read(), "quarantined_after"), MARKET_DAY_KEY, "full")

@@ -1,11 +1,15 @@
 """The record of a run, and the manifest that makes it permanent."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 from daybook import schemas
+from daybook.markets import MarketDay
 from daybook.runtime import small_table
 from daybook.sources.manifests import FAILED, SUCCESS
 from daybook.store import Store
@@ -17,7 +21,8 @@ class Run(NamedTuple):
     """What a run did for one market-day.
 
     `fetched_count` is taken before repeats are dropped. `quarantined_count` covers validation
-    only; failed provider calls are in the quarantine log.
+    only; failed provider calls are in the quarantine log. The last two counts are the bars that
+    drew a warning, and `None` for the jobs that do not look for them.
     """
 
     market: str
@@ -28,18 +33,40 @@ class Run(NamedTuple):
     skipped_count: int = 0
     files_written: tuple[str, ...] = ()
     errors: tuple[str, ...] = ()
+    off_date_count: int | None = None
+    duplicate_count: int | None = None
 
     @property
     def status(self) -> str:
         """A run has failed if it has any error."""
         return FAILED if self.errors else SUCCESS
 
+    def after_universe(self, size: int) -> "Run":
+        """The same run, having first stored a snapshot of `size` instruments and the master."""
+        files = ("instruments", "universe", *self.files_written)
+        return self._replace(universe_size=size, files_written=files)
+
 
 def now() -> datetime:
     """The current instant, for audit columns."""
     return datetime.now(UTC)
 
 
+def isolating_failures(
+    days: Sequence[MarketDay], load: Callable[[Sequence[MarketDay]], list[Run]]
+) -> list[Run]:
+    """Load all days at once; if that raises, halve the range until the bad days stand alone."""
+    try:
+        return load(days) if days else []
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("loading %s to %s failed", days[0], days[-1], exc_info=True)
+        message, _, _stack = str(error).partition("\n\tat ")
+    if len(days) == 1:
+        return [Run(*days[0], errors=(message,))]
+    halves = days[: len(days) // 2], days[len(days) // 2 :]
+    return [run for half in halves for run in isolating_failures(half, load)]
+
+
 def write_manifests(store: Store, runs: Sequence[Run], started_at: datetime) -> None:
     """Replace the JSON manifest of each run's day. Call this only once the data is stored.
 
@@ -54,6 +81,9 @@ def write_manifests(store: Store, runs: Sequence[Run], started_at: datetime) ->
     records = []
     for run in runs:
         log.log(logging.ERROR if run.errors else logging.INFO, "%s: %s", run.status, run)
+        if run.off_date_count or run.duplicate_count:
+            counts = run.off_date_count, run.duplicate_count
+            log.warning("%s %s: %d off-date and %d duplicate bars", run.market, run.date, *counts)
         record = run._asdict() | timing | {"status": run.status, "run_date": run.date}
         records.append([record[name] for name in schemas.STORED_MANIFEST.names])
     if records:

@@ -41,6 +41,11 @@ QUERIES = {
 
 
 def parse_arguments(query: Callable, texts: Mapping[str, str]) -> dict:
-    """Keyword arguments given as text, in the types that the query declares for them."""
+    """Keyword arguments given as text, in the types that the query declares for them.
+
+    Dates must be given: a query's default period would silently leave out a live store's new days.
+    """
     kinds = inspect.get_annotations(query)
+    if missing := [name for name, kind in kinds.items() if kind is date and name not in texts]:
+        raise ValueError(f"{query.__name__} needs these dates as parameters: {', '.join(missing)}")
     return {name: _FROM_TEXT.get(kinds.get(name), str)(text) for name, text in texts.items()}

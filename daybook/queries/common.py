@@ -4,7 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans.imports import import_tables
+from daybook.plans.imports import copy_tables
+from daybook.plans.load import NO_LISTINGS, NO_PRICES
+from daybook.plans.runs import Run
 from daybook.runtime import scratch_folder
 from daybook.sources.tables import read_table
 from daybook.store import Store
@@ -31,10 +33,17 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def new_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     """A store in the scratch folder that starts with the named tables of `data_dir`."""
     store = Store(spark, scratch_folder(spark, "store"))
-    import_tables(store, {name: read_input(spark, data_dir, name) for name in tables})
+    copy_tables(store, {name: read_input(spark, data_dir, name) for name in tables})
     return store
 
 
+def require_whole(runs: list[Run]) -> None:
+    """Missing input is part of a result. Any other failure would leave a silent hole in it."""
+    for run in runs:
+        if set(run.errors) - {NO_LISTINGS, NO_PRICES}:
+            raise RuntimeError(f"{run.market} {run.date} could not be loaded: {run.errors[0]}")
+
+
 def is_session_sql(market: str, day: str) -> str:
     """SQL for whether a market is open on a day."""
     return f"""(isodow({day}) <= 5 AND NOT EXISTS (

@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.markets import KRX, MARKETS, US
 from daybook.operators.quarantine import reported_rule
-from daybook.plans.load import NO_LISTINGS, NO_PRICES, run_backfill, run_daily
-from daybook.plans.runs import Run
-from daybook.queries.common import BAR_COLUMNS_SQL, LOAD_END, LOAD_START, new_store, sessions_sql
+from daybook.plans.load import run_backfill, run_daily
+from daybook.queries.common import (
+    BAR_COLUMNS_SQL,
+    LOAD_END,
+    LOAD_START,
+    new_store,
+    require_whole,
+    sessions_sql,
+)
 from daybook.queries.ingestion import (
     CALL_ERRORS_SQL,
     KRX_ADJUSTED_PRICES_SQL,
@@ -54,7 +60,7 @@ _FETCHED_SQL = f"({_FETCHED_KRX_SQL}) UNION ALL ({_FETCHED_US_SQL})"
 def _daily_bars(spark: SparkSession, data_dir: str, market: str, day: date) -> DataFrame:
     store = new_store(spark, data_dir, "instruments")
     run = run_daily(store, market, day, data_dir)
-    _require_whole([run] if run else [])
+    require_whole([run] if run else [])
     return store.bars.read([(market, day)]).drop("run_date")
 
 
@@ -62,17 +68,10 @@ def _backfilled(spark: SparkSession, data_dir: str, start: date, end: date, *mar
     store = new_store(spark, data_dir, "instruments")
     loads = [partial(run_backfill, store, market, start, end, data_dir) for market in markets]
     for backfill in concurrently(spark, *loads):
-        _require_whole(backfill.runs)
+        require_whole(backfill.runs)
     return store
 
 
-def _require_whole(runs: list[Run]) -> None:
-    """Missing input is part of a result. Any other failure would leave a silent hole in it."""
-    for run in runs:
-        if set(run.errors) - {NO_LISTINGS, NO_PRICES}:
-            raise RuntimeError(f"{run.market} {run.date} could not be loaded: {run.errors[0]}")
-
-
 def daily_run_krx(spark: SparkSession, data_dir: str, day: date = LOAD_START) -> DataFrame:
     """Run one Korean day in full, with adjusted prices set to raw, and return its stored bars."""
     return _daily_bars(spark, data_dir, KRX, day)
@@ -162,6 +161,27 @@ LEFT JOIN (SELECT market, run_date, count(*) FILTER (stage = 'validation') AS re
     USING (market, run_date)"""
 
 
+def load_warnings(
+    spark: SparkSession, data_dir: str, start: date = LOAD_START, end: date = LOAD_END
+) -> DataFrame:
+    """Backfill both markets and return the instruments that had off-date or duplicate bars."""
+    return _backfilled(spark, data_dir, start, end, *MARKETS).warnings.read()
+
+
+LOAD_WARNINGS_SQL = f"""
+WITH fetched AS MATERIALIZED (FROM ({_FETCHED_SQL}) WHERE source_id IS NOT NULL),
+warned AS (
+    SELECT *, 'off_date' AS warning FROM fetched WHERE date <> run_date
+    UNION ALL
+    (SELECT *, 'duplicate' FROM fetched
+     QUALIFY seq < max(seq) OVER (PARTITION BY market, run_date, source_id, date))
+)
+SELECT market, run_date, source_id, warning, count(*) AS bars, min(date) AS first_date,
+       max(date) AS last_date, count(DISTINCT date) FILTER (v.seq IS NOT NULL) AS stored
+FROM warned LEFT JOIN ({valid_bars_sql("FROM fetched")}) v USING (market, run_date, source_id, date)
+GROUP BY ALL"""
+
+
 _PLAN_START, _PLAN_END = date(2025, 3, 16), date(2026, 3, 16)
 
 

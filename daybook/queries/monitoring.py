@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.markets import MARKETS, US
-from daybook.monitoring import failures, halts, landing, prices, refetch, store_health
+from daybook.monitoring import failures, halts, landing, notices, prices, refetch, store_health
 from daybook.operators.calendar import trading_sessions
+from daybook.operators.validation import check_latest_deliveries, valid_bars
 from daybook.queries.common import (
     CURRENT_BARS_SQL,
     HISTORY_END,
@@ -22,9 +23,10 @@ from daybook.queries.common import (
 )
 from daybook.queries.ingestion import US_REPLIES_SQL
 from daybook.queries.loads import LANDED_SESSIONS_SQL
-from daybook.queries.storage import DERIVED_SPLITS_SQL, RUN_HISTORY_SQL
+from daybook.queries.storage import DERIVED_DIVIDENDS_SQL, DERIVED_SPLITS_SQL, RUN_HISTORY_SQL
 from daybook.queries.universe import ACTIVE_BY_DAY_SQL, replay_listings, session_listings
 from daybook.queries.validation import NEWEST_DELIVERIES_SQL, NEWEST_VALID_BARS_SQL
+from daybook.runtime import materialize
 from daybook.sources.manifests import parse_manifests
 from daybook.sources.us import decode_replies
 
@@ -305,8 +307,8 @@ GROUP BY ALL HAVING stale > 0"""
 
 def rebackfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instruments and run dates to fetch again because a dividend or split came later."""
-    bars, notices = read_inputs(spark, data_dir, "stored_bars", "corporate_actions")
-    return refetch.rebackfill_plan(bars, notices)
+    bars, announced = read_inputs(spark, data_dir, "stored_bars", "corporate_actions")
+    return refetch.rebackfill_plan(bars, announced)
 
 
 REBACKFILL_PLAN_SQL = """
@@ -319,6 +321,40 @@ WHERE kind IN ('dividend', 'split') AND adj_close IS NOT NULL
 GROUP BY ALL"""
 
 
+def corporate_action_audit(
+    spark: SparkSession, data_dir: str, start: date = date(2025, 12, 1), end: date = HISTORY_END
+) -> DataFrame:
+    """The dividend and split notices of a range, checked against the re-fetched adjusted prices."""
+    raw_bars, announced = read_inputs(spark, data_dir, "raw_bars", "corporate_actions")
+    bars = materialize(valid_bars(check_latest_deliveries(raw_bars)), "refetched-bars")
+    return notices.audit_notices(bars, announced, start, end)
+
+
+NOTICE_AUDIT_SQL = f"""
+WITH stored_bars AS MATERIALIZED ({NEWEST_VALID_BARS_SQL}),
+from_prices AS (
+    SELECT market, source_id, 'split' AS kind, date AS ex_date, ratio_to AS implied
+    FROM ({DERIVED_SPLITS_SQL})
+    UNION ALL SELECT market, source_id, 'dividend', ex_date, amount FROM ({DERIVED_DIVIDENDS_SQL})
+),
+from_notices AS (
+    SELECT market, source_id, kind, ex_date, seq,
+           if(kind = 'split', ratio_to, amount) AS above,
+           if(kind = 'split', ratio_from, 1) AS below,
+           if(above > 0 AND below > 0 AND isfinite(above) AND isfinite(below), above / below, NULL)
+               AS notified
+    FROM corporate_actions WHERE kind IN ('split', 'dividend') AND source_id IS NOT NULL
+    QUALIFY seq = max(seq) OVER (PARTITION BY market, source_id, kind, ex_date)
+)
+SELECT market, source_id, kind, ex_date, notified, implied,
+       CASE WHEN seq IS NULL THEN 'no_notice' WHEN implied IS NULL THEN 'not_in_prices'
+            WHEN notified IS NULL THEN 'incomplete'
+            WHEN notified / implied NOT BETWEEN 0.95::DOUBLE AND 1.05::DOUBLE THEN 'differs'
+            ELSE 'confirmed' END AS state
+FROM from_notices FULL JOIN from_prices USING (market, source_id, kind, ex_date)
+WHERE ex_date BETWEEN '2025-12-01' AND '{HISTORY_END}' AND (market, kind) <> ('krx', 'dividend')"""
+
+
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which quarantined instruments and dates the re-fetch heals, and which fail again."""
     return refetch.quarantine_recovery(*read_inputs(spark, data_dir, "quarantine_log", "raw_bars"))

@@ -31,7 +31,7 @@ def _labelled(answers: Mapping[str, DataFrame]) -> DataFrame:
 
 def active_price_history(spark: SparkSession, data_dir: str, start: date = _NEW_YEAR) -> DataFrame:
     """Adjusted closes of the active instruments, with names and exchanges, by ticker and date."""
-    bars = read_input(spark, data_dir, "stored_bars")
+    bars = _served(spark, data_dir, "stored_bars")
     return serving.active_price_history(bars, read_input(spark, data_dir, "instruments"), start)
 
 

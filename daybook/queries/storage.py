@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook import schemas
 from daybook.markets import MarketDay
-from daybook.monitoring.store_health import bar_inventory
+from daybook.monitoring.store_health import bar_inventory, with_stored_bars
 from daybook.operators.calendar import only_days
 from daybook.plans import derived
 from daybook.plans.refresh import apply_deliveries, recover_unfinished
@@ -14,8 +15,11 @@ from daybook.queries.common import (
     PROVIDER_SQL,
     new_store,
     read_input,
+    require_whole,
 )
 from daybook.queries.validation import NEWEST_DELIVERIES_SQL, NEWEST_VALID_BARS_SQL, failures_sql
+from daybook.runtime import small_table
+from daybook.schemas import MARKET_DAY_KEY
 from daybook.sources.manifests import parse_manifests
 
 
@@ -37,7 +41,7 @@ FROM stored_bars GROUP BY ALL"""
 def refresh_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole bar store after each re-fetched market-day is replaced by its newest delivery."""
     store = new_store(spark, data_dir, "stored_bars")
-    apply_deliveries(store, read_input(spark, data_dir, "raw_bars"))
+    require_whole(apply_deliveries(store, read_input(spark, data_dir, "raw_bars")))
     return store.bars.read()
 
 
@@ -58,7 +62,7 @@ def _manifest_value_sql(key: str, json_types: str, sql_type: str, condition: str
         AND {condition.replace("VALUE", value)} THEN TRY_CAST({value} AS {sql_type}) END"""
 
 
-_HAS_OFFSET_SQL = r"regexp_matches(VALUE, 'T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)$')"
+_HAS_OFFSET_SQL = r"regexp_matches(VALUE, 'T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$')"
 _ONLY_STRINGS_SQL = "list_has_all(['VARCHAR'], json_type(TRY_CAST(VALUE AS JSON), '$[*]'))"
 _TEXT, _WHOLE, _LIST = "'VARCHAR'", "'BIGINT', 'UBIGINT'", "'ARRAY'"
 _NUMBER = f"{_WHOLE}, 'DOUBLE'"
@@ -78,6 +82,40 @@ SELECT market, run_date, coalesce(json_type(record) = 'OBJECT', false) AS readab
 FROM (SELECT *, TRY_CAST(body AS JSON) AS record FROM run_manifests)"""
 
 
+def refresh_run_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a store, and return all its manifests: whether each is new, and its day's bars."""
+    store = new_store(spark, data_dir, "stored_bars", "run_manifests")
+    runs = apply_deliveries(store, read_input(spark, data_dir, "raw_bars"))
+    days = [(run.market, run.date, True) for run in runs]
+    refreshed = small_table(spark, days, schemas.table(schemas.MARKET_DAY, refreshed=schemas.FLAG))
+    manifests = store.run_history().join(refreshed, MARKET_DAY_KEY, "left").fillna(False)
+    shown = "readable", "status", "fetched_count", "quarantined_count", "files_written", "errors"
+    return with_stored_bars(manifests.select(*refreshed.columns, *shown), store.bars.read())
+
+
+REFRESHED_MANIFESTS_SQL = f"""
+WITH delivered AS (
+    SELECT market, run_date, count(*) FILTER (fetched) AS fetched_count,
+           count(*) FILTER (NOT fetched) AS quarantined_count
+    FROM (SELECT market, run_date, true AS fetched FROM ({NEWEST_DELIVERIES_SQL})
+          UNION ALL SELECT market, run_date, false FROM ({failures_sql(NEWEST_DELIVERIES_SQL)}))
+    GROUP BY ALL
+),
+records AS (
+    SELECT market, run_date, false AS refreshed, readable, status, fetched_count, quarantined_count,
+           files_written, errors
+    FROM ({RUN_HISTORY_SQL}) ANTI JOIN delivered USING (market, run_date)
+    UNION ALL
+    SELECT market, run_date, true, true, 'success', fetched_count, quarantined_count,
+           if(quarantined_count > 0, ['ohlcv', 'quarantine'], ['ohlcv']), []
+    FROM delivered
+)
+SELECT records.*, coalesce(stored, 0) AS bars
+FROM records
+LEFT JOIN (SELECT market, run_date, count(*) AS stored FROM ({REFRESHED_BARS_SQL}) GROUP BY ALL)
+    USING (market, run_date)"""
+
+
 def recover_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun the market-days without a successful manifest, and say what happened to each day."""
     store = new_store(spark, data_dir, "stored_bars", "quarantine_log", "run_manifests")

@@ -4,6 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.monitoring.store_health import with_stored_bars
+from daybook.plans.load import LoadSettings
 from daybook.queries.common import (
     BAR_COLUMNS_SQL,
     is_session_sql,
@@ -11,12 +13,13 @@ from daybook.queries.common import (
     read_input,
     read_inputs,
 )
-from daybook.queries.ingestion import US_BARS_SQL
+from daybook.queries.ingestion import CALL_ERRORS_SQL, KRX_BARS_ADJUSTED_AS_RAW_SQL, US_BARS_SQL
 from daybook.queries.loads import VALID_DAILY_KRX_SQL
-from daybook.queries.validation import NEWEST_VALID_BARS_SQL, valid_bars_sql
-from daybook.runtime import broadcast_days
-from daybook.schemas import MARKET_DAY_KEY
-from daybook.streaming import ingest, spikes, tallies
+from daybook.queries.universe import WATCHED_US_STATES_SQL, last_state_sql
+from daybook.queries.validation import NEWEST_VALID_BARS_SQL, failures_sql, valid_bars_sql
+from daybook.runtime import broadcast_days, concurrently
+from daybook.schemas import INSTRUMENT_KEY, MARKET_DAY_KEY
+from daybook.streaming import ingest, spikes, tallies, us_market
 from daybook.streaming.playback import play_back
 
 
@@ -49,7 +52,7 @@ def stream_us_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the US replies into an empty store, and return its bars."""
     calls, holidays = read_inputs(spark, data_dir, "us_responses", "market_holidays")
     store = new_store(spark, data_dir)
-    play_back(calls, "seq", partial(ingest.start_us_ingest, store=store, holidays=holidays))
+    play_back(calls, "seq", partial(us_market.start_us_ingest, store=store, holidays=holidays))
     return store.bars.read()
 
 
@@ -59,11 +62,69 @@ SELECT {BAR_COLUMNS_SQL}, run_date FROM ({valid_bars_sql(_US_ARRIVALS_SQL)}) b
 WHERE {is_session_sql("b.market", "b.run_date")}"""
 
 
+def stream_run_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both markets' prices into one store; return its manifests beside its bar counts."""
+    tables = "krx_prices", "us_responses", "market_holidays"
+    lines, calls, holidays = read_inputs(spark, data_dir, *tables)
+    store = new_store(spark, data_dir)
+    store.use_buckets(us_market.DEFAULT_BUCKETS)
+    common = {"store": store, "holidays": holidays}
+    concurrently(
+        spark,
+        lambda: play_back(lines, "seq", partial(ingest.start_krx_ingest, **common)),
+        lambda: play_back(calls, "seq", partial(us_market.start_us_ingest, **common)),
+    )
+    shown = "status", "fetched_count", "quarantined_count", "files_written"
+    return with_stored_bars(store.run_history().select(*MARKET_DAY_KEY, *shown), store.bars.read())
+
+
+_STREAMED_BARS_SQL = f"""
+(SELECT *, date AS run_date FROM ({KRX_BARS_ADJUSTED_AS_RAW_SQL}))
+UNION ALL BY NAME ({_US_ARRIVALS_SQL})"""
+STREAMED_MANIFESTS_SQL = f"""
+WITH fetched AS MATERIALIZED ({_STREAMED_BARS_SQL}),
+everything AS (
+    SELECT 'krx' AS market, run_date, 'landed' AS kind FROM krx_prices
+    UNION ALL SELECT 'us', run_date, 'landed' FROM us_responses
+    UNION ALL SELECT market, run_date, 'fetched' FROM fetched
+    UNION ALL SELECT market, run_date, 'rejected' FROM ({failures_sql("FROM fetched")})
+    UNION ALL SELECT market, run_date, 'stored' FROM ({valid_bars_sql("FROM fetched")})
+    UNION ALL SELECT market, date, 'failed' FROM ({CALL_ERRORS_SQL}) WHERE market = 'us'
+)
+SELECT market, run_date, 'success' AS status, count(*) FILTER (kind = 'fetched') AS fetched_count,
+       count(*) FILTER (kind = 'rejected') AS quarantined_count,
+       if(bool_or(kind IN ('rejected', 'failed')), ['ohlcv', 'quarantine'], ['ohlcv'])
+           AS files_written,
+       count(*) FILTER (kind = 'stored') AS bars
+FROM everything d WHERE {is_session_sql("d.market", "d.run_date")} GROUP BY market, run_date"""
+
+
+def stream_watchlist_run(spark: SparkSession, data_dir: str, list_name: str = "core") -> DataFrame:
+    """Stream the US listings and replies into an empty store that covers one watchlist. Return its
+    bars, each with its instrument's standing in the final master."""
+    landing = {name: read_input(spark, data_dir, name) for name in ("listings", "us_responses")}
+    store, settings = new_store(spark, data_dir), LoadSettings(list_name=list_name)
+    job = partial(us_market.start_us_market, store=store, data_dir=data_dir, settings=settings)
+    play_back(landing, "seq", job)
+    bars, standing = store.bars.read(), ["is_active", "first_seen"]
+    master = store.instruments.read().select(*INSTRUMENT_KEY, *standing)
+    return bars.join(master, INSTRUMENT_KEY, "left").select(*bars.columns, *standing)
+
+
+WATCHED_US_BARS_SQL = f"""
+WITH watched AS MATERIALIZED ({WATCHED_US_STATES_SQL})
+SELECT {BAR_COLUMNS_SQL}, run_date, is_active, first_seen
+FROM ({US_SESSION_BARS_SQL})
+SEMI JOIN (FROM watched WHERE is_active) USING (market, run_date, source_id)
+JOIN (SELECT market, source_id, is_active, first_seen FROM ({last_state_sql("FROM watched")}))
+    USING (market, source_id)"""
+
+
 def stream_instrument_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the listings over the existing master, and return the master they lead to."""
-    listings, holidays = read_inputs(spark, data_dir, "listings", "market_holidays")
     store = new_store(spark, data_dir, "instruments")
-    play_back(listings, "seq", partial(ingest.start_master_upkeep, store=store, holidays=holidays))
+    job = partial(ingest.start_master_upkeep, store=store, data_dir=data_dir)
+    play_back(read_input(spark, data_dir, "listings"), "seq", job)
     return store.instruments.read()
 
 

@@ -88,11 +88,11 @@ SELECT * FROM ({SNAPSHOTS_SQL})
 WHERE market = 'us' AND ticker IN (SELECT ticker FROM watchlists WHERE ticker <> '')"""
 
 
-def _states_sql(days: str, opening: str = "FROM instruments") -> str:
+def _states_sql(days: str, opening: str = "FROM instruments", kept: str = "true") -> str:
     """The master after every step, applying one day at a time. `days` is a condition on the
-    listings `l`, and `is_active` is null while the master does not hold an id."""
+    listings `l`, `kept` one on the snapshots. `is_active` is null until the master has an id."""
     return f"""
-    WITH RECURSIVE snapshots AS MATERIALIZED ({SNAPSHOTS_SQL}),
+    WITH RECURSIVE snapshots AS MATERIALIZED (FROM ({SNAPSHOTS_SQL}) WHERE {kept}),
     steps AS MATERIALIZED (
         SELECT market, run_date, row_number() OVER (PARTITION BY market ORDER BY run_date) AS step
         FROM (SELECT DISTINCT market, run_date FROM listings l WHERE {days})
@@ -130,7 +130,8 @@ def _states_sql(days: str, opening: str = "FROM instruments") -> str:
     SELECT *, lag(states) OVER (PARTITION BY market, source_id ORDER BY step) AS old FROM states"""
 
 
-def _last_state_sql(states: str) -> str:
+def last_state_sql(states: str) -> str:
+    """SQL for the master after each market's last step."""
     return f"""
     SELECT * EXCLUDE (step, run_date, tripped, listed, old) FROM ({states})
     WHERE is_active IS NOT NULL QUALIFY step = max(step) OVER (PARTITION BY market)"""
@@ -140,7 +141,14 @@ _ON_SESSIONS_SQL = is_session_sql("l.market", "l.run_date")
 _BACKFILL_STATES_SQL = _states_sql(
     f"run_date BETWEEN '{LOAD_START}' AND '{LOAD_END}' AND {_ON_SESSIONS_SQL}"
 )
-CURRENT_MASTER_SQL = _last_state_sql(_states_sql(_ON_SESSIONS_SQL))
+CURRENT_MASTER_SQL = last_state_sql(_states_sql(_ON_SESSIONS_SQL))
+
+_CORE_SQL = "SELECT ticker FROM watchlists WHERE list_name = 'core' AND ticker IS NOT NULL"
+WATCHED_US_STATES_SQL = _states_sql(
+    f"market = 'us' AND {_ON_SESSIONS_SQL}",
+    opening="FROM instruments WHERE false",
+    kept=f"market = 'us' AND (ticker IN ({_CORE_SQL}) OR NOT EXISTS ({_CORE_SQL}))",
+)
 
 
 def reconcile_instruments(spark: SparkSession, data_dir: str, day: date = LOAD_START) -> DataFrame:
@@ -151,7 +159,7 @@ def reconcile_instruments(spark: SparkSession, data_dir: str, day: date = LOAD_S
     return store.instruments.read()
 
 
-RECONCILED_MASTER_SQL = _last_state_sql(_states_sql(f"run_date = '{LOAD_START}'"))
+RECONCILED_MASTER_SQL = last_state_sql(_states_sql(f"run_date = '{LOAD_START}'"))
 
 
 def backfill_instruments(
@@ -164,7 +172,7 @@ def backfill_instruments(
     return store.instruments.read()
 
 
-BACKFILLED_MASTER_SQL = _last_state_sql(_BACKFILL_STATES_SQL)
+BACKFILLED_MASTER_SQL = last_state_sql(_BACKFILL_STATES_SQL)
 
 
 def late_backfill_instruments(
@@ -190,7 +198,7 @@ def rebuild_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.instruments.read()
 
 
-REBUILT_MASTER_SQL = _last_state_sql(_states_sql(_ON_SESSIONS_SQL, "FROM instruments WHERE false"))
+REBUILT_MASTER_SQL = last_state_sql(_states_sql(_ON_SESSIONS_SQL, "FROM instruments WHERE false"))
 
 
 def delisting_guard(

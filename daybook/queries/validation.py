@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from daybook.monitoring import deliveries
 from daybook.operators.normalize import normalize_deliveries
-from daybook.operators.validation import failure_entries, check_bars, valid_bars, validate
+from daybook.operators.validation import check_bars, failure_entries, valid_bars, validate
 from daybook.queries.common import read_input
 from daybook.queries.ingestion import TYPED_BARS_SQL
-from daybook.runtime import materialize, scratch_folder, spread_single_file
+from daybook.runtime import materialize, scratch_folder
 from daybook.schemas import DELIVERY_KEY
 
 # Each rule's code, its condition and its text in the log, in order of precedence.
@@ -24,7 +24,7 @@ _RULES_SQL = [
 
 
 def _typed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_deliveries(spread_single_file(read_input(spark, data_dir, "raw_bars")))
+    return normalize_deliveries(read_input(spark, data_dir, "raw_bars"))
 
 
 def _tested_sql(bars: str, run: str) -> str:

@@ -70,16 +70,6 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
-def spread_single_file(rows: DataFrame) -> DataFrame:
-    """Share out the rows evenly before costly work if they all come from one file.
-
-    Such a file is often one row group, which a single task would have to work through. Input
-    that comes in several files is returned as it is, without a shuffle.
-    """
-    # The file list is measured where it is; `inputFiles()` would fetch every name.
-    return rows.hint("rebalance") if len(rows._jdf.inputFiles()) == 1 else rows
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A table of planning data, such as one row per market-day, that lives in the query plan."""
     rows = list(rows)

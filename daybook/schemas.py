@@ -80,13 +80,17 @@ STORED_BAR = table(BAR, run_date=DAY)
 STORED_DIVIDEND = table(DIVIDEND, run_date=DAY)
 STORED_SPLIT = table(SPLIT, run_date=DAY)
 STORED_QUARANTINE_ENTRY = table(QUARANTINE_ENTRY, run_date=DAY)
-STORED_MANIFEST = table(MANIFEST, run_date=DAY)
+STORED_MANIFEST = table(MANIFEST, off_date_count=LONG, duplicate_count=LONG, run_date=DAY)
 SNAPSHOT = table(table(run_date=DAY), INSTRUMENT)
 MANIFEST_TEXT = table(MARKET_DAY, body=TEXT)
 
 # What jobs note about a market-day.
 APPLIED_DELIVERY = table(MARKET_DAY, delivery=INT)
 GUARD_WAIVER = table(MARKET_DAY, threshold=REAL)
+LOAD_WARNING = table(
+    MARKET_DAY, source_id=TEXT, warning=TEXT, bars=LONG, first_date=DAY, last_date=DAY, stored=LONG
+)
+MASTER_IMPORT = table(market=TEXT, as_of=DAY)
 
 # Tables derived from the above. `month` (its first day) and `year` are their folders.
 PANEL_ROW = table(

@@ -33,6 +33,13 @@ def exclusion_reason() -> Column:
     )
 
 
+def deciding_listings(listings: DataFrame) -> DataFrame:
+    """The last eligible and last other row per ticker and day. They give the same snapshots."""
+    flagged = listings.withColumn("eligible", exclusion_reason().isNull())
+    key = ["ticker", "market", "run_date", "eligible"]
+    return keep_latest(flagged, key, by="seq").drop("eligible")
+
+
 def to_snapshots(listings: DataFrame) -> DataFrame:
     """Each market-day's universe: one active instrument per ticker, from its last eligible row."""
     eligible = listings.where(exclusion_reason().isNull())

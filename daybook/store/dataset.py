@@ -1,19 +1,22 @@
 """Partitioned tables whose partitions are replaced whole, so that any write can be repeated."""
 
+import dataclasses
 import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook import schemas
 from daybook.operators.normalize import conform
 from daybook.runtime import cached, concurrently, small_table
+from daybook.store.date_spans import NO_DATES, DateSpans, Span
 from daybook.store.folders import Folders, partition_folder
 
 Partition = tuple
@@ -62,7 +65,17 @@ class Dataset:
             reader = reader.option("basePath", self.path)
         if self.file_format == "text":
             reader = reader.option("wholetext", True)
-        return conform(reader.load(present), self.schema)
+        # Spark reads an empty text back from its folder as null.
+        texts = [name for name in self.partition_by if self.schema[name].dataType == schemas.TEXT]
+        rows = reader.load(present)
+        return conform(rows.fillna("", texts) if texts else rows, self.schema)
+
+    def read_dated(self, prefix: Partition, start: date | None, end: date | None) -> DataFrame:
+        """The rows below `prefix` whose `date` lies within the bounds that are given."""
+        rows = self.read(self._may_hold(prefix, start, end) if start or end else [prefix])
+        if start:
+            rows = rows.where(F.col("date") >= start)
+        return rows.where(F.col("date") <= end) if end else rows
 
     def replace(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
         """Replace every partition that occurs in `rows`, and empty the others of `covering`.
@@ -72,10 +85,11 @@ class Dataset:
         """
         self.overwrite(conform(rows, self.schema).hint("rebalance", *self.partition_by), covering)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], touched: Iterable[Partition]) -> None:
-        """Add `rows`, which all lie in the `touched` partitions, in place of any with their key."""
-        kept = self.read(touched).join(rows, list(key), "left_anti")
-        self.replace(kept.unionByName(conform(rows, self.schema)))
+    def upsert(self, rows: DataFrame, keys: DataFrame, touched: Iterable[Partition]) -> None:
+        """Put `rows` in place of all that match one of `keys`, within the `touched` partitions."""
+        touched = set(map(tuple, touched))
+        kept = self.read(touched).join(keys, keys.columns, "left_anti")
+        self.replace(kept.unionByName(conform(rows, self.schema)), covering=touched)
 
     def overwrite(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
         """Like `replace`, for rows that are well spread already: each task writes those it holds.
@@ -95,10 +109,10 @@ class Dataset:
             .save(self.path)
         )
         # Every write names its files anew, so a partition with the same file has got no rows.
-        self._empty(each for each, file in before.items() if file == self._some_file(each))
+        self.clear(each for each, file in before.items() if file == self._some_file(each))
 
-    def _empty(self, partitions: Iterable[Partition]) -> None:
-        """A dynamic overwrite skips a partition without rows, so these are written one by one."""
+    def clear(self, partitions: Iterable[Partition]) -> None:
+        """Empty partitions one by one, since a dynamic overwrite skips those without rows."""
 
         def write_nothing(partition: Partition) -> None:
             if len(partition) != len(self.partition_by):
@@ -110,8 +124,11 @@ class Dataset:
 
         concurrently(self.spark, *[partial(write_nothing, partition) for partition in partitions])
 
+    def _may_hold(self, prefix: Partition, start: date | None, end: date | None) -> list[Partition]:
+        return [prefix]
+
     def _some_file(self, partition: Partition) -> str | None:
-        return self._folders.first_data_file(self._folder(partition))
+        return self._folders.first_name(f"{self._folder(partition)}/part-*")
 
     def _folder(self, partition: Partition) -> str:
         return "/".join([self.path, *map(partition_folder, self.partition_by, partition)])
@@ -130,9 +147,11 @@ class DailyDataset(Dataset):
 
     Attributes:
         rows_per_file: about how many rows one task writes.
+        notes_dates: whether to note the span of `date` in each folder, for `read_dated`.
     """
 
     rows_per_file: int = 1_000_000
+    notes_dates: bool = False
 
     def replace(
         self, rows: DataFrame, covering: Iterable[Partition] = (), cache: bool = False
@@ -141,13 +160,39 @@ class DailyDataset(Dataset):
         day's row count. Set `cache` if the rows are too costly to compute twice."""
         rows = conform(rows, self.schema)
         with cached(rows) if cache else nullcontext():
-            counted = rows.groupBy(*self.partition_by).count().collect()
-            sizes = {tuple(partition): size for *partition, size in counted}
+            day = F.col("date") if self.notes_dates else F.lit(None)
+            found = rows.groupBy(*self.partition_by).agg(F.count("*"), F.min(day), F.max(day))
+            sizes, spans = {}, {}
+            for *partition, size, first, last in found.collect():
+                sizes[tuple(partition)], spans[tuple(partition)] = size, first and (first, last)
+            self._note_spans(dict.fromkeys(spans))
             if sizes:
                 self.overwrite(self._distributed(rows, list(sizes.values())))
-        self._empty(set(covering) - sizes.keys())
+        self._note_spans(spans)
+        self.clear(set(covering) - sizes.keys())
         return sizes
 
+    def clear(self, partitions: Iterable[Partition]) -> None:
+        """Empty some days, after which no read by date opens them."""
+        days = list(partitions)
+        super().clear(days)
+        stored = (day for day in days if self._folders.exists(self._folder(day)))
+        self._note_spans(dict.fromkeys(stored, NO_DATES))
+
+    def _may_hold(self, prefix: Partition, start: date | None, end: date | None) -> list[Partition]:
+        return [
+            partition
+            for market in self.partitions(prefix, depth=1)
+            for partition in self._spans(market).overlapping(self.partitions(market), start, end)
+        ]
+
+    def _note_spans(self, spans: Mapping[Partition, Span | None]) -> None:
+        for market in {partition[:1] for partition in spans if self.notes_dates}:
+            self._spans(market).update({each: spans[each] for each in spans if each[:1] == market})
+
+    def _spans(self, market: Partition) -> DateSpans:
+        return DateSpans(self._folders, self._folder(market))
+
     def _distributed(self, rows: DataFrame, sizes: list[int]) -> DataFrame:
         """One file per day, unless a day is too large for that.
 
@@ -162,3 +207,63 @@ class DailyDataset(Dataset):
             return rows.repartition(tasks, *self.partition_by)
         order = [*self.partition_by, *self.sort_by]
         return rows.repartitionByRange(tasks, *order, F.spark_partition_id())
+
+
+def bucket_of(buckets: int) -> Column:
+    """Which of so many buckets a row's instrument belongs to."""
+    return F.pmod(F.xxhash64("source_id"), F.lit(buckets))
+
+
+@dataclass(frozen=True)
+class BucketedDataset(DailyDataset):
+    """A daily dataset whose days have a folder per bucket of instruments.
+
+    It takes more files, but an upsert rewrites only the buckets of its own instruments.
+    """
+
+    buckets: int = 1
+
+    def replace(
+        self, rows: DataFrame, covering: Iterable[Partition] = (), cache: bool = False
+    ) -> dict[Partition, int]:
+        """Replace whole days, as a `DailyDataset` does."""
+        written, sizes = self._by_bucket.replace(self._bucketed(rows), cache=cache), Counter()
+        for (*day, _), size in written.items():
+            sizes[tuple(day)] += size
+        self._by_bucket.clear(self._buckets_of(sizes) - written.keys())
+        self.clear(set(covering) - sizes.keys())
+        return dict(sizes)
+
+    def upsert(self, rows: DataFrame, keys: DataFrame, touched: Iterable[Partition]) -> None:
+        """Put `rows` in place of those that match `keys`, which name days and instruments."""
+        buckets = self._bucketed(keys).select(*self._by_bucket.partition_by).distinct().collect()
+        self._by_bucket.upsert(self._bucketed(rows), keys, buckets)
+        self.clear(day for day in touched if not self._folders.exists(self._folder(day)))
+
+    def clear(self, partitions: Iterable[Partition]) -> None:
+        """Empty all buckets of some days."""
+        days = list(partitions)
+        recording = dataclasses.replace(self._by_bucket, records_empty=self.records_empty)
+        recording.clear(self._buckets_of(days) | {(*day, 0) for day in days})
+
+    def read_dated(self, prefix: Partition, start: date | None, end: date | None) -> DataFrame:
+        """The rows below `prefix` whose `date` lies within the bounds that are given."""
+        return self._by_bucket.read_dated(prefix, start, end).drop("bucket")
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", bucket_of(self.buckets))
+
+    def _buckets_of(self, days: Iterable[Partition]) -> set[Partition]:
+        return {bucket for day in days for bucket in self._by_bucket.partitions(day)}
+
+    @cached_property
+    def _by_bucket(self) -> DailyDataset:
+        return DailyDataset(
+            self.spark,
+            self.path,
+            schemas.table(self.schema, bucket=schemas.LONG),
+            (*self.partition_by, "bucket"),
+            self.sort_by,
+            rows_per_file=self.rows_per_file,
+            notes_dates=self.notes_dates,
+        )

@@ -1,18 +1,21 @@
-"""Read-only folder lookups through Hadoop, so that they work on any file system Spark can use."""
+"""Folder lookups and small files through Hadoop, so that they work wherever Spark can write."""
 
 import re
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+# What Spark calls the folder of an empty text.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_folder(column: str, value: object) -> str:
     """The folder name under which Spark stores one value of a partition column."""
     escaped = _RESERVED.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
-    return f"{column}={escaped}"
+    return f"{column}={escaped or _EMPTY_VALUE}"
 
 
 class Folders:
@@ -26,12 +29,35 @@ class Folders:
         """Whether there is a file or folder at `path`."""
         return self._files.exists(self._path(path))
 
-    def first_data_file(self, folder: str) -> str | None:
-        """The name of the first file that Spark wrote into a folder, if there is any."""
-        found = self._files.globStatus(self._path(f"{folder}/part-*"))
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, and not a folder, at `path`."""
+        return self._files.isFile(self._path(path))
+
+    def make(self, folder: str) -> None:
+        """Create a folder, unless it exists."""
+        self._files.mkdirs(self._path(folder))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that fit a glob pattern, in order."""
+        found = self._files.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in found]
+
+    def first_name(self, pattern: str) -> str | None:
+        """The name of the first file or folder that fits a glob pattern, if any does."""
+        found = self._files.globStatus(self._path(pattern))
         return found[0].getPath().getName() if found else None
 
     def partition_values(self, parent: str, column: str) -> list[str]:
         """The values of `column` that have a folder directly below `parent`."""
-        found = self._files.globStatus(self._path(f"{parent}/{column}=*")) or []
-        return [unquote(status.getPath().getName().partition("=")[2]) for status in found]
+        names = (path.rpartition("=")[2] for path in self.matching(f"{parent}/{column}=*"))
+        return ["" if name == _EMPTY_VALUE else unquote(name) for name in names]
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Make `text` the content of a small file."""
+        with closing(self._files.create(self._path(path))) as stream:
+            stream.write(text.encode())

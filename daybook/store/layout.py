@@ -5,13 +5,14 @@ from pyspark.sql.types import StructType
 
 from daybook import schemas
 from daybook.sources.manifests import parse_manifests
-from daybook.store.dataset import DailyDataset, Dataset
+from daybook.store.dataset import BucketedDataset, DailyDataset, Dataset
 from daybook.store.folders import Folders
 
 _BY_RUN = ("market", "run_date")
 _BY_MONTH = ("market", "month")
 _BY_ID = ("source_id",)
 _BY_ID_AND_DATE = ("source_id", "date")
+_BUCKETING = schemas.table(buckets=schemas.LONG, note=schemas.TEXT)
 
 
 class Store:
@@ -31,15 +32,21 @@ class Store:
         def daily(folder: str, schema: StructType, *layout, **options) -> DailyDataset:
             return DailyDataset(spark, f"{self.root}/{folder}", schema, *layout, **options)
 
-        self.bars = daily("ohlcv", schemas.STORED_BAR, _BY_RUN, _BY_ID_AND_DATE, records_empty=True)
+        # Its one folder says into how many buckets the days of bars are divided, if they are.
+        self._bucketing = table("bar_layout", _BUCKETING, ["buckets"], records_empty=True)
         self.universe = daily("universe", schemas.SNAPSHOT, _BY_RUN, _BY_ID, records_empty=True)
-        self.quarantine = daily("quarantine", schemas.STORED_QUARANTINE_ENTRY, _BY_RUN, _BY_ID)
+        self.quarantine = daily(
+            "quarantine", schemas.STORED_QUARANTINE_ENTRY, _BY_RUN, _BY_ID, notes_dates=True
+        )
+        self.warnings = daily("warnings", schemas.LOAD_WARNING, _BY_RUN, _BY_ID)
         self.dividends = daily("dividends", schemas.STORED_DIVIDEND, _BY_RUN, _BY_ID)
         self.splits = daily("splits", schemas.STORED_SPLIT, _BY_RUN, _BY_ID)
 
         self.instruments = table("instruments", schemas.INSTRUMENT, ["market"], _BY_ID)
         # The master as it stood just before a run date, which lets that date be applied again.
         self.restore_points = table("restore_points", schemas.SNAPSHOT, _BY_RUN, records_empty=True)
+        # The day up to which each market's imported master is current.
+        self.master_imports = table("master_imports", schemas.MASTER_IMPORT, ["market"])
         # The days whose lists were let past the guard by a raised threshold.
         self.guard_waivers = table("guard_waivers", schemas.GUARD_WAIVER, _BY_RUN)
 
@@ -57,8 +64,24 @@ class Store:
         self.failure_tallies = table("monitoring/failure_tallies", schemas.FAILURE_TALLY, _BY_MONTH)
         self.fetch_health = table("monitoring/fetch_health", schemas.FETCH_WINDOW, ["month"])
 
-        # The datasets that can also be given as flat tables, by the names of those.
-        self.exports = {
+    @property
+    def bars(self) -> DailyDataset:
+        """The bars, in the layout that this store has."""
+        layout = self.spark, f"{self.root}/ohlcv", schemas.STORED_BAR, _BY_RUN, _BY_ID_AND_DATE
+        options = {"records_empty": True, "notes_dates": True}
+        if bucketing := self._bucketing.partitions():
+            return BucketedDataset(*layout, **options, buckets=bucketing[0][0])
+        return DailyDataset(*layout, **options)
+
+    def use_buckets(self, buckets: int) -> None:
+        """Divide the days of bars into buckets, unless the store has bars or buckets already."""
+        if buckets > 1 and not (self.exists() or self._bucketing.partitions()):
+            self._bucketing.clear([(buckets,)])
+
+    @property
+    def exports(self) -> dict[str, Dataset]:
+        """The datasets that can also be given as flat tables, by the names of those."""
+        return {
             "stored_bars": self.bars,
             "instruments": self.instruments,
             "quarantine_log": self.quarantine,
@@ -67,7 +90,7 @@ class Store:
 
     def exists(self) -> bool:
         """Whether any bars were ever stored below the root."""
-        return Folders(self.spark, self.root).exists(self.bars.path)
+        return Folders(self.spark, self.root).exists(f"{self.root}/ohlcv")
 
     def run_history(self) -> DataFrame:
         """Every stored run manifest as a typed row."""
@@ -80,6 +103,7 @@ class Store:
             "instruments": self.instruments.read(),
             "universe": self.universe.read(),
             "quarantine_log": self.quarantine.read(),
+            "warnings": self.warnings.read(),
             "dividends": self.dividends.read(),
             "splits": self.splits.read(),
             "runs": self.run_history(),

@@ -27,7 +27,7 @@ def get_bars(
     An absent or empty filter is no filter. Date bounds are inclusive and apply to the bar's own
     date. Delisted instruments are included, and a bar stored by several runs comes once for each.
     """
-    found = _dated_between(_of_market(bars, market), start, end)
+    found = _of_market(bars, market, start, end)
     found = _looked_up(found, ticker=ticker, source_id=source_id)
     return found.select(*schemas.BAR.names).orderBy("source_id", "date")
 
@@ -48,18 +48,18 @@ def get_quarantine_log(
     log: Dataset, market: str | None, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """A market's quarantine entries, newest first. Undated ones come last and fail any bound."""
-    found = _dated_between(_of_market(log, market), start, end)
+    found = _of_market(log, market, start, end)
     # The input split breaks ties, so that a day with very many failures is sorted by many tasks.
     return found.select(*schemas.QUARANTINE_ENTRY.names).orderBy(
         F.desc_nulls_last("date"), F.spark_partition_id()
     )
 
 
-def active_price_history(bars: DataFrame, instruments: DataFrame, start: date) -> DataFrame:
+def active_price_history(bars: Dataset, instruments: DataFrame, start: date) -> DataFrame:
     """Adjusted closes of the active instruments from `start`, ordered by ticker and date."""
     active = instruments.where("is_active").select(*INSTRUMENT_KEY, "name", "exchange")
     return (
-        _dated_between(bars, start, None)
+        _of_market(bars, None, start)
         .join(active, SERIES_KEY)
         .orderBy("ticker", "date", "source_id")
         .select("market", "date", "ticker", "adj_close", "name", "exchange")
@@ -79,10 +79,12 @@ def run_sql(
     return spark.sql(statement, args=dict(parameters or {}))
 
 
-def _of_market(dataset: Dataset, market: str | None) -> DataFrame:
+def _of_market(
+    dataset: Dataset, market: str | None, start: date | None = None, end: date | None = None
+) -> DataFrame:
     if market is None:
-        return dataset.read()
-    return dataset.read([(market,)]).where(F.col("market") == market)
+        return dataset.read_dated((), start, end)
+    return dataset.read_dated((market,), start, end).where(F.col("market") == market)
 
 
 def _looked_up(rows: DataFrame, **wanted: str | None) -> DataFrame:
@@ -93,11 +95,3 @@ def _looked_up(rows: DataFrame, **wanted: str | None) -> DataFrame:
     """
     conditions = [F.col(column) == value for column, value in wanted.items() if value]
     return rows.where(all_of(conditions)).hint("rebalance") if conditions else rows
-
-
-def _dated_between(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    if start:
-        rows = rows.where(F.col("date") >= start)
-    if end:
-        rows = rows.where(F.col("date") <= end)
-    return rows

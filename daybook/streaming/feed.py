@@ -1,12 +1,18 @@
-"""A folder in which Parquet files land, read as a stream."""
+"""A folder in which files land, read as a stream."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from daybook import schemas
+from daybook.markets import MarketDay
+from daybook.operators.calendar import market_days
+from daybook.sources.tables import table_path
+from daybook.store.folders import Folders
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -14,7 +20,7 @@ class Feed:
 
     Attributes:
         folder: where the files land. Each file counts once and for good, even if it is replaced.
-        state_dir: where the job keeps its progress and journal; shared storage on a cluster.
+        state_dir: where the job keeps its progress and memory; shared storage on a cluster.
         interval: how often to look for files, such as "5 minutes". Without it the job works off
             what has landed and stops, and the next start resumes from there.
         max_files_per_batch: splits a backlog into several batches.
@@ -26,13 +32,13 @@ class Feed:
     interval: str | None = None
     max_files_per_batch: int | None = None
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The landed rows, as a stream."""
-        reader = self.spark.readStream.schema(schema)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        # By default Spark ignores a file that is moved in with a timestamp over a week old.
-        return reader.option("maxFileAge", "36500d").parquet(self.folder)
+    def path(self, table: str | None = None) -> str:
+        """The folder itself, or for a job with several inputs, one of the tables in it."""
+        return table_path(self.folder, table) if table else self.folder
+
+    def read(self, schema: StructType, table: str | None = None) -> DataFrame:
+        """The rows of the Parquet files that land in `path(table)`, as a stream."""
+        return self._reader(schema).parquet(self.path(table))
 
     def start(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call `handle` for each batch of new or changed rows.
@@ -47,3 +53,21 @@ class Feed:
             .foreachBatch(handle)
             .start()
         )
+
+    def start_on_manifests(self, handle: Callable[[list[MarketDay]], None]) -> StreamingQuery:
+        """Where the folder holds a store's manifests, call `handle` with the days that get one.
+
+        Every job writes a day's manifest after its data, so this sees reruns as well as new days.
+        A manifest that is replaced before it is read leaves that to its successor.
+        """
+        Folders(self.spark, self.folder).make(self.folder)
+        reader = self._reader(schemas.table(schemas.table(body=schemas.TEXT), schemas.MARKET_DAY))
+        manifests = reader.option("ignoreMissingFiles", True).text(self.folder, wholetext=True)
+        return self.start(manifests, lambda batch, _: handle(market_days(batch.fillna(""))))
+
+    def _reader(self, schema: StructType) -> DataStreamReader:
+        reader = self.spark.readStream.schema(schema)
+        if self.max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        # By default Spark ignores a file that is moved in with a timestamp over a week old.
+        return reader.option("maxFileAge", "36500d")

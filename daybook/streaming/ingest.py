@@ -1,71 +1,123 @@
-"""Load landed input continuously, with the same steps as the batch jobs."""
+"""Load whole market-days continuously, with the same steps as the batch jobs.
 
-from functools import partial
+Each landed row is parsed once, and merged into a ledger that keeps one row per key.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook import schemas
-from daybook.markets import KRX, US, MarketDay
+from daybook.markets import KRX, MARKETS, MarketDay
+from daybook.operators.adjustments import adjust_as_raw
 from daybook.operators.calendar import on_sessions
-from daybook.operators.guard import DEFAULT_SAFETY_THRESHOLD
 from daybook.operators.normalize import normalize_deliveries
-from daybook.operators.validation import check_latest_deliveries, latest_deliveries
+from daybook.operators.validation import (
+    latest_deliveries,
+    merge_survivors,
+    of_deliveries,
+    pick_survivors,
+    with_outcomes,
+)
+from daybook.plans.load import DEFAULT_SETTINGS, LoadSettings
 from daybook.plans.master_upkeep import update_master
-from daybook.plans.prices import store_checked, store_krx_lines, store_us_calls
-from daybook.runtime import concurrently
-from daybook.schemas import MARKET_DAY_KEY
-from daybook.sources.listings import to_snapshots
+from daybook.plans.prices import store_checked
+from daybook.plans.refresh import arrival_bits, merge_arrival_bits, store_deliveries
+from daybook.plans.runs import now, write_manifests
+from daybook.runtime import concurrently, small_table, union_all
+from daybook.schemas import DELIVERY_KEY
+from daybook.sources import krx
+from daybook.sources.listings import deciding_listings
+from daybook.sources.tables import read_table
 from daybook.store import Store
 from daybook.streaming.feed import Feed
-from daybook.streaming.journal import start_by_day
+from daybook.streaming.ledger import merge_batch
 
 
 def start_delivery_ingest(feed: Feed, store: Store) -> StreamingQuery:
-    """Keep each market-day's bars and log equal to its newest delivery of text bars.
+    """Keep each market-day's bars, log and manifest equal to its newest delivery of text bars.
 
-    Rows are typed before they are journalled, so each is parsed only once.
+    Late rows of an older delivery are dropped unparsed, and a newer one frees its memory.
     """
 
-    def rebuild(bars: DataFrame, days: list[MarketDay]) -> None:
-        markets = [(day.market,) for day in days]
-        concurrently(
+    def handle(batch: DataFrame, number: int) -> None:
+        started_at = now()
+        known = latest_deliveries(batch.select(*DELIVERY_KEY).union(store.deliveries.read()))
+        newest = small_table(feed.spark, known.collect(), schemas.APPLIED_DELIVERY)
+        landed = of_deliveries(batch, newest)
+        survivors = pick_survivors(normalize_deliveries(landed), DELIVERY_KEY)
+
+        def current_survivors(rows: DataFrame) -> DataFrame:
+            return merge_survivors(of_deliveries(rows, newest), DELIVERY_KEY)
+
+        def current_arrivals(rows: DataFrame) -> DataFrame:
+            return merge_arrival_bits(of_deliveries(rows, newest))
+
+        bars, arrivals = concurrently(
             feed.spark,
-            lambda: store_checked(store, check_latest_deliveries(bars), days),
-            lambda: store.deliveries.upsert(latest_deliveries(bars), MARKET_DAY_KEY, markets),
+            lambda: merge_batch(feed, "survivors", survivors, number, current_survivors),
+            lambda: merge_batch(feed, "arrivals", arrival_bits(landed), number, current_arrivals),
         )
+        if bars.days:
+            runs = store_deliveries(store, with_outcomes(bars.read()), arrivals.read(), bars.days)
+            store.deliveries.replace(newest)
+            write_manifests(store, runs, started_at)
 
-    return start_by_day(feed, normalize_deliveries(feed.read(schemas.RAW_BAR)), rebuild)
+    return feed.start(feed.read(schemas.RAW_BAR), handle)
 
 
 def start_krx_ingest(feed: Feed, store: Store, holidays: DataFrame) -> StreamingQuery:
-    """Keep each Korean session's bars and log current as price lines land, adjusted as raw."""
-    lines = feed.read(schemas.KRX_PRICE_LINE).withColumn("market", F.lit(KRX))
-    return start_by_day(feed, on_sessions(lines, holidays), partial(store_krx_lines, store))
+    """Keep each Korean session's bars, log and manifest current as price lines land.
 
+    Adjusted values equal the raw ones, as in a daily run.
+    """
 
-def start_us_ingest(feed: Feed, store: Store, holidays: DataFrame) -> StreamingQuery:
-    """Keep each US session current as replies land.
+    def handle(lines: DataFrame, number: int) -> None:
+        started_at = now()
+        survivors = pick_survivors(krx.price_bars(lines).drop(*schemas.ADJUSTED_VALUES))
+        ledger = merge_batch(feed, "survivors", survivors, number, merge_survivors)
+        if ledger.days:
+            checked = with_outcomes(adjust_as_raw(ledger.read()))
+            write_manifests(store, store_checked(store, checked, ledger.days), started_at)
 
-    A ticker's newest reply replaces all bars of its older ones, even if it is empty or failed,
-    and a good retry clears the logged error.
-    """
-    calls = feed.read(schemas.US_CALL).withColumn("market", F.lit(US))
-    return start_by_day(feed, on_sessions(calls, holidays), partial(store_us_calls, store))
+    lines = feed.read(schemas.KRX_PRICE_LINE).withColumn("market", F.lit(KRX))
+    return feed.start(on_sessions(lines, holidays), handle)
 
 
 def start_master_upkeep(
-    feed: Feed, store: Store, holidays: DataFrame, threshold: float = DEFAULT_SAFETY_THRESHOLD
+    feed: Feed, store: Store, data_dir: str, settings: LoadSettings = DEFAULT_SETTINGS
 ) -> StreamingQuery:
     """Keep the snapshots and the master current as listings land.
 
-    A half-arrived list may delist instruments or trip the guard for a while. When its other rows
-    come, the master is replayed from before that day, so nothing of this remains.
+    `data_dir` holds the holidays and any watchlists. A half-arrived list may delist instruments or
+    trip the guard for a while. When its other rows come, the master is replayed from before that
+    day, so nothing of this remains.
     """
+    holidays = read_table(feed.spark, data_dir, "market_holidays")
+
+    def handle(listings: DataFrame, number: int) -> None:
+        days = store_listings(feed, store, listings, number, data_dir, settings)
+        update_master(store, days, holidays, settings.safety_threshold)
+
+    return feed.start(feed.read(schemas.LISTING), handle)
+
+
+def store_listings(
+    feed: Feed,
+    store: Store,
+    listings: DataFrame,
+    number: int,
+    data_dir: str,
+    settings: LoadSettings,
+) -> Sequence[MarketDay]:
+    """Bring the snapshots up to date with one batch of listings, and return the days it touched."""
+    ledger = merge_batch(feed, "listings", deciding_listings(listings), number, deciding_listings)
 
-    def rebuild(listings: DataFrame, days: list[MarketDay]) -> None:
-        store.universe.replace(to_snapshots(listings), covering=days, cache=True)
-        update_master(store, days, holidays, threshold)
+    def snapshots(market: str) -> DataFrame:
+        days = [day for day in ledger.days if day.market == market]
+        return settings.snapshots(ledger.read(days), market, data_dir)
 
-    return start_by_day(feed, feed.read(schemas.LISTING), rebuild)
+    store.universe.replace(union_all(map(snapshots, MARKETS)), covering=ledger.days, cache=True)
+    return ledger.days

@@ -1,30 +1,39 @@
-"""Play an archived table through a streaming job, as if it were landing again."""
+"""Play archived tables through a streaming job, as if they were landing again."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.runtime import scratch_folder, spread_single_file
+from daybook.runtime import scratch_folder
 from daybook.streaming.feed import Feed
 
 
 def play_back(
-    archive: DataFrame, arrival: str, start_job: Callable[[Feed], StreamingQuery], waves: int = 3
+    archive: DataFrame | Mapping[str, DataFrame],
+    arrival: str,
+    start_job: Callable[[Feed], StreamingQuery],
+    waves: int = 3,
 ) -> None:
-    """Land all rows in `waves` parts of similar size, in order of the `arrival` column.
+    """Land a table, or several by name, in `waves` parts in order of the `arrival` column.
 
     The job is started after each wave and stops when it has caught up, so every wave but the
     first is handled by a job that resumed from saved progress.
     """
-    work = scratch_folder(archive.sparkSession, "playback")
-    feed = Feed(archive.sparkSession, f"{work}/landing", f"{work}/state")
-    moment = F.col(arrival).cast("double")
-    shares = [wave / waves for wave in range(1, waves)]
-    borders = archive.select(moment.alias(arrival)).approxQuantile(arrival, shares, 0.01)
-    wave_of_row = sum((F.when(moment > border, 1).otherwise(0) for border in borders), F.lit(0))
+    tables = archive if isinstance(archive, Mapping) else {None: archive}
+    spark = next(iter(tables.values())).sparkSession
+    work = scratch_folder(spark, "playback")
+    feed = Feed(spark, f"{work}/landing", f"{work}/state")
+    wave_of_row = {name: _wave_of_row(rows, arrival, waves) for name, rows in tables.items()}
     for wave in range(waves):
-        landing = spread_single_file(archive.where(wave_of_row == wave))
-        landing.write.mode("append").parquet(feed.folder)
+        for name, rows in tables.items():
+            rows.where(wave_of_row[name] == wave).write.mode("append").parquet(feed.path(name))
         start_job(feed).awaitTermination()
+
+
+def _wave_of_row(rows: DataFrame, arrival: str, waves: int) -> Column:
+    moment = F.col(arrival).cast("double")
+    shares = [wave / waves for wave in range(1, waves)]
+    borders = rows.select(moment.alias(arrival)).approxQuantile(arrival, shares, 0.01)
+    return sum((F.when(moment > border, 1).otherwise(0) for border in borders), F.lit(0))

@@ -1,10 +1,11 @@
-"""Spike warnings that follow the bar store as it is written and corrected.
+"""Spike warnings that are revised as bars are stored and corrected.
 
-A bar's previous close may be of any age, but reading all history for every batch would not
-scale. So the job keeps each instrument's last usable close as of the end of every month. A batch
-is then worked from the month-end before its earliest bar: usually that is the current month.
+A batch redoes only the instruments whose closes it changes, each from the month of its own earliest
+change. The close before that month may be of any age, so each instrument's last usable close of
+every month is kept, in buckets of instruments.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,64 +13,130 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook import schemas
-from daybook.monitoring.prices import SPIKE_THRESHOLD, price_spikes
-from daybook.operators.series import history, usable_bars
-from daybook.runtime import broadcast_days, concurrently, small_table
-from daybook.store import Dataset, Store
+from daybook.markets import MarketDay
+from daybook.monitoring.prices import SPIKE_THRESHOLD, close_changes
+from daybook.operators.latest import differences, keep_latest
+from daybook.operators.series import SERIES_KEY, history
+from daybook.runtime import concurrently, materialize, union_all
+from daybook.store import DailyDataset, Dataset, Store
+from daybook.store.dataset import Partition, bucket_of
 from daybook.streaming.feed import Feed
-from daybook.streaming.journal import Journal, month_of
+
+# A job must keep the number that it started with.
+DEFAULT_BUCKETS = 8
 
 _CLOSE = schemas.table(
     schemas.MARKET_DAY, source_id=schemas.TEXT, date=schemas.DAY, close=schemas.REAL
 )
-_MARKET_MONTH = schemas.table(market=schemas.TEXT, month=schemas.DAY)
+_FILED_CLOSE = schemas.table(_CLOSE, bucket=schemas.LONG, month=schemas.DAY)
+_FOLDERS = ["market", "bucket", "month"]
+
+# The month of the earliest change below each touched `(market,)` or `(market, bucket)`.
+FirstMonths = dict[Partition, date]
 
 
 def start_spike_watch(
-    feed: Feed, store: Store, threshold: float = SPIKE_THRESHOLD
+    feed: Feed, store: Store, threshold: float = SPIKE_THRESHOLD, buckets: int = DEFAULT_BUCKETS
 ) -> StreamingQuery:
     """Keep `store.spikes` equal to the spikes of all stored bars that the feed has brought.
 
-    A late or corrected bar can add, alter or withdraw warnings, its successor's too. A correction
-    must come from a later run: a stream of files cannot tell that a rerun replaced an earlier one.
+    A late or corrected bar can add, alter or withdraw warnings, its successor's too. Files count
+    for good here, so a correction must come from a later run; `follow_spikes` allows for reruns.
     """
-    journal = Journal(feed, _CLOSE, "date")
-    month_ends = Dataset(
-        feed.spark,
-        f"{feed.state_dir}/month_ends",
-        schemas.table(_CLOSE, month=schemas.DAY),
-        partition_by=_MARKET_MONTH.names,
-    )
+    schema = schemas.table(_FILED_CLOSE, batch=schemas.LONG)
+    closes = DailyDataset(feed.spark, f"{feed.state_dir}/closes", schema, [*_FOLDERS, "batch"])
+
+    def closes_since(first_months: FirstMonths) -> DataFrame:
+        return closes.read(_months_from(closes, first_months))
 
     def handle(batch: DataFrame, number: int) -> None:
-        touched = journal.append(batch, number)
-        first_months: dict[str, date] = dict(map(month_of, reversed(touched)))
-        redone, openings = [], []
-        for market, first in first_months.items():
-            months = journal.months(market)
-            start = months.index((market, first))
-            redone += months[start:]
-            openings += months[:start][-1:]
-        # Only later month-ends are rewritten, so a repeated batch starts from the same input.
-        closes = journal.read(redone).unionByName(month_ends.read(openings).drop("month"))
-        spikes = price_spikes(closes, threshold).withColumn("month", F.trunc("date", "month"))
-        concurrently(
-            feed.spark,
-            lambda: store.spikes.replace(spikes, covering=redone),
-            lambda: month_ends.replace(_last_closes(closes, redone), covering=redone),
-        )
+        # A batch only ever writes its own folders, so handling it twice leaves one copy.
+        closes.replace(_filed(batch, buckets).withColumn("batch", F.lit(number)))
+        _revise(feed, store, batch, closes_since, threshold, buckets)
 
     return feed.start(feed.read(schemas.STORED_BAR).select(*_CLOSE.names), handle)
 
 
-def _last_closes(closes: DataFrame, months: list[tuple]) -> DataFrame:
-    """Each instrument's last usable close as of the end of each of its market's `months`."""
-    month = F.col("month")
-    own_month, next_month = F.trunc("date", "month"), F.col("next_month")
-    return (
-        usable_bars(closes, "close")
-        .withColumn("next_month", F.lead(own_month).over(history()))
-        .where(~next_month.eqNullSafe(own_month))
-        .join(broadcast_days(small_table(closes.sparkSession, months, _MARKET_MONTH)), "market")
-        .where((month >= own_month) & (next_month.isNull() | (month < next_month)))
+def follow_spikes(
+    feed: Feed, store: Store, threshold: float = SPIKE_THRESHOLD, buckets: int = DEFAULT_BUCKETS
+) -> StreamingQuery:
+    """Keep `store.spikes` equal to the spikes of the store's own bars, through any reruns.
+
+    The feed's folder is that of the store's manifests. Each day that gets a new one is compared
+    with the closes that it had before.
+    """
+    seen = DailyDataset(feed.spark, f"{feed.state_dir}/seen", _CLOSE, schemas.MARKET_DAY_KEY)
+
+    def closes_since(first_months: FirstMonths) -> DataFrame:
+        starts = _earliest_per_market(first_months).items()
+        return union_all(store.bars.read_dated(market, start, None) for market, start in starts)
+
+    def handle(days: list[MarketDay]) -> None:
+        # Bars without a manifest, as an import may leave, are taken in with the next that comes.
+        days = {*days, *set(store.bars.partitions()).difference(seen.partitions())}
+        stored = materialize(store.bars.read(days).select(*_CLOSE.names), "stored-closes")
+        _revise(feed, store, differences(stored, seen.read(days)), closes_since, threshold, buckets)
+        seen.replace(stored, covering=days)
+
+    return feed.start_on_manifests(handle)
+
+
+def _revise(
+    feed: Feed,
+    store: Store,
+    changes: DataFrame,
+    closes_since: Callable[[FirstMonths], DataFrame],
+    threshold: float,
+    buckets: int,
+) -> None:
+    """Redo the warnings and month-ends of the instruments that have added or withdrawn closes."""
+    month_ends = DailyDataset(feed.spark, f"{feed.state_dir}/month_ends", _FILED_CLOSE, _FOLDERS)
+    changed = _filed(changes, buckets).groupBy(*SERIES_KEY, "bucket")
+    changed = materialize(changed.agg(F.min("month").alias("since")), "changed-instruments")
+    earliest = changed.groupBy("market", "bucket").agg(F.min("since")).collect()
+    first_months = {(market, bucket): month for market, bucket, month in earliest}
+    if not first_months:
+        return
+
+    def of_changed(rows: DataFrame) -> DataFrame:
+        return rows.join(changed.drop("bucket"), SERIES_KEY)
+
+    # Only later month-ends are rewritten, so a repeated batch starts from the same input.
+    is_redone = F.col("date") >= F.col("since")
+    openings = of_changed(month_ends.read(first_months).select(*_CLOSE.names)).where(~is_redone)
+    recent = of_changed(closes_since(first_months).select(*_CLOSE.names)).where(is_redone)
+    closes = recent.unionByName(keep_latest(openings, SERIES_KEY, by="date"))
+    is_month_end = ~F.lead("month").over(history()).eqNullSafe(F.col("month"))
+    marks = {"is_month_end": is_month_end, "is_spike": F.abs("change") > threshold}
+    found = _filed(close_changes(closes), buckets).withColumns(marks)
+    found = materialize(found.where(is_redone & (found.is_month_end | found.is_spike)), "revisions")
+
+    def update(target: Dataset, mark: str, starts: FirstMonths) -> None:
+        stored = _months_from(target, starts)
+        outdated = of_changed(target.read(stored)).where(is_redone).select(*schemas.BAR_KEY)
+        target.upsert(found.where(mark), outdated, stored)
+
+    concurrently(
+        feed.spark,
+        lambda: update(store.spikes, "is_spike", _earliest_per_market(first_months)),
+        lambda: update(month_ends, "is_month_end", first_months),
     )
+
+
+def _filed(closes: DataFrame, buckets: int) -> DataFrame:
+    return closes.withColumns({"bucket": bucket_of(buckets), "month": F.trunc("date", "month")})
+
+
+def _months_from(dataset: Dataset, starts: FirstMonths) -> list[Partition]:
+    """The stored month folders below each prefix, from that prefix's start on."""
+    return [
+        folder
+        for prefix, start in starts.items()
+        for folder in dataset.partitions(prefix, depth=len(prefix) + 1)
+        if folder[-1] >= start
+    ]
+
+
+def _earliest_per_market(first_months: FirstMonths) -> FirstMonths:
+    latest_first = sorted(first_months.items(), key=lambda item: item[1], reverse=True)
+    return {(market,): month for (market, _), month in latest_first}

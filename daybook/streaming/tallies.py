@@ -1,16 +1,16 @@
 """Live counts for whoever is watching a run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook import schemas
 from daybook.functions.columns import utc_day
 from daybook.markets import MarketDay
-from daybook.runtime import cached, setting
+from daybook.runtime import cached, setting, small_table
 from daybook.store import Store
 from daybook.streaming.feed import Feed
-from daybook.streaming.journal import month_of, start_by_day
+from daybook.streaming.ledger import merge_batch
 
 HTTP_OK = 200
 HTTP_THROTTLED = 429
@@ -19,22 +19,29 @@ _TALLY_KEY = [*schemas.MARKET_DAY_KEY, "stage", "error_type"]
 
 
 def start_failure_tally(feed: Feed, store: Store) -> StreamingQuery:
-    """Keep `store.failure_tallies` current as quarantine entries are written.
+    """Keep `store.failure_tallies` equal to the tally of all entries that the feed has brought.
 
-    The number of distinct instruments is exact, which takes every id seen so far for a run.
+    The number of distinct instruments is exact, which takes a counter per id and run. Files count
+    for good here; `follow_failures` allows for reruns.
     """
 
-    def rebuild(entries: DataFrame, days: list[MarketDay]) -> None:
-        tallies = entries.groupBy(*_TALLY_KEY).agg(
-            F.count("*").alias("entries"),
-            F.count_distinct("source_id").alias("instruments"),
-            F.max("created_at").alias("last_logged"),
-        )
-        filed = tallies.withColumn("month", F.trunc("run_date", "month"))
-        store.failure_tallies.upsert(filed, _TALLY_KEY, map(month_of, days))
+    def handle(entries: DataFrame, number: int) -> None:
+        ledger = merge_batch(feed, "failures", _per_instrument(entries), number, _added_up)
+        _replace_tallies(store, ledger.read(), ledger.days)
+
+    return feed.start(feed.read(schemas.STORED_QUARANTINE_ENTRY), handle)
+
+
+def follow_failures(feed: Feed, store: Store) -> StreamingQuery:
+    """Keep `store.failure_tallies` equal to the tally of the store's own log, through any reruns.
 
-    entries = feed.read(schemas.STORED_QUARANTINE_ENTRY)
-    return start_by_day(feed, entries.select(*_TALLY_KEY, "source_id", "created_at"), rebuild)
+    The feed's folder is that of the store's manifests. Each day that gets a new one is recounted.
+    """
+
+    def handle(days: list[MarketDay]) -> None:
+        _replace_tallies(store, _per_instrument(store.quarantine.read(days)), days)
+
+    return feed.start_on_manifests(handle)
 
 
 def start_fetch_health(feed: Feed, store: Store, window: str = "15 minutes") -> StreamingQuery:
@@ -61,9 +68,30 @@ def start_fetch_health(feed: Feed, store: Store, window: str = "15 minutes") ->
     def publish(batch: DataFrame, _number: int) -> None:
         with cached(batch) as changed:
             months = changed.select("month").distinct().collect()
-            store.fetch_health.upsert(changed, ["window_start"], months)
+            store.fetch_health.upsert(changed, changed.select("window_start"), months)
 
     # A stream keeps the partition count that it starts with, and writes a state file for each in
     # every batch. A cluster's usual thousands would dwarf this little state.
     with setting(feed.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
         return feed.start(counts, publish)
+
+
+def _per_instrument(entries: DataFrame) -> DataFrame:
+    return _added_up(entries.withColumns({"entries": F.lit(1), "last_logged": F.col("created_at")}))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_TALLY_KEY, "source_id").agg(*_totals())
+
+
+def _totals() -> list[Column]:
+    return [F.sum("entries").alias("entries"), F.max("last_logged").alias("last_logged")]
+
+
+def _replace_tallies(store: Store, counts: DataFrame, days: list[MarketDay]) -> None:
+    tallies = counts.groupBy(*_TALLY_KEY).agg(F.count("source_id").alias("instruments"), *_totals())
+    store.failure_tallies.upsert(
+        tallies.withColumn("month", F.trunc("run_date", "month")),
+        small_table(store.spark, days, schemas.MARKET_DAY),
+        [(day.market, day.run_date.replace(day=1)) for day in days],
+    )

@@ -1,5 +1,6 @@
 """Build small frames and input folders from plain rows. A column that is left out is null."""
 
+import json
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -91,5 +92,11 @@ def price_line(code: str, day: date = MON, **changes) -> dict:
     return {"run_date": day, "header_line": "티커,시가,고가,저가,종가,거래량", "data_line": line}
 
 
+def us_reply(ticker: str, day: date = MON, dates: Sequence[date] | None = None) -> dict:
+    """A good US reply with a bar for each of `dates`, by default only for its own day."""
+    elements = [QUOTE | {"date": str(dated)} for dated in ([day] if dates is None else dates)]
+    return {"ticker": ticker, "run_date": day, "status": 200, "body": json.dumps(elements)}
+
+
 def _arrow(schema: StructType, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

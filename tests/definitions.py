@@ -96,4 +96,9 @@ DEFINITIONS = {
     streams.stream_price_spikes: monitoring.PRICE_SPIKES_SQL,
     streams.stream_quarantine_counts: streams.FAILURE_TALLIES_SQL,
     streams.stream_fetch_health: streams.FETCH_HEALTH_SQL,
+    streams.stream_run_manifests: streams.STREAMED_MANIFESTS_SQL,
+    streams.stream_watchlist_run: streams.WATCHED_US_BARS_SQL,
+    storage.refresh_run_manifests: storage.REFRESHED_MANIFESTS_SQL,
+    loads.load_warnings: loads.LOAD_WARNINGS_SQL,
+    monitoring.corporate_action_audit: monitoring.NOTICE_AUDIT_SQL,
 }

@@ -1,19 +1,19 @@
 """Daily runs, backfills, refreshes and recovery, from landed input to the store."""
 
-import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from daybook import cli, schemas
-from daybook.plans import load, refresh
+from daybook.markets import MarketDay
+from daybook.plans import imports, load, refresh
 from daybook.plans.load import LoadSettings, run_backfill, run_daily
-from daybook.sources.tables import table_path
+from daybook.sources.tables import read_table, table_path
 from daybook.store import Store
 from tests.building import (
     FRI,
     MON,
-    QUOTE,
     SAT,
     THU,
     TUE,
@@ -21,10 +21,12 @@ from tests.building import (
     arrived,
     bar,
     frame,
+    instrument,
     listed,
     price_line,
     series,
     text_bar,
+    us_reply,
     write_file,
     write_tables,
 )
@@ -41,15 +43,10 @@ def korean_monday(folder: Path, *lines: dict) -> str:
     return write_tables(folder, listings=arrived(listed("AB", MON)), krx_prices=arrived(lines))
 
 
-def us_reply(ticker: str, day=MON) -> dict:
-    body = json.dumps([QUOTE | {"date": str(day)}])
-    return {"ticker": ticker, "run_date": day, "status": 200, "body": body}
-
-
 def test_a_corrected_rerun_replaces_the_day_and_clears_its_log(store, tmp_path):
     first = korean_monday(tmp_path / "first", price_line("A"), price_line("B", open=0))
     run = run_daily(store, "krx", MON, first)
-    assert run[2:] == (2, 2, 1, 0, ("instruments", "universe", "ohlcv", "quarantine"), ())
+    assert run[2:] == (2, 2, 1, 0, ("instruments", "universe", "ohlcv", "quarantine"), (), 0, 0)
     assert rows_of(store.bars.read(), "source_id", "adj_close", "adj_volume") == [("A", 71.0, 1000)]
     assert store.quarantine.read().first().created_at is not None
 
@@ -136,6 +133,46 @@ def test_a_day_with_an_unreadable_file_fails_alone(store, tmp_path):
     assert rows_of(store.bars.read(), "run_date") == [(TUE,)]
 
 
+def test_bad_prices_neither_undo_nor_repeat_the_work_on_the_universe(store, tmp_path, monkeypatch):
+    lines = arrived(price_line("A", day) for day in (MON, TUE))
+    listings = arrived(listed("AB", MON) + listed("AB", TUE))
+    data_dir = write_tables(tmp_path, listings=listings, krx_prices=lines)
+    Path(table_path(data_dir, "krx_adjusted")).write_text("made-up damage")
+    monkeypatch.setattr(load, "write_master", Mock(wraps=load.write_master))
+
+    run_backfill(store, "krx", MON, TUE, data_dir)
+    recorded = rows_of(store.run_history(), "status", "universe_size", "files_written")
+    assert recorded == [("failed", 2, ["instruments", "universe"])] * 2
+    assert load.write_master.call_count == 1 and store.instruments.read().count() == 2
+
+
+def test_a_day_from_before_an_imported_master_is_stored_but_delists_nothing(spark, store, tmp_path):
+    rows = [instrument(source_id, MON, market="us", last_updated=THU) for source_id in "ABCDE"]
+    master = frame(spark, schemas.INSTRUMENT, [*rows, instrument("NEW", THU, market="us")])
+    imports.import_tables(store, {"instruments": master})
+    listings = arrived(listed("ABCDEX", TUE, "us") + listed("ABCDE", FRI, "us"))
+    data_dir = write_tables(tmp_path, listings=listings, us_responses=arrived([us_reply("X", TUE)]))
+
+    assert run_daily(store, "us", TUE, data_dir).universe_size == 6
+    assert rows_of(store.bars.read(), "source_id") == [("X",)]
+    assert rows_of(store.instruments.read()) == rows_of(master)
+    run_daily(store, "us", FRI, data_dir)
+    delisted = store.instruments.read().where("NOT is_active")
+    assert rows_of(delisted, "source_id", "delisted_date") == [("NEW", FRI)]
+
+
+def test_a_refresh_records_each_day_and_one_that_fails_as_failed(spark, store, tmp_path):
+    folder = Path(table_path(tmp_path, "raw_bars"))
+    for day in MON, TUE:
+        landed_twice = arrived([text_bar("A", day), text_bar("B", day, open=0)], 63) * 2
+        write_file(folder / f"run_date={day}/0.parquet", schemas.RAW_BAR, landed_twice)
+    (folder / f"run_date={TUE}/0.parquet").write_text("made-up damage")
+    days = [MarketDay("krx", MON), MarketDay("krx", TUE)]
+    refresh.apply_deliveries(store, read_table(spark, str(tmp_path), "raw_bars"), days)
+    recorded = rows_of(store.run_history(), "run_date", "status", "fetched_count", "files_written")
+    assert recorded == [(MON, "success", 2, ["ohlcv", "quarantine"]), (TUE, "failed", 0, [])]
+
+
 def test_a_refresh_replaces_whole_days_with_their_newest_delivery(spark, store):
     old = [bar("old", day) for day in (MON, TUE, WED)]
     store.bars.replace(frame(spark, schemas.STORED_BAR, old))
@@ -183,6 +220,11 @@ def test_a_named_report_reads_a_live_store(spark, tmp_path):
     assert rows_of(spark.read.parquet(output), "source_id", "date") == [("A", TUE)]
 
 
+def test_a_named_report_needs_its_period(spark, tmp_path):
+    with pytest.raises(ValueError, match="needs these dates as parameters: end"):
+        cli.main(["report", "store_gaps", "--data", str(tmp_path), "--param", f"start={MON}"])
+
+
 def test_the_command_line_lands_a_download_and_streams_it_into_the_store(spark, tmp_path):
     write_file(Path(table_path(tmp_path, "market_holidays")), schemas.HOLIDAY, [])
     line, download = price_line("005930"), tmp_path / "download.csv"

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from daybook import schemas
-from daybook.plans.imports import land
+from daybook.plans.landing import land
 from daybook.sources import krx, provider_files, us
 from daybook.sources.listings import to_snapshots
 from daybook.sources.manifests import parse_manifests
@@ -30,6 +30,7 @@ CALLS = {
     "good then throttled": ([GOOD, THROTTLED], 0, True),
     "an object": ([{"status": 200, "body": json.dumps(ELEMENT)}], 0, True),
     "cut short": ([{"status": 200, "body": GOOD["body"][:-1]}], 0, True),
+    "false ending": ([{"status": 200, "body": GOOD["body"] + ",null] <html>"}], 0, True),
     "null value": ([{"status": 200, "body": json.dumps([ELEMENT | {"close": None}])}], 1, False),
     "one element lacks keys": (
         [{"status": 200, "body": json.dumps([ELEMENT, {"date": "2026-02-03"}])}],
@@ -57,6 +58,13 @@ def test_the_last_us_call_decides(us_outcomes, name):
     assert [(row.stage, bool(row.error_detail)) for row in errors] == [("ingestion", True)] * fails
 
 
+def test_a_bare_volume_keeps_all_its_digits(spark):
+    volumes = {"1000.00000000000001": None, "9007199254740993.0": 2**53 + 1, "1.5E+3": 1500}
+    calls = [GOOD | {"ticker": n, "body": GOOD["body"].replace("1000", n)} for n in volumes]
+    bars = us.reply_bars(us.decode_replies(frame(spark, schemas.US_CALL, arrived(calls))))
+    assert dict(rows_of(bars, "ticker", "volume")) == volumes
+
+
 def test_korean_fields_are_found_by_header(spark):
     lines = [
         {"header_line": "종가,티커,거래량,등락률", "data_line": "71,005930,10,0.5,surplus"},
@@ -114,10 +122,12 @@ def test_a_ticker_file_keeps_its_text_exactly(spark, tmp_path):
 def test_a_manifest_value_of_the_wrong_kind_costs_only_its_column(spark):
     body = json.dumps({"status": "success", "universe_size": "5", "fetched_count": 4, "errors": []})
     rows = [{"market": "whole", "body": body}, {"market": "cut", "body": body[:-1]}]
+    rows.append({"market": "followed", "body": f"{body},null] cut"})
     runs = parse_manifests(frame(spark, schemas.MANIFEST_TEXT, rows))
     columns = "market", "readable", "status", "universe_size", "fetched_count", "errors"
     assert rows_of(runs, *columns) == [
         ("cut", False, None, None, None, None),
+        ("followed", False, None, None, None, None),
         ("whole", True, "success", None, 4, []),
     ]
 

@@ -1,6 +1,7 @@
 """Replacing, importing and serving stored datasets."""
 
 import dataclasses
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from daybook import runtime, schemas
 from daybook.plans import derived
 from daybook.plans.imports import import_day_files
-from daybook.store import serving
-from tests.building import MON, TUE, WED, bar, frame, instrument, series, write_file
+from daybook.store import Store, serving
+from tests.building import MON, THU, TUE, WED, bar, frame, instrument, series, write_file
 from tests.comparing import rows_of
 
 SPARK_ERRORS = PySparkException, Py4JJavaError
@@ -70,6 +71,45 @@ def test_a_covered_partition_without_rows_is_emptied(spark, store, name):
     assert dataset.partitions() == [(market, MON), (market, TUE), (market, WED)]
 
 
+def test_an_empty_market_comes_back_empty(spark, store):
+    store.bars.replace(bars(spark, bar(market="")))
+    assert store.bars.partitions() == [("", MON)]
+    assert rows_of(serving.get_bars(store.bars, "", start=MON), "market") == [("",)]
+
+
+def test_a_bucketed_store_still_replaces_whole_days(spark, store):
+    store.use_buckets(4)
+    store.bars.replace(bars(spark, *(bar(name, day) for name in "ABCDEF" for day in (MON, TUE))))
+    reopened = Store(spark, store.root).bars
+    sizes = reopened.replace(bars(spark, bar("G")), covering=[("krx", TUE), ("krx", WED)])
+    assert sizes == {("krx", MON): 1}
+    assert rows_of(reopened.read()) == rows_of(bars(spark, bar("G")))
+    assert reopened.partitions() == [("krx", MON), ("krx", TUE), ("krx", WED)]
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_a_read_by_date_opens_only_the_folders_that_can_hold_it(spark, store, buckets):
+    def runs_opened(rows) -> list[str]:
+        return sorted({re.search("run_date=([^/]+)", file)[1] for file in rows.inputFiles()})
+
+    rows = [*series("A", [1, 2, 3, 4]), bar("late", TUE, run_date=THU)]
+    store.use_buckets(buckets)
+    store.bars.replace(bars(spark, *rows))
+    store.quarantine.replace(frame(spark, schemas.STORED_QUARANTINE_ENTRY, rows))
+    readers = {serving.get_bars: store.bars, serving.get_quarantine_log: store.quarantine}
+    for read, dataset in readers.items():
+        found = read(dataset, None, TUE, TUE)
+        assert runs_opened(found) == [str(TUE), str(THU)]
+        assert rows_of(found, "source_id") == [("A",), ("late",)]
+    master = frame(spark, schemas.INSTRUMENT, [instrument("A")])
+    assert runs_opened(serving.active_price_history(store.bars, master, THU)) == [str(THU)]
+
+    store.bars.replace(bars(spark, bar("A", THU), bar("moved", TUE, run_date=WED)))
+    assert runs_opened(serving.get_bars(store.bars, "krx", TUE, TUE)) == [str(TUE), str(WED)]
+    Path(f"{store.bars.path}/market=krx/_date_spans.json").write_text("made-up damage")
+    assert serving.get_bars(store.bars, "krx", TUE, TUE).count() == 2
+
+
 def test_a_write_that_stops_keeps_the_old_master(spark, store):
     master = frame(spark, schemas.INSTRUMENT, [instrument("A"), instrument("B")])
     store.instruments.replace(master)
@@ -141,11 +181,16 @@ def test_an_archive_of_day_files_is_imported_under_the_dates_in_their_names(stor
     write_file(archive / f"meta/quarantine/{TUE}_krx.parquet", schemas.QUARANTINE_ENTRY, [bar("B")])
     (archive / "meta/runs").mkdir()
     (archive / f"meta/runs/{TUE}_krx.json").write_text('{\n  "status": "success"\n}')
+    (archive / f"meta/runs/{WED}_krx.json").write_text("")
+    (archive / f"ohlcv/krx/2026/{WED}.parquet.tmp").write_text("half written")
     import_day_files(store, str(archive))
     assert rows_of(store.bars.read(), "source_id", "date", "run_date") == [("A", MON, TUE)]
     assert rows_of(store.instruments.read(), "source_id") == [("A",)]
     assert store.universe.partitions() == store.quarantine.partitions() == [("krx", TUE)]
-    assert rows_of(store.run_history(), "market", "run_date", "status") == [("krx", TUE, "success")]
+    assert rows_of(store.run_history(), "market", "run_date", "readable", "status") == [
+        ("krx", TUE, True, "success"),
+        ("krx", WED, False, None),
+    ]
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):

@@ -5,16 +5,35 @@ from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from daybook import schemas
+from daybook import cli, schemas
+from daybook.monitoring.prices import price_spikes
+from daybook.monitoring.store_health import store_gaps
+from daybook.plans.refresh import apply_deliveries
 from daybook.queries import streams
 from daybook.runtime import concurrently
-from daybook.streaming import ingest, spikes, tallies
+from daybook.sources.tables import TABLES, table_path
+from daybook.streaming import ingest, spikes, tallies, us_market
 from daybook.streaming.feed import Feed
 from tests.awkward_tables import AwkwardTables
-from tests.building import MON, NOON, arrived, bar, frame, text_bar, write_file, write_tables
+from tests.building import (
+    MON,
+    NOON,
+    TUE,
+    WED,
+    arrived,
+    bar,
+    frame,
+    listed,
+    series,
+    text_bar,
+    us_reply,
+    write_file,
+    write_tables,
+)
 from tests.comparing import assert_matches_sql, rows_of
 from tests.definitions import DEFINITIONS
 
@@ -42,17 +61,38 @@ def lander(spark, folder: Path, schema, start_job):
     return land
 
 
+def us_lander(spark, store, folder: Path):
+    holidays = frame(spark, schemas.HOLIDAY, [])
+    job = partial(us_market.start_us_ingest, store=store, holidays=holidays)
+    return lander(spark, folder, schemas.US_CALL, job)
+
+
+def rows_written(folder: Path, action) -> int:
+    """How many rows the Parquet files hold that `action` makes below `folder`."""
+    before = set(folder.rglob("*.parquet"))
+    action()
+    return sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - before)
+
+
 def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path_factory, monkeypatch):
     def play_back_badly(archive, _arrival, start_job):
         folder = tmp_path_factory.mktemp("stream")
         place = spark, str(folder / "landing"), str(folder / "state")
-        rows = archive.toArrow().to_pylist()
-        random.Random(3).shuffle(rows)
-        write_file(folder / "landing/0.parquet", archive.schema, rows[::3])
+        tables = archive if isinstance(archive, dict) else {None: archive}
+        rows = {name: table.toArrow().to_pylist() for name, table in tables.items()}
+
+        def land(part: int) -> None:
+            for name, table in tables.items():
+                shuffled = random.Random(3).sample(rows[name], len(rows[name]))
+                file = Path(Feed(*place).path(name)) / f"{part}.parquet"
+                write_file(file, table.schema, shuffled[part::3])
+
+        land(0)
+        start_job(Feed(*place)).awaitTermination()
+        land(1)
         with pytest.raises(StreamingQueryException, match="power cut"):
             start_job(CrashingFeed(*place)).awaitTermination()
-        for part in 1, 2:
-            write_file(folder / f"landing/{part}.parquet", archive.schema, rows[part::3])
+        land(2)
         start_job(Feed(*place, max_files_per_batch=1)).awaitTermination()
 
     def compare(query) -> int:
@@ -62,7 +102,7 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path_factory, mo
     data_dir = write_tables(tmp_path_factory.mktemp("tables"), **AwkwardTables(seed=2).all())
     queries = [query for query in DEFINITIONS if query.__module__ == streams.__name__]
     sizes = concurrently(spark, *[partial(compare, query) for query in queries])
-    assert len(sizes) == 7 and all(sizes)
+    assert len(sizes) == 9 and all(sizes)
 
 
 def test_late_rows_withdraw_and_replace_bars_and_the_log_follows(spark, store, tmp_path):
@@ -77,11 +117,12 @@ def test_late_rows_withdraw_and_replace_bars_and_the_log_follows(spark, store, t
     assert stored_and_logged() == [[], [("A",)]]
     land(text_bar("B", seq=3, delivery=2), text_bar("straggler", seq=4))
     assert stored_and_logged() == [[("B",)], []]
+    land(text_bar("B", seq=3, delivery=2), text_bar("C", seq=5, delivery=2))
+    assert rows_of(store.run_history(), "status", "fetched_count") == [("success", 2)]
 
 
 def test_a_good_retry_clears_the_logged_error(spark, store, tmp_path):
-    job = partial(ingest.start_us_ingest, store=store, holidays=frame(spark, schemas.HOLIDAY, []))
-    land = lander(spark, tmp_path, schemas.US_CALL, job)
+    land = us_lander(spark, store, tmp_path)
     throttled, retry = arrived(
         {"ticker": "A", "run_date": MON, "status": status, "body": "[]"} for status in (429, 200)
     )
@@ -91,6 +132,75 @@ def test_a_good_retry_clears_the_logged_error(spark, store, tmp_path):
     assert store.quarantine.read().isEmpty()
 
 
+def test_a_late_reply_rewrites_only_its_bucket_and_the_day_counts_as_done(spark, store, tmp_path):
+    land = us_lander(spark, store, tmp_path)
+    *on_time, late = arrived([*map(us_reply, map(str, range(800))), us_reply("7", MON, [MON, TUE])])
+    land(*on_time)
+    # An eighth of the day's bars, and an eighth of the replies that the job remembers.
+    assert rows_written(tmp_path, lambda: land(late)) < 250
+    monday = frame(spark, schemas.HOLIDAY, [{"market": "us", "date": MON}])
+    gaps = store_gaps(store.bars.read(), store.run_history(), monday)
+    assert rows_of(gaps, "bars", "state") == [(801, "ok")]
+
+
+def test_a_late_listing_admits_and_withdraws_bars_of_watched_tickers(store, tmp_path):
+    data_dir, landing = write_tables(tmp_path / "data"), tmp_path / "landing"
+    numbers = iter(range(100))
+
+    def land(**tables: list[dict]) -> list[tuple]:
+        number = next(numbers)
+        for name, rows in tables.items():
+            file = Path(table_path(landing, name)) / f"{number}.parquet"
+            write_file(file, TABLES[name], arrived(rows, 100 * number))
+        folders = "--data", data_dir, "--store", store.root, "--landing", str(landing)
+        settings = "--safety-threshold", "0.5", "--watchlist", "A", "B", "C"
+        assert cli.main(["stream", "us-market", *folders, *settings]) == 0
+        return rows_of(store.bars.read(), "run_date", "source_id")
+
+    replies = [us_reply(ticker, day) for ticker in "ABCX" for day in (MON, TUE)]
+    assert land(listings=listed("CX", TUE, "us"), us_responses=replies) == [(TUE, "C")]
+    assert rows_of(store.run_history(), "run_date", "status") == [(MON, "failed"), (TUE, "success")]
+    # Beside Monday's list, Tuesday's has lost too much, and Monday's stays in force.
+    both_days = [(day, ticker) for day in (MON, TUE) for ticker in "AB"]
+    assert land(listings=listed("ABX", MON, "us")) == both_days
+    assert land(listings=listed("A", TUE, "us")) == [*both_days[:3], (TUE, "C")]
+    recorded = rows_of(store.run_history(), "status", "universe_size", "fetched_count")
+    assert recorded == [("success", 2, 2)] * 2
+
+
+def test_the_monitors_follow_repeated_corrected_and_clean_reruns(spark, store):
+    def follow(monitor: str) -> int:
+        return cli.main(["follow", monitor, "--store", store.root])
+
+    def rerun(*rows: dict) -> tuple[int, list]:
+        apply_deliveries(store, frame(spark, schemas.RAW_BAR, arrived(rows)))
+        concurrently(spark, partial(follow, "spikes"), partial(follow, "failures"))
+        warnings = rows_of(store.spikes.read().drop("month"))
+        assert warnings == rows_of(price_spikes(store.bars.read()))
+        return len(warnings), rows_of(store.failure_tallies.read(), "run_date", "entries")
+
+    misprint, bad = text_bar("A", TUE, close=710.0, high=710.0), text_bar("B", TUE, open=0)
+    assert rerun() == (0, [])
+    assert rerun(text_bar("A", MON), text_bar("A", WED), misprint, bad) == (2, [(TUE, 1)])
+    assert rerun(misprint, bad) == (2, [(TUE, 1)])
+    assert rerun(bad, text_bar("C", TUE, open=0)) == (0, [(TUE, 2)])
+    assert rerun(text_bar("A", TUE)) == (0, [])
+
+
+def test_an_old_bar_redoes_only_its_own_instrument(spark, store, tmp_path, monkeypatch):
+    def counting(closes):
+        redone.append(closes.count())
+        return close_changes(closes)
+
+    job = partial(spikes.start_spike_watch, store=store)
+    land = lander(spark, tmp_path, schemas.STORED_BAR, job)
+    land(*(row for number in range(200) for row in series(str(number), [10] * 40)))
+    redone, close_changes = [], spikes.close_changes
+    monkeypatch.setattr(spikes, "close_changes", counting)
+    assert rows_written(tmp_path, lambda: land(bar("7", TUE, close=99.0, run_date=WED))) < 100
+    assert redone == [41] and rows_of(store.spikes.read(), "date") == [(TUE,), (WED,)]
+
+
 def test_a_previous_close_is_remembered_across_months_and_can_be_corrected(spark, store, tmp_path):
     job = partial(spikes.start_spike_watch, store=store)
     land = lander(spark, tmp_path, schemas.STORED_BAR, job)
