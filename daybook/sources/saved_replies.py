@@ -37,10 +37,15 @@ def read_saved_replies(spark: SparkSession, folder: str, market: str) -> DataFra
     calls = lines.withColumn("record", record).select(*SAVED_LINE.names, "record.*")
     folder_date = F.regexp_extract("file", r"(\d{4}-\d\d-\d\d)/[^/]*$", 1).try_cast("date")
     calls = calls.withColumn("run_date", F.coalesce("run_date", folder_date))
-    if market == KRX:
-        calls = calls.withColumn("bars", F.transform("bars", _finite_quote))
     complete = all_of(F.col(name).isNotNull() for name in _REQUIRED if name in schema.names)
-    return calls.withColumn("readable", complete)
+    return with_finite_prices(calls).withColumn("readable", complete)
+
+
+def with_finite_prices(calls: DataFrame) -> DataFrame:
+    """The calls with null for each NaN or infinite price in their `bars`, if they have any."""
+    if "bars" not in calls.columns:
+        return calls
+    return calls.withColumn("bars", F.transform("bars", _finite_quote))
 
 
 def _finite_quote(quote: Column) -> Column:

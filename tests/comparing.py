@@ -16,6 +16,9 @@ DUCKDB_TYPES = {
     "int": "INTEGER",
     "timestamp": "TIMESTAMP WITH TIME ZONE",
     "array<string>": "VARCHAR[]",
+    "array<struct<open:double,high:double,low:double,close:double,volume:bigint>>": (
+        'STRUCT(open DOUBLE, high DOUBLE, low DOUBLE, "close" DOUBLE, volume BIGINT)[]'
+    ),
 }
 
 
@@ -63,6 +66,10 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
 
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def plain(value):
+        if isinstance(value, list):
+            return list(map(plain, value))
+        if isinstance(value, dict | tuple):
+            return tuple(value.values() if isinstance(value, dict) else value)
         return value.astimezone(UTC) if isinstance(value, datetime) else value
 
     def order(row: tuple) -> tuple:
