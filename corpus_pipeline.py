@@ -21,7 +21,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
 
     Null texts and those without a letter go. A document with a null `lang` is judged like any
-    other, and repeated rows are judged alike.
+    other, and repeated rows are judged alike. Without any labels, all texts with a letter stay.
     """
     return keep_identified(docs, train_language_model(docs))
 
@@ -52,9 +52,14 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids` and `n_tokens`, in place of any such columns. A null text has no tokens."""
-    encoded = bpe.encode(docs, bpe.load_vocabulary())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Add `token_ids`, `n_tokens`, and `round_trip`: whether the ids decode to the text again.
+
+    They replace any columns of those names. A null text has no tokens, and repeated rows all stay.
+    """
+    vocabulary = bpe.load_vocabulary()
+    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, output="round_trip")
+    is_same = F.col("round_trip") == F.coalesce("text", F.lit(""))
+    return decoded.withColumns({"n_tokens": F.size("token_ids"), "round_trip": is_same})
 
 
 STAGES = [
@@ -62,7 +67,7 @@ STAGES = [
     ("minhash_near_dedup", keep_one_per_group),
     ("suffix_array_dedup", cut_repeated_passages),
     ("benchmark_decontamination", drop_benchmark_quotes),
-    ("bpe_encoding", tokenize),
+    ("bpe_encoding_and_decoding", tokenize),
 ]
 
 
