@@ -46,7 +46,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     found = bpe.decode(encoded, bpe.load_vocabulary()).collect()
     assert_same_rows([row[:3] for row in found], [*clean, (4, one, "north"), (5, other, "north")])
     for row in found:
-        assert row.decoded == row.text
+        assert row.decoded == row.text and row.round_trip
         assert (row.n_chars, row.n_tokens) == (len(row.text), len(row.token_ids))
     assert_untouched(found, *CLASHING)
 
