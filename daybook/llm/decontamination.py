@@ -7,7 +7,7 @@ extended to whole windows, which are compared word for word. No Python runs on t
 """
 
 import math
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from daybook.llm.support.joins import attach, lookup
 from daybook.llm.support.scratch import Scratch, result_table
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[\p{Alnum}\P{ASCII}]++"
 
 # Longer k-grams hit less often by chance, and shorter ones leave fewer fingerprints.
 _GRAM_SHARE = 0.6
@@ -68,7 +68,7 @@ def mark_contamination(
         }
 
     quotes = _quotes(docs, benchmark, window, id_column, text_column)
-    return attach(docs, row_key(id_column, text_column), quotes, outputs, id_column)
+    return attach(docs, row_key(id_column, text_column), quotes, outputs)
 
 
 def drop_contaminated(
@@ -86,7 +86,7 @@ def drop_contaminated(
         return {flag: _is_contaminated(found, text_column, min_percent)}
 
     quotes = _quotes(docs, benchmark, window, id_column, text_column).drop("item_ids")
-    flagged = attach(docs, row_key(id_column, text_column), quotes, outputs, id_column)
+    flagged = attach(docs, row_key(id_column, text_column), quotes, outputs)
     return flagged.where(~F.col(flag)).drop(flag)
 
 
@@ -102,11 +102,6 @@ def winnow(words: Column, stretch: int) -> Column:
     stretches that have it.
     """
     k = math.ceil(_GRAM_SHARE * stretch)
-    grams_per_stretch = stretch - k + 1
-
-    def slide(values: Column, width: int, summary) -> Column:
-        offsets = count_up(1, F.size(values) - width + 1)
-        return F.transform(offsets, lambda at: summary(F.slice(values, at, width)))
 
     def runs(minima: Column) -> Column:
         def run(firsts: Column, first: Column, index: Column) -> Column:
@@ -117,8 +112,23 @@ def winnow(words: Column, stretch: int) -> Column:
         changes = F.filter(offsets, lambda at: ~minima[at].eqNullSafe(F.get(minima, at - 1)))
         return let(changes, lambda firsts: F.transform(firsts, lambda at, i: run(firsts, at, i)))
 
-    hashes = let(words, lambda w: slide(w, k, lambda gram: F.xxhash64(F.array_join(gram, " "))))
-    return let(let(hashes, lambda h: slide(h, grams_per_stretch, F.array_min)), runs)
+    def whole(minima: Column) -> Column:
+        return F.slice(minima, 1, F.greatest(F.size(minima) - stretch + 1, F.lit(0)))
+
+    grams = _slide(F.transform(words, lambda word: F.xxhash64(word)), k, F.xxhash64)
+    return let(let(_slide(grams, stretch - k + 1, F.least), whole), runs)
+
+
+def _slide(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each value with those after it, `width` in all, from two halves that may overlap."""
+    if width == 1:
+        return values
+    step = width // 2
+
+    def joined(halves: Column) -> Column:
+        return F.transform(halves, lambda half, at: combine(half, F.get(halves, at + step)))
+
+    return let(_slide(values, width - step, combine), joined)
 
 
 def _quotes(
@@ -140,7 +150,7 @@ def _quotes(
         hits = scratch.table(hits.groupBy(*ROW_KEY).agg(F.collect_set(hit).alias("hits")), "hits")
 
         extended = let(words_of("text"), lambda words: _extend(words, F.col("hits")))
-        suspects = lookup(texts, hits, ROW_KEY, "id_hash").select(*ROW_KEY, F.inline(extended))
+        suspects = lookup(texts, hits, ROW_KEY).select(*ROW_KEY, F.inline(extended))
         occurrences = lookup(suspects, windows.drop("length"), ["words"], "id_hash")
         quotes = occurrences.groupBy(*ROW_KEY).agg(
             union_of_spans("start", "stop").alias("hit_spans"),
