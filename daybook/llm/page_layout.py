@@ -5,6 +5,7 @@ comments, nor any on a host with few pages. These rules cover that.
 """
 
 import re
+from collections import Counter
 from collections.abc import Container
 from itertools import groupby
 
@@ -34,19 +35,19 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Layout:
-    """A page's main text is in its articles, or else in its `main` element, or else anywhere."""
+    """A page's main text is in its articles. If it declares none, it lies around the headline."""
 
     def __init__(self, markup: str | None):
         self._page = Page(markup or "")
         root, *elements = self._page.elements
         wrappers = _with_ancestors([e for e in elements if e.tag == "article" or _is_main(e)])
         headed = _with_ancestors([e for e in elements if e.tag in HEADINGS])
-        furniture, self._in_article, in_main = set(), set(), set()
+        furniture, self._in_article, in_main = _side_articles(elements), set(), set()
         for element in elements:
             in_article = element.parent in self._in_article
             wraps = element in wrappers or element.length > WRAPPER_SHARE * root.length
             if (
-                element.parent in furniture
+                not furniture.isdisjoint((element, element.parent))
                 or _is_furniture(element)
                 or (not wraps and _looks_like_furniture(element, in_article, element in headed))
             ):
@@ -71,10 +72,30 @@ class Layout:
                 deleted.add(element)
                 n_subtrees += 1
         kept = self._main - deleted
+        if not self._in_article:
+            kept = self._around_headline(kept)
         texts = (text for element, text in self._page.texts if text is None or element in kept)
         blocks = ("".join(run) for is_text, run in groupby(texts, key=bool) if is_text)
         return "\n".join(filter(None, (" ".join(block.split()) for block in blocks))), n_subtrees
 
+    def _around_headline(self, kept: set[Element]) -> set[Element]:
+        """The smallest subtree that has the first headline and most of the other text."""
+        elements = self._page.elements
+        lengths = Counter()
+        for element, text in self._page.texts:
+            if text and element in kept and element.block.tag != "h1":
+                lengths[element] += len(text.strip())
+        for element in reversed(elements[1:]):
+            lengths[element.parent] += lengths[element]
+        scope = next((e for e in elements if e.tag == "h1" and e in kept), elements[0])
+        while scope.parent and 2 * lengths[scope] <= lengths[elements[0]]:
+            scope = scope.parent
+        inside = {scope}
+        for element in elements:
+            if element.parent in inside:
+                inside.add(element)
+        return kept & inside
+
     def _may_recur(self, element: Element) -> bool:
         """An article and its prose are content, however many other articles say the same."""
         is_content = element in self._in_article and (
@@ -87,6 +108,14 @@ def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
 
+def _side_articles(elements: list[Element]) -> set[Element]:
+    """Teasers and remarks: beside an article with a headline, much shorter ones that have none."""
+    articles = [element for element in elements if element.tag == "article"]
+    titled = _with_ancestors([element for element in elements if element.tag == "h1"])
+    longest = max((article.length for article in articles if article in titled), default=0)
+    return {other for other in set(articles) - titled if 2 * other.length < longest}
+
+
 def _with_ancestors(elements: list[Element]) -> set[Element]:
     found = set()
     for element in elements:

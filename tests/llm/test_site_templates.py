@@ -79,9 +79,12 @@ def test_no_pages_give_no_rows(spark):
         ("<div>" * 50_000 + "deep &#" + "9" * 5000, "deep \ufffd"),
         ("<b><p>one</b> line</p>", "one line"),
         ("<article><h2 id=related-work>a</h2><pre><i class=comment>b</i></pre></article>", "a\nb"),
+        ("<div>Buy</div><div><h1>T</h1><p>the story</p></div><div>Wow</div>", "T\nthe story"),
+        ("<div><h1>T</h1><p>lead</p></div><div><p>the story</p></div>", "T\nlead\nthe story"),
+        ("<article><h1>T</h1>the story<article>Wow</article></article>", "T\nthe story"),
         ("cut <a href='", "cut"),
     ],
-    ids=range(16),
+    ids=range(19),
 )
 def test_a_single_page_is_cleaned_by_its_own_markup(markup, text):
     assert Layout(markup).main_text() == (text, 0)
