@@ -26,6 +26,9 @@ from daybook.store import Store
 
 log = logging.getLogger(__name__)
 
+# So many earlier restore points are kept for quick reruns; of older ones, each month's first.
+RECENT_RESTORE_POINTS = 5
+
 
 def update_master(
     store: Store,
@@ -125,8 +128,9 @@ def _replay_from(
 
     dated = [rows.withColumn("run_date", F.lit(day.run_date)) for day, rows in openings.items()]
     points = union_all([store.restore_points.read([]), *dated])
-    outdated = from_opening(store.restore_points.partitions())
-    store.restore_points.replace(points, covering=[*openings, *outdated])
+    saved = store.restore_points.partitions()
+    expired = [point for day in openings for point in _expired_by(day, saved)]
+    store.restore_points.replace(points, covering=[*openings, *from_opening(saved), *expired])
 
     replay = _replay(store, store.restore_points.read(openings), from_opening(days), threshold)
     for step in replay.steps:
@@ -135,6 +139,14 @@ def _replay_from(
     return replay
 
 
+def _expired_by(new: MarketDay, saved: list[tuple]) -> list[tuple]:
+    """The restore point that a new one pushes out of the recent ones, unless it opens a month."""
+    earlier = [point for point in saved if point[0] == new.market and point < new]
+    older = earlier[:-RECENT_RESTORE_POINTS]
+    months = [run_date.replace(day=1) for _, run_date in older[-2:]]
+    return older[-1:] if len(set(months)) < len(months) else []
+
+
 def _replay(store: Store, opening: DataFrame, days: list[MarketDay], threshold: float) -> Replay:
     """Check stored snapshots, noting each day that only a raised threshold let through.
 

@@ -12,7 +12,7 @@ from daybook.operators.master import Replay
 from daybook.operators.watchlists import restrict_to_tickers, rows_by_watchlist
 from daybook.plans.master_upkeep import rebuild_master, update_master
 from daybook.queries.common import LOAD_END, LOAD_START, is_session_sql, new_store, read_input
-from daybook.runtime import scratch_folder
+from daybook.runtime import materialize, scratch_folder
 from daybook.sources.listings import to_snapshots
 from daybook.sources.ticker_file import read_ticker_file, write_ticker_file
 from daybook.store import Store
@@ -27,7 +27,8 @@ def session_listings(spark: SparkSession, data_dir: str, start: date, end: date)
 def replay_listings(spark: SparkSession, data_dir: str, listings: DataFrame) -> Replay:
     """Apply each day of `listings` to the master of `data_dir`, without storing anything."""
     master = read_input(spark, data_dir, "instruments")
-    return Replay.of(master, to_snapshots(listings), market_days(listings))
+    snapshots = materialize(to_snapshots(listings), "snapshots")
+    return Replay.of(master, snapshots, market_days(listings))
 
 
 def _store_snapshots(store: Store, listings: DataFrame) -> list[MarketDay]:

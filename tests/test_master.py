@@ -9,6 +9,7 @@ from daybook import schemas
 from daybook.markets import MarketDay
 from daybook.operators.guard import LOOKAHEAD
 from daybook.operators.master import Replay
+from daybook.plans import master_upkeep
 from daybook.plans.master_upkeep import rebuild_master, update_master
 from tests.building import FRI, MON, SAT, THU, TUE, WED, frame, instrument
 from tests.comparing import assert_same_rows, rows_of
@@ -139,6 +140,22 @@ def test_the_stored_master_does_not_depend_on_the_order_of_loading(spark, store,
         assert_same_rows(store.instruments.read().collect(), day_by_day(opening, loaded, 0.5))
 
 
+def test_old_restore_points_are_thinned_out_and_their_days_can_be_rerun(spark, store, monkeypatch):
+    def load(day: date, ids: str) -> None:
+        loaded[day] = instruments(ids, day)
+        store.universe.replace(frame(spark, schemas.SNAPSHOT, loaded[day]))
+        update_master(store, [MarketDay("krx", day)], holidays=None, threshold=0.5)
+
+    monkeypatch.setattr(master_upkeep, "RECENT_RESTORE_POINTS", 1)
+    opening, loaded = instruments("ABC"), {}
+    store.instruments.replace(frame(spark, schemas.INSTRUMENT, opening))
+    for day, ids in {MON: "ABCD", TUE: "BCD", WED: "BCDE", THU: "CDE"}.items():
+        load(day, ids)
+    assert {row.run_date for row in store.restore_points.read().collect()} == {MON, WED, THU}
+    load(TUE, "ABX")
+    assert_same_rows(store.instruments.read().collect(), day_by_day(opening, loaded, 0.5))
+
+
 def test_a_first_list_that_is_corrected_to_nothing_leaves_no_instruments(spark, store):
     monday = [MarketDay("krx", MON)]
     for rows in instruments("AB", MON), []:
