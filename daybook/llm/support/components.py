@@ -4,6 +4,7 @@ Links between near duplicates arrive as stars around small node numbers. This me
 finished star alone, so it usually needs a pass or two, and a long chain a logarithmic number.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -12,35 +13,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.support.joins import lookup
+from daybook.llm.support.joins import shuffled_join
 from daybook.llm.support.scratch import Scratch
 from daybook.operators.components import lowest_reachable
 from daybook.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Links are tiny, and a task that sees more of them shortens more paths.
+LINKS_PER_TASK = 100_000
+
 _BATCHES_AT_ONCE = 64
 
 
 def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """From `(node, root)` links, each linked `node` with the smallest node it reaches as `root`."""
+    """From stored `(node, root)` links, each linked `node` with the least it reaches as `root`."""
     node, root, parent = F.col("node"), F.col("root"), F.col("parent")
+    links = links.select("node", "root").where(node != root)
     while True:
-        stars = links.select("node", "root").distinct().mapInArrow(_stars, "node long, root long")
-        links = scratch.table(stars, "links")
-        torn = (F.min(root) < F.max(root)).alias("torn")
-        parents = links.groupBy("node").agg(F.min(root).alias("parent"), torn)
-        parents = scratch.table(parents, "parents")
+        tasks = math.ceil((links.count() + 1) / LINKS_PER_TASK)
+        stars = links.coalesce(tasks).mapInArrow(_stars, "node long, root long")
+        stars = scratch.table(stars, "stars")
+        # A root is its own parent, so a node is torn unless it has a single place in the stars.
+        ends = stars.select(F.explode(F.array(node, root)).alias("node"), root).groupBy("node")
+        parents = ends.agg(F.min(root).alias("parent"), (F.min(root) < F.max(root)).alias("torn"))
+        parents = scratch.table(parents.coalesce(tasks), "parents")
+        if parents.where("torn").isEmpty():
+            return parents.select("node", parent.alias("root"))
+
         above = parents.select(node.alias("root"), parent.alias("above"))
-        seen = lookup(lookup(links, parents, ["node"], root), above, ["root"], node, "left")
-        if seen.where(F.col("torn") | F.col("above").isNotNull()).isEmpty():
-            members = parents.select("node", parent.alias("root"))
-            return members.union(members.select(root.alias("node"), "root").distinct())
+        seen = shuffled_join(shuffled_join(stars, above, ["root"], node), parents, ["node"])
         # A node's link to its parent moves one step up; its other links pass to that parent.
-        links = seen.select(
-            F.when(root == parent, node).otherwise(parent).alias("node"),
-            F.coalesce("above", root).alias("root"),
-        )
+        moved = seen.select(F.when(root == parent, node).otherwise(parent), "above")
+        links = scratch.table(moved.toDF("node", "root").where(node != root).distinct(), "links")
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from daybook.llm.support import components
 from daybook.llm.support.batches import whole_groups
 from daybook.llm.support.columns import union_of_spans
 from daybook.llm.support.components import component_roots
@@ -59,7 +60,8 @@ def test_groups_that_span_batches_come_whole():
     ]
 
 
-def test_a_shuffled_chain_in_many_partitions_is_one_component(spark):
+def test_a_shuffled_chain_in_many_partitions_is_one_component(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 8)
     chain = random.Random(1).sample(range(60), 60)
     pairs = [*zip(chain, chain[1:]), (70, 71), (80, 80)]
     links = spark.createDataFrame(pairs, "node long, root long")
