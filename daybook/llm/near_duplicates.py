@@ -29,7 +29,7 @@ from daybook.llm.hyperminhash import (
 )
 from daybook.llm.support.columns import unused_name
 from daybook.llm.support.components import component_roots
-from daybook.llm.support.joins import attach, lookup
+from daybook.llm.support.joins import attach, shuffled_join
 from daybook.llm.support.scratch import Scratch, result_table
 from daybook.llm.support.tiles import LinkTest, link_within_groups
 from daybook.runtime import ship_with_tasks
@@ -71,8 +71,9 @@ def group_near_duplicates(
             "kept": _component_id(found, id_column).eqNullSafe(F.col(id_column)),
         }
 
+    keys = {"digest": _digest(text_column)}
     groups = _groups_by_digest(docs, shingle_words, threshold, id_column, text_column)
-    return attach(docs, {"digest": _digest(text_column)}, groups, outputs, id_column)
+    return attach(docs, keys, groups, outputs, id_column, shuffled_join)
 
 
 def drop_near_duplicates(
@@ -91,8 +92,9 @@ def drop_near_duplicates(
     def outputs(found: Column) -> dict[str, Column]:
         return {flag: _component_id(found, id_column).eqNullSafe(F.col(id_column))}
 
+    keys = {"digest": _digest(text_column)}
     groups = _groups_by_digest(docs, shingle_words, threshold, id_column, text_column)
-    flagged = attach(docs, {"digest": _digest(text_column)}, groups, outputs, id_column)
+    flagged = attach(docs, keys, groups, outputs, id_column, shuffled_join)
     kept = flagged.where(F.col(flag)).drop(flag)
     # Ids are nearly always unique, and finding that out is far cheaper than shuffling the texts.
     uses = docs.select(F.col(id_column).alias("id")).groupBy("id").count()
@@ -130,14 +132,15 @@ def _groups_by_digest(
         load = F.greatest(F.col("n_shingles") / SHINGLES_PER_TILE, F.lit(1 / TEXTS_PER_TILE))
         loads = nodes.select("node", "digest", "id", F.least(load, F.lit(1.0)).alias("load"))
         clusters = scratch.table(clusters.join(loads, "node"), "clusters")
-        needed = lookup(texts, clusters.select("digest", "node"), ["digest"], "id")
+        needed = shuffled_join(texts, clusters.select("digest", "node"), ["digest"], "id")
         needed = scratch.table(needed.select("node", "text").dropDuplicates(["node"]), "texts")
         links = link_within_groups(clusters, needed, partial(_by_sets, width, threshold), scratch)
 
         members = component_roots(links, scratch).join(clusters.select("node", "id"), "node")
         members = scratch.table(members, "members")
-        names = scratch.table(members.groupBy("root").agg(F.min("id").alias("name")), "names")
-        groups = nodes.join(lookup(members.drop("id"), names, ["root"], "node"), "node", "left")
+        names = members.groupBy("root").agg(F.min("id").alias("name"))
+        named = shuffled_join(members.drop("id"), names, ["root"], "node")
+        groups = nodes.join(named, "node", "left")
         component_id = F.coalesce("name", "id").alias("component_id")
         return result_table(groups.select("digest", "n_shingles", component_id), "text-groups")
 
@@ -184,8 +187,7 @@ def _buckets(nodes: DataFrame, registers_per_band: int, scratch: Scratch) -> Dat
         .groupBy("size", "members")
         .agg(F.min("group").alias("group"))
     )
-    shared = scratch.table(shared.select("group"), "shared-buckets")
-    members = lookup(banded, shared, ["group"], "node", "semi")
+    members = shuffled_join(banded, shared.select("group"), ["group"], "node", "semi")
     return scratch.table(members.withColumn("load", F.lit(1 / SKETCHES_PER_TILE)), "buckets")
 
 
