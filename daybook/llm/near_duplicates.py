@@ -41,7 +41,7 @@ MAX_MISS_RATE = 5e-6
 # How many standard deviations an estimate may lie below the threshold and still be verified.
 ESTIMATE_SLACK = 6
 
-SKETCHES_PER_TILE = 1024
+SKETCHES_PER_TILE = 256
 TEXTS_PER_TILE = 256
 SHINGLES_PER_TILE = 250_000
 
