@@ -34,7 +34,7 @@ from daybook.llm.support.columns import (
     union_of_spans,
     unused_name,
 )
-from daybook.llm.support.joins import attach, hot_keys, lookup
+from daybook.llm.support.joins import attach, hot_keys, shuffled_join
 from daybook.llm.support.scratch import Scratch, result_table
 from daybook.runtime import ship_with_tasks, union_all
 
@@ -44,9 +44,9 @@ ship_with_tasks(__name__)
 # Spark instead.
 ANCHORS_PER_TASK = 1 << 16
 
-# An anchor's seed runs from `start` to `stop`, and `ahead` more anchors start within it. It serves
+# An anchor's seed begins at `start`, and `ahead` more anchors begin within it. The anchor serves
 # the windows that start from `first` to `last`, whose bytes are its context.
-_ANCHOR = "start int, stop int, first int, last int, ahead int, seed long, context long"
+_ANCHOR = "start int, first int, last int, ahead int, seed long, context long"
 
 
 def find_repeats(
@@ -83,7 +83,7 @@ def find_repeats(
     def outputs(found: Column) -> dict[str, Column]:
         return {output: F.coalesce(found.spans, F.array().cast(SPANS))}
 
-    return attach(docs, keys, repeats, outputs, id_column)
+    return attach(docs, keys, repeats, outputs, join=shuffled_join)
 
 
 def remove_repeats(
@@ -158,9 +158,10 @@ def _rank_seeds(texts: DataFrame, min_length: int, seed_length: int, scratch: Sc
     anchors = texts.mapInArrow(partial(_anchor_batches, min_length, seed_length), schema)
     anchors = anchors.withColumn("id", F.monotonically_increasing_id())
     partner = F.when(F.col("ahead") > 0, F.col("id") + F.col("ahead"))
+    compared = {"stop": F.col("start") + seed_length, "partner": partner}
     with Scratch(texts.sparkSession, "suffix-seeds") as passing:
         tied = _rerank(passing.table(anchors, "anchors"), ["seed"])
-        return scratch.table(tied.withColumn("partner", partner).drop("ahead"), "tied-seeds")
+        return scratch.table(tied.withColumns(compared).drop("ahead"), "tied-seeds")
 
 
 def _double_prefixes(tied: DataFrame, min_length: int, scratch: Scratch) -> DataFrame:
@@ -211,8 +212,8 @@ def _anchors_at_edges(
     ranks = anchors.groupBy("rank").agg(
         F.bool_or("open").alias("needed"), (F.count("*") > ANCHORS_PER_TASK).alias("crowded")
     )
-    ranks = scratch.table(ranks.where("needed").drop("needed"), "open-ranks")
-    return scratch.table(lookup(anchors, ranks, ["rank"], F.struct("id_hash", "start")), "edges")
+    needed, spread = ranks.where("needed").drop("needed"), F.struct("id_hash", "start")
+    return scratch.table(shuffled_join(anchors, needed, ["rank"], spread), "edges")
 
 
 def _repeated_windows(
@@ -276,7 +277,6 @@ def _anchors_of(text: bytes, min_length: int, seed_length: int) -> dict[str, np.
     ahead = np.searchsorted(start, stop, "right") - np.arange(1, len(start) + 1)
     return {
         "start": start,
-        "stop": stop,
         "first": first,
         "last": last,
         "ahead": ahead.astype(np.int32),
