@@ -9,6 +9,7 @@ once in NumPy, and their tokens are concatenated. Nothing is shuffled.
 import json
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -16,10 +17,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 
 from daybook.llm.support.batches import cut_bytes, flat_bytes, text_chunks
+from daybook.llm.support.columns import with_fields
 from daybook.llm.word_boundaries import character_kinds, word_boundaries
 from daybook.runtime import ship_with_tasks
 
@@ -27,7 +30,7 @@ ship_with_tasks(__name__)
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_BYTES_AT_ONCE = 2 << 20
+_BYTES_AT_ONCE = 1 << 20
 _TEXTS_AT_ONCE = 256
 
 
@@ -72,22 +75,39 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", output: str = "token_ids"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_column: str = "text",
+    output: str = "token_ids",
+    packed: bool = False,
+    decoded: str | None = None,
 ) -> DataFrame:
     """Add the ids of each whole text as `output`, in place of any column of that name.
 
+    They are a list, or if `packed`, little-endian 32-bit integers as training loaders map them.
+    If a column `decoded` is named, it gets what `decode` would make of them. Doing that in the same
+    pass saves each core a second Python process.
+
     No special token is added, but one that is spelled out in a text gets its id. Null and empty
     texts give no ids, and bytes that are not UTF-8 are read as U+FFFD. Among equal merges the
     leftmost comes first. Every row stays, repeated ones too.
     """
-
-    def encode_batch(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks(texts, _BYTES_AT_ONCE)
-        return pa.concat_arrays([encode_texts(chunk, vocabulary) for chunk in chunks])
+    schema = StructType().add(output, BinaryType() if packed else ArrayType(IntegerType()))
+    if decoded:
+        schema.add(decoded, StringType())
+
+    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for chunk in text_chunks(texts, _BYTES_AT_ONCE):
+                lists = encode_texts(chunk, vocabulary)
+                columns = [_pack(lists) if packed else lists]
+                if decoded:
+                    columns.append(_spell(*_flat_ids(lists), vocabulary.tokens))
+                yield pa.StructArray.from_arrays(columns, schema.names)
 
     # Spark would otherwise run the function again for each use of its result.
-    once = F.arrow_udf(encode_batch, "array<int>").asNondeterministic()
-    return docs.withColumn(output, once(F.make_valid_utf8(text_column)))
+    once = F.arrow_udf(encode_batches, schema).asNondeterministic()
+    return with_fields(docs, once(F.make_valid_utf8(text_column)))
 
 
 def decode(
@@ -95,26 +115,17 @@ def decode(
 ) -> DataFrame:
     """Add the text that each row's ids spell as `output`, in place of any column of that name.
 
-    Special tokens are spelled out. Null and unknown ids are skipped, a null list is empty, and
-    bytes that are not UTF-8 become U+FFFD.
+    The ids may be a list or packed. Special tokens are spelled out. Null and unknown ids are
+    skipped, a null list is empty, and bytes that are not UTF-8 become U+FFFD.
     """
 
-    def decode_batch(lists: pa.Array) -> pa.Array:
-        chunks = (lists[at : at + _TEXTS_AT_ONCE] for at in range(0, len(lists), _TEXTS_AT_ONCE))
-        return pa.concat_arrays([_spell(chunk, tokens) for chunk in chunks])
+    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            for at in range(0, len(rows), _TEXTS_AT_ONCE):
+                yield _spell(*_flat_ids(rows[at : at + _TEXTS_AT_ONCE]), tokens)
 
     tokens = vocabulary.tokens
-    return docs.withColumn(output, F.arrow_udf(decode_batch, "string")(ids_column))
-
-
-def packed(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form that training loaders map."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        data = lists.flatten().to_numpy().astype("<i4", copy=False).view(np.uint8)
-        return cut_bytes(data, 4 * _list_offsets(lists)).cast(pa.binary())
-
-    return F.arrow_udf(pack, "binary")(ids)
+    return docs.withColumn(output, F.arrow_udf(decode_batches, "string")(ids_column))
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
@@ -191,16 +202,27 @@ def _merge(symbols: np.ndarray, is_last: np.ndarray, vocabulary: Vocabulary) ->
     return tokens
 
 
-def _spell(lists: pa.Array, tokens: pa.Array) -> pa.Array:
-    ids = lists.flatten().fill_null(-1).to_numpy()
+def _spell(ids: np.ndarray, text_offsets: np.ndarray, tokens: pa.Array) -> pa.Array:
     known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
     data, offsets = flat_bytes(tokens.take(known).fill_null(b""))
-    spelled = cut_bytes(data, offsets[_list_offsets(lists)]).to_pylist()
+    spelled = cut_bytes(data, offsets[text_offsets]).to_pylist()
     return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
 
-def _list_offsets(lists: pa.Array) -> np.ndarray:
-    return np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(), dtype=np.int64))
+def _pack(lists: pa.Array) -> pa.Array:
+    ids, offsets = _flat_ids(lists)
+    return cut_bytes(ids.astype("<u4").view(np.uint8), 4 * offsets).cast(pa.binary())
+
+
+def _flat_ids(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The listed or packed ids of some rows end to end, and the offset of each row and the end."""
+    if pa.types.is_nested(rows.type):
+        lengths = rows.value_lengths().fill_null(0).to_numpy()
+        return rows.flatten().fill_null(-1).to_numpy(), np.append(0, np.cumsum(lengths))
+    data, offsets = flat_bytes(rows.fill_null(b""))
+    if (offsets % 4).any():
+        raise ValueError("packed token ids take four bytes each")
+    return data.view("<u4"), offsets // 4
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -89,12 +89,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    vocabulary = bpe.load_vocabulary()
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs, vocabulary = read_corpus_table(spark, data_dir, "documents"), bpe.load_vocabulary()
+    return bpe.encode(docs, vocabulary, packed=True, decoded="decoded").select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

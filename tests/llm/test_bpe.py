@@ -74,9 +74,12 @@ def test_broken_ids_decode_as_in_the_library(spark, vocabulary, library):
     assert rows_of(decoded, "n", "decoded") == list(enumerate(expected))
 
 
-def test_ids_pack_as_little_endian_integers(spark):
-    lists = spark.createDataFrame([([1, 258],), ([],)], "ids array<int>")
-    assert rows_of(lists.select(bpe.packed("ids"))) == [(b"",), (b"\1\0\0\0\2\1\0\0",)]
+def test_ids_pack_as_little_endian_integers(spark, vocabulary):
+    packed = bpe.encode(documents(spark, [(1, 'he"'), (2, None)]), vocabulary, packed=True)
+    assert rows_of(bpe.decode(packed, vocabulary), "doc_id", "token_ids", "decoded") == [
+        (1, b"\2\1\0\0\1\0\0\0", 'he"'),
+        (2, b"", ""),
+    ]
 
 
 def test_no_documents_give_no_rows(spark, vocabulary):
