@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.support.columns import named, url_host, url_path
-from daybook.llm.support.joins import attach, lookup
+from daybook.llm.support.joins import attach, lookup, shuffled_join
 from daybook.llm.support.scratch import Scratch, result_table
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
@@ -77,8 +77,10 @@ def judge_urls(
         decided = {"block_probability": probability, "verdict": F.coalesce("verdict", by_model)}
         judged = result_table(scored.withColumns(decided), "url-verdicts")
 
-    added = "host", "path", "rule", "log_ratio", "block_probability", "verdict"
-    return attach(pages, {"url": url}, judged, lambda row: {n: row[n] for n in added}, id_column)
+    def outputs(found: Column) -> dict[str, Column]:
+        return {name: found[name] for name in judged.drop("url").columns}
+
+    return attach(pages, {"url": url}, judged, outputs, id_column, shuffled_join)
 
 
 def apply_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
