@@ -51,7 +51,7 @@ def usable_vectors(
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def build_index(vectors: DataFrame, partitions: int = 64, sample_rows: int = 8192) -> VectorIndex:
+def build_index(vectors: DataFrame, partitions: int = 128, sample_rows: int = 8192) -> VectorIndex:
     """Index all `usable_vectors`, with a router that is fitted on at most `sample_rows` of them.
 
     Vectors whose length is not the most common one take no part. No vectors give an empty index.

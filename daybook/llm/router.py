@@ -20,6 +20,8 @@ IMBALANCE = 0.1
 _HIDDEN_UNITS = 128
 _TRAINING_STEPS = 800
 _BATCH_ROWS = 256
+# Without decay the network learns the sample by heart, and its borders part more true neighbours.
+_WEIGHT_DECAY = 1.0
 _SMOOTHING_PASSES = 30
 _REFINING_PASSES = 8
 
@@ -117,7 +119,7 @@ def _spectral_order(
 def _train(
     units: np.ndarray, labels: np.ndarray, partitions: int, random: np.random.Generator
 ) -> Router:
-    """Minimise the cross-entropy to each point's several labels with Adam."""
+    """Minimise the cross-entropy to each point's several labels with AdamW."""
     shapes = (units.shape[1] + 1, _HIDDEN_UNITS), (_HIDDEN_UNITS + 1, partitions)
     layers = [random.standard_normal(shape) / math.sqrt(shape[0]) for shape in shapes]
     means, squares = ([np.zeros(shape) for shape in shapes] for _ in range(2))
@@ -134,5 +136,5 @@ def _train(
         for layer, gradient, mean, square in zip(layers, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            layer -= rate * mean / (np.sqrt(square) + 1e-8)
+            layer -= rate * (mean / (np.sqrt(square) + 1e-8) + _WEIGHT_DECAY * layer)
     return router
