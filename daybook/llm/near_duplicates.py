@@ -83,24 +83,25 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that `group_near_duplicates` calls kept, with their own columns.
+    """One row of each group that `group_near_duplicates` finds, with its own columns.
 
-    Of rows that repeat both an id and a text, one stays.
+    That is the row with the smallest id, or any one of several that share it, be it null. Texts
+    without words are in no group, and only lose rows that repeat both their id and their text.
     """
-    flag = unused_name(docs, "kept")
+    flag, group = unused_name(docs, "kept"), unused_name(docs, "group")
 
     def outputs(found: Column) -> dict[str, Column]:
-        return {flag: _component_id(found, id_column).eqNullSafe(F.col(id_column))}
+        is_kept = _component_id(found, id_column).eqNullSafe(F.col(id_column))
+        return {flag: is_kept, group: F.coalesce(found.root.cast("string"), text_column)}
 
     keys = {"digest": _digest(text_column)}
     groups = _groups_by_digest(docs, shingle_words, threshold, id_column, text_column)
-    flagged = attach(docs, keys, groups, outputs, id_column, shuffled_join)
-    kept = flagged.where(F.col(flag)).drop(flag)
+    kept = attach(docs, keys, groups, outputs, id_column, shuffled_join).where(F.col(flag))
     # Ids are nearly always unique, and finding that out is far cheaper than shuffling the texts.
     uses = docs.select(F.col(id_column).alias("id")).groupBy("id").count()
-    if uses.where(F.col("count") > 1).isEmpty():
-        return kept
-    return kept.dropDuplicates([id_column, text_column])
+    if not uses.where(F.col("count") > 1).isEmpty():
+        kept = kept.dropDuplicates([id_column, group])
+    return kept.drop(flag, group)
 
 
 def band_width(threshold: float) -> int:
@@ -115,7 +116,7 @@ def band_width(threshold: float) -> int:
 def _groups_by_digest(
     docs: DataFrame, width: int, threshold: float, id_column: str, text_column: str
 ) -> DataFrame:
-    """`n_shingles` and `component_id` for the `digest` of each distinct text with words."""
+    """Per `digest` of a text with words: `n_shingles`, its group's `root` and `component_id`."""
     registers_per_band = band_width(threshold)
     texts = docs.select(
         _digest(text_column).alias("digest"),
@@ -141,8 +142,9 @@ def _groups_by_digest(
         names = members.groupBy("root").agg(F.min("id").alias("name"))
         named = shuffled_join(members.drop("id"), names, ["root"], "node")
         groups = nodes.join(named, "node", "left")
-        component_id = F.coalesce("name", "id").alias("component_id")
-        return result_table(groups.select("digest", "n_shingles", component_id), "text-groups")
+        root, name = F.coalesce("root", "node").alias("root"), F.coalesce("name", "id")
+        groups = groups.select("digest", "n_shingles", root, name.alias("component_id"))
+        return result_table(groups, "text-groups")
 
 
 def _digest(text_column: str) -> Column:

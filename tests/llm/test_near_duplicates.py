@@ -66,10 +66,11 @@ def test_groups_larger_than_a_tile_lose_no_link(spark, as_if_large, monkeypatch)
 def test_a_tie_with_the_threshold_links_and_one_row_of_each_group_stays(spark):
     ties = [f"{n}a {n}b {n}c {n}d {n}e" + ending for n in range(200) for ending in ("", " more")]
     rows = [*enumerate(ties), (0, ties[0]), (500, "p q r s"), (501, "p q r s t"), (502, None)]
-    docs = documents(spark, rows, "kept")
+    docs = documents(spark, [*rows, (None, "no id"), (None, "No ID")], "kept", "group")
     kept = drop_near_duplicates(docs, shingle_words=2)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [*range(0, 400, 2), 500, 501, 502]
+    ids = [*range(0, 400, 2), 500, 501, 502, None]
+    assert_same_rows(kept.select("doc_id").collect(), zip(ids))
 
 
 def test_no_documents_give_no_rows(spark):
