@@ -5,6 +5,8 @@ all that the stage before it kept. All but the last return the columns that they
 ones too, whatever their names. Texts are always read whole, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from daybook.llm.near_duplicates import drop_near_duplicates
 from daybook.llm.queries import read_corpus_table
 from daybook.llm.suffix_dedup import remove_repeats
 from daybook.llm.support.scratch import Scratch, result_table
+from daybook.session import build_session
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +59,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     They replace any columns of those names. A null text has no tokens, and repeated rows all stay.
     """
-    vocabulary = bpe.load_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, output="round_trip")
+    encoded = bpe.encode(docs, bpe.load_vocabulary(), decoded="round_trip")
     is_same = F.col("round_trip") == F.coalesce("text", F.lit(""))
-    return decoded.withColumns({"n_tokens": F.size("token_ids"), "round_trip": is_same})
+    return encoded.withColumns({"n_tokens": F.size("token_ids"), "round_trip": is_same})
 
 
 STAGES = [
@@ -79,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in cleaning:
             docs = scratch.table(stage(spark, docs, sf_dir), name)
         return result_table(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and write its result."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
