@@ -19,6 +19,7 @@ from daybook.llm.support.columns import let, named
 from daybook.llm.support.joins import lookup
 from daybook.llm.support.numbering import numbered, piece_offsets, sorted_into_pieces
 from daybook.llm.support.scratch import Scratch, result_table
+from daybook.runtime import union_all
 
 CALL, RESULT = "tool_call", "tool"
 
@@ -150,13 +151,13 @@ def _ordered_calls(traffic: DataFrame, scratch: Scratch) -> DataFrame:
         F.min(call).alias("owner"), F.bool_or(F.col("role") == RESULT).alias("answered")
     )
     calls = scratch.table(calls.where(F.col("owner").isNotNull()), "calls")
-    edges = calls.select(*_CALL_KEY, "owner.turn", F.explode("owner.needs").alias("needed"))
+    edges = calls.select(*_CALL_KEY, F.explode("owner.needs").alias("needed"))
     known = calls.select("chat", F.col("call_id").alias("needed"))
     dangling = lookup(edges, known, ["chat", "needed"], "call_id", "anti")
     dangling = dangling.select(*_CALL_KEY, F.lit(True).alias("dangling")).distinct()
 
     move = F.col("move")
-    moved = calls.join(_moves(calls, edges, scratch), _CALL_KEY, "left")
+    moved = calls.join(_moves(calls, edges, scratch), _CALL_KEY)
     problems = _flags(
         unanswered=~F.col("answered"),
         unknown_dependency=F.col("dangling"),
@@ -173,37 +174,67 @@ def _ordered_calls(traffic: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _moves(calls: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `move` of each call that does not already stand behind all that it needs.
+    """The `move` of each call: whether it is `cyclic`, or else its `turn` and its `depth` there.
 
-    Calls push those that need them behind themselves until nothing moves. That takes one pass for
-    a log in order, and one more for each link in the longest chain of displaced calls. A move
-    carries the chain that caused it, and a call that meets itself there is in a cycle.
+    Each call picks the one of its needs that stands last, and moves behind the whole chain of such
+    picks. A conversation picks anew only while one of its calls still stands before a need, so a
+    log in order takes one pass, and calls that need one other each are settled by their first pick.
     """
-    move, turn = F.col("move"), F.col("turn")
+    last, early = F.col("last"), F.col("early")
+    logged = _move(F.lit(False), F.col("owner.turn"), F.lit(0))
+    moves, settled = calls.select(*_CALL_KEY, logged.alias("move")), []
+    while True:
+        needs = moves.withColumnRenamed("call_id", "needed")
+        needs = lookup(edges, needs, ["chat", "needed"], "call_id")
+        picks = needs.groupBy(*_CALL_KEY).agg(F.max(F.struct("move", "needed")).alias("last"))
+        is_early = _behind(last.move, F.lit(1)) > F.col("move")
+        picks = moves.join(picks, _CALL_KEY, "left")
+        picks = picks.select(*_CALL_KEY, "move", "last.needed", is_early.alias("early"))
+        picks = scratch.table(picks, "picks")
+        if picks.where(early).isEmpty():
+            return union_all([*settled, picks]).select(*_CALL_KEY, "move")
+        untidy = scratch.table(picks.where(early).select("chat").distinct(), "untidy-chats")
+        settled.append(lookup(picks, untidy, ["chat"], "call_id", "anti"))
+        moves = _follow_chains(lookup(picks, untidy, ["chat"], "call_id", "semi"), scratch)
+
+
+def _follow_chains(picks: DataFrame, scratch: Scratch) -> DataFrame:
+    """Move each call behind the call that it `needed`, and behind all that lead up to that one.
+
+    Every pass doubles the `distance` that a call has looked back. Once a pass brings no call to the
+    start of its chain, the remaining chains have no start: they run into a cycle.
+    """
+    needed, ahead, distance = F.col("needed"), F.col("ahead"), F.col("distance")
+    chains = picks.select(*_CALL_KEY, "move", needed, F.lit(1).cast("long").alias("distance"))
+    finished, waited = [], None
+    while (waiting := chains.where(needed.isNotNull()).count()) not in (0, waited):
+        known = union_all([*finished, chains]).select(
+            "chat",
+            F.col("call_id").alias("needed"),
+            F.struct("move", needed, distance).alias("ahead"),
+        )
+        finished.append(chains.where(needed.isNull()))
+        jumped = lookup(chains.where(needed.isNotNull()), known, ["chat", "needed"], "call_id")
+        jumped = jumped.select(
+            *_CALL_KEY,
+            F.greatest("move", _behind(ahead.move, distance)).alias("move"),
+            ahead.needed.alias("needed"),
+            (distance + ahead.distance).alias("distance"),
+        )
+        chains, waited = scratch.table(jumped, "chains"), waiting
+    in_cycle = _move(F.lit(True), F.lit(_LAST_TURN), F.lit(0))
+    chains = chains.withColumn("move", F.when(needed.isNull(), F.col("move")).otherwise(in_cycle))
+    return union_all([*finished, chains]).select(*_CALL_KEY, "move")
 
-    def placed(cyclic: Column, at: Column, chain: Column) -> Column:
-        fields = {"cyclic": cyclic, "turn": at, "depth": F.size(chain), "chain": chain}
-        return F.struct(*named(fields))
 
-    no_chain = F.array().cast("array<string>")
-    chain = F.array_append(move.chain, F.col("needed"))
-    in_cycle = move.cyclic | F.array_contains(chain, F.col("call_id"))
-    pushed = F.when(in_cycle, placed(F.lit(True), F.lit(_LAST_TURN), no_chain))
-    pushed = pushed.otherwise(placed(F.lit(False), move.turn, chain))
+def _move(cyclic: Column, turn: Column, depth: Column) -> Column:
+    """Of two moves the greater one lies further back, and a cyclic one behind all others."""
+    return F.struct(*named({"cyclic": cyclic, "turn": turn, "depth": depth.cast("long")}))
 
-    unmoved = placed(F.lit(False), F.col("owner.turn"), no_chain)
-    pushing = calls.select(*_CALL_KEY, unmoved.alias("move"))
-    moves = pushing.limit(0)
-    while True:
-        pushing = pushing.select("chat", F.col("call_id").alias("needed"), "move")
-        pushes = lookup(edges, pushing, ["chat", "needed"], "call_id").where(move.turn >= turn)
-        both = pushes.select(*_CALL_KEY, pushed.alias("move"), F.lit(True).alias("new"))
-        both = both.union(moves.select(*_CALL_KEY, "move", F.lit(False)))
-        is_further = ~F.max(move).eqNullSafe(F.max(F.when(~F.col("new"), move)))
-        moves = both.groupBy(*_CALL_KEY).agg(F.max(move).alias("move"), is_further.alias("new"))
-        moves = scratch.table(moves, "moves")
-        if (pushing := moves.where("new")).isEmpty():
-            return moves.drop("new")
+
+def _behind(move: Column, distance: Column) -> Column:
+    """The place `distance` calls behind a move. All that is behind a cycle shares its place."""
+    return move.withField("depth", F.when(move.cyclic, 0).otherwise(move.depth + distance))
 
 
 def _flags(**conditions: Column) -> Column:

@@ -2,11 +2,13 @@
 
 import json
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm.json_schema import violations
+from daybook.llm.support.scratch import Scratch
 from daybook.llm.tool_calls import link_tool_calls, pack_conversations
 from daybook.runtime import setting
 
@@ -78,6 +80,21 @@ def test_a_long_shuffled_conversation_is_ordered_topologically_by_many_tasks(spa
     assert all(order.index(first) < order.index(name) for name in needs for first in needs[name])
 
 
+def test_long_chains_and_cycles_take_few_passes(spark):
+    names = [f"c{number:03}" for number in range(120)]
+    chain = [call(names[0]), *map(call, names[1:], names)]
+    ring = [call(names[0], names[100]), *chain[1:]]
+    # The way into this cycle leads through the need that stands last, which is not part of it.
+    hidden = [call("a", "c", "z"), call("b", "a", "z"), call("c", "b", "z"), call("z")]
+    logs = chain[::-1], chain[1:] + chain[:1], random.Random(1).sample(chain, 120), ring, hidden
+    with patch.object(Scratch, "table", autospec=True, side_effect=Scratch.table) as table:
+        *chains, ring, hidden = map(outline, linked_chats(spark, *logs))
+    assert table.call_count < 30
+    assert chains == [[(name, "unanswered") for name in names]] * 3
+    assert ring == [(name, "cyclic_dependency", "unanswered") for name in names]
+    assert [name for name, *why in hidden if "cyclic_dependency" in why] == ["a", "b", "c"]
+
+
 def test_json_is_canonical_and_odd_rows_have_a_place(spark):
     nested, long = {"z": [{"b": 1, "a": None}], "é": '"\n'}, "[long] " * 200_000
     rows = [(1, 0, *call("a", arguments=json.dumps(nested, indent=2)))]
