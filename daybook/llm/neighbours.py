@@ -62,7 +62,7 @@ def build_index(vectors: DataFrame, partitions: int = 128, sample_rows: int = 81
         vectors = vectors.where(F.size("vector") == dimensions)
         sample = _matrix(_sample(vectors, sample_rows).toArrow()["vector"], dimensions)
         router = fit_router(_units(sample), partitions)
-        filed = vectors.withColumn("partition", _routes(router, 1)[0])
+        filed = vectors.withColumn("partition", _likeliest_partition(router))
         return VectorIndex(router, result_table(filed, "vector-index"))
 
 
@@ -83,17 +83,20 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataF
 
     The columns are `query_id`, `rank` (from 1), `id`, `score` (the cosine, in double precision)
     and `probe` (which of the query's partitions held the row, from 1). Ties go to the smaller id,
-    and a query never finds its own id. A query with fewer candidates gets all of them, and one of
-    another length than the index's gets none.
+    and a query never finds its own id. It visits further partitions if these hold too few rows, so
+    it gets `k` rows, or all of a smaller index. One of another length than the index's gets none.
     """
-    queries = queries.where(F.size("vector") == index.router.dimensions)
-    routed = result_table(queries.withColumn("routes", _routes(index.router, probes)), "queries")
+    router, rows = index.router, result_table(_contenders(index.rows, k), "contenders")
+    sizes = _rows_per_partition(rows, router)
+    queries = queries.where(F.size("vector") == router.dimensions)
+    routed = queries.withColumn("routes", _routes(router, probes, sizes, k))
+    routed = result_table(routed, "queries")
     visits = routed.select("id", "vector", F.posexplode("routes").alias("probe", "partition"))
 
-    row_blocks = _blocks(index.rows, index.router, ROWS_PER_BLOCK)
-    query_blocks = _blocks(visits, index.router, QUERIES_PER_BLOCK)
+    row_blocks = _blocks(sizes, ROWS_PER_BLOCK)
+    query_blocks = _blocks(_rows_per_partition(visits, router), QUERIES_PER_BLOCK)
     cell = "partition", "row_block", "query_block"
-    rows = _in_cells(index.rows, "row_block", row_blocks, "query_block", query_blocks)
+    rows = _in_cells(rows, "row_block", row_blocks, "query_block", query_blocks)
     visits = _in_cells(visits, "query_block", query_blocks, "row_block", row_blocks)
     cells = visits.groupBy(*cell).cogroup(rows.groupBy(*cell))
     schema = "query_id long, id long, score double, probe int"
@@ -111,19 +114,44 @@ def _sample(vectors: DataFrame, size: int) -> DataFrame:
     return vectors.where(F.pmod(draw, F.lit(thinning)) == 0).orderBy(draw).limit(size)
 
 
-def _routes(router: Router, probes: int) -> Column:
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among the `k` nearest of any query.
+
+    Equal vectors tie, so only their `k` smallest ids can be, and one more that stands in for the
+    query's own. A large group of copies thus costs a query no more than a small one. Spark applies
+    such a limit on both sides of the shuffle, so no task receives the whole group.
+    """
+    copy = F.row_number().over(Window.partitionBy("partition", "vector").orderBy("id"))
+    return rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+
+
+def _likeliest_partition(router: Router) -> Column:
     def route(vectors: pa.Array) -> pa.Array:
-        best = router.route(_units(_matrix(vectors, router.dimensions)), probes)
-        return pa.ListArray.from_arrays(np.arange(len(best) + 1) * best.shape[1], best.ravel())
+        return pa.array(router.route(_units(_matrix(vectors, router.dimensions)))[:, 0])
+
+    return F.arrow_udf(route, "int")("vector")
+
+
+def _routes(router: Router, probes: int, sizes: np.ndarray, k: int) -> Column:
+    """A query's likeliest partitions: `probes` of them, or as many as hold `k` other rows."""
+
+    def route(vectors: pa.Array) -> pa.Array:
+        best = router.route(_units(_matrix(vectors, router.dimensions)))
+        visited = sizes[best].cumsum(axis=1) - sizes[best] <= k
+        visited[:, :probes] = True
+        return pa.ListArray.from_arrays(np.append(0, visited.sum(axis=1).cumsum()), best[visited])
 
     return F.arrow_udf(route, "array<int>")("vector")
 
 
-def _blocks(rows: DataFrame, router: Router, size: int) -> Column:
-    """Into how many blocks of `size` the `rows` of a row's partition fall."""
+def _rows_per_partition(rows: DataFrame, router: Router) -> np.ndarray:
     counts = dict(rows.groupBy("partition").count().collect())
-    blocks = [math.ceil(counts.get(number, 0) / size) for number in range(router.partitions)]
-    return F.lit(np.array(blocks, np.int64))[F.col("partition")]
+    return np.array([counts.get(number, 0) for number in range(router.partitions)], np.int64)
+
+
+def _blocks(sizes: np.ndarray, block_size: int) -> Column:
+    """Into how many blocks a row's partition falls, given the `sizes` of all partitions."""
+    return F.lit(np.ceil(sizes / block_size).astype(np.int64))[F.col("partition")]
 
 
 def _in_cells(rows: DataFrame, own: str, blocks: Column, other: str, to_meet: Column) -> DataFrame:

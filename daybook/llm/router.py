@@ -41,10 +41,10 @@ class Router:
     def partitions(self) -> int:
         return self.output.shape[1]
 
-    def route(self, units: np.ndarray, probes: int) -> np.ndarray:
-        """For each unit vector, its `probes` most probable partitions, best first."""
+    def route(self, units: np.ndarray) -> np.ndarray:
+        """For each unit vector, the partitions from the most probable to the least."""
         logits = self.activations(units)[-1]
-        return np.argsort(-logits, axis=1, kind="stable")[:, :probes].astype(np.int32)
+        return np.argsort(-logits, axis=1, kind="stable").astype(np.int32)
 
     def activations(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The inputs of both layers, and the logits."""

@@ -59,6 +59,16 @@ def test_copies_in_many_blocks_tie_towards_the_smaller_id(spark, monkeypatch):
         for rank, row in enumerate([row for row in (0, 3, 6) if row != query][:2], 1)
     ]
     assert_same_rows(found.select("query_id", "rank", "id").collect(), expected)
+    searched = [file for file in found.inputFiles() if "contenders" in file]
+    assert spark.read.parquet(*searched).count() == 200 + 3
+
+
+def test_a_query_visits_further_partitions_until_it_has_enough_candidates(spark):
+    matrix = made_up_vectors(200, 20)
+    vectors = usable_vectors(spark.createDataFrame(enumerate(matrix.tolist()), EMBEDDINGS))
+    found = search(build_index(vectors), vectors, 30, probes=1).toPandas()
+    assert found.groupby("query_id").id.nunique().tolist() == [30] * 200
+    assert 1 < found.probe.max() < 10
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_all_come(spark):
