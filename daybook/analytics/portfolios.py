@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.analytics.returns import trusted_returns
 from daybook.markets import US
 from daybook.operators.series import SERIES_KEY, history
-from daybook.operators.watchlists import for_lists_without_members, list_members, list_sizes
+from daybook.operators.watchlists import for_lists_of_ticker, for_lists_without_members, list_sizes
 from daybook.runtime import broadcast_days
 from daybook.schemas import INSTRUMENT_KEY
 
@@ -55,7 +55,7 @@ def watchlist_returns(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
         F.avg("ret").alias("mean_ret"),
     ]
     of_members = (
-        returns.join(list_members(watchlists), "ticker")
+        for_lists_of_ticker(returns, watchlists)
         .groupBy("list_name", "date")
         .agg(*figures)
         .join(list_sizes(watchlists), "list_name")

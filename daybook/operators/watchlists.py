@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How many ways the rows are spread when they are repeated for the lists without members.
+# How many ways the work is spread when rows are repeated for many lists.
 _SPREAD = 256
 
 
@@ -37,6 +37,18 @@ def list_sizes(watchlists: DataFrame) -> DataFrame:
     return watchlists.groupBy("list_name").agg(F.count_distinct("ticker").alias("members"))
 
 
+def for_lists_of_ticker(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Each of `rows`, once for each list that names its ticker.
+
+    Lists are dealt into shares, and a row goes only to the shares that hold its ticker. So a ticker
+    that is on very many lists is joined by many tasks, and a rare one is not multiplied.
+    """
+    share = F.pmod(F.xxhash64("list_name"), F.lit(_SPREAD))
+    members = list_members(watchlists).withColumn("share", share)
+    spread = rows.join(members.select("ticker", "share").distinct(), "ticker")
+    return spread.join(members, ["ticker", "share"]).select("list_name", *rows.columns)
+
+
 def for_lists_without_members(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
     """All of `rows`, once for each list without members, since such a list means everything.
 
@@ -54,5 +66,5 @@ def for_lists_without_members(rows: DataFrame, watchlists: DataFrame) -> DataFra
 
 def rows_by_watchlist(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Apply every list at once: the rows that each keeps, labelled with its `list_name`."""
-    of_members = rows.join(list_members(watchlists), "ticker")
+    of_members = for_lists_of_ticker(rows, watchlists)
     return for_lists_without_members(rows, watchlists).unionByName(of_members)

@@ -4,9 +4,12 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook import schemas
+from daybook.operators.watchlists import for_lists_of_ticker
 from daybook.queries import analytics, ingestion, monitoring, serving, universe, validation
+from daybook.runtime import setting
 from daybook.sources.tables import TABLES, table_path
 from daybook.store.serving import get_bars
 from tests.building import TUE, frame, series, write_file
@@ -105,6 +108,17 @@ def test_the_bars_are_scanned_once(plan_of, as_if_large, query):
     assert len(re.findall("Location: .*stored_bars", plan)) == 1
 
 
+def test_a_ticker_on_many_lists_is_joined_by_many_tasks(spark, as_if_large):
+    ticker = F.when(F.col("id") % 2 == 0, "HOT").otherwise(F.col("id").cast("string"))
+    lists = spark.range(2000).select(F.col("id").alias("list_name"), ticker.alias("ticker"))
+    rows = spark.createDataFrame(zip(["HOT", *map(str, range(2000))]), "ticker string")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = for_lists_of_ticker(rows, lists).withColumn("task", F.spark_partition_id())
+        found = found.toPandas()
+    assert sorted(found.list_name) == list(range(2000))
+    assert found.task.value_counts().max() < 500
+
+
 def test_a_ranking_is_cut_to_its_leaders_before_the_shuffle(plan_of, as_if_large):
     assert re.search("WindowGroupLimit.*Partial", plan_of(as_if_large(analytics.liquid_universe)))
 
