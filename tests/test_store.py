@@ -193,10 +193,16 @@ def test_an_archive_of_day_files_is_imported_under_the_dates_in_their_names(stor
     ]
 
 
-def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
-    first, second = runtime.scratch_folder(spark, "test"), runtime.scratch_folder(spark, "test")
-    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
-    assert first != second and first.startswith(shared)
+def test_scratch_space_lies_in_the_shared_checkpoint_folder():
+    cluster = SimpleNamespace(conf={"spark.master": "yarn", "spark.checkpoint.dir": "hdfs:/shared"})
+    first, second = runtime.scratch_folder(cluster, "test"), runtime.scratch_folder(cluster, "test")
+    assert first != second and first.startswith("hdfs:/shared/")
+
+
+def test_scratch_space_leaves_the_checkpoint_folder_of_the_session_as_it_is(spark):
+    assert runtime.materialize(spark.range(3), "test").count() == 3
+    is_configured = spark.conf.get("spark.checkpoint.dir", None) is not None
+    assert (spark.sparkContext.getCheckpointDir() is not None) == is_configured
 
 
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
