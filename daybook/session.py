@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a small day's cached rows shrink to a few partitions, like any other result.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Replies compress so well that the default, a megabyte of shuffle, takes seconds to parse.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording a Python call site for every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates more classes than the default of 100, so each batch would compile anew.
