@@ -1,10 +1,11 @@
 """Bring provider rows into the canonical schemas."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from daybook import schemas
 from daybook.functions.columns import finite
@@ -43,16 +44,7 @@ def normalize_bars(
         bars = bars.withColumn("market", F.lit(source))
     bars = _with_source(bars, source)
     kinds = {field.name: field.dataType for field in bars.schema}
-
-    def typed(field: StructField) -> Column:
-        if field.name not in kinds:
-            return F.lit(None).cast(field.dataType)
-        value = F.col(field.name)
-        if kinds[field.name] != field.dataType:
-            return parse_as(value, field.dataType)
-        return finite(value) if field.dataType == schemas.REAL else value
-
-    return bars.select(*keep, *[typed(field).alias(field.name) for field in schemas.BAR])
+    return bars.select(*keep, *[_typed(name, kinds.get(name)) for name in schemas.BAR.names])
 
 
 def normalize_deliveries(raw_bars: DataFrame) -> DataFrame:
@@ -81,5 +73,18 @@ def notified_splits(notices: DataFrame) -> DataFrame:
     return normalize_splits(splits.withColumnRenamed("ex_date", "date"))
 
 
+@cache
+def _typed(name: str, given: DataType | None) -> Column:
+    """A bar's field from a column of the `given` type. Parsers are large, so each is built once."""
+    kind, value = schemas.BAR[name].dataType, F.col(name)
+    if given is None:
+        value = F.lit(None).cast(kind)
+    elif given != kind:
+        value = parse_as(value, kind)
+    elif kind == schemas.REAL:
+        value = finite(value)
+    return value.alias(name)
+
+
 def _with_source(rows: DataFrame, source: str | None) -> DataFrame:
     return rows.withColumn("source", F.lit(source) if source else provider_of(F.col("market")))

@@ -1,6 +1,7 @@
 """Decide which bars are fit to store and which go to quarantine."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ class Validated(NamedTuple):
 
 def is_storable() -> Column:
     """A bar on its own is fit to store: it has a key and a volume, and breaks no rule."""
-    return is_keyed() & F.col("volume").isNotNull() & _first_broken(quarantine_rules()).isNull()
+    return is_keyed() & F.col("volume").isNotNull() & _first_broken(quarantine_rules).isNull()
 
 
 def pick_survivors(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> DataFrame:
@@ -41,7 +42,7 @@ def pick_survivors(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) ->
     each of them and stops null from becoming a hot key.
     """
     offence = F.when(F.col("rank").isNotNull(), _offence())
-    ranked = bars.withColumn("rank", _first_broken(raw_rules()))
+    ranked = bars.withColumn("rank", _first_broken(raw_rules))
     singles = ranked.withColumns({"arrivals": F.lit(1), "raw_offence": offence}).drop("rank")
     return merge_survivors(singles, run_key)
 
@@ -73,7 +74,7 @@ def with_outcomes(survivors: DataFrame) -> DataFrame:
     so a key can be valid and logged at once.
     """
     tested = survivors.withColumns(
-        {"rank": _first_broken(quarantine_rules()), "valid": is_storable()}
+        {"rank": _first_broken(quarantine_rules), "valid": is_storable()}
     )
     failure = F.coalesce("raw_offence", F.when(~F.col("valid"), _offence()))
     return tested.withColumn("failure", failure).drop("rank", "raw_offence")
@@ -127,8 +128,9 @@ def check_latest_deliveries(raw_bars: DataFrame) -> DataFrame:
     return check_bars(normalize_deliveries(newest), DELIVERY_KEY)
 
 
-def _first_broken(rules: dict[str, Column]) -> Column:
-    return first_label({_PRECEDENCE[code]: broken for code, broken in rules.items()})
+@cache
+def _first_broken(rules: Callable[[], dict[str, Column]]) -> Column:
+    return first_label({_PRECEDENCE[code]: broken for code, broken in rules().items()})
 
 
 def _offence() -> Column:
