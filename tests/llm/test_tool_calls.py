@@ -95,6 +95,34 @@ def test_long_chains_and_cycles_take_few_passes(spark):
     assert [name for name, *why in hidden if "cyclic_dependency" in why] == ["a", "b", "c"]
 
 
+def ordered_by_relaxation(turns: dict[str, int], needs: dict[str, list[str]]) -> list[tuple]:
+    """Each call with whether it is cyclic. A call can be placed once all that it needs are."""
+    places = {}
+    for _ in turns:
+        for name in turns:
+            if all(first in places for first in needs[name]):
+                behind = [(places[first][0], places[first][1] + 1) for first in needs[name]]
+                places[name] = max([(turns[name], 0), *behind])
+    order = sorted(turns, key=lambda name: (places.get(name, (turns[name], 0)), name))
+    return [(name, name not in places) for name in order]
+
+
+def test_random_dependencies_with_ties_and_cycles_equal_brute_force(spark):
+    draw, rows, expected = random.Random(2), [], []
+    for chat in range(60):
+        names = draw.sample("abcdefghij", 10)
+        turns = {name: draw.randrange(6) for name in names}
+        needs = {name: draw.sample(names[:n], min(n, chat % 3)) for n, name in enumerate(names)}
+        if chat % 2:
+            needs[draw.choice(names)].append(draw.choice(names))
+        rows += [(chat, turns[name], *call(name, *needs[name])) for name in names]
+        expected += ordered_by_relaxation(turns, needs)
+    linked = link_tool_calls(spark.createDataFrame(rows, MESSAGES), TOOLS)
+    found = outline(linked.orderBy("conv_id", "position").collect())
+    assert [(name, "cyclic_dependency" in why) for name, *why in found] == expected
+    assert any(is_cyclic for _, is_cyclic in expected)
+
+
 def test_json_is_canonical_and_odd_rows_have_a_place(spark):
     nested, long = {"z": [{"b": 1, "a": None}], "é": '"\n'}, "[long] " * 200_000
     rows = [(1, 0, *call("a", arguments=json.dumps(nested, indent=2)))]
