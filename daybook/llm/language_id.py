@@ -3,6 +3,10 @@
 Training counts the n-grams of all labelled texts inside the tasks and sums the counts in Spark.
 Hashing fixes the model's size, so its log-probability matrix can be broadcast whatever the size of
 the corpus, and scoring needs no shuffle.
+
+Naive Bayes is sure of some language even for a text in none of them. So the winner is also set
+against chance, under which all buckets are equally likely, and a text that it explains worse than
+chance does is unfamiliar.
 """
 
 from collections import defaultdict
@@ -27,6 +31,7 @@ BUCKET_BITS = 17
 # The matrix takes half a megabyte per language. More labels than this are an error.
 MAX_LANGUAGES = 256
 
+_PREDICTION = "lang_pred string, score double, familiar boolean"
 _NO_GRAM = 1 << BUCKET_BITS
 _CHARACTERS_AT_ONCE = 1 << 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -36,11 +41,15 @@ _UNITS_PER_NAT = 1 << 16
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights[bucket, i]` is the log-probability of a bucket's n-grams in `languages[i]`."""
+    """`weights[bucket, i]` is the log-probability of a bucket's n-grams in `languages[i]`.
+
+    `chance[bucket]` is the weight, on the same scale, for a text in none of the languages.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     weights: np.ndarray
+    chance: np.ndarray
 
 
 def train_language_model(
@@ -74,17 +83,21 @@ def train_language_model(
     weights = np.zeros((_NO_GRAM + 1, len(learned)), np.int32)
     weights[seen] = np.rint(np.log(smoothed / smoothed.sum(axis=0)) * _UNITS_PER_NAT)
     languages = tuple(labels[index] for index in learned)
-    return LanguageModel(languages, np.log(n_texts / n_texts.sum()), weights)
+    chance = _chance_weights(seen, counts[:_NO_GRAM].sum() / max(len(learned), 1), smoothing)
+    return LanguageModel(languages, np.log(n_texts / n_texts.sum()), weights, chance)
 
 
 def identify_language(
     docs: DataFrame, model: LanguageModel, text_column: str = "text"
 ) -> DataFrame:
-    """Add `lang_pred` and its posterior probability `score`, judged on the whole text alone.
+    """Add `lang_pred`, `score` and `familiar`, judged on the whole text alone.
+
+    `score` is the posterior probability of `lang_pred` among the model's languages, and `familiar`
+    says whether that language explains the text better than chance.
 
-    A null text, a text without a letter and a model without languages give `und` with score 0.
-    Ties go to the language that sorts first. Every row stays, repeated ones too, and columns of
-    these two names are replaced.
+    A null text, a text without a letter and a model without languages give an unfamiliar `und` with
+    score 0. Ties go to the language that sorts first. Every row stays, repeated ones too, and
+    columns of these three names are replaced.
     """
     return with_fields(docs, _prediction(docs.sparkSession, model, text_column))
 
@@ -92,7 +105,7 @@ def identify_language(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
-    """The rows to which `identify_language` gives a language and at least `min_score`, as is.
+    """The rows that `identify_language` finds familiar and gives at least `min_score`, as is.
 
     A model without languages cannot judge, and lets every text with a letter through.
     """
@@ -100,31 +113,43 @@ def keep_identified(
         return docs.where(F.col(text_column).rlike(r"\p{L}"))
     name = unused_name(docs, "prediction")
     predicted = docs.withColumn(name, _prediction(docs.sparkSession, model, text_column))
-    accepted = (F.col(name).lang_pred != UNDETERMINED) & (F.col(name).score >= min_score)
-    return predicted.where(accepted).drop(name)
+    return predicted.where(F.col(name).familiar & (F.col(name).score >= min_score)).drop(name)
+
+
+def _chance_weights(seen: np.ndarray, grams_per_language: float, smoothing: float) -> np.ndarray:
+    """An unused bucket costs the languages nothing, so chance gains what it would cost them."""
+    log_unused = np.log(smoothing / (grams_per_language + smoothing * _NO_GRAM))
+    log_uniform = -np.log(_NO_GRAM)
+    chance = np.full(_NO_GRAM + 1, log_uniform - log_unused)
+    chance[seen], chance[_NO_GRAM] = log_uniform, 0
+    return np.rint(chance * _UNITS_PER_NAT).astype(np.int32)
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, text_column: str) -> Column:
     names, log_priors = pa.array([*model.languages, UNDETERMINED]), model.log_priors
-    weights = spark.sparkContext.broadcast(model.weights)
+    weights = spark.sparkContext.broadcast(np.column_stack([model.weights, model.chance]))
 
     def predict(texts: pa.Array) -> pa.Array:
         chunks = text_chunks(texts, _CHARACTERS_AT_ONCE)
-        best, scores = zip(*(_classify(chunk, weights.value, log_priors) for chunk in chunks))
-        columns = names.take(np.concatenate(best)), np.concatenate(scores)
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+        results = (_classify(chunk, weights.value, log_priors) for chunk in chunks)
+        best, scores, familiar = map(np.concatenate, zip(*results))
+        columns = names.take(best), scores, familiar
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "familiar"])
 
     # Spark would otherwise run the function again for each filter on its result.
-    once = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
+    once = F.arrow_udf(predict, _PREDICTION).asNondeterministic()
     return once(F.make_valid_utf8(text_column))
 
 
 def _classify(texts: pa.Array, weights: np.ndarray, log_priors: np.ndarray) -> tuple:
-    """Each text's language number, which is one past the last for `und`, and its probability."""
+    """Each text's language number, its probability, and whether it beats chance.
+
+    The number is one past the last for `und`, and chance is the last column of `weights`.
+    """
     if not len(log_priors):
-        return np.zeros(len(texts), int), np.zeros(len(texts))
+        return np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts), bool)
     letters, offsets = _letters(texts)
-    evidence = np.zeros((len(texts), len(log_priors)), np.int64)
+    evidence = np.zeros((len(texts), weights.shape[1]), np.int64)
     # The buckets are the column indices of a sparse text-by-bucket matrix and the offsets its row
     # pointers, so its product with the weights is a gather and a sum per row.
     for start, grams in _gram_buckets(letters):
@@ -132,11 +157,14 @@ def _classify(texts: pa.Array, weights: np.ndarray, log_priors: np.ndarray) -> t
         first, last = np.searchsorted(offsets, [start, start + len(gathered) - 1], "right") - 1
         pointers = np.maximum(offsets[first : last + 1] - start, 0)
         evidence[first : last + 1] += np.add.reduceat(gathered, pointers, dtype=np.int64)
+    evidence, by_chance = evidence[:, :-1], evidence[:, -1]
     # A character is counted once per order, which would overstate the evidence.
     logits = evidence / (_UNITS_PER_NAT * MAX_ORDER) + log_priors
     posterior = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
     has_letter = np.maximum.reduceat(letters, offsets) > 0
-    return np.where(has_letter, logits.argmax(axis=1), len(log_priors)), posterior * has_letter
+    best = logits.argmax(axis=1)
+    familiar = evidence[np.arange(len(texts)), best] > by_chance
+    return np.where(has_letter, best, len(log_priors)), posterior * has_letter, familiar
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], labels: list[str]) -> Iterator[pa.RecordBatch]:

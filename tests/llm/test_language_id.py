@@ -35,6 +35,21 @@ def test_held_out_texts_of_two_words_are_identified(spark, model):
     assert predicted.where("lang_pred = lang AND score BETWEEN 0.5 AND 1").count() >= 297
 
 
+def test_texts_in_none_of_the_languages_are_rejected_however_sure_the_score(spark, model):
+    draw = random.Random(4)
+    known = [prose(draw, words, name) for name in SYLLABLES for words in (1, 2, 5, 50) * 10]
+    known.append(f"{prose(draw, 50)} αυτή είναι άλλη γλώσσα")
+    # Made up for the test: other scripts, one beside a known word, and mashed keys.
+    foreign = ["αυτή είναι μια άλλη γλώσσα " * 20 + "kaki", "这是一种不同的语言", "xqzj wwxf zzxq"]
+    docs = documents(spark, enumerate(known + foreign), "familiar")
+    found = {row.text: row for row in identify_language(docs, model).collect()}
+    assert found[foreign[0]].score > 0.9
+    assert {text for text, row in found.items() if not row.familiar} == set(foreign)
+    kept = keep_identified(docs, model).collect()
+    assert sorted(row.text for row in kept) == sorted(known)
+    assert_untouched(kept, "familiar")
+
+
 def test_odd_rows_are_undetermined_and_long_texts_count_whole(spark, model):
     draw = random.Random(3)
     mostly_south = f"{prose(draw, 50_000)} {prose(draw, 200_000, 'south')}"
