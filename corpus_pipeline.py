@@ -23,8 +23,9 @@ from daybook.session import build_session
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
 
-    Null texts and those without a letter go. A document with a null `lang` is judged like any
-    other, and repeated rows are judged alike. Without any labels, all texts with a letter stay.
+    Null texts, those without a letter and those that no language explains better than chance go. A
+    document with a null `lang` is judged like any other, and repeated rows are judged alike.
+    Without any labels, all texts with a letter stay.
     """
     return keep_identified(docs, train_language_model(docs))
 
