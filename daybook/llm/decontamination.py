@@ -25,6 +25,7 @@ from daybook.llm.support.columns import (
     unused_name,
 )
 from daybook.llm.support.joins import attach, lookup
+from daybook.llm.support.repeated_rows import keyed_texts, row_spread
 from daybook.llm.support.scratch import Scratch, result_table
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
@@ -68,7 +69,7 @@ def mark_contamination(
         }
 
     quotes = _quotes(docs, benchmark, window, id_column, text_column)
-    return attach(docs, row_key(id_column, text_column), quotes, outputs)
+    return attach(docs, row_key(id_column, text_column), quotes, outputs, row_spread(id_column))
 
 
 def drop_contaminated(
@@ -86,7 +87,7 @@ def drop_contaminated(
         return {flag: _is_contaminated(found, text_column, min_percent)}
 
     quotes = _quotes(docs, benchmark, window, id_column, text_column).drop("item_ids")
-    flagged = attach(docs, row_key(id_column, text_column), quotes, outputs)
+    flagged = attach(docs, row_key(id_column, text_column), quotes, outputs, row_spread(id_column))
     return flagged.where(~F.col(flag)).drop(flag)
 
 
@@ -137,8 +138,8 @@ def _quotes(
     """`hit_spans` and `item_ids` by row key, for the documents in which a window occurs."""
     if window < 1:
         raise ValueError("a window has at least one word")
-    texts = docs.select(*named(row_key(id_column, text_column)), F.col(text_column).alias("text"))
     with Scratch(docs.sparkSession, "decontamination") as scratch:
+        texts = keyed_texts(docs, id_column, text_column, 1, scratch)
         windows = scratch.table(_windows(benchmark, window), "windows")
         lengths = {row.length for row in windows.select("length").distinct().collect()}
         stretches = _stretches(lengths or {window})

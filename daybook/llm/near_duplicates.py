@@ -30,6 +30,7 @@ from daybook.llm.hyperminhash import (
 from daybook.llm.support.columns import unused_name
 from daybook.llm.support.components import component_roots
 from daybook.llm.support.joins import attach, shuffled_join
+from daybook.llm.support.repeated_rows import row_spread
 from daybook.llm.support.scratch import Scratch, result_table
 from daybook.llm.support.tiles import LinkTest, link_within_groups
 from daybook.runtime import ship_with_tasks
@@ -73,7 +74,7 @@ def group_near_duplicates(
 
     keys = {"digest": _digest(text_column)}
     groups = _groups_by_digest(docs, shingle_words, threshold, id_column, text_column)
-    return attach(docs, keys, groups, outputs, id_column, shuffled_join)
+    return attach(docs, keys, groups, outputs, row_spread(id_column), shuffled_join)
 
 
 def drop_near_duplicates(
@@ -96,7 +97,8 @@ def drop_near_duplicates(
 
     keys = {"digest": _digest(text_column)}
     groups = _groups_by_digest(docs, shingle_words, threshold, id_column, text_column)
-    kept = attach(docs, keys, groups, outputs, id_column, shuffled_join).where(F.col(flag))
+    flagged = attach(docs, keys, groups, outputs, row_spread(id_column), shuffled_join)
+    kept = flagged.where(F.col(flag))
     # Ids are nearly always unique, and finding that out is far cheaper than shuffling the texts.
     uses = docs.select(F.col(id_column).alias("id")).groupBy("id").count()
     if not uses.where(F.col("count") > 1).isEmpty():
@@ -133,7 +135,8 @@ def _groups_by_digest(
         load = F.greatest(F.col("n_shingles") / SHINGLES_PER_TILE, F.lit(1 / TEXTS_PER_TILE))
         loads = nodes.select("node", "digest", "id", F.least(load, F.lit(1.0)).alias("load"))
         clusters = scratch.table(clusters.join(loads, "node"), "clusters")
-        needed = shuffled_join(texts, clusters.select("digest", "node"), ["digest"], "id")
+        clustered = clusters.select("digest", "node")
+        needed = shuffled_join(texts, clustered, ["digest"], row_spread("id"))
         needed = scratch.table(needed.select("node", "text").dropDuplicates(["node"]), "texts")
         links = link_within_groups(clusters, needed, partial(_by_sets, width, threshold), scratch)
 

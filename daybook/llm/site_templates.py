@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from daybook.llm.page_layout import Layout
 from daybook.llm.support.columns import unused_name, url_host, with_fields
 from daybook.llm.support.joins import attach, lookup
+from daybook.llm.support.repeated_rows import row_spread
 from daybook.llm.support.scratch import Scratch, result_table
 from daybook.runtime import ship_with_tasks
 
@@ -71,7 +72,8 @@ def extract_main_text(
     def outputs(found: Column) -> dict[str, Column]:
         return {name: found.subtrees}
 
-    pages = attach(pages, {"host": url_host(F.col(url_column))}, templates, outputs, url_column)
+    keys = {"host": url_host(F.col(url_column))}
+    pages = attach(pages, keys, templates, outputs, row_spread(url_column))
     # Spark would otherwise run the function again for each filter on its result.
     once = F.arrow_udf(_extract, "text string, n_template_subtrees long").asNondeterministic()
     return with_fields(pages, once(F.make_valid_utf8(html_column), name)).drop(name)

@@ -25,16 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.support.batches import cut_bytes, flat_bytes, whole_groups
-from daybook.llm.support.columns import (
-    ROW_KEY,
-    SPANS,
-    let,
-    named,
-    row_key,
-    union_of_spans,
-    unused_name,
-)
+from daybook.llm.support.columns import ROW_KEY, SPANS, let, row_key, union_of_spans, unused_name
 from daybook.llm.support.joins import attach, hot_keys, shuffled_join
+from daybook.llm.support.repeated_rows import keyed_texts, row_spread
 from daybook.llm.support.scratch import Scratch, result_table
 from daybook.runtime import ship_with_tasks, union_all
 
@@ -70,10 +63,11 @@ def find_repeats(
     seed_length = seed_length or (min_length + 1) // 2
     if not 0 < seed_length <= min_length:
         raise ValueError("seed_length must lie between 1 and min_length")
-    keys = row_key(id_column, text_column)
-    texts = docs.select(*named(keys), F.col(text_column).cast("binary").alias("text"))
-    texts = texts.where(F.length("text") >= min_length)
     with Scratch(docs.sparkSession, "suffix-dedup") as scratch:
+        # A second copy of a row repeats all of it, and further ones change nothing.
+        texts = keyed_texts(docs, id_column, text_column, 2, scratch)
+        texts = texts.withColumn("text", F.col("text").cast("binary"))
+        texts = texts.where(F.length("text") >= min_length)
         tied = _rank_seeds(texts, min_length, seed_length, scratch)
         proven = _double_prefixes(tied, min_length, scratch).select(*ROW_KEY, F.inline("spans"))
         anchors = _anchors_at_edges(tied, proven, min_length, scratch)
@@ -83,7 +77,8 @@ def find_repeats(
     def outputs(found: Column) -> dict[str, Column]:
         return {output: F.coalesce(found.spans, F.array().cast(SPANS))}
 
-    return attach(docs, keys, repeats, outputs, join=shuffled_join)
+    keys = row_key(id_column, text_column)
+    return attach(docs, keys, repeats, outputs, row_spread(id_column), shuffled_join)
 
 
 def remove_repeats(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.support.columns import named, url_host, url_path
 from daybook.llm.support.joins import attach, lookup, shuffled_join
+from daybook.llm.support.repeated_rows import row_spread
 from daybook.llm.support.scratch import Scratch, result_table
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
@@ -80,7 +81,7 @@ def judge_urls(
     def outputs(found: Column) -> dict[str, Column]:
         return {name: found[name] for name in judged.drop("url").columns}
 
-    return attach(pages, {"url": url}, judged, outputs, id_column, shuffled_join)
+    return attach(pages, {"url": url}, judged, outputs, row_spread(id_column), shuffled_join)
 
 
 def apply_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
