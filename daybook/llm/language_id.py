@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.support.batches import code_points, flat_bytes, text_chunks
+from daybook.llm.support.batches import code_points, flat_bytes, map_batches, text_chunks
 from daybook.llm.support.columns import unused_name, with_fields
 from daybook.runtime import ship_with_tasks
 
@@ -68,8 +68,8 @@ def train_language_model(
     if len(labels) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} different values")
 
-    partial_counts = labelled.mapInArrow(
-        lambda batches: _count_grams(batches, labels), "language int, bucket int, n long"
+    partial_counts = map_batches(
+        labelled, lambda batches: _count_grams(batches, labels), "language int, bucket int, n long"
     )
     cells = partial_counts.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((_NO_GRAM + 1, len(labels)))

@@ -27,6 +27,7 @@ from daybook.llm.hyperminhash import (
     shingles_of,
     sketch,
 )
+from daybook.llm.support.batches import map_batches
 from daybook.llm.support.columns import unused_name
 from daybook.llm.support.components import component_roots
 from daybook.llm.support.joins import attach, shuffled_join
@@ -172,7 +173,7 @@ def _nodes(texts: DataFrame, width: int) -> DataFrame:
             yield sized.append_column("registers", pa.array(registers, pa.binary()))
 
     schema = texts.drop("text").schema.add("n_shingles", "long").add("registers", "binary")
-    sketches = texts.mapInArrow(sketch_batches, schema).where(F.col("n_shingles") > 0)
+    sketches = map_batches(texts, sketch_batches, schema).where(F.col("n_shingles") > 0)
     distinct = sketches.groupBy("digest", "n_shingles", "registers").agg(F.min("id").alias("id"))
     return distinct.withColumn("node", F.monotonically_increasing_id())
 

@@ -24,7 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.support.batches import cut_bytes, flat_bytes, whole_groups
+from daybook.llm.support.batches import cut_bytes, flat_bytes, map_batches, whole_groups
 from daybook.llm.support.columns import ROW_KEY, SPANS, let, row_key, union_of_spans, unused_name
 from daybook.llm.support.joins import attach, hot_keys, shuffled_join
 from daybook.llm.support.repeated_rows import keyed_texts, row_spread
@@ -150,7 +150,7 @@ def _rerank(suffixes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _rank_seeds(texts: DataFrame, min_length: int, seed_length: int, scratch: Scratch) -> DataFrame:
     """The anchors whose seed is not unique. The `id`s within a text are consecutive."""
     schema = f"id_hash long, text_hash long, {_ANCHOR}"
-    anchors = texts.mapInArrow(partial(_anchor_batches, min_length, seed_length), schema)
+    anchors = map_batches(texts, partial(_anchor_batches, min_length, seed_length), schema)
     anchors = anchors.withColumn("id", F.monotonically_increasing_id())
     partner = F.when(F.col("ahead") > 0, F.col("id") + F.col("ahead"))
     compared = {"stop": F.col("start") + seed_length, "partner": partner}
@@ -227,7 +227,7 @@ def _repeated_windows(
 
     by_rank = contexts.where(~F.col("crowded")).repartition("rank").sortWithinPartitions("rank")
     schema = "id_hash long, text_hash long, start int, stop int"
-    spans = by_rank.mapInArrow(partial(_compare_contexts, min_length), schema)
+    spans = map_batches(by_rank, partial(_compare_contexts, min_length), schema)
     if (crowded := contexts.where("crowded")).isEmpty():
         return spans
 

@@ -1,15 +1,47 @@
 """Work on Arrow batches inside tasks."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from daybook.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session send `BATCH_BYTES` at a time to Python, unless it names a size of its own.
+
+    A batch of texts is copied several times outside the JVM's heap, where Spark cannot spill it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow`, where each task ends by handing its freed memory back to the system.
+
+    Python workers outlive their tasks, and would hold that memory through all later stages.
+    """
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        for pool in pa.default_memory_pool(), pa.system_memory_pool():
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
+
 
 def text_chunks(texts: pa.Array, size: int) -> Iterator[pa.Array]:
     """Runs of whole texts of about `size` bytes, which bounds working memory. Null is empty."""

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.support.batches import equal_runs, whole_groups
+from daybook.llm.support.batches import equal_runs, map_batches, whole_groups
 from daybook.llm.support.joins import lookup
 from daybook.llm.support.scratch import Scratch
 from daybook.runtime import ship_with_tasks
@@ -79,7 +79,7 @@ def _compare(cells: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataF
     rows = cells.select(*_CELL, "node", "load", "pivot").join(payloads, "node")
     schema = "group long, node long, load double, root long, settled boolean"
     rows = rows.repartition(*_CELL).sortWithinPartitions(*_CELL, "node")
-    return rows.mapInArrow(partial(_span_cells, comparer), schema)
+    return map_batches(rows, partial(_span_cells, comparer), schema)
 
 
 def _span_cells(comparer: Comparer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
