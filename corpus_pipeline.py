@@ -3,6 +3,8 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables, and works on
 all that the stage before it kept. All but the last return the columns that they were given, extra
 ones too, whatever their names. Texts are always read whole, and no documents give no rows.
+
+The stages that run Python give the session a small Arrow batch size, unless it has one of its own.
 """
 
 import argparse
@@ -16,6 +18,7 @@ from daybook.llm.language_id import keep_identified, train_language_model
 from daybook.llm.near_duplicates import drop_near_duplicates
 from daybook.llm.queries import read_corpus_table
 from daybook.llm.suffix_dedup import remove_repeats
+from daybook.llm.support.batches import use_small_batches
 from daybook.llm.support.scratch import Scratch, result_table
 from daybook.session import build_session
 
@@ -27,6 +30,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     document with a null `lang` is judged like any other, and repeated rows are judged alike.
     Without any labels, all texts with a letter stay.
     """
+    use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -35,6 +39,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null ids rank last, a repeated row stays once, and texts without words are in no group.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its text goes, as both copies of a long repeated row do. Null and
     short texts stay as they are.
     """
+    use_small_batches(spark)
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -60,6 +66,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     They replace any columns of those names. A null text has no tokens, and repeated rows all stay.
     """
+    use_small_batches(spark)
     encoded = bpe.encode(docs, bpe.load_vocabulary(), decoded="round_trip")
     is_same = F.col("round_trip") == F.coalesce("text", F.lit(""))
     return encoded.withColumns({"n_tokens": F.size("token_ids"), "round_trip": is_same})
