@@ -11,7 +11,7 @@ from daybook.llm.decontamination import mark_contamination
 from daybook.llm.language_id import identify_language, train_language_model
 from daybook.llm.near_duplicates import group_near_duplicates
 from daybook.llm.shard_tree import read_shards, regular_tree, shard_of, write_shards
-from daybook.llm.site_templates import extract_main_text, learn_templates
+from daybook.llm.site_templates import remove_templates
 from daybook.llm.suffix_dedup import find_repeats, without_spans
 from daybook.llm.support.columns import total_length
 from daybook.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -83,7 +83,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, without its site's template and other furniture."""
     pages = read_corpus_table(spark, data_dir, "pages")
     n_chars = F.length("text").cast("long").alias("n_chars")
-    extracted = extract_main_text(pages, learn_templates(pages))
+    extracted = remove_templates(pages)
     return extracted.select("page_id", "url", "text", n_chars, "n_template_subtrees")
 
 

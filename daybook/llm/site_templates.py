@@ -1,8 +1,8 @@
 """Extract the main text of web pages by removing each site's template.
 
 The subtrees of every page are hashed, and Spark counts on how many pages of a host each one
-occurs. Those on many pages are the site's menus, footers and notices, whatever their markup, and
-are deleted. Only hashes are shuffled for the count; pages are read twice instead of being stored.
+occurs. Those on several pages are the site's menus, footers and notices, whatever their markup, and
+are deleted. A host may have any number of them, so each page is joined only with those it contains.
 """
 
 from collections.abc import Iterator
@@ -13,45 +13,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.page_layout import Layout
-from daybook.llm.support.columns import unused_name, url_host, with_fields
-from daybook.llm.support.joins import attach, lookup
+from daybook.llm.support.columns import named, unused_name, url_host, with_fields
+from daybook.llm.support.joins import attach, shuffled_join
 from daybook.llm.support.repeated_rows import row_spread
 from daybook.llm.support.scratch import Scratch, result_table
 from daybook.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Every page reports this beside its subtrees, so that one count also gives a host's pages.
-_ANY_PAGE = -1
+MIN_PAGES = 3
 
 
 def learn_templates(
-    pages: DataFrame,
-    min_pages: int = 3,
-    min_share: float = 0.5,
-    url_column: str = "url",
-    html_column: str = "html",
+    pages: DataFrame, min_pages: int = MIN_PAGES, url_column: str = "url", html_column: str = "html"
 ) -> DataFrame:
-    """Per `host`, the `subtrees` found on at least `min_pages` and `min_share` of its pages.
+    """A row for each `host` and `subtree` that is on at least `min_pages` of the host's pages.
 
-    Pages with the same main text count as one, so copies and repeated rows do not turn an article
-    into template. Pages without a host are left out. A host's list is no longer than the subtrees
-    of its average page divided by `min_share`, however many pages it has.
+    The host's size plays no part, so each of its layouts and editions is found. Pages with the same
+    main text count as one, so copies and repeated rows do not turn an article into template. Pages
+    without a host are left out.
     """
-    hosted = pages.select(
-        url_host(F.col(url_column)).alias("host"), F.make_valid_utf8(html_column).alias("html")
-    ).where(F.col("host") != "")
-    hashed = hosted.mapInArrow(_hash_subtrees, "host string, page long, subtrees array<long>")
-    sightings = hashed.select("host", "page", F.explode("subtrees").alias("subtree")).distinct()
-    counts = sightings.groupBy("host", "subtree").count().where(F.col("count") >= min_pages)
     with Scratch(pages.sparkSession, "site-templates") as scratch:
-        counts = scratch.table(counts, "counts")
-        is_total = F.col("subtree") == _ANY_PAGE
-        totals = counts.where(is_total).select("host", F.col("count").alias("pages"))
-        shares = lookup(counts.where(~is_total), totals, ["host"], "subtree")
-        recurring = shares.where(F.col("count") >= min_share * F.col("pages"))
-        templates = recurring.groupBy("host").agg(F.collect_list("subtree").alias("subtrees"))
-        return result_table(templates, "templates")
+        sightings = _sightings(pages, url_column, html_column, scratch)
+        return result_table(_recurring(sightings, min_pages), "templates")
 
 
 def extract_main_text(
@@ -67,13 +51,59 @@ def extract_main_text(
     page with a null URL or an unknown host has no template. Every row stays, repeated ones too,
     columns of these two names are replaced, and no pages give no rows.
     """
+    with Scratch(pages.sparkSession, "site-templates") as scratch:
+        sightings = _sightings(pages, url_column, html_column, scratch)
+        return _with_main_text(pages, _matches(sightings, templates), url_column, html_column)
+
+
+def remove_templates(
+    pages: DataFrame, min_pages: int = MIN_PAGES, url_column: str = "url", html_column: str = "html"
+) -> DataFrame:
+    """`learn_templates` and `extract_main_text` on the same pages, which are hashed only once."""
+    with Scratch(pages.sparkSession, "site-templates") as scratch:
+        sightings = _sightings(pages, url_column, html_column, scratch)
+        matches = _matches(sightings, _recurring(sightings, min_pages))
+        return _with_main_text(pages, matches, url_column, html_column)
+
+
+def _page_key(url_column: str, html_column: str) -> dict[str, Column]:
+    """Pages whose keys collide share their matches, which are all template on that host anyway."""
+    return {"host": url_host(F.col(url_column)), "html_hash": F.xxhash64(html_column)}
+
+
+def _sightings(pages: DataFrame, url_column: str, html_column: str, scratch: Scratch) -> DataFrame:
+    """A row per `subtree` of a page that may be template, with the page's key and `text_hash`."""
+    key = _page_key(url_column, html_column)
+    hosted = pages.select(*named(key), F.make_valid_utf8(html_column).alias("html"))
+    hashed = hosted.where(F.col("host") != "").mapInArrow(
+        _hash_subtrees, "host string, html_hash long, text_hash long, subtrees array<long>"
+    )
+    hashed = scratch.table(hashed, "hashed")
+    return hashed.select(*key, "text_hash", F.explode("subtrees").alias("subtree"))
+
+
+def _recurring(sightings: DataFrame, min_pages: int) -> DataFrame:
+    counts = sightings.groupBy("host", "subtree").agg(F.count_distinct("text_hash").alias("pages"))
+    return counts.where(F.col("pages") >= min_pages).drop("pages")
+
+
+def _matches(sightings: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per page key, the page's own `subtrees` that are template."""
+    hits = shuffled_join(sightings, templates, ["host", "subtree"], row_spread("html_hash"), "semi")
+    matches = hits.groupBy("host", "html_hash").agg(F.collect_set("subtree").alias("subtrees"))
+    return result_table(matches, "template-matches")
+
+
+def _with_main_text(
+    pages: DataFrame, matches: DataFrame, url_column: str, html_column: str
+) -> DataFrame:
     name = unused_name(pages, "template")
 
     def outputs(found: Column) -> dict[str, Column]:
         return {name: found.subtrees}
 
-    keys = {"host": url_host(F.col(url_column))}
-    pages = attach(pages, keys, templates, outputs, row_spread(url_column))
+    key = _page_key(url_column, html_column)
+    pages = attach(pages, key, matches, outputs, row_spread(url_column), shuffled_join)
     # Spark would otherwise run the function again for each filter on its result.
     once = F.arrow_udf(_extract, "text string, n_template_subtrees long").asNondeterministic()
     return with_fields(pages, once(F.make_valid_utf8(html_column), name)).drop(name)
@@ -81,12 +111,13 @@ def extract_main_text(
 
 def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        pages, subtrees = [], []
+        texts, subtrees = [], []
         for markup in batch["html"]:
             layout = Layout(markup.as_py())
-            pages.append(xxhash.xxh3_64_intdigest(layout.main_text()[0].encode()) >> 1)
-            subtrees.append([_ANY_PAGE, *layout.template_candidates()])
-        yield pa.record_batch({"host": batch["host"], "page": pages, "subtrees": subtrees})
+            texts.append(xxhash.xxh3_64_intdigest(layout.main_text()[0].encode()) >> 1)
+            subtrees.append(list(layout.template_candidates()))
+        hashed = batch.drop_columns("html").append_column("text_hash", pa.array(texts, pa.int64()))
+        yield hashed.append_column("subtrees", pa.array(subtrees, pa.list_(pa.int64())))
 
 
 def _extract(pages: pa.Array, templates: pa.Array) -> pa.Array:

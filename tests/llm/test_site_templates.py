@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from daybook.llm.page_layout import Layout
-from daybook.llm.site_templates import extract_main_text, learn_templates
+from daybook.llm.site_templates import extract_main_text, learn_templates, remove_templates
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import assert_untouched
 
@@ -25,7 +25,8 @@ def assert_templates_are_per_host(spark) -> None:
     stories = [f"Story {number} <b>bold</b>" for number in range(30)]
     plain = [story.replace("<b>", "").replace("</b>", "") for story in stories]
     rows = [(f"http://Big.test/{n}", unlabelled_page(stories[n]), plain[n]) for n in range(30)]
-    rows += [(f"https://big.test?{n}", f"<p>{n}</p><p>Rare</p>", f"{n}\nRare") for n in range(4)]
+    rows += [(f"https://big.test?{n}", f"<p>{n}</p><p>Rare</p>", str(n)) for n in range(4)]
+    rows += [(f"https://big.test#{n}", f"<p>{n}</p><p>Twice</p>", f"{n}\nTwice") for n in range(2)]
     rows += [(f"http://small.test/{n}", unlabelled_page(str(n)), whole(str(n))) for n in range(2)]
     rows += [("http://copies.test/", unlabelled_page("Same"), whole("Same"))] * 5
     rows += [(None, unlabelled_page(str(n)), whole(str(n))) for n in range(5)]
@@ -39,6 +40,7 @@ def assert_templates_are_per_host(spark) -> None:
     assert_same_rows([(row.url, row.html, row.text) for row in found], rows)
     assert {row.n_template_subtrees for row in found if row.text.startswith("Story")} == {3}
     assert_untouched(found, *clashing)
+    assert_same_rows(remove_templates(pages).collect(), found)
 
 
 def test_subtrees_on_many_pages_of_a_host_are_deleted_there_only(spark):
@@ -49,6 +51,14 @@ def test_a_hot_host_gives_the_same(spark, as_if_large):
     assert_templates_are_per_host(spark)
 
 
+def test_three_pages_make_a_template_however_large_their_host(spark):
+    rows = [(f"http://a.test/{n}", f"<p>Story {n}</p>", f"Story {n}") for n in range(200)]
+    rows += [(f"http://a.test/{story}", unlabelled_page(story), story) for story in "xyz"]
+    pages = spark.createDataFrame(rows, PAGES)
+    found = extract_main_text(pages, learn_templates(pages)).collect()
+    assert_same_rows([(row.url, row.html, row.text) for row in found], rows)
+
+
 def test_within_an_article_a_recurring_box_goes_and_recurring_prose_stays(spark):
     page = "<article><h1>{}</h1><p>Common line</p><div>Support us</div></article>"
     pages = spark.createDataFrame([("http://a.test/", page.format(n), None) for n in "xyz"], PAGES)
@@ -59,6 +69,7 @@ def test_within_an_article_a_recurring_box_goes_and_recurring_prose_stays(spark)
 def test_no_pages_give_no_rows(spark):
     pages = spark.createDataFrame([], PAGES)
     assert extract_main_text(pages, learn_templates(pages)).collect() == []
+    assert remove_templates(pages).collect() == []
 
 
 @pytest.mark.parametrize(
