@@ -51,7 +51,8 @@ def test_page_texts_are_the_blocks_of_each_article(spark):
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<.*?>", article))
         text = "\n".join(filter(None, blocks))
         assert found[page.page_id][1:4] == (page.url, text, len(text))
-    assert any(row.n_template_subtrees for row in found.values())
+    deleted = [row.n_template_subtrees for row in found.values() if row.n_template_subtrees]
+    assert (len(deleted), sum(deleted)) == (12, 18)
 
 
 def test_token_digests_are_those_of_the_library(spark, data_dir, docs):

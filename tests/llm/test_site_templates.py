@@ -59,6 +59,16 @@ def test_three_pages_make_a_template_however_large_their_host(spark):
     assert_same_rows([(row.url, row.html, row.text) for row in found], rows)
 
 
+def test_each_of_a_hosts_unlabelled_layouts_is_deleted(spark, as_if_large):
+    page = "<div>Menu {0}</div><div><p>Story {1}</p></div><div>Imprint {0}</div>"
+    rows = [(f"http://a.test/{n}", page.format(n % 5, n), f"Story {n}") for n in range(40)]
+    rows += [("http://b.test/", page.format(0, 0), "Menu 0\nStory 0\nImprint 0")]
+    pages = spark.createDataFrame(rows, PAGES)
+    found = extract_main_text(pages, learn_templates(pages)).collect()
+    assert_same_rows([(row.url, row.html, row.text) for row in found], rows)
+    assert sorted(row.n_template_subtrees for row in found) == [0] + [2] * 40
+
+
 def test_within_an_article_a_recurring_box_goes_and_recurring_prose_stays(spark):
     page = "<article><h1>{}</h1><p>Common line</p><div>Support us</div></article>"
     pages = spark.createDataFrame([("http://a.test/", page.format(n), None) for n in "xyz"], PAGES)
