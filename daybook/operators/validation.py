incremental_ingest: reuse what a batch has already computed

Symptom: Each batch was scanned three times and deduplicated twice, and its merged rows were read back from disk and counted again before every write.
Evidence: On 145,480 landed rows: 1,815,815 rows read, 156 stages, 62 MB shuffled, 68 MB in the largest task.
Fix: One pass finds deliveries and arrivals, new bars join the remembered ones in one aggregation, and the cached result and one count per day serve all writes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3044 -> 2504 s, shuffle 6.49 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 27.38 -> 15.64 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 12433 -> 9863 s, shuffle 36.96 -> 31.09 GB, spill 1.95 -> 1.42 GB, read 161.13 -> 90.67 GB, longest task 51 -> 60 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 3399 -> 2256 s, shuffle 5.52 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 23.56 -> 13.70 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -36,15 +36,17 @@ def pick_survivors(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) ->
 
     Two columns remember the superseded rows: `arrivals` counts all rows of the key, and
     `raw_offence` is the raw rule of highest precedence that any broke, on its earliest row.
+    Survivors of earlier rows may be among `bars`, and bring these two columns with them.
 
     This is one aggregation that combines before its shuffle, so an instrument fetched in a loop
     makes no large task. Rows without an id or date are grouped by their own `seq`, which keeps
     each of them and stops null from becoming a hot key.
     """
-    offence = F.when(F.col("rank").isNotNull(), _offence())
+    history = {"arrivals": F.lit(1), "raw_offence": F.when(F.col("rank").isNotNull(), _offence())}
+    if history.keys() <= set(bars.columns):
+        history = {name: F.coalesce(name, own) for name, own in history.items()}
     ranked = bars.withColumn("rank", _first_broken(raw_rules))
-    singles = ranked.withColumns({"arrivals": F.lit(1), "raw_offence": offence}).drop("rank")
-    return merge_survivors(singles, run_key)
+    return merge_survivors(ranked.withColumns(history).drop("rank"), run_key)
 
 
 def merge_survivors(survivors: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> DataFrame:

@@ -1,6 +1,8 @@
 """Validate the prices of some market-days and store the outcome, for batch jobs and streams."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from daybook.runtime import cached, concurrently
 from daybook.schemas import MARKET_DAY_KEY
 from daybook.sources import krx, us
 from daybook.store import Store
+from daybook.store.dataset import extent_of
 
 
 def store_krx_lines(store: Store, lines: DataFrame, days: Sequence[MarketDay]) -> list[Run]:
@@ -67,11 +70,13 @@ def store_checked(
     days: Sequence[MarketDay],
     *call_errors: DataFrame,
     warn: bool = False,
+    cache: bool = True,
 ) -> list[Run]:
     """Replace the bars and the quarantine log of `days` with the outcome of validation.
 
     A day without valid bars is emptied, and so is the log of a day on which nothing failed. The
-    days' warnings are replaced if `warn` is set, and otherwise cleared as out of date.
+    days' warnings are replaced if `warn` is set, and otherwise cleared as out of date. Unset
+    `cache` if `checked` comes straight from rows that are cached already.
     """
     arrivals = F.col("arrivals")
     figures = {"fetched_count": F.sum(arrivals), "quarantined_count": F.count("failure")}
@@ -80,30 +85,40 @@ def store_checked(
         figures["duplicate_count"] = F.sum(F.when(is_keyed(), arrivals - 1))
 
     def store_warnings() -> None:
-        if warn and any(day["off_date_count"] or day["duplicate_count"] for day in counts.values()):
+        if warn and any(run.off_date_count or run.duplicate_count for run in runs):
             store.warnings.replace(load_warnings(checked), covering=days)
         else:
             store.warnings.clear(days)
 
-    with cached(checked):
-        counts = count_per_day(checked, days, **figures)
+    with cached(checked) if cache else nullcontext():
+        # One pass yields the figures of the runs and what both writes must know in advance.
+        valid, failed = extent_of(F.col("valid")), extent_of(F.col("failure").isNotNull())
+        counts = count_per_day(checked, days, valid=valid, failed=failed, **figures)
+        runs = [Run(*day, **{name: counts[day][name] for name in figures}) for day in days]
+        bar_extents, log_extents = (
+            {day: found[name] for day, found in counts.items() if found[name]}
+            for name in ("valid", "failed")
+        )
         entries = merge_entries(failure_entries(checked), *call_errors, created_at=now())
         _, logged, _ = concurrently(
             store.spark,
-            lambda: store.bars.replace(valid_bars(checked), covering=days),
-            lambda: store.quarantine.replace(entries, covering=days, cache=bool(call_errors)),
+            lambda: store.bars.replace(valid_bars(checked), days, extents=bar_extents),
+            lambda: store.quarantine.replace(
+                entries, days, cache=bool(call_errors), extents=None if call_errors else log_extents
+            ),
             store_warnings,
         )
-    return [Run(*day, **counts[day], files_written=price_files(day in logged)) for day in days]
+    return [run._replace(files_written=price_files(day in logged)) for day, run in zip(days, runs)]
 
 
 def count_per_day(
     rows: DataFrame, days: Sequence[MarketDay], **figures: Column
-) -> dict[MarketDay, dict[str, int]]:
-    """Some aggregates by name for each of `days`; 0 where there is nothing to count."""
-    counted = rows.groupBy(*MARKET_DAY_KEY).agg(*map(F.zeroifnull, figures.values())).collect()
-    found = {(market, run_date): dict(zip(figures, rest)) for market, run_date, *rest in counted}
-    return {day: found.get(day) or dict.fromkeys(figures, 0) for day in days}
+) -> dict[MarketDay, dict[str, Any]]:
+    """Some aggregates by name for `days` and the days of `rows`; 0 where nothing is counted."""
+    counts = {day: dict.fromkeys(figures, 0) for day in days}
+    for market, run_date, *rest in rows.groupBy(*MARKET_DAY_KEY).agg(*figures.values()).collect():
+        counts[MarketDay(market, run_date)] = {name: each or 0 for name, each in zip(figures, rest)}
+    return counts
 
 
 def price_files(any_logged: bool) -> tuple[str, ...]:

@@ -1,6 +1,6 @@
 """Apply re-fetched days to an existing store."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from daybook.operators.normalize import normalize_deliveries
 from daybook.operators.validation import check_bars, latest_deliveries, of_deliveries
 from daybook.plans.prices import count_per_day, store_checked
 from daybook.plans.runs import Run, isolating_failures, now, write_manifests
-from daybook.runtime import concurrently, materialize
+from daybook.runtime import materialize
 from daybook.schemas import DELIVERY_KEY, MARKET_DAY_KEY
 from daybook.sources.manifests import SUCCESS
 from daybook.store import Store
@@ -36,7 +36,7 @@ def apply_deliveries(
         delivered = only_days(raw_bars, some)
         newest = of_deliveries(delivered, latest_deliveries(delivered))
         checked = check_bars(normalize_deliveries(newest), DELIVERY_KEY)
-        return store_deliveries(store, checked, arrival_bits(newest), some)
+        return store_deliveries(store, checked, count_fetched(arrival_bits(newest), some))
 
     runs = isolating_failures(market_days(raw_bars) if days is None else days, apply)
     write_manifests(store, runs, started_at)
@@ -44,15 +44,17 @@ def apply_deliveries(
 
 
 def store_deliveries(
-    store: Store, checked: DataFrame, arrivals: DataFrame, days: Sequence[MarketDay]
+    store: Store, checked: DataFrame, fetched: Mapping[MarketDay, int], cache: bool = True
 ) -> list[Run]:
-    """Store one checked delivery per day. A row that landed twice counts as fetched once."""
-    runs, counts = concurrently(
-        store.spark,
-        lambda: store_checked(store, checked, days),
-        lambda: count_per_day(arrivals, days, fetched_count=F.sum(F.bit_count("bits"))),
-    )
-    return [run._replace(**counts[day]) for day, run in zip(days, runs)]
+    """Store one checked delivery for each day of `fetched`, which says how many rows it had."""
+    runs = store_checked(store, checked, list(fetched), cache=cache)
+    return [run._replace(fetched_count=count) for run, count in zip(runs, fetched.values())]
+
+
+def count_fetched(arrivals: DataFrame, days: Sequence[MarketDay]) -> dict[MarketDay, int]:
+    """Each day's rows, from their `arrival_bits`. A row that landed twice counts once."""
+    counts = count_per_day(arrivals, days, fetched=F.sum(F.bit_count("bits")))
+    return {day: counts[day]["fetched"] for day in days}
 
 
 def arrival_bits(raw_bars: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,20 @@ Partition = tuple
 _FROM_FOLDER_NAME = {schemas.TEXT: str, schemas.DAY: date.fromisoformat, schemas.LONG: int}
 
 
+class Extent(NamedTuple):
+    """How many rows a partition has, and their first and last `date` if they have any."""
+
+    size: int
+    first: date | None = None
+    last: date | None = None
+
+
+def extent_of(wanted: Column) -> Column:
+    """An aggregate: the `Extent` of the `wanted` rows, or null if there are none."""
+    size, day = F.count_if(wanted), F.when(wanted, F.col("date"))
+    return F.when(size > 0, F.struct(size, F.min(day), F.max(day)))
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Files with a declared schema in `column=value` folders.
@@ -154,17 +169,22 @@ class DailyDataset(Dataset):
     notes_dates: bool = False
 
     def replace(
-        self, rows: DataFrame, covering: Iterable[Partition] = (), cache: bool = False
+        self,
+        rows: DataFrame,
+        covering: Iterable[Partition] = (),
+        cache: bool = False,
+        extents: Mapping[Partition, Extent] | None = None,
     ) -> dict[Partition, int]:
         """Replace the days that occur in `rows`, empty the others of `covering`, and return each
-        day's row count. Set `cache` if the rows are too costly to compute twice."""
+        day's row count. Set `cache` if the rows are too costly to compute twice, or give the
+        `extents` of exactly the days that occur, which are then taken in place of a count."""
         rows = conform(rows, self.schema)
         with cached(rows) if cache else nullcontext():
-            day = F.col("date") if self.notes_dates else F.lit(None)
-            found = rows.groupBy(*self.partition_by).agg(F.count("*"), F.min(day), F.max(day))
+            if extents is None:
+                extents = self._extents(rows)
             sizes, spans = {}, {}
-            for *partition, size, first, last in found.collect():
-                sizes[tuple(partition)], spans[tuple(partition)] = size, first and (first, last)
+            for partition, (size, first, last) in extents.items():
+                sizes[partition], spans[partition] = size, first and (first, last)
             self._note_spans(dict.fromkeys(spans))
             if sizes:
                 self.overwrite(self._distributed(rows, list(sizes.values())))
@@ -186,6 +206,14 @@ class DailyDataset(Dataset):
             for partition in self._spans(market).overlapping(self.partitions(market), start, end)
         ]
 
+    def _extents(self, rows: DataFrame) -> dict[Partition, Extent]:
+        day = F.col("date") if self.notes_dates else F.lit(None)
+        found = rows.groupBy(*self.partition_by).agg(F.count("*"), F.min(day), F.max(day))
+        return {
+            tuple(partition): Extent(size, first, last)
+            for *partition, size, first, last in found.collect()
+        }
+
     def _note_spans(self, spans: Mapping[Partition, Span | None]) -> None:
         for market in {partition[:1] for partition in spans if self.notes_dates}:
             self._spans(market).update({each: spans[each] for each in spans if each[:1] == market})
@@ -224,9 +252,13 @@ class BucketedDataset(DailyDataset):
     buckets: int = 1
 
     def replace(
-        self, rows: DataFrame, covering: Iterable[Partition] = (), cache: bool = False
+        self,
+        rows: DataFrame,
+        covering: Iterable[Partition] = (),
+        cache: bool = False,
+        extents: Mapping[Partition, Extent] | None = None,
     ) -> dict[Partition, int]:
-        """Replace whole days, as a `DailyDataset` does."""
+        """Replace whole days, as a `DailyDataset` does. Buckets are counted despite `extents`."""
         written, sizes = self._by_bucket.replace(self._bucketed(rows), cache=cache), Counter()
         for (*day, _), size in written.items():
             sizes[tuple(day)] += size

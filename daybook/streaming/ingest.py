@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook import schemas
 from daybook.markets import KRX, MARKETS, MarketDay
 from daybook.operators.adjustments import adjust_as_raw
-from daybook.operators.calendar import on_sessions
+from daybook.operators.calendar import market_days, on_sessions
 from daybook.operators.normalize import normalize_deliveries
 from daybook.operators.validation import (
     latest_deliveries,
@@ -24,9 +24,9 @@ from daybook.operators.validation import (
 from daybook.plans.load import DEFAULT_SETTINGS, LoadSettings
 from daybook.plans.master_upkeep import update_master
 from daybook.plans.prices import store_checked
-from daybook.plans.refresh import arrival_bits, merge_arrival_bits, store_deliveries
+from daybook.plans.refresh import arrival_bits, count_fetched, merge_arrival_bits, store_deliveries
 from daybook.plans.runs import now, write_manifests
-from daybook.runtime import concurrently, small_table, union_all
+from daybook.runtime import cached, small_table, union_all
 from daybook.schemas import DELIVERY_KEY
 from daybook.sources import krx
 from daybook.sources.listings import deciding_listings
@@ -44,30 +44,53 @@ def start_delivery_ingest(feed: Feed, store: Store) -> StreamingQuery:
 
     def handle(batch: DataFrame, number: int) -> None:
         started_at = now()
-        known = latest_deliveries(batch.select(*DELIVERY_KEY).union(store.deliveries.read()))
-        newest = small_table(feed.spark, known.collect(), schemas.APPLIED_DELIVERY)
-        landed = of_deliveries(batch, newest)
-        survivors = pick_survivors(normalize_deliveries(landed), DELIVERY_KEY)
-
-        def current_survivors(rows: DataFrame) -> DataFrame:
-            return merge_survivors(of_deliveries(rows, newest), DELIVERY_KEY)
+        newest, fetched = _remember_arrivals(feed, store, batch, number)
 
-        def current_arrivals(rows: DataFrame) -> DataFrame:
-            return merge_arrival_bits(of_deliveries(rows, newest))
-
-        bars, arrivals = concurrently(
-            feed.spark,
-            lambda: merge_batch(feed, "survivors", survivors, number, current_survivors),
-            lambda: merge_batch(feed, "arrivals", arrival_bits(landed), number, current_arrivals),
-        )
-        if bars.days:
-            runs = store_deliveries(store, with_outcomes(bars.read()), arrivals.read(), bars.days)
+        def store_days(survivors: DataFrame) -> dict[MarketDay, int]:
+            runs = store_deliveries(store, with_outcomes(survivors), fetched, cache=False)
             store.deliveries.replace(newest)
             write_manifests(store, runs, started_at)
+            return fetched
+
+        merge_batch(
+            feed,
+            "survivors",
+            normalize_deliveries(of_deliveries(batch, newest)),
+            number,
+            lambda bars: pick_survivors(bars, DELIVERY_KEY),
+            keep=lambda old: of_deliveries(old, newest),
+            touched=fetched.keys(),
+            on_merged=store_days,
+        )
 
     return feed.start(feed.read(schemas.RAW_BAR), handle)
 
 
+def _remember_arrivals(
+    feed: Feed, store: Store, batch: DataFrame, number: int
+) -> tuple[DataFrame, dict[MarketDay, int]]:
+    """Note which rows have landed, in one pass over a batch.
+
+    Returns the newest delivery of every market-day, and for each day whose newest delivery has
+    rows in the batch, how many it has had so far.
+    """
+    fetched = {}
+
+    def current(rows: DataFrame) -> DataFrame:
+        return merge_arrival_bits(of_deliveries(rows, newest))
+
+    def count(arrivals: DataFrame) -> dict[MarketDay, int]:
+        fetched.update(count_fetched(arrivals, days))
+        return fetched
+
+    with cached(arrival_bits(batch)) as bits:
+        known = latest_deliveries(bits.select(*DELIVERY_KEY).union(store.deliveries.read()))
+        newest = small_table(feed.spark, known.collect(), schemas.APPLIED_DELIVERY)
+        days = market_days(of_deliveries(bits, newest))
+        merge_batch(feed, "arrivals", bits, number, current, touched=days, on_merged=count)
+    return newest, fetched
+
+
 def start_krx_ingest(feed: Feed, store: Store, holidays: DataFrame) -> StreamingQuery:
     """Keep each Korean session's bars, log and manifest current as price lines land.
 

@@ -1,7 +1,8 @@
 """A stream's memory: the rows that still decide something, already parsed and reduced."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from daybook import schemas
 from daybook.markets import MarketDay
 from daybook.runtime import cached, small_table
-from daybook.store.dataset import DailyDataset, Partition
+from daybook.store.dataset import DailyDataset, Extent, Partition
 from daybook.store.folders import Folders
 from daybook.streaming.feed import Feed
 
@@ -43,28 +44,47 @@ def merge_batch(
     number: int,
     reduce: Callable[[DataFrame], DataFrame],
     partition_by: Sequence[str] = schemas.MARKET_DAY_KEY,
+    *,
+    keep: Callable[[DataFrame], DataFrame] = lambda old: old,
+    touched: Iterable[Partition] | None = None,
+    on_merged: Callable[[DataFrame], Mapping[Partition, int]] | None = None,
 ) -> Ledger:
     """Replace the partitions that `rows` touch by `reduce` of their old rows and these.
 
     Each partition has two slots. A batch reads the one that the batch before it left, and writes
     the other, so handling it again after a crash starts from the same rows and counts nothing
     twice. Call this for every batch, even an empty one.
+
+    Args:
+        keep: picks the old rows that still count.
+        touched: the partitions of `rows`, if known, which saves the pass that finds them.
+        on_merged: gets the new rows of these partitions, if any, while they are cached. It returns
+            how many each has at most, which is enough to spread the write without a count.
     """
     spark, folder, levels = feed.spark, f"{feed.state_dir}/{name}", list(partition_by)
     folders = Folders(spark, folder)
-    schema = schemas.table(rows.schema.toNullable(), slot=schemas.LONG)
+    schema = schemas.table(reduce(rows).schema.toNullable(), slot=schemas.LONG)
     files = DailyDataset(spark, f"{folder}/rows", schema, [*levels, "slot"])
     slots = json.loads(folders.read_text(f"{folder}/slots-{(number - 1) % 2}")) if number else {}
 
-    with cached(rows):
-        touched = sorted(map(tuple, rows.select(*levels).distinct().collect()))
+    with cached(rows) if touched is None else nullcontext():
+        if touched is None:
+            touched = rows.select(*levels).distinct().collect()
+        touched = sorted(map(tuple, touched))
         free = {partition: 1 - slots.get(_name(partition), 1) for partition in touched}
         if touched:
-            merged = reduce(rows.unionByName(Ledger(files, slots, touched).read()))
+            old = keep(Ledger(files, slots, touched).read())
+            merged = reduce(rows.unionByName(old, allowMissingColumns=True))
             # One row per touched folder.
             places = [(*partition, slot) for partition, slot in free.items()]
             places = small_table(spark, places, StructType([schema[n] for n in files.partition_by]))
-            files.replace(merged.join(F.broadcast(places), levels), cache=True)
+            with cached(merged.join(F.broadcast(places), levels)) as placed:
+                extents = None
+                if on_merged:
+                    sizes = on_merged(placed.drop("slot"))
+                    extents = {(*each, slot): Extent(sizes[each]) for each, slot in free.items()}
+                # The write comes last, since Spark then drops any cache that read this folder.
+                files.replace(placed, extents=extents)
     slots |= {_name(partition): slot for partition, slot in free.items()}
     folders.write_text(f"{folder}/slots-{number % 2}", json.dumps(slots))
     return Ledger(files, slots, touched)

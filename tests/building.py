@@ -7,7 +7,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,16 @@ def frame(spark: SparkSession, schema: StructType, rows: Iterable[dict]) -> Data
     return spark.createDataFrame(_arrow(schema, rows), schema)
 
 
+def metered(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to `reads` whenever it is read."""
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 def write_file(path: Path, schema: StructType, rows: Iterable[dict]) -> None:
     """One Parquet file, with any folders that it needs."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -7,8 +7,11 @@ import pytest
 
 from daybook import cli, schemas
 from daybook.markets import MarketDay
+from daybook.operators.normalize import normalize_deliveries
+from daybook.operators.validation import check_bars
 from daybook.plans import imports, load, refresh
 from daybook.plans.load import LoadSettings, run_backfill, run_daily
+from daybook.plans.prices import store_checked
 from daybook.sources.tables import read_table, table_path
 from daybook.store import Store
 from tests.building import (
@@ -23,6 +26,7 @@ from tests.building import (
     frame,
     instrument,
     listed,
+    metered,
     price_line,
     series,
     text_bar,
@@ -161,6 +165,22 @@ def test_a_day_from_before_an_imported_master_is_stored_but_delists_nothing(spar
     assert rows_of(delisted, "source_id", "delisted_date") == [("NEW", FRI)]
 
 
+def test_one_count_serves_the_runs_and_the_date_spans_of_both_writes(spark, store):
+    rows = [text_bar("A", run_date=WED), text_bar("B", TUE, run_date=WED, open=0)]
+    rows.append(text_bar(None, THU, date="unknown"))
+    checked = check_bars(normalize_deliveries(frame(spark, schemas.RAW_BAR, arrived(rows))))
+    days = [MarketDay("krx", day) for day in (WED, THU, FRI)]
+    reads = spark.sparkContext.accumulator(0)
+    runs = store_checked(store, metered(checked, reads), days, cache=False)
+    assert reads.value == 3 * len(rows)
+    figures = [(run.fetched_count, run.quarantined_count, len(run.files_written)) for run in runs]
+    assert figures == [(2, 1, 2), (1, 1, 2), (0, 0, 1)]
+    assert store.bars.partitions() == days
+    assert rows_of(store.bars.read_dated((), MON, MON), "source_id") == [("A",)]
+    assert rows_of(store.quarantine.read_dated((), TUE, TUE), "source_id") == [("B",)]
+    assert not store.bars.read_dated((), TUE, FRI).inputFiles()
+
+
 def test_a_refresh_records_each_day_and_one_that_fails_as_failed(spark, store, tmp_path):
     folder = Path(table_path(tmp_path, "raw_bars"))
     for day in MON, TUE:

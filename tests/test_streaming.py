@@ -4,6 +4,7 @@ import random
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
+from unittest.mock import create_autospec
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,7 @@ from daybook.runtime import concurrently
 from daybook.sources.tables import TABLES, table_path
 from daybook.streaming import ingest, spikes, tallies, us_market
 from daybook.streaming.feed import Feed
+from daybook.streaming.ledger import Ledger
 from tests.awkward_tables import AwkwardTables
 from tests.building import (
     MON,
@@ -28,6 +30,7 @@ from tests.building import (
     bar,
     frame,
     listed,
+    metered,
     series,
     text_bar,
     us_reply,
@@ -121,6 +124,50 @@ def test_late_rows_withdraw_and_replace_bars_and_the_log_follows(spark, store, t
     assert rows_of(store.run_history(), "status", "fetched_count") == [("success", 2)]
 
 
+def test_a_batch_is_read_twice_and_each_ledger_once(spark, store, tmp_path, monkeypatch):
+    reads, read_feed = spark.sparkContext.accumulator(0), Feed.read
+    monkeypatch.setattr(Feed, "read", lambda *args: metered(read_feed(*args), reads))
+    monkeypatch.setattr(Ledger, "read", create_autospec(Ledger.read, side_effect=Ledger.read))
+    job = partial(ingest.start_delivery_ingest, store=store)
+    land = lander(spark, tmp_path, schemas.RAW_BAR, job)
+    land(text_bar("A", seq=1))
+    land(text_bar("B", seq=2))
+    assert rows_of(store.bars.read(), "source_id") == [("A",), ("B",)]
+    assert (reads.value, Ledger.read.call_count) == (4, 4)
+
+
+def test_older_deliveries_are_dropped_before_they_are_parsed(spark, store, tmp_path, monkeypatch):
+    picked, pick = [], ingest.pick_survivors
+
+    def noting_pick(*args):
+        picked.append(pick(*args))
+        return picked[-1]
+
+    monkeypatch.setattr(ingest, "pick_survivors", noting_pick)
+    job = partial(ingest.start_delivery_ingest, store=store)
+    land = lander(spark, tmp_path, schemas.RAW_BAR, job)
+    land(text_bar("A", seq=1))
+    land(text_bar("B", seq=2, delivery=2))
+    plan = picked[-1]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1
+    assert plan.index("RLIKE") < plan.index("Join LeftSemi") < plan.index("LogicalRDD")
+
+
+def test_copies_offences_and_null_keys_carry_over_between_batches(spark, store, tmp_path):
+    job = partial(ingest.start_delivery_ingest, store=store)
+    land = lander(spark, tmp_path, schemas.RAW_BAR, job)
+    bad, unkeyed = text_bar("A", seq=1, open=0), text_bar(None, seq=2)
+    homeless = text_bar("B", TUE, seq=3, delivery=None), text_bar("C", seq=4, market=None)
+    land(bad, bad, unkeyed, *homeless)
+    land()
+    land(text_bar("A", seq=5), unkeyed, text_bar(None, seq=6))
+    assert rows_of(store.bars.read(), "source_id", "open") == [("A", 70.0)]
+    logged = store.quarantine.read().groupBy("error_type").count()
+    assert dict(logged.collect()) == {"validation_failed": 1, "missing_data": 2}
+    recorded = rows_of(store.run_history(), "run_date", "fetched_count", "quarantined_count")
+    assert recorded == [(MON, 4, 3)]
+
+
 def test_a_good_retry_clears_the_logged_error(spark, store, tmp_path):
     land = us_lander(spark, store, tmp_path)
     throttled, retry = arrived(
