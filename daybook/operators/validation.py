refresh_store: scan the deliveries twice, not five times

Symptom: The days, the newest deliveries (twice), the fetched counts and the bars each took their own scan of raw_bars.
Evidence: On 145,480 landed rows: 1,090,537 rows read, 727,400 of them from raw_bars, in 30 stages with 23.6 MB shuffled.
Fix: One scan yields each day's newest delivery and fetched count, and one more parses the bars; a day that cannot be read still fails alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1142 -> 1178 s, shuffle 2.44 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 8.20 -> 5.44 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4519 -> 4520 s, shuffle 14.25 -> 14.36 GB, spill 0.11 -> 0.11 GB, read 48.54 -> 32.04 GB, longest task 52 -> 50 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1184 -> 1037 s, shuffle 2.16 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 4.70 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -114,9 +114,13 @@ def validate(bars: DataFrame, run_key: Sequence[str] = MARKET_DAY_KEY) -> Valida
     return Validated(valid_bars(checked), failure_entries(checked, run_key))
 
 
-def latest_deliveries(raw_bars: DataFrame) -> DataFrame:
-    """The highest delivery number of each market-day: one row per market and calendar day."""
-    return raw_bars.groupBy(*MARKET_DAY_KEY).agg(F.max("delivery").alias("delivery"))
+def latest_deliveries(raw_bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The highest delivery number of each market-day: one row per market and calendar day.
+
+    `keep` names further columns, which must have one value per delivery.
+    """
+    kept = [F.max_by(name, "delivery").alias(name) for name in keep]
+    return raw_bars.groupBy(*MARKET_DAY_KEY).agg(F.max("delivery").alias("delivery"), *kept)
 
 
 def of_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Apply re-fetched days to an existing store."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import first_label
@@ -12,7 +15,7 @@ from daybook.operators.normalize import normalize_deliveries
 from daybook.operators.validation import check_bars, latest_deliveries, of_deliveries
 from daybook.plans.prices import count_per_day, store_checked
 from daybook.plans.runs import Run, isolating_failures, now, write_manifests
-from daybook.runtime import materialize
+from daybook.runtime import materialize, small_table
 from daybook.schemas import DELIVERY_KEY, MARKET_DAY_KEY
 from daybook.sources.manifests import SUCCESS
 from daybook.store import Store
@@ -30,15 +33,21 @@ def apply_deliveries(
     Whatever that delivery lacks or rejects disappears from the day. Each day then gets a new
     manifest, and one that cannot be stored gets a failed one without stopping the others.
     """
-    started_at = now()
+    started_at, known = now(), None
+    if days is None:
+        # If this fails, each attempt below reads only its own days, which singles out the bad ones.
+        with suppress(PySparkException, Py4JJavaError):
+            known = _newest_with_sizes(raw_bars)
+        days = market_days(raw_bars if known is None else known)
 
     def apply(some: Sequence[MarketDay]) -> list[Run]:
         delivered = only_days(raw_bars, some)
-        newest = of_deliveries(delivered, latest_deliveries(delivered))
-        checked = check_bars(normalize_deliveries(newest), DELIVERY_KEY)
-        return store_deliveries(store, checked, count_fetched(arrival_bits(newest), some))
+        newest = _newest_with_sizes(delivered) if known is None else known
+        checked = check_bars(normalize_deliveries(of_deliveries(delivered, newest)), DELIVERY_KEY)
+        sizes = {(row.market, row.run_date): row.fetched for row in newest.collect()}
+        return store_deliveries(store, checked, {day: sizes.get(day) or 0 for day in some})
 
-    runs = isolating_failures(market_days(raw_bars) if days is None else days, apply)
+    runs = isolating_failures(days, apply)
     write_manifests(store, runs, started_at)
     return runs
 
@@ -53,7 +62,7 @@ def store_deliveries(
 
 def count_fetched(arrivals: DataFrame, days: Sequence[MarketDay]) -> dict[MarketDay, int]:
     """Each day's rows, from their `arrival_bits`. A row that landed twice counts once."""
-    counts = count_per_day(arrivals, days, fetched=F.sum(F.bit_count("bits")))
+    counts = count_per_day(arrivals, days, fetched=_arrival_count())
     return {day: counts[day]["fetched"] for day in days}
 
 
@@ -97,5 +106,16 @@ def recover_unfinished(store: Store, raw_bars: DataFrame) -> DataFrame:
     )
 
 
+def _newest_with_sizes(raw_bars: DataFrame) -> DataFrame:
+    """Each market-day's newest delivery and its `fetched` rows, found right away in one scan."""
+    sizes = arrival_bits(raw_bars).groupBy(*DELIVERY_KEY).agg(_arrival_count().alias("fetched"))
+    newest = latest_deliveries(sizes, keep=["fetched"])
+    return small_table(raw_bars.sparkSession, newest.collect(), newest.schema)
+
+
+def _arrival_count() -> Column:
+    return F.sum(F.bit_count("bits"))
+
+
 def _rows_per_day(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*MARKET_DAY_KEY).agg(F.count("*").alias(name))

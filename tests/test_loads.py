@@ -203,6 +203,36 @@ def test_a_refresh_replaces_whole_days_with_their_newest_delivery(spark, store):
     assert rows_of(store.quarantine.read(), "run_date", "source_id") == [(TUE, "bad"), (WED, "old")]
 
 
+def test_a_refresh_reads_its_deliveries_twice(spark, store):
+    rows = arrived([text_bar("outdated"), text_bar("A", delivery=2), text_bar("B", TUE)])
+    reads = spark.sparkContext.accumulator(0)
+    refresh.apply_deliveries(store, metered(frame(spark, schemas.RAW_BAR, rows), reads))
+    assert rows_of(store.bars.read(), "source_id") == [("A",), ("B",)]
+    assert reads.value == 2 * len(rows)
+
+
+def test_a_refresh_copes_with_nulls_copies_and_no_rows(spark, store):
+    assert refresh.apply_deliveries(store, frame(spark, schemas.RAW_BAR, [])) == []
+    store.bars.replace(frame(spark, schemas.STORED_BAR, [bar("old", TUE)]))
+    rows = [text_bar("A"), text_bar("A"), text_bar(None), text_bar("B", delivery=None)]
+    rows += [text_bar("C", TUE, delivery=None), text_bar("D", WED, seq=None)]
+    runs = refresh.apply_deliveries(store, frame(spark, schemas.RAW_BAR, arrived(rows) * 2))
+    figures = [(run.date, run.status, run.fetched_count, run.quarantined_count) for run in runs]
+    assert figures == [(MON, "success", 3, 1), (TUE, "success", 0, 0), (WED, "success", 0, 1)]
+    assert rows_of(store.bars.read(), "source_id") == [("A",)]
+
+
+def test_a_day_whose_deliveries_cannot_be_counted_fails_alone(spark, store, tmp_path):
+    folder = Path(table_path(tmp_path, "raw_bars"))
+    write_file(folder / f"run_date={MON}/0.parquet", schemas.RAW_BAR, arrived([text_bar("A")]))
+    # Made-up damage: the arrival numbers of this file are text.
+    mistyped = schemas.table(market=schemas.TEXT, delivery=schemas.INT, seq=schemas.TEXT)
+    write_file(folder / f"run_date={TUE}/0.parquet", mistyped, [text_bar("B", TUE, seq="two")])
+    runs = refresh.apply_deliveries(store, read_table(spark, str(tmp_path), "raw_bars"))
+    assert [(run.date, run.status) for run in runs] == [(MON, "success"), (TUE, "failed")]
+    assert rows_of(store.bars.read(), "source_id") == [("A",)]
+
+
 def test_recovery_reruns_unfinished_days_once(spark, store):
     # The cut record is made up, as a crash would leave it.
     success = '{"status": "success"}'
