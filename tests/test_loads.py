@@ -12,6 +12,7 @@ from daybook.operators.validation import check_bars
 from daybook.plans import imports, load, refresh
 from daybook.plans.load import LoadSettings, run_backfill, run_daily
 from daybook.plans.prices import store_checked
+from daybook.queries import storage
 from daybook.sources.tables import read_table, table_path
 from daybook.store import Store
 from tests.building import (
@@ -211,6 +212,17 @@ def test_a_refresh_reads_its_deliveries_twice(spark, store):
     assert reads.value == 2 * len(rows)
 
 
+def test_refreshed_manifests_take_no_scan_of_their_own(spark, tmp_path, monkeypatch):
+    older = [text_bar(source_id) for source_id in "ABC"]
+    rows = arrived([*older, text_bar("A", delivery=2), text_bar(None, delivery=2)]) * 2
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(storage, "read_input", lambda *args: metered(read_table(*args), reads))
+    manifests = storage.refresh_run_manifests(spark, write_tables(tmp_path, raw_bars=rows))
+    recorded = rows_of(manifests, "status", "fetched_count", "quarantined_count", "bars")
+    assert recorded == [("success", 2, 1, 1)]
+    assert reads.value == 2 * len(rows)
+
+
 def test_a_refresh_copes_with_nulls_copies_and_no_rows(spark, store):
     assert refresh.apply_deliveries(store, frame(spark, schemas.RAW_BAR, [])) == []
     store.bars.replace(frame(spark, schemas.STORED_BAR, [bar("old", TUE)]))
